@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from signalframe.functions.text import join_text
-from signalframe.functions.time import parse_time
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -13,11 +12,16 @@ _STRICT_JSON = {
 }
 _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
-# Numbers are read as variants, which keep 12 apart from 12.0 and "12" without failing the parse.
-_WIRE_FIELDS = (
-    "event_time string, service string, endpoint string, latency_ms variant, status_code variant"
+_TEXT_FIELDS = ("event_time", "service", "endpoint")
+_NUMBER_FIELDS = ("latency_ms", "status_code")
+
+# The message that producers usually send: all five fields in order, and text without escapes.
+_TEXT = r'"([^"\\\x00-\x1f]*+)"'
+_NUMBER = r"(?:0|[1-9]\d{0,8})"
+_USUAL_MESSAGE = (
+    rf'\A\{{"event_time": ?{_TEXT}, ?"service": ?{_TEXT}, ?"endpoint": ?{_TEXT}, ?'
+    rf'"latency_ms": ?{_NUMBER}, ?"status_code": ?{_NUMBER}\}}\z'
 )
-_ENVELOPE = f"items array<struct<{_WIRE_FIELDS}>>, unparsed string"
 
 
 def to_json_object(*columns: str) -> Column:
@@ -25,33 +29,52 @@ def to_json_object(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), _ISO_TIMES)
 
 
-def read_wire_fields(payload: Column) -> Column:
-    """A struct of a payload's event fields as sent; null unless it is exactly one JSON object.
+def usual_message_time(payload: Column) -> Column:
+    """The time text of a well-formed message in the usual layout, without parsing; else empty."""
+    return F.regexp_extract(payload, _USUAL_MESSAGE, 1)
+
+
+def quick_parse(payload: Column) -> Column:
+    """Parse a payload with the expected field types, which settles nearly every message."""
+    return _parse(payload, "int")
+
 
-    ``from_json`` ignores whatever follows the first value. Parsing the payload as the first item
-    of a two-item list makes trailing text an error at no extra cost. The parser may also recover
-    from a broken string; the rare payloads in which it had to are checked a second time.
+def careful_parse(payload: Column, quick: Column) -> Column:
+    """Parse again, with any type allowed for the numbers, where ``quick_parse`` hit an error.
+
+    The parser can recover from some broken strings, so the payload's syntax is checked as well.
     """
-    envelope = F.from_json(join_text('{"items":[', payload, ",null]}"), _ENVELOPE, _STRICT_JSON)
-
-    def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        stands_alone = (F.size(items) == 2) & F.get(items, 1).isNull()
-        is_sound = parsed["unparsed"].isNull() | F.json_object_keys(payload).isNotNull()
-        return F.when(stands_alone & is_sound, F.get(items, 0))
-
-    return F.get(F.transform(F.array(envelope), only_item), 0)
-
-
-def event_columns(wire_fields: Column) -> dict[str, Column]:
-    """The typed event columns. A field of the wrong type becomes null and leaves the others."""
-    return {
-        "event_time": parse_time(wire_fields["event_time"]),
-        "service": wire_fields["service"],
-        "endpoint": wire_fields["endpoint"],
-        "latency_ms": _json_int(wire_fields["latency_ms"]),
-        "status_code": _json_int(wire_fields["status_code"]),
-    }
+    deserves_retry = quick["unparsed"].isNotNull() & F.json_object_keys(payload).isNotNull()
+    return F.when(deserves_retry, _parse(payload, "variant"))
+
+
+def event_fields(quick: Column, careful: Column) -> Column:
+    """A struct of the five fields, the time still as text; null unless the payload is one object.
+
+    A number that is no 32-bit integer becomes null and leaves the other fields alone.
+    """
+    loose = _only_item(careful)
+    texts = [loose[name].alias(name) for name in _TEXT_FIELDS]
+    numbers = [_json_int(loose[name]).alias(name) for name in _NUMBER_FIELDS]
+    return F.when(quick["unparsed"].isNull(), _only_item(quick)).when(
+        loose.isNotNull(), F.struct(*texts, *numbers)
+    )
+
+
+def _parse(payload: Column, number_type: str) -> Column:
+    """Parse the payload as the first item of a two-item list.
+
+    ``from_json`` ignores whatever follows the first value; inside a list, such text is an error.
+    """
+    fields = [f"{name} string" for name in _TEXT_FIELDS]
+    fields += [f"{name} {number_type}" for name in _NUMBER_FIELDS]
+    layout = f"items array<struct<{', '.join(fields)}>>, unparsed string"
+    return F.from_json(join_text('{"items":[', payload, ",null]}"), layout, _STRICT_JSON)
+
+
+def _only_item(parsed: Column) -> Column:
+    items = parsed["items"]
+    return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
 
 
 def _json_int(value: Column) -> Column:

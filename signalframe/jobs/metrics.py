@@ -16,13 +16,14 @@ from signalframe.sources.store import Store
 REJECTED_UPDATES = replace(UPDATES, name="rejected_updates")
 
 
-def upsert_metrics(store: Store, windows: DataFrame, as_of: datetime) -> None:
+def upsert_metrics(store: Store, windows: DataFrame, as_of: datetime) -> list[int]:
     """Store each window's present state; it replaces the stored measures and never adds to them.
 
-    A stored window keeps its id, end and creation time. A new one is created ``as_of``.
+    A stored window keeps its id, end and creation time. A new one is created ``as_of``. Returns
+    the slots that were written to.
     """
     rows = windows.where(is_storable()).drop("id").withColumn("created_at", instant(as_of))
-    store.metrics.upsert(rows, replace=list(MEASURES))
+    return store.metrics.upsert(rows, replace=list(MEASURES))
 
 
 def merge_updates(store: Store, updates: DataFrame, as_of: datetime) -> None:

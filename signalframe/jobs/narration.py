@@ -17,6 +17,7 @@ from signalframe.operators.narration import (
 from signalframe.settings import BACKLOG_POLICY, LIVE_POLICY, NARRATION_PASS_SIZE, CallPolicy
 from signalframe.sources.models import LanguageModel
 from signalframe.sources.store import Store
+from signalframe.sources.tables import Table
 
 
 def narrate_incidents(
@@ -39,12 +40,17 @@ def narrate_backlog(
     return _narrate(store, backlog, model, as_of, policy)
 
 
+def prompts_for(anomalies: DataFrame, metrics: Table) -> DataFrame:
+    """``build_prompts``, reading only those hours of the metrics that the anomalies fall in."""
+    staged, slots = metrics.stage(anomalies)
+    return build_prompts(staged, metrics.read_slots(slots))
+
+
 def _narrate(
     store: Store, anomalies: DataFrame, model: LanguageModel, as_of: datetime, policy: CallPolicy
 ) -> DataFrame:
     """An anomaly that gets no answer gets no summary either, and so stays pending."""
-    chosen = checkpoint(anomalies)
-    prompts = build_prompts(chosen, store.metrics.read_around(chosen))
+    prompts = prompts_for(anomalies, store.metrics)
     # Saved first, so that trouble with the write cannot repeat calls that have been paid for.
     outcomes = checkpoint(generate_text(prompts, model, policy).drop("facts", "prompt"))
     last_id = store.summaries.last_id()

@@ -6,8 +6,8 @@ import math
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ from signalframe.operators.baselines import rolling_baselines
 from signalframe.operators.episodes import label_minutes
 from signalframe.operators.evaluation import detector_scorecard
 from signalframe.operators.rules import attach_sla, breaks_any_rule
-from signalframe.operators.timeline import along_timelines, earlier, median_over
+from signalframe.operators.timeline import along_timelines, earlier, trailing_mean
 from signalframe.schemas import WINDOW_KEY
 from signalframe.settings import DEFAULT_RULES, Rules
 from signalframe.sources.folders import SharedPath
@@ -40,8 +40,8 @@ CARRY_OVER = timedelta(minutes=2)
 ASSUMED_ERROR_RATE = 0.02
 SCORE_STEPS = 100
 FEATURES = (
-    "median_slowdown",
-    "common_slowdown",
+    "slowdown",
+    "clear_slowdown",
     "error_excess",
     "error_rise",
     "log_requests",
@@ -80,24 +80,22 @@ class FaultDetector:
 
 def fault_features(metrics: DataFrame) -> DataFrame:
     """Add the ``FEATURES``. They use a row and earlier ones only, and are never null."""
-    history, just_before = earlier(HISTORY, MINUTE), earlier(CARRY_OVER, MINUTE)
-    median, mean = log_latency(typical_latency()), log_latency(F.col("avg_latency_ms"))
-    rate = plausible_rate()
-    # Past faults inflate the mean rate, and the median of a quiet service is zero; take both.
-    normal_rate = (F.avg(rate).over(history) + median_over(rate, history)) / 2
+    latency, rate = log_latency(typical_latency()), plausible_rate()
+    # On a logarithmic and a square-root scale, past faults move the means little.
+    normal_rate = F.pow(trailing_mean(F.sqrt(rate), HISTORY), 2)
     deviations = {
-        "median_slowdown": clip(median - median_over(median, history), 0, 2.5),
-        "mean_slowdown": clip(mean - median_over(mean, history), 0, 1),
-        "normal_rate": F.coalesce(normal_rate, F.lit(ASSUMED_ERROR_RATE)),
+        "slowdown": clip(latency - trailing_mean(latency, HISTORY), 0, 2.5),
+        "normal_rate": clip(F.coalesce(normal_rate, F.lit(ASSUMED_ERROR_RATE)), 0, 1),
     }
     signals = {
-        "common_slowdown": F.least("median_slowdown", "mean_slowdown"),
+        "clear_slowdown": clip(F.col("slowdown"), 0.25, 0.8),
         "error_excess": clip(error_excess(F.col("normal_rate")), 0, 8),
         "error_rise": clip(rate - F.col("normal_rate"), 0, 0.4),
         "log_requests": F.log(F.greatest("request_count", F.lit(1))),
     }
+    just_before = earlier(CARRY_OVER, MINUTE)
     carried = {
-        "recent_slowdown": F.zeroifnull(F.last("median_slowdown").over(just_before)),
+        "recent_slowdown": F.zeroifnull(F.last("slowdown").over(just_before)),
         "recent_error_excess": F.zeroifnull(F.last("error_excess").over(just_before)),
     }
     return along_timelines(
@@ -122,7 +120,7 @@ def train_fault_detector(metrics: DataFrame, episodes: DataFrame, before: dateti
     if faulty in (0, total):
         return FaultDetector(math.log((faulty + 1) / (total - faulty + 2)), {})
 
-    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
+    regression = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4)
     model = regression.fit(
         VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
     )

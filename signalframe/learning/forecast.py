@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from signalframe.functions.time import MINUTE, instant
 from signalframe.learning.signals import WEIGHT_DECIMALS, clip, weighted_sum
 from signalframe.lineage import checkpoint
-from signalframe.operators.timeline import along_timelines, earlier, with_previous
+from signalframe.operators.timeline import along_timelines, trailing_mean, with_previous
 from signalframe.schemas import WINDOW_KEY
 
 SHORT_SPAN, LEVEL_SPAN, LONG_SPAN = (timedelta(minutes=minutes) for minutes in (5, 15, 59))
@@ -66,7 +66,7 @@ def traffic_features(metrics: DataFrame) -> DataFrame:
     counts = metrics.where(F.col("request_count") > 0).select(*WINDOW_KEY, "request_count")
     root, previous = F.sqrt("request_count"), F.sqrt("previous_count")
     means = {
-        name: F.avg(root).over(earlier(span, MINUTE))
+        name: trailing_mean(root, span)
         for name, span in {"short": SHORT_SPAN, "level": LEVEL_SPAN, "long": LONG_SPAN}.items()
     }
 

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -45,13 +43,13 @@ def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return saved, observation.get["measure"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block, unless an outer block has done so already."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def write_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like ``checkpoint_and_measure``, but through a Parquet table in the shared folder.
+
+    A checkpoint inherits the size estimate of its plan. In a loop that joins a result with itself
+    those estimates compound until planning stalls, whereas a written table has its true size.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    path = scratch_folder(spark, "table")
+    rows.observe(observation, measure.alias("measure")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get["measure"]

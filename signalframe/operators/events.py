@@ -5,8 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions.messages import event_columns, read_wire_fields, to_json_object
-from signalframe.functions.time import instant, seconds_between
+from signalframe.functions.messages import (
+    careful_parse,
+    event_fields,
+    quick_parse,
+    to_json_object,
+    usual_message_time,
+)
+from signalframe.functions.time import instant, parse_time, seconds_between
 from signalframe.operators.joins import join_on_hot_key
 from signalframe.schemas import EVENTS, MESSAGES
 from signalframe.settings import ALLOWED_LATENESS, FIRST_ERROR_STATUS
@@ -29,19 +35,21 @@ def parse_events(messages: DataFrame) -> DataFrame:
 
     ``reason`` says why a message cannot enter any metric window and is null for a usable one.
     """
-    # Decoding in a generator keeps later filters from being pushed down with copies of the parse.
-    wire_fields = F.explode_outer(F.array(read_wire_fields(F.col("payload"))))
-    typed = [column.alias(name) for name, column in event_columns(F.col("_wire")).items()]
+    payload, quick, fields = F.col("payload"), F.col("_quick"), F.col("_fields")
+    event = fields.withField("event_time", parse_time(fields["event_time"]))
     reason = (
-        F.when(F.col("_wire").isNull(), "not_json_object")
+        F.when(fields.isNull(), "not_json_object")
         .when(F.col("event_time").isNull(), "bad_time")
         .when(F.col("service").isNull(), "no_service")
     )
     return (
-        messages.withColumn("_wire", wire_fields)
-        .select("*", F.inline_outer(F.array(F.struct(*typed))))
+        messages.withColumn("_quick", quick_parse(payload))
+        .withColumn("_careful", careful_parse(payload, quick))
+        .withColumn("_fields", event_fields(quick, F.col("_careful")))
+        # Behind a generator, later filters cannot be pushed down with their own copy of the parse.
+        .select("*", F.inline_outer(F.array(event)))
         .withColumns({"is_error": is_error().cast("int"), "reason": reason})
-        .drop("_wire")
+        .drop("_quick", "_careful", "_fields")
     )
 
 
@@ -51,8 +59,14 @@ def valid_events(messages: DataFrame) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """The messages that ``valid_events`` leaves out, unchanged, each with its ``reason``."""
-    rejected = parse_events(messages).where(F.col("reason").isNotNull())
+    """The messages that ``valid_events`` leaves out, unchanged, each with its ``reason``.
+
+    This runs next to ``valid_events`` on the same topic, so it spares itself most of a second
+    parse: a message in the usual layout with a real time is valid, and one pattern shows that.
+    """
+    time_text = F.explode_outer(F.array(usual_message_time(F.col("payload"))))
+    doubtful = messages.withColumn("_time", time_text).where(parse_time(F.col("_time")).isNull())
+    rejected = parse_events(doubtful).where(F.col("reason").isNotNull())
     return rejected.select(*MESSAGES.columns, "reason")
 
 

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.lineage import checkpoint, checkpoint_and_measure
+from signalframe.lineage import checkpoint, checkpoint_and_measure, write_and_measure
 from signalframe.operators.joins import broadcast_if_small
 from signalframe.operators.numbering import serial_number
 
@@ -100,15 +100,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps grows with the logarithm of its size (randomised contraction; Boegeholz, Brand and
     Todor, 2020). Links never multiply, and a hub is only ever aggregated or joined.
     """
-    source, target = F.col("source"), F.col("target")
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     merges = []
     for step in count():
-        links, link_count = checkpoint_and_measure(
-            links.where(source != target)
-            .select(F.least(source, target).alias("source"), F.greatest(source, target).alias("target"))
-            .distinct(),
-            F.count("*"),
-        )
+        unmerged = links.where(F.col("source") != F.col("target")).select(*ends).distinct()
+        links, link_count = write_and_measure(unmerged, F.count("*"))
         if merges and not link_count:
             break
         leaders = checkpoint(_lowest_neighbours(links, step))

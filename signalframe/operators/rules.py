@@ -51,26 +51,22 @@ def rule_checks(rules: Rules) -> list[Column]:
     Each holds the judged value, the ``norm`` that the threshold is a multiple of, and ``fired``.
     """
 
-    def check(kind: str, metric: str, baseline: str, norm: Column, multiplier: float) -> Column:
+    def check(kind: str, metric: str, norm: Column, multiplier: float) -> Column:
         threshold = norm * multiplier
         fired = has_enough_requests(rules) & is_above(F.col(metric), threshold)
         return F.struct(
             F.lit(kind).alias("anomaly_type"),
             F.lit(metric).alias("metric_name"),
             F.col(metric).alias("metric_value"),
-            F.col(baseline).alias("baseline_value"),
             norm.alias("norm"),
             threshold.alias("threshold_value"),
             F.coalesce(fired, F.lit(False)).alias("fired"),
         )
 
-    rate = F.coalesce("baseline_error_rate", F.lit(rules.fallback_error_rate))
-    sla = F.col("sla_ms")
+    normal_rate = F.coalesce("baseline_error_rate", F.lit(rules.fallback_error_rate))
     return [
-        check(ERROR_SURGE, "error_rate", "baseline_error_rate", rate, rules.error_multiplier),
-        check(
-            LATENCY_SPIKE, "avg_latency_ms", "baseline_latency_ms", sla, rules.latency_multiplier
-        ),
+        check(ERROR_SURGE, "error_rate", normal_rate, rules.error_multiplier),
+        check(LATENCY_SPIKE, "avg_latency_ms", F.col("sla_ms"), rules.latency_multiplier),
     ]
 
 
@@ -86,9 +82,13 @@ def judge(scored: DataFrame, slas: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 def apply_rules(scored: DataFrame, slas: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Turn each metric row with baselines into its zero, one or two findings."""
+    is_surge = F.col("anomaly_type") == ERROR_SURGE
+    baseline = F.when(is_surge, F.col("baseline_error_rate")).otherwise(F.col("baseline_latency_ms"))
     return (
         judge(scored, slas, rules)
+        # The first test is implied by the second, but discards healthy rows before they double.
         .where(breaks_any_rule(rules) & F.col("fired"))
+        .withColumn("baseline_value", baseline)
         .withColumn("severity", severity(F.col("metric_value"), F.col("threshold_value"), rules))
         .drop("fired", "norm")
     )

@@ -30,19 +30,23 @@ def along_timelines(
 
 def earlier(farthest: timedelta, nearest: timedelta) -> WindowSpec:
     """For ``along_timelines``: the service's rows that start this much earlier, both inclusive."""
-    service_day = Window.partitionBy("service", "_day").orderBy("_second")
-    return service_day.rangeBetween(-(farthest // SECOND), -(nearest // SECOND))
+    return _service_day().rangeBetween(-(farthest // SECOND), -(nearest // SECOND))
 
 
-def median_over(value: Column | str, frame: WindowSpec) -> Column:
-    """The exact median of a short frame; three times faster than ``percentile`` over one."""
+def trailing_mean(value: Column, span: timedelta) -> Column:
+    """For ``along_timelines``: the mean over the ``span`` before a row, null if that is empty.
+
+    It is the difference of two running sums, so its cost does not grow with the span. One huge
+    value would cost later means their precision; use it for clipped or compressed values only.
+    """
+    before_row = _service_day().rangeBetween(Window.unboundedPreceding, -1)
+    before_span = _service_day().rangeBetween(Window.unboundedPreceding, -(span // SECOND) - 1)
+    total = F.sum(value).over(before_row) - F.zeroifnull(F.sum(value).over(before_span))
+    return F.try_divide(total, F.count(value).over(before_row) - F.count(value).over(before_span))
 
-    def middle(ordered: Column) -> Column:
-        size = F.size(ordered)
-        lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
-        return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2
 
-    return F.get(F.transform(F.array(F.sort_array(F.collect_list(value).over(frame))), middle), 0)
+def _service_day() -> WindowSpec:
+    return Window.partitionBy("service", "_day").orderBy("_second")
 
 
 def with_previous(rows: DataFrame, column: str, name: str) -> DataFrame:

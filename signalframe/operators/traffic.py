@@ -7,8 +7,8 @@ from signalframe.functions.time import HOUR, floor_time
 from signalframe.operators.events import is_error
 from signalframe.schemas import PERCENTILES
 
-# Rolled-up percentiles are off by at most one rank in this many.
-ROLLUP_ACCURACY = 1_000
+# A latency sketch of this size is exact up to 2,000 values and about 0.15% off in rank beyond.
+LATENCY_SKETCH_SIZE = 2_000
 
 # A distinct-count sketch keeps 2 ** 13 hashes: exact up to there, about 1% off beyond.
 CARDINALITY_SKETCH_BITS = 13
@@ -43,21 +43,29 @@ def top_failing_endpoints(events: DataFrame, count: int = 3) -> DataFrame:
 
 
 def latency_percentile_rollup(events: DataFrame) -> DataFrame:
-    """Approximate latency percentiles per service and hour, per service, and for the fleet."""
-    sketch = F.percentile_approx("latency_ms", list(PERCENTILES.values()), ROLLUP_ACCURACY)
+    """Approximate latency percentiles per service and hour, per service, and for the fleet.
+
+    Each request enters one KLL sketch, that of its hour. The wider levels merge those sketches.
+    """
+    sketch = F.kll_sketch_agg_bigint("latency_ms", LATENCY_SKETCH_SIZE)
     grain = (
         F.when(F.col("service").isNull(), "fleet")
         .when(F.col("hour_start").isNull(), "service")
         .otherwise("service_hour")
     )
     percentiles = [
-        F.get("percentiles", index).cast("double").alias(name)
-        for index, name in enumerate(PERCENTILES)
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("double").alias(name)
+        for name, share in PERCENTILES.items()
     ]
     return (
         _by_hour(events, "latency_ms")
+        .groupBy("service", "hour_start")
+        .agg(F.count("*").alias("latency_count"), sketch.alias("sketch"))
         .rollup("service", "hour_start")
-        .agg(F.count("*").alias("latency_count"), sketch.alias("percentiles"))
+        .agg(
+            F.sum("latency_count").alias("latency_count"),
+            F.kll_merge_agg_bigint("sketch", LATENCY_SKETCH_SIZE).alias("sketch"),
+        )
         .select(grain.alias("grain"), "service", "hour_start", "latency_count", *percentiles)
     )
 

@@ -8,7 +8,7 @@ from signalframe.jobs import events as jobs
 from signalframe.lineage import scratch_folder
 from signalframe.operators import events
 from signalframe.plans.defaults import CONSUMER_STOP
-from signalframe.schemas import EVENTS
+from signalframe.schemas import EVENTS, MESSAGES
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.topics import FolderTopic
 
@@ -16,25 +16,25 @@ from signalframe.sources.topics import FolderTopic
 def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived requests to a folder topic; returns each message, decoded again."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    jobs.publish_events(Snapshot(spark, data_dir).events, topic)
+    jobs.publish_events(Snapshot(spark, data_dir).spread(EVENTS), topic)
     return events.parse_events(topic.read(spark)).select("payload", *EVENTS.columns)
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as typed event fields, with nulls for whatever cannot be read."""
-    parsed = events.parse_events(Snapshot(spark, data_dir).messages)
+    parsed = events.parse_events(Snapshot(spark, data_dir).spread(MESSAGES))
     return parsed.select("topic_partition", "topic_offset", *EVENTS.columns, "is_error")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store usable and unusable messages apart; returns the unusable ones with their reason."""
-    messages = Snapshot(spark, data_dir).messages
+    messages = Snapshot(spark, data_dir).spread(MESSAGES)
     return jobs.quarantine_messages(messages, scratch_folder(spark, "messages")).rejected
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each service's events reach the topic, to check the lateness allowance."""
-    return events.lateness_profile(Snapshot(spark, data_dir).messages)
+    return events.lateness_profile(Snapshot(spark, data_dir).spread(MESSAGES))
 
 
 def topic_lag(

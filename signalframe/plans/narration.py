@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalframe.functions.time import HOUR
 from signalframe.jobs import narration as jobs
 from signalframe.lineage import checkpoint
 from signalframe.operators import narration
@@ -12,6 +13,7 @@ from signalframe.plans.defaults import SNAPSHOT_TIME, configured_model, offline_
 from signalframe.schemas import ANOMALIES, METRICS, SUMMARIES, WINDOW_COLUMNS
 from signalframe.sources.models import RecordedModel
 from signalframe.sources.snapshot import Snapshot
+from signalframe.sources.tables import ReadOnlyTable
 
 
 def pending_anomalies(
@@ -44,7 +46,7 @@ def generate_narratives(
     """The answer of the ``configured_model`` for every pending anomaly, or why its call failed."""
     snapshot = Snapshot(spark, data_dir)
     pending = narration.pending_anomalies(snapshot.anomalies, snapshot.summaries, as_of)
-    prompts = narration.build_prompts(pending, snapshot.metrics)
+    prompts = jobs.prompts_for(pending, ReadOnlyTable(METRICS, HOUR, snapshot.metrics))
     outcomes = generate_text(prompts, *configured_model(spark))
     return checkpoint(outcomes.select("anomaly_id", "attempts", "llm_model", "response", "failure"))
 

@@ -80,7 +80,7 @@ def stream_metrics_restart(
     """The metrics of an ingestion job that was stopped once and resumed from its checkpoint."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store(fed_by=[MESSAGES])
-    replay = Replay(snapshot.messages, "received_at", [stopped_at])
+    replay = Replay(snapshot.spread(MESSAGES), "received_at", [stopped_at])
     folder = store.path("checkpoint")
     with sized_for(snapshot, MESSAGES):
         for _ in replay:
@@ -99,7 +99,7 @@ def stream_late_events(
     def log_changes(delivery: int, windows: DataFrame, _: int) -> None:
         revisions.append(windows.withColumn("batch_id", F.lit(delivery)))
 
-    replay = Replay(snapshot.messages, "received_at", cuts)
+    replay = Replay(snapshot.spread(MESSAGES), "received_at", cuts)
     with sized_for(snapshot, MESSAGES):
         for delivery in replay:
             log = partial(log_changes, delivery.number)
@@ -116,7 +116,7 @@ def stream_dedup_metrics(
     """Minute metrics in which a request counts once, in whichever delivery it is sent again."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store(fed_by=[MESSAGES])
-    replay, folder = Replay(snapshot.messages, "received_at", cuts), store.path("checkpoint")
+    replay, folder = Replay(snapshot.spread(MESSAGES), "received_at", cuts), store.path("checkpoint")
     with sized_for(snapshot, MESSAGES):
         for _ in replay:
             wait_for(
@@ -267,7 +267,7 @@ def live_services_run(
     store = snapshot.working_store(copy=CORE_TABLES, fed_by=[MESSAGES])
     is_new = F.col("id") > store.anomalies.last_id()
     model, policy = configured_model(spark)
-    replay = Replay(snapshot.messages, "received_at", cuts)
+    replay = Replay(snapshot.spread(MESSAGES), "received_at", cuts)
     folder, clock = store.path("checkpoint"), ManualClock(min(cuts, default=until))
     with sized_for(snapshot, MESSAGES, *CORE_TABLES):
         services = start_live_services(

@@ -24,7 +24,11 @@ from signalframe.sources.folders import SharedPath
 from signalframe.sources.store import Store
 
 # Below this much input, hourly partitions would be little more than tiny files.
-HOURLY_PARTITION_BYTES = 4 * 1024**3
+HOURLY_PARTITION_BYTES = 32 * 1024**2
+
+# A table this small is often one Parquet row group, which only a single task can read.
+UNSPLIT_TABLE_BYTES = 32 * 1024**2
+MIN_TASK_BYTES = 512 * 1024
 
 
 def _table(spec: TableSpec) -> property:
@@ -54,7 +58,16 @@ class Snapshot:
         """A table, where it lies, as a stream with one backlog."""
         # A file stream takes a folder or a pattern but not a single file; a pattern fits both.
         pattern = SharedPath(self.spark, str(self.folder)) / f"{{{spec.name}.parquet}}"
-        return self.spark.readStream.schema(spec.ddl).parquet(str(pattern))
+        return self.spread(spec, self.spark.readStream.schema(spec.ddl).parquet(str(pattern)))
+
+    def spread(self, spec: TableSpec, rows: DataFrame | None = None) -> DataFrame:
+        """A small table, or ``rows`` read from it, spread over the cores for costly row-wise work.
+
+        A large table is split by the scan already and is returned without a shuffle.
+        """
+        rows, size = self.read(spec) if rows is None else rows, self.size(spec)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+        return rows.repartition(tasks) if tasks > 1 and size <= UNSPLIT_TABLE_BYTES else rows
 
     def has(self, spec: TableSpec) -> bool:
         return self._path(spec).exists()

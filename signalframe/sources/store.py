@@ -123,13 +123,13 @@ class Store:
         set_ups = []
         for spec in CORE_TABLES:
             if spec.name in read_only:
-                self._tables[spec.name] = ReadOnlyTable(spec, read_only[spec.name])
+                self._tables[spec.name] = ReadOnlyTable(spec, self.period, read_only[spec.name])
             else:
                 set_ups.append(partial(self._attach, spec, load.get(spec.name)))
         run_together(self.spark, set_ups)
         if ANOMALIES.name not in read_only:
             # A new anomaly must not inherit the summary of a deleted one.
-            self.anomalies.referenced_by.append((self.summaries, "anomaly_id"))
+            self.anomalies.reserve_ids_in(self.summaries, "anomaly_id")
 
     def _attach(self, spec: TableSpec, first_rows: DataFrame | None = None) -> None:
         folder = self._folder / spec.name

@@ -6,7 +6,8 @@ succeeded, so a lost executor costs a retry and nothing else. The swap itself is
 table must have one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions.time import HOUR, SECOND, floor_seconds, instant
-from signalframe.lineage import cached
+from signalframe.lineage import checkpoint_and_measure
 from signalframe.operators.joins import merge_by_key, union_all, without_keys_of
 from signalframe.operators.numbering import serial_number
 from signalframe.schemas import TableSpec
@@ -32,11 +33,16 @@ class Deletion(NamedTuple):
 
 
 class Table:
-    """Reading a table by time, so that only the periods concerned are scanned."""
+    """Reading a table by time, so that only the periods concerned are scanned.
+
+    Jobs name the times they need as *slots*: hours, or periods where those are shorter, each given
+    by its start in seconds since 1970.
+    """
 
     def __init__(self, spec: TableSpec, period: timedelta) -> None:
         self.spec = spec
         self.period = period
+        self._slot = math.gcd(period // SECOND, HOUR // SECOND) * SECOND
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """All rows, or those whose time column is at or after ``since``."""
@@ -47,39 +53,51 @@ class Table:
             rows = rows.where(F.col(self.spec.time_column) >= start)
         return rows.drop(PERIOD)
 
-    def read_around(self, others: DataFrame, before: timedelta = timedelta(0)) -> DataFrame:
-        """The periods that hold the times of ``others`` or lie up to ``before`` ahead of them."""
-        length = self.period // SECOND
-        steps_back = range(0, before // SECOND + length, length)
-        periods = {period - back for period in self._periods_of(others) for back in steps_back}
-        return self._read_periods(periods)
+    def stage(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Checkpoint rows that have this table's time column, and list the slots they fall in."""
+        return checkpoint_and_measure(rows, F.collect_set(self._start_of(self._slot)))
+
+    def read_slots(self, slots: Collection[int], before: timedelta = timedelta(0)) -> DataFrame:
+        """The rows in those slots, and in the slots that reach ``before`` further back."""
+        length = self._slot // SECOND
+        wanted = {slot - back for slot in slots for back in range(0, before // SECOND + length, length)}
+        first, last = min(wanted, default=0), max(wanted, default=0)
+        # Parquet can skip row groups by the outer bounds, though not by the list.
+        bounds = (F.timestamp_seconds(F.lit(bound)) for bound in (first, last + length))
+        return (
+            self._read_periods(self._periods_of(wanted))
+            .where(F.col(self.spec.time_column).between(*bounds))
+            .withColumn("_slot", self._start_of(self._slot))
+            .where(_is_among("_slot", wanted))
+            .drop("_slot")
+        )
 
     def _scan(self) -> DataFrame:
         """Every row with its period."""
         raise NotImplementedError
 
-    def _period_column(self) -> Column:
+    def _start_of(self, span: timedelta) -> Column:
         undated = F.lit(UNDATED).cast("bigint")
         if self.spec.time_column is None:
             return undated
-        return F.coalesce(floor_seconds(self.spec.time_column, self.period), undated)
+        return F.coalesce(floor_seconds(self.spec.time_column, span), undated)
 
-    def _periods_of(self, rows: DataFrame) -> list[int]:
-        return [period for (period,) in rows.select(self._period_column()).distinct().collect()]
+    def _periods_of(self, slots: Iterable[int]) -> set[int]:
+        return {slot if slot == UNDATED else slot - slot % (self.period // SECOND) for slot in slots}
 
-    def _read_periods(self, periods: Iterable[int]) -> DataFrame:
-        return self._scan().where(F.col(PERIOD).isin(sorted(periods))).drop(PERIOD)
+    def _read_periods(self, periods: Collection[int]) -> DataFrame:
+        return self._scan().where(_is_among(PERIOD, periods)).drop(PERIOD)
 
 
 class ReadOnlyTable(Table):
     """A table that a job only reads, left wherever it lies."""
 
-    def __init__(self, spec: TableSpec, rows: DataFrame) -> None:
-        super().__init__(spec, HOUR)
+    def __init__(self, spec: TableSpec, period: timedelta, rows: DataFrame) -> None:
+        super().__init__(spec, period)
         self._rows = rows
 
     def _scan(self) -> DataFrame:
-        return self._rows.withColumn(PERIOD, self._period_column())
+        return self._rows.withColumn(PERIOD, self._start_of(self.period))
 
 
 class StoredTable(Table):
@@ -92,7 +110,7 @@ class StoredTable(Table):
         self.spark = spark
         self.name = f"{database}.{spec.name}"
         self.location = location
-        self.referenced_by: list[tuple[Table, str]] = []
+        self._id_columns: list[tuple[Table, str]] = [(self, "id")]
         self._last_id: int | None = None
 
     def register(self, has_files: bool) -> None:
@@ -104,6 +122,13 @@ class StoredTable(Table):
         )
         if has_files:
             self.spark.catalog.recoverPartitions(self.name)
+        elif "id" in self.spec.columns:
+            self._last_id = 0
+
+    def reserve_ids_in(self, other: Table, column: str) -> None:
+        """Count the ids that another table refers to as used, even where their row is gone."""
+        self._id_columns.append((other, column))
+        self._last_id = None
 
     def stream(self) -> DataFrame:
         """The rows as they are written. Those of a rewritten partition come once more."""
@@ -111,12 +136,9 @@ class StoredTable(Table):
         return reader.schema(self.spec.ddl).parquet(self.location)
 
     def last_id(self) -> int:
-        """The highest id in use, counting references to rows that have since been deleted."""
+        """The highest id in use. It is looked up once and then follows this object's writes."""
         if self._last_id is None:
-            used = [
-                table.read().select(F.col(column).alias("id"))
-                for table, column in [(self, "id"), *self.referenced_by]
-            ]
+            used = [table.read().select(F.col(name).alias("id")) for table, name in self._id_columns]
             self._last_id = union_all(used).agg(F.max("id")).first()[0] or 0
         return self._last_id
 
@@ -130,27 +152,27 @@ class StoredTable(Table):
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that writing them again adds nothing."""
-        with cached(rows):
-            periods = self._periods_of(rows)
-            if periods:
-                self.append(without_keys_of(rows, self._read_periods(periods), self.spec.key))
+        staged, slots = self.stage(rows)
+        if slots:
+            stored = self._read_periods(self._periods_of(slots))
+            self.append(without_keys_of(staged, stored, self.spec.key))
 
     def upsert(
         self, rows: DataFrame, replace: Sequence[str] | None = None, key: Sequence[str] = ()
-    ) -> None:
+    ) -> list[int]:
         """Insert rows with a new key; for a stored key, take their ``replace`` columns.
 
         By default that is all columns but the id, and the key is the table's natural one. ``rows``
-        holds each key once and may not move a stored row to another period.
+        holds each key once and may not move a stored row to another period. Returns their slots.
         """
         if replace is None:
             replace = [name for name in self.spec.columns if name != "id"]
-        with cached(rows):
-            periods = self._periods_of(rows)
-            if periods:
-                current, updates = self._read_periods(periods), self._with_ids(rows)
-                merged = merge_by_key(current, updates, key or self.spec.key, replace)
-                self._write(merged, overwrite=True)
+        staged, slots = self.stage(rows)
+        if slots:
+            stored = self._read_periods(self._periods_of(slots))
+            merged = merge_by_key(stored, self._with_ids(staged), key or self.spec.key, replace)
+            self._write(merged, overwrite=True)
+        return slots
 
     def delete(self, condition: Column) -> Deletion:
         """Delete the rows that meet ``condition``. As in SQL, a null keeps the row."""
@@ -181,14 +203,14 @@ class StoredTable(Table):
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         # Rebalancing gathers a small period in one file and splits a large one over many tasks.
-        placed = rows.select(*self.spec.columns, self._period_column().alias(PERIOD))
+        placed = rows.select(*self.spec.columns, self._start_of(self.period).alias(PERIOD))
         placed = placed.hint("rebalance", PERIOD)
         written = Observation()
         if self._last_id is not None:
             placed = placed.observe(written, F.max("id").alias("last_id"))
         if self.spec.time_column is not None:
             placed = placed.sortWithinPartitions(PERIOD, self.spec.time_column)
-        # Until the write is known to be through, so is nothing about the ids in use.
+        # A write that fails may have stored some ids, so the next one must look them up again.
         last_id, self._last_id = self._last_id, None
         placed.write.insertInto(self.name, overwrite)
         if last_id is not None:
@@ -202,6 +224,11 @@ class StoredTable(Table):
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
 
+def _is_among(column: str, numbers: Collection[int]) -> Column:
+    # As SQL text, a long list costs one call into the JVM rather than one per number.
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers))) or 'NULL'})")
+
+
 def sql_text(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.functions.time import instant, utc_now
 from signalframe.jobs.metrics import upsert_metrics
-from signalframe.lineage import cached, checkpoint
+from signalframe.lineage import checkpoint
 from signalframe.operators.detection import (
     FINDING_COLUMNS,
     as_anomalies,
@@ -20,7 +20,7 @@ from signalframe.operators.detection import (
     historical_findings,
     new_findings,
 )
-from signalframe.schemas import ANOMALIES, FINDING_KEY, TableSpec
+from signalframe.schemas import ANOMALIES, FINDING_KEY, WINDOW_KEY, TableSpec
 from signalframe.settings import DEFAULT_RULES, Rules
 from signalframe.sources.store import Store
 from signalframe.streaming.running import Clock, start
@@ -50,11 +50,11 @@ def start_detection(
     """
 
     def judge_minutes(minutes: DataFrame, _: int) -> None:
-        with store.lock, cached(minutes):
-            upsert_metrics(store, minutes, clock())
-            history = store.metrics.read_around(minutes, before=rules.baseline_lookback)
-            findings = historical_findings(minutes, slas, rules, history)
-            fresh = new_findings(findings, store.anomalies.read_around(minutes))
+        with store.lock:
+            slots = upsert_metrics(store, minutes, clock())
+            history = store.metrics.read_slots(slots, before=rules.baseline_lookback)
+            findings = historical_findings(history, slas, rules).join(minutes, [*WINDOW_KEY], "semi")
+            fresh = new_findings(findings, store.anomalies.read_slots(slots))
             store.anomalies.append(as_anomalies(fresh, F.col("window_end")))
 
     return start(metrics.writeStream.foreachBatch(judge_minutes), checkpoint_folder, every)
@@ -76,10 +76,11 @@ def start_revision_detection(
     log = store.table(FIRST_FINDINGS)
 
     def judge_revisions(batch: DataFrame, _: int) -> None:
-        with store.lock, cached(batch):
-            history = store.metrics.read_around(batch, before=rules.baseline_lookback)
-            findings = first_findings(batch, history, slas, rules).select(*FIRST_FINDINGS.columns)
-            fresh = checkpoint(new_findings(findings, store.anomalies.read_around(batch)))
+        staged, slots = store.metrics.stage(batch)
+        with store.lock:
+            history = store.metrics.read_slots(slots, before=rules.baseline_lookback)
+            findings = first_findings(staged, history, slas, rules).select(*FIRST_FINDINGS.columns)
+            fresh = checkpoint(new_findings(findings, store.anomalies.read_slots(slots)))
             # The log goes first: once the anomalies are stored, a replay finds nothing new.
             log.append_missing(fresh)
             store.anomalies.append(as_anomalies(fresh, instant(clock())))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.functions.time import utc_now
 from signalframe.jobs.metrics import upsert_metrics
-from signalframe.lineage import cached
+from signalframe.lineage import checkpoint
 from signalframe.operators.events import rejected_messages, valid_events
 from signalframe.operators.metrics import minute_metrics
 from signalframe.schemas import EVENTS, MEASURES, UPDATES, WINDOW_COLUMNS, WINDOW_KEY, TableSpec
@@ -76,12 +76,13 @@ def start_ingestion(
     revisions = store.table(UPDATES) if log_revisions else None
 
     def store_windows(windows: DataFrame, batch_id: int) -> None:
-        with store.lock, cached(windows):
-            # Counting runs every partition, which commits its state even if it emits no row.
-            if windows.count():
-                upsert_metrics(store, windows, clock())
-                if revisions is not None:
-                    revisions.append(windows.withColumn("batch_id", F.lit(batch_id)))
+        changed = checkpoint(windows)
+        if changed.isEmpty():
+            return
+        with store.lock:
+            upsert_metrics(store, changed, clock())
+            if revisions is not None:
+                revisions.append(changed.withColumn("batch_id", F.lit(batch_id)))
 
     return (
         start_window_updates(messages, store_windows, f"{checkpoint_folder}/metrics", every, lateness),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.functions.time import DAY, utc_now
+from signalframe.jobs.narration import prompts_for
 from signalframe.lineage import checkpoint
 from signalframe.operators.inference import OUTCOME_COLUMNS, generate_text
-from signalframe.operators.narration import as_summaries, build_prompts, pending_anomalies
+from signalframe.operators.narration import as_summaries, pending_anomalies
 from signalframe.schemas import WINDOW_COLUMNS, TableSpec
 from signalframe.settings import LIVE_POLICY, CallPolicy
 from signalframe.sources.models import LanguageModel
@@ -56,9 +57,10 @@ def start_narration(
         as_of = clock()
         with store.lock:
             prompts = checkpoint(_open_prompts(batch, store, as_of, lookback))
-        outcomes = checkpoint(generate_text(prompts, model, policy))
+        if not prompts.isEmpty():
+            # No other job writes the log, so the calls are made without the lock.
+            log.upsert(generate_text(prompts, model, policy))
         with store.lock:
-            log.upsert(outcomes)
             # Taken from the log, so that a replay makes up for a stop between the two writes.
             unsaved = log.read(as_of - lookback).join(store.summaries.read(), "anomaly_id", "anti")
             store.summaries.append(as_summaries(unsaved, clock()))
@@ -71,7 +73,7 @@ def _open_prompts(batch: DataFrame, store: Store, as_of: datetime, lookback: tim
     explained = store.summaries.read().select("anomaly_id")
     logged = store.table(NARRATIONS).read(since=as_of - lookback)
     known = explained.union(logged.select("anomaly_id"))
-    arrived = checkpoint(pending_anomalies(batch, known, as_of, lookback).dropDuplicates(["id"]))
-    new = build_prompts(arrived, store.metrics.read_around(arrived)).withColumn("attempts", F.lit(0))
+    arrived = pending_anomalies(batch, known, as_of, lookback).dropDuplicates(["id"])
+    new = prompts_for(arrived, store.metrics).withColumn("attempts", F.lit(0))
     failed = logged.where(F.col("response").isNull()).join(explained, "anomaly_id", "anti")
     return new.unionByName(failed.select(*new.columns))
