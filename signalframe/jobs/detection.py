@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from signalframe.functions.time import instant
 from signalframe.lineage import checkpoint
 from signalframe.operators.detection import (
-    FINDING_COLUMNS,
     as_anomalies,
     flag_new,
     historical_findings,
@@ -16,6 +15,7 @@ from signalframe.operators.detection import (
     recent_findings,
 )
 from signalframe.operators.lifecycle import recovered_anomalies
+from signalframe.schemas import FINDING_COLUMNS
 from signalframe.settings import DEFAULT_RULES, Rules
 from signalframe.sources.store import Store
 

@@ -14,6 +14,7 @@ from signalframe.operators.quality import CHECKED_SPAN, quality_report
 from signalframe.schemas import CORE_TABLES
 from signalframe.session import literal_rows, run_together
 from signalframe.settings import RETENTION
+from signalframe.side_tables import EXPIRING_TABLES
 from signalframe.sources.store import Store
 from signalframe.sources.tables import Deletion, StoredTable
 
@@ -41,6 +42,12 @@ def expire_incidents(
     return {"anomalies": anomalies, "summaries": summaries}
 
 
+def expire_side_tables(store: Store, as_of: datetime, retention: timedelta = RETENTION) -> None:
+    """Delete the old rows of the logs that jobs have left in the store."""
+    for spec in filter(store.has, EXPIRING_TABLES):
+        store.table(spec).delete(F.col(spec.time_column) < instant(as_of - retention))
+
+
 def maintain(store: Store, as_of: datetime, retention: timedelta = RETENTION) -> DataFrame:
     """Validate the last hour of metrics, apply retention, then refresh statistics.
 
@@ -53,6 +60,7 @@ def maintain(store: Store, as_of: datetime, retention: timedelta = RETENTION) ->
     metrics, incidents = run_together(store.spark, expiries)
     for name, deletion in {"metrics": metrics, **incidents}.items():
         figures |= {f"{name}_deleted": deletion.deleted, f"{name}_kept": deletion.kept}
+    expire_side_tables(store, as_of, retention)
     run_together(store.spark, [store.table(spec).analyze for spec in CORE_TABLES])
     return literal_rows(store.spark, [figures], ", ".join(f"{name} bigint" for name in figures))
 

@@ -1,6 +1,5 @@
 """Writing minute metrics into the store."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,12 +8,11 @@ from pyspark.sql import functions as F
 from signalframe.functions.time import instant
 from signalframe.lineage import checkpoint
 from signalframe.operators.metrics import is_storable, latest_revisions, minute_metrics
-from signalframe.schemas import MEASURES, UPDATES, WINDOW_KEY
+from signalframe.schemas import MEASURES, WINDOW_KEY
 from signalframe.session import run_together
+from signalframe.side_tables import REJECTED_UPDATES
 from signalframe.sources.store import Store
 
-REJECTED_UPDATES = replace(UPDATES, name="rejected_updates")
-
 
 def upsert_metrics(store: Store, windows: DataFrame, as_of: datetime) -> list[int]:
     """Store each window's present state; it replaces the stored measures and never adds to them.

@@ -10,28 +10,12 @@ from pyspark.sql import functions as F
 from signalframe.functions.time import HOUR, instant
 from signalframe.operators import dashboard
 from signalframe.operators.health import health_report
-from signalframe.schemas import TableSpec
 from signalframe.session import run_together
+from signalframe.side_tables import HEALTH_REPORTS
 from signalframe.sources.store import Store
 
 DEFAULT_RANGE_HOURS = 3
 
-HEALTH_REPORTS = TableSpec(
-    "health_reports",
-    {
-        "checked_at": "timestamp",
-        "recent_metric_count": "bigint",
-        "is_fresh": "boolean",
-        "recent_anomaly_count": "bigint",
-        "metrics_count": "bigint",
-        "anomalies_count": "bigint",
-        "summaries_count": "bigint",
-        "active_services": "array<string>",
-    },
-    key=("checked_at",),
-    time_column="checked_at",
-)
-
 
 @dataclass(frozen=True)
 class Dashboard:

@@ -20,21 +20,10 @@ from signalframe.operators.rules import (
     severity,
 )
 from signalframe.operators.timeline import along_timelines
-from signalframe.schemas import ERROR_SURGE, FINDING_KEY, LATENCY_SPIKE, WINDOW_KEY
+from signalframe.schemas import ERROR_SURGE, FINDING_COLUMNS, FINDING_KEY, LATENCY_SPIKE, WINDOW_KEY
 from signalframe.session import literal_rows
 from signalframe.settings import DEFAULT_RULES, Rules
 
-FINDING_COLUMNS = (
-    "window_start",
-    "window_end",
-    "service",
-    "anomaly_type",
-    "severity",
-    "metric_name",
-    "metric_value",
-    "baseline_value",
-    "threshold_value",
-)
 SWEEP_MULTIPLIERS = (1.5, 2.0, 3.0, 4.0, 5.0)
 
 

@@ -30,6 +30,15 @@ def anomaly_activity(anomalies: DataFrame, as_of: datetime) -> DataFrame:
     return recent.agg(F.count("*").alias("recent_anomaly_count"))
 
 
+def table_counts(metrics: DataFrame, anomalies: DataFrame, summaries: DataFrame) -> DataFrame:
+    """One row: the size of each core table."""
+    return side_by_side(
+        metrics.agg(F.count("*").alias("metrics_count")),
+        anomalies.agg(F.count("*").alias("anomalies_count")),
+        summaries.agg(F.count("*").alias("summaries_count")),
+    )
+
+
 def health_report(
     metrics: DataFrame, anomalies: DataFrame, summaries: DataFrame, as_of: datetime
 ) -> DataFrame:
@@ -38,9 +47,7 @@ def health_report(
     return side_by_side(
         metrics_freshness(metrics, as_of),
         anomaly_activity(anomalies, as_of),
-        metrics.agg(F.count("*").alias("metrics_count")),
-        anomalies.agg(F.count("*").alias("anomalies_count")),
-        summaries.agg(F.count("*").alias("summaries_count")),
+        table_counts(metrics, anomalies, summaries),
         active_services(metrics, as_of).agg(names),
     )
 

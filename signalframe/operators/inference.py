@@ -10,16 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.text import WHITE_SPACE
+from signalframe.schemas import OUTCOME_COLUMNS
 from signalframe.settings import CallPolicy
 from signalframe.sources.models import LanguageModel, NoMoreReplies, Reply
 
-OUTCOME_COLUMNS = {
-    "attempts": "bigint",
-    "reply_id": "bigint",
-    "llm_model": "string",
-    "response": "string",
-    "failure": "string",
-}
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string()}
 
 Call = Callable[[Mapping[str, Any], int], Reply]

@@ -37,11 +37,11 @@ def has_enough_requests(rules: Rules) -> Column:
 
 
 def severity(value: Column, threshold: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """How far a value is above its threshold; null if it is not."""
+    """The grade of a value that is above its threshold."""
     return (
         F.when(is_above(value, threshold * rules.critical_factor), "critical")
         .when(is_above(value, threshold * rules.high_factor), "high")
-        .when(is_above(value, threshold), "medium")
+        .otherwise("medium")
     )
 
 

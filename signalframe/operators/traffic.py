@@ -78,20 +78,14 @@ def endpoint_cardinality(events: DataFrame) -> DataFrame:
     """
     # Hashed first, because the sketch would ignore an empty string.
     sketch = F.theta_sketch_agg(F.xxhash64("endpoint"), CARDINALITY_SKETCH_BITS)
-    hour = F.struct(
-        "hour_start", "request_count", F.theta_sketch_estimate("sketch").alias("hour_endpoints")
-    )
-    merged = F.theta_union_agg("sketch", CARDINALITY_SKETCH_BITS)
+    merged = F.theta_union_agg("sketch", CARDINALITY_SKETCH_BITS).over(Window.partitionBy("service"))
     return (
         _by_hour(events, "endpoint")
         .groupBy("service", "hour_start")
         .agg(F.count("*").alias("request_count"), sketch.alias("sketch"))
-        .groupBy("service")
-        .agg(
-            F.collect_list(hour).alias("hours"),
-            F.theta_sketch_estimate(merged).alias("service_endpoints"),
-        )
-        .select("service", F.inline("hours"), "service_endpoints")
+        .withColumn("hour_endpoints", F.theta_sketch_estimate("sketch"))
+        .withColumn("service_endpoints", F.theta_sketch_estimate(merged))
+        .drop("sketch")
     )
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from signalframe.jobs import detection as jobs
 from signalframe.operators import baselines, detection, lifecycle
-from signalframe.operators.detection import FINDING_COLUMNS
 from signalframe.operators.metrics import minute_metrics
 from signalframe.operators.rules import description
 from signalframe.plans.defaults import SNAPSHOT_TIME
-from signalframe.schemas import ANOMALIES, METRICS, WINDOW_KEY
+from signalframe.schemas import ANOMALIES, FINDING_COLUMNS, METRICS, WINDOW_KEY
 from signalframe.sources.snapshot import Snapshot
 
 

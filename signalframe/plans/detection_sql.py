@@ -13,9 +13,10 @@ IS_NEW = """NOT EXISTS (
 
 
 def _severity(value: str, threshold: str) -> str:
-    return f"""CASE WHEN {value} > 2 * {threshold} + 1e-9 THEN 'critical'
-        WHEN {value} > 1.5 * {threshold} + 1e-9 THEN 'high'
-        WHEN {value} > {threshold} + 1e-9 THEN 'medium' END"""
+    return f"""CASE WHEN {value} > {threshold} + 1e-9 THEN
+        CASE WHEN {value} > 2 * {threshold} + 1e-9 THEN 'critical'
+            WHEN {value} > 1.5 * {threshold} + 1e-9 THEN 'high' ELSE 'medium' END
+        END"""
 
 
 def with_baselines(metrics: str) -> str:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.jobs.end_to_end import events_to_incidents, explained_anomalies
-from signalframe.operators.detection import FINDING_COLUMNS
 from signalframe.plans.defaults import (
     CONSUMER_STOP,
     DELIVERY_CUTS,
@@ -25,6 +24,7 @@ from signalframe.plans.defaults import (
 from signalframe.schemas import (
     ANOMALIES,
     CORE_TABLES,
+    FINDING_COLUMNS,
     FINDING_KEY,
     MESSAGES,
     METRICS,
@@ -35,6 +35,7 @@ from signalframe.schemas import (
     WINDOW_COLUMNS,
     WINDOW_KEY,
 )
+from signalframe.side_tables import DISTINCT_METRICS, FIRST_FINDINGS, NARRATIONS
 from signalframe.sources.models import RecordedModel
 from signalframe.sources.replay import Replay
 from signalframe.sources.snapshot import Snapshot
@@ -124,7 +125,7 @@ def stream_dedup_metrics(
                     replay.stream(), store, folder, BACKLOG_ONLY, lateness=None
                 )
             )
-    return store.table(ingestion.DISTINCT_METRICS).read().drop("window_end", *PERCENTILES)
+    return store.table(DISTINCT_METRICS).read().drop("window_end", *PERCENTILES)
 
 
 def stream_detection(
@@ -159,7 +160,7 @@ def stream_first_findings(
                     replay.stream(), store, snapshot.slas, folder, BACKLOG_ONLY, clock=clock
                 )
             )
-    findings = store.table(detection.FIRST_FINDINGS).read()
+    findings = store.table(FIRST_FINDINGS).read()
     return findings.select(*FINDING_KEY, "batch_id", "severity", "metric_value", "threshold_value")
 
 
@@ -180,7 +181,7 @@ def stream_narration(
                 )
             )
     is_narrated = F.col("response").isNotNull().alias("is_narrated")
-    outcomes = store.table(narration.NARRATIONS).read()
+    outcomes = store.table(NARRATIONS).read()
     return outcomes.select("anomaly_id", "attempts", is_narrated, "reply_id", "llm_model", "response")
 
 

@@ -43,6 +43,26 @@ MEASURES = {
 PERCENTILES = {"p50_latency_ms": 0.5, "p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
 _REQUIRED_MEASURES = tuple(name for name in MEASURES if name not in PERCENTILES)
 
+# What a rule says when it fires.
+FINDING_COLUMNS = {
+    **WINDOW_COLUMNS,
+    "anomaly_type": "string",
+    "severity": "string",
+    "metric_name": "string",
+    "metric_value": "double",
+    "baseline_value": "double",
+    "threshold_value": "double",
+}
+
+# What came of asking a language model about one anomaly.
+OUTCOME_COLUMNS = {
+    "attempts": "bigint",
+    "reply_id": "bigint",
+    "llm_model": "string",
+    "response": "string",
+    "failure": "string",
+}
+
 EVENTS = TableSpec(
     "request_events",
     {
@@ -85,13 +105,7 @@ ANOMALIES = TableSpec(
     {
         "id": "bigint",
         "detected_at": "timestamp",
-        **WINDOW_COLUMNS,
-        "anomaly_type": "string",
-        "severity": "string",
-        "metric_name": "string",
-        "metric_value": "double",
-        "baseline_value": "double",
-        "threshold_value": "double",
+        **FINDING_COLUMNS,
         "description": "string",
         "resolved": "boolean",
         "resolved_at": "timestamp",

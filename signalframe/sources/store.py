@@ -38,6 +38,7 @@ class Store:
         self.period = period
         self.database = f"signalframe_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.lock = threading.RLock()
+        self._attaching = threading.Lock()
         self._folder = folder
         self._tables: dict[str, Table] = {}
         self.spark.sql(
@@ -94,11 +95,14 @@ class Store:
 
     def table(self, spec: TableSpec) -> StoredTable:
         """The table of that layout, created empty on first use."""
-        with self.lock:
+        with self._attaching:
             if spec.name not in self._tables:
                 self._attach(spec)
             return self._tables[spec.name]
 
+    def has(self, spec: TableSpec) -> bool:
+        return (self._folder / spec.name / READY_FILE).exists()
+
     def table_names(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
         return sorted(table.tableName for table in listed if not table.isTemporary)

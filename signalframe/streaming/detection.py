@@ -14,26 +14,19 @@ from signalframe.functions.time import instant, utc_now
 from signalframe.jobs.metrics import upsert_metrics
 from signalframe.lineage import checkpoint
 from signalframe.operators.detection import (
-    FINDING_COLUMNS,
     as_anomalies,
     first_findings,
     historical_findings,
     new_findings,
 )
-from signalframe.schemas import ANOMALIES, FINDING_KEY, WINDOW_KEY, TableSpec
+from signalframe.schemas import WINDOW_KEY
 from signalframe.settings import DEFAULT_RULES, Rules
+from signalframe.side_tables import FIRST_FINDINGS
 from signalframe.sources.store import Store
 from signalframe.streaming.running import Clock, start
 
 DETECTION_INTERVAL = timedelta(minutes=1)
 
-FIRST_FINDINGS = TableSpec(
-    "first_findings",
-    {"batch_id": "bigint", **{name: ANOMALIES.columns[name] for name in FINDING_COLUMNS}},
-    key=(*FINDING_KEY, "batch_id"),
-    time_column="window_start",
-)
-
 
 def start_detection(
     metrics: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalframe.functions.time import DAY, HOUR, shift_time
+from signalframe.functions.time import DAY, EPOCH, HOUR, instant, shift_time
 from signalframe.sources.store import Store
 from signalframe.streaming.running import start
 
@@ -41,14 +41,10 @@ def start_incident_feed(
     Each stream may be out of time order by ``lateness``, and one may trail the other by any
     amount: a row is kept in the join's state until both streams have moved past its partners.
     """
-    delay = f"{lateness.total_seconds()} seconds"
     created, detected = F.col("created_at"), F.col("detected_at")
-    texts = summaries.where(created.isNotNull()).withWatermark("created_at", delay)
-    findings = (
-        anomalies.where(detected.isNotNull())
-        .select(F.col("id").alias("found_id"), detected, "severity", "anomaly_type")
-        .withWatermark("detected_at", delay)
-    )
+    kinds = anomalies.select(F.col("id").alias("found_id"), detected, "severity", "anomaly_type")
+    texts = _join_side(summaries, "anomaly_id", "created_at", lateness)
+    findings = _join_side(kinds, "found_id", "detected_at", lateness)
     is_pair = [
         F.col("anomaly_id") == F.col("found_id"),
         created >= detected,
@@ -64,3 +60,14 @@ def start_incident_feed(
 def read_incident_feed(store: Store) -> DataFrame:
     layout = ", ".join(f"{name} {kind}" for name, kind in _FEED.items())
     return store.spark.read.schema(layout).parquet(store.path(FEED_FOLDER))
+
+
+def _join_side(rows: DataFrame, key: str, time: str, lateness: timedelta) -> DataFrame:
+    """The rows that have a key and a time, with a watermark.
+
+    Spark declares these columns non-null in the join's state only if the side has rows in the
+    first batch, and refuses to resume under the other layout. The defaults, never used, pin it.
+    """
+    never_null = {key: F.coalesce(key, F.lit(0)), time: F.coalesce(time, instant(EPOCH))}
+    complete = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumns(never_null)
+    return complete.withWatermark(time, f"{lateness.total_seconds()} seconds")

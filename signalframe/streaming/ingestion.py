@@ -12,21 +12,15 @@ from signalframe.jobs.metrics import upsert_metrics
 from signalframe.lineage import checkpoint
 from signalframe.operators.events import rejected_messages, valid_events
 from signalframe.operators.metrics import minute_metrics
-from signalframe.schemas import EVENTS, MEASURES, UPDATES, WINDOW_COLUMNS, WINDOW_KEY, TableSpec
+from signalframe.schemas import EVENTS, UPDATES
 from signalframe.settings import ALLOWED_LATENESS
+from signalframe.side_tables import DISTINCT_METRICS
 from signalframe.sources.store import Store
 from signalframe.streaming.running import Clock, start
 
 INGESTION_INTERVAL = timedelta(seconds=30)
 QUARANTINE = "quarantine"
 
-DISTINCT_METRICS = TableSpec(
-    "distinct_request_metrics",
-    {**WINDOW_COLUMNS, **MEASURES},
-    key=WINDOW_KEY,
-    time_column="window_start",
-)
-
 
 def start_window_updates(
     messages: DataFrame,

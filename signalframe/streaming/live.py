@@ -1,12 +1,15 @@
 """Ingestion, detection and narration running side by side on a live topic."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.functions.time import utc_now
+from signalframe.jobs.maintenance import maintain
+from signalframe.jobs.reports import monitor_health
 from signalframe.schemas import UPDATES
 from signalframe.settings import DEFAULT_RULES, LIVE_POLICY, NARRATION_LOOKBACK, CallPolicy, Rules
 from signalframe.sources.models import LanguageModel
@@ -14,16 +17,18 @@ from signalframe.sources.store import Store
 from signalframe.streaming.detection import DETECTION_INTERVAL, start_revision_detection
 from signalframe.streaming.ingestion import INGESTION_INTERVAL, start_ingestion
 from signalframe.streaming.narration import NARRATION_INTERVAL, start_narration
-from signalframe.streaming.running import Clock
+from signalframe.streaming.running import Clock, start_periodic
 
 
 @dataclass(frozen=True)
 class Cadence:
-    """How often each service looks for work. The defaults add up to under two minutes."""
+    """How often each service looks for work. The first three add up to under two minutes."""
 
     ingestion: timedelta = INGESTION_INTERVAL
     detection: timedelta = DETECTION_INTERVAL
     narration: timedelta = NARRATION_INTERVAL
+    health: timedelta = timedelta(minutes=5)
+    upkeep: timedelta = timedelta(hours=6)
 
 
 LIVE_CADENCE = Cadence()
@@ -73,3 +78,21 @@ def start_live_services(
         clock,
     )
     return [*ingestion, detector, narrator]
+
+
+def start_housekeeping(
+    store: Store, checkpoint_folder: str, cadence: Cadence = LIVE_CADENCE, clock: Clock = utc_now
+) -> list[StreamingQuery]:
+    """Run the health and upkeep jobs next to the live services, starting now.
+
+    Upkeep writes the same tables as the services, so it has to share their ``Store`` and its lock.
+    """
+
+    def start_job(job: Callable[[Store, datetime], DataFrame], every: timedelta) -> StreamingQuery:
+        def run_once() -> None:
+            with store.lock:
+                job(store, clock())
+
+        return start_periodic(store.spark, run_once, f"{checkpoint_folder}/{job.__name__}", every)
+
+    return [start_job(monitor_health, cadence.health), start_job(maintain, cadence.upkeep)]

@@ -9,31 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from signalframe.functions.time import DAY, utc_now
 from signalframe.jobs.narration import prompts_for
 from signalframe.lineage import checkpoint
-from signalframe.operators.inference import OUTCOME_COLUMNS, generate_text
+from signalframe.operators.inference import generate_text
 from signalframe.operators.narration import as_summaries, pending_anomalies
-from signalframe.schemas import WINDOW_COLUMNS, TableSpec
 from signalframe.settings import LIVE_POLICY, CallPolicy
+from signalframe.side_tables import NARRATIONS
 from signalframe.sources.models import LanguageModel
 from signalframe.sources.store import Store
 from signalframe.streaming.running import Clock, start
 
 NARRATION_INTERVAL = timedelta(seconds=5)
 
-NARRATIONS = TableSpec(
-    "narrations",
-    {
-        "anomaly_id": "bigint",
-        "detected_at": "timestamp",
-        **WINDOW_COLUMNS,
-        "metric_name": "string",
-        "facts": "string",
-        "prompt": "string",
-        **OUTCOME_COLUMNS,
-    },
-    key=("anomaly_id",),
-    time_column="detected_at",
-)
-
 
 def start_narration(
     anomalies: DataFrame,

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ def start_notifications(
             "anomaly_type",
             "severity",
             F.unix_micros("detected_at").alias("detected_at"),
+            F.lit(1).cast("bigint").alias("tied"),
         )
         .groupBy("service", "anomaly_type")
         .applyInPandasWithState(
@@ -66,13 +68,31 @@ def _throttle(
     _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, quiet_micros: int
 ) -> Iterator[pd.DataFrame]:
     """Jump from each notified anomaly straight to the first one after its quiet period."""
-    arrivals = pd.concat(chunks).sort_values(["detected_at", "anomaly_id"])
-    times = arrivals["detected_at"].to_numpy()
+    arrivals = _first_per_instant(chunks)
+    times, sizes = arrivals["detected_at"].to_numpy(), arrivals["tied"].to_numpy()
+    ahead = sizes.cumsum() - sizes
     next_allowed, suppressed = state.get if state.exists else (int(times[0]), 0)
-    notified, suppressed_before, unseen = [], [], 0
+    notified, suppressed_before, accounted_for = [], [], -suppressed
     while (index := int(times.searchsorted(next_allowed))) < len(times):
         notified.append(index)
-        suppressed_before.append(suppressed + index - unseen)
-        next_allowed, suppressed, unseen = int(times[index]) + quiet_micros, 0, index + 1
-    state.update((next_allowed, suppressed + len(times) - unseen))
-    yield arrivals.iloc[notified].assign(suppressed_before=suppressed_before)
+        suppressed_before.append(ahead[index] - accounted_for)
+        next_allowed, accounted_for = int(times[index]) + quiet_micros, ahead[index] + 1
+    state.update((next_allowed, int(sizes.sum() - accounted_for)))
+    if notified:
+        yield arrivals.iloc[notified].drop(columns="tied").assign(suppressed_before=suppressed_before)
+
+
+def _first_per_instant(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """In time order, the lowest id of each detection time and how many anomalies are ``tied`` on it.
+
+    A detector pass gives all its findings one time, so each chunk shrinks as it comes in.
+    """
+
+    def reduced(rows: pd.DataFrame) -> pd.DataFrame:
+        order = np.lexsort((rows["anomaly_id"], rows["detected_at"]))
+        _, firsts = np.unique(rows["detected_at"].to_numpy()[order], return_index=True)
+        tied = np.add.reduceat(rows["tied"].to_numpy()[order], firsts)
+        return rows.iloc[order[firsts]].assign(tied=tied)
+
+    parts = [reduced(chunk) for chunk in chunks]
+    return parts[0] if len(parts) == 1 else reduced(pd.concat(parts))

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Tells a streaming job what time it is.
@@ -34,6 +35,14 @@ def start(writer: DataStreamWriter, checkpoint_folder: str, every: timedelta | N
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
 
 
+def start_periodic(
+    spark: SparkSession, job: Callable[[], object], checkpoint_folder: str, every: timedelta
+) -> StreamingQuery:
+    """Run a batch job on a streaming trigger, so that it is watched and stopped like the streams."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks.writeStream.foreachBatch(lambda *_: job()), checkpoint_folder, every)
+
+
 @contextmanager
 def stopping(*queries: StreamingQuery) -> Iterator[None]:
     """Stop the queries when the block ends, however it ends."""

@@ -14,22 +14,14 @@ from signalframe.functions.time import instant, seconds_between, utc_now
 from signalframe.lineage import checkpoint
 from signalframe.operators.joins import union_all
 from signalframe.operators.timeline import with_previous
-from signalframe.schemas import WINDOW_COLUMNS, TableSpec
+from signalframe.schemas import WINDOW_COLUMNS
+from signalframe.side_tables import LAST_REPORTS, SILENCE_ALERTS
 from signalframe.sources.store import Store
 from signalframe.streaming.running import Clock, start
 
 SILENCE_INTERVAL = timedelta(seconds=30)
 TOLERATED_SILENCE = timedelta(minutes=2)
 
-LAST_REPORTS = TableSpec("last_reports", {**WINDOW_COLUMNS, "is_alerted": "boolean"}, ("service",))
-
-SILENCE_ALERTS = TableSpec(
-    "silence_alerts",
-    {"service": "string", "silent_from": "timestamp", "silent_until": "timestamp"},
-    key=("service", "silent_from"),
-    time_column="silent_from",
-)
-
 
 def start_silence_alerts(
     metrics: DataFrame,

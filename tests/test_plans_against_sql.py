@@ -103,7 +103,9 @@ ORDERED = {
 }
 
 
+@pytest.mark.parametrize("snapshot", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql_on_the_sample_tables(spark, sample_dir, plan):
-    expected = run_sql(STATEMENTS[plan], sample_dir)
-    assert_same_rows(plan(spark, sample_dir), expected, ordered=plan in ORDERED)
+def test_plan_matches_its_sql(spark, request, plan, snapshot):
+    data_dir = request.getfixturevalue(snapshot)
+    expected = run_sql(STATEMENTS[plan], data_dir)
+    assert_same_rows(plan(spark, data_dir), expected, ordered=plan in ORDERED)
