@@ -25,7 +25,7 @@ def upsert_metrics(store: Store, windows: DataFrame, as_of: datetime) -> list[in
 
 
 def merge_updates(store: Store, updates: DataFrame, as_of: datetime) -> None:
-    """Upsert the newest usable revision of each window; unusable ones go to ``rejected_updates``."""
+    """Upsert each window's newest usable revision; unusable ones go to ``rejected_updates``."""
     rejected = store.table(REJECTED_UPDATES)
     run_together(
         store.spark,
@@ -45,5 +45,5 @@ def backfill_metrics(store: Store, events: DataFrame, as_of: datetime) -> DataFr
     last_id = store.metrics.last_id()
     upsert_metrics(store, recomputed, as_of)
     touched = recomputed.select(*WINDOW_KEY, F.lit("replaced").alias("origin"))
-    origin = F.when(F.col("id") > last_id, "inserted").otherwise(F.coalesce("origin", F.lit("kept")))
+    origin = F.coalesce(F.when(F.col("id") > last_id, "inserted"), "origin", F.lit("kept"))
     return store.metrics.read().join(touched, list(WINDOW_KEY), "left").withColumn("origin", origin)

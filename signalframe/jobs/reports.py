@@ -36,7 +36,7 @@ class Dashboard:
         spark = self.metrics.sparkSession
         parts = {panel.name: getattr(self, panel.name) for panel in fields(self)}
         parts["headline"] = self.headline()
-        writes = [partial(rows.write.parquet, f"{destination}/{name}") for name, rows in parts.items()]
+        writes = [partial(parts[name].write.parquet, f"{destination}/{name}") for name in parts]
         run_together(spark, writes)
         return spark.read.schema(parts["headline"].schema).parquet(f"{destination}/headline")
 

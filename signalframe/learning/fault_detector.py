@@ -61,7 +61,8 @@ class FaultDetector:
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``fault_score``, from 0 to 1, and ``model_alarm`` to rows of ``fault_features``."""
         score = 1 / (1 + F.exp(-weighted_sum(self.intercept, self.weights)))
-        return features.withColumns({"fault_score": score, "model_alarm": score >= self.alarm_score})
+        verdict = {"fault_score": score, "model_alarm": score >= self.alarm_score}
+        return features.withColumns(verdict)
 
     def score_since(self, metrics: DataFrame, since: datetime) -> DataFrame:
         """Score the minutes from ``since`` on, reading only as much history as they need."""
@@ -105,7 +106,9 @@ def fault_features(metrics: DataFrame) -> DataFrame:
     ).select(*metrics.columns, *FEATURES)
 
 
-def train_fault_detector(metrics: DataFrame, episodes: DataFrame, before: datetime) -> FaultDetector:
+def train_fault_detector(
+    metrics: DataFrame, episodes: DataFrame, before: datetime
+) -> FaultDetector:
     """Fit a detector, and tune its alarm for F1, on the minutes that start ``before`` a time.
 
     Nothing is sampled, so training is repeatable without a seed. If those minutes are all faulty
@@ -152,7 +155,8 @@ def compare_with_rules(
 ) -> DataFrame:
     """For each minute from ``since`` on: was it faulty, did a rule fire, did the detector."""
     start = F.col("window_start")
-    needed = metrics.where(start >= instant(since - max(rules.baseline_lookback, HISTORY + CARRY_OVER)))
+    reach = max(rules.baseline_lookback, HISTORY + CARRY_OVER)
+    needed = metrics.where(start >= instant(since - reach))
     scored = attach_sla(detector.score_since(rolling_baselines(needed, rules), since), slas, rules)
     return label_minutes(scored, episodes, metrics.where(start >= instant(since))).select(
         *WINDOW_KEY, "is_faulty", breaks_any_rule(rules).alias("rule_alarm"), "model_alarm"

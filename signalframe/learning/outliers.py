@@ -25,12 +25,14 @@ def service_profiles(metrics: DataFrame) -> DataFrame:
     # Summed as whole millionths, so that the order of the rows cannot change the result.
     mean_rate = F.sum(F.floor(plausible_rate() * 1e6)) / F.count("*") / 1e6
     return metrics.groupBy("service").agg(
-        middle.alias("normal_latency"), spread.alias("latency_spread"), mean_rate.alias("normal_rate")
+        middle.alias("normal_latency"),
+        spread.alias("latency_spread"),
+        mean_rate.alias("normal_rate"),
     )
 
 
 def outlier_scores(metrics: DataFrame) -> DataFrame:
-    """Add ``outlier_score``: a minute's distance from its service's profile towards slow and failing.
+    """Add ``outlier_score``: how far a minute lies from its profile towards slow and failing.
 
     Both directions are in standard deviations, so scores compare across services.
     """

@@ -55,7 +55,7 @@ def incidents(summaries: DataFrame, anomalies: DataFrame) -> DataFrame:
 
 def metric_series(metrics: DataFrame) -> DataFrame:
     """One row per metric row and charted series. A null keeps its row, so a chart shows the gap."""
-    return metrics.unpivot(["service", "window_start"], list(CHARTED_SERIES), "series", "series_value")
+    return metrics.unpivot(("service", "window_start"), CHARTED_SERIES, "series", "series_value")
 
 
 def anomaly_timeline(anomalies: DataFrame) -> DataFrame:

@@ -56,11 +56,11 @@ def service_correlation(
 
 def blast_radius(calls: DataFrame) -> DataFrame:
     """Per service, how many others call it directly or through any chain, and from how far."""
-    services = calls.select(F.explode(F.array("caller", "callee")).alias("node")).dropna().distinct()
+    named = calls.select(F.explode(F.array("caller", "callee")).alias("node")).dropna()
     upstream = call_pairs(calls).withColumnsRenamed({"callee": "source", "caller": "target"})
     direct = upstream.groupBy(F.col("source").alias("node")).count()
     return (
-        reachability(services, upstream)
+        reachability(named.distinct(), upstream)
         .join(direct, "node", "left")
         .select(
             F.col("node").alias("service"),
@@ -124,7 +124,7 @@ def incident_clusters(anomalies: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _linked_runs(minutes: DataFrame, calls: DataFrame) -> DataFrame:
     """Pairs of runs with minutes at most one apart, in a caller and its callee or one service."""
-    own = minutes.select(F.col("node").alias("source"), "window_start", F.col("service").alias("caller"))
+    own = minutes.select("node", "window_start", "service").toDF("source", "window_start", "caller")
     called = join_on_hot_key(own, call_pairs(calls), "caller", spread_by="window_start")
     nearby = F.array(*[shift_time("window_start", step * MINUTE) for step in (-1, 0, 1)])
     return (

@@ -127,9 +127,8 @@ def threshold_sweep(
         judge(rolling_baselines(metrics, rules).where(has_enough_requests(rules)), slas, rules)
         .withColumn("multiplier", F.explode(F.lit([float(each) for each in multipliers])))
         .where(is_above(value, threshold))
-        .select(
-            "anomaly_type", "multiplier", "service", severity(value, threshold, rules).alias("grade")
-        )
+        .withColumn("grade", severity(value, threshold, rules))
+        .select("anomaly_type", "multiplier", "service", "grade")
     )
     settings = [
         {"anomaly_type": kind, "multiplier": multiplier}

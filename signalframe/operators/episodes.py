@@ -73,7 +73,7 @@ def label_minutes(metrics: DataFrame, episodes: DataFrame, minutes: DataFrame) -
 
 
 def covered_stretches(episodes: DataFrame, events: DataFrame) -> DataFrame:
-    """The ``fault_stretches`` that some events may fall in, when episodes need not be told apart."""
+    """The ``fault_stretches`` that events may fall in, when episodes need not be told apart."""
     minutes = with_minute(events).select(*WINDOW_KEY).distinct()
     return fault_stretches(episode_minutes(_without_nested(episodes), minutes))
 

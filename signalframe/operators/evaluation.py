@@ -39,7 +39,7 @@ def rule_accuracy(
 
 def detector_scorecard(verdicts: DataFrame, alarms: Mapping[str, str]) -> DataFrame:
     """Precision, recall and F1 against ``is_faulty`` for each detector's alarm column."""
-    named = verdicts.select("is_faulty", *[F.col(flag).alias(name) for name, flag in alarms.items()])
+    named = verdicts.select("is_faulty", *alarms.values()).toDF("is_faulty", *alarms)
     twice_hits = 2 * F.col("hits")
     f1_score = F.try_divide(twice_hits, twice_hits + F.col("false_alarms") + F.col("misses"))
     return (

@@ -100,10 +100,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps grows with the logarithm of its size (randomised contraction; Boegeholz, Brand and
     Todor, 2020). Links never multiply, and a hub is only ever aggregated or joined.
     """
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    source, target = F.col("source"), F.col("target")
+    ends = F.least(source, target).alias("source"), F.greatest(source, target).alias("target")
     merges = []
     for step in count():
-        unmerged = links.where(F.col("source") != F.col("target")).select(*ends).distinct()
+        unmerged = links.where(source != target).select(*ends).distinct()
         links, link_count = write_and_measure(unmerged, F.count("*"))
         if merges and not link_count:
             break

@@ -21,7 +21,8 @@ def active_services(metrics: DataFrame, as_of: datetime) -> DataFrame:
 def metrics_freshness(metrics: DataFrame, as_of: datetime) -> DataFrame:
     """One row: the number of recent metric rows, and whether there is any."""
     recent = metrics.where(is_recent("window_start", as_of, FRESH_WITHIN))
-    return recent.agg(F.count("*").alias("recent_metric_count"), (F.count("*") > 0).alias("is_fresh"))
+    rows = F.count("*")
+    return recent.agg(rows.alias("recent_metric_count"), (rows > 0).alias("is_fresh"))
 
 
 def anomaly_activity(anomalies: DataFrame, as_of: datetime) -> DataFrame:

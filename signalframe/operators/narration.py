@@ -29,12 +29,12 @@ from signalframe.settings import NARRATION_LOOKBACK, NARRATION_PASS_SIZE
 CONTEXT_MEASURES = tuple(name for name in MEASURES if name != "p50_latency_ms")
 SLOW_CALL_MS = 30_000
 
-PROMPT_ROLE = "You help the engineer on call for a fleet of web services. One limit was just broken."
+PROMPT_ROLE = "You help the engineer on call for a fleet of web services. A limit was just broken."
 PROMPT_REQUEST = (
-    "Begin with a brief explanation of what happened, in no more than three sentences. "
-    'Then list up to three likely causes under the heading "Possible causes:", and what to do first '
-    'under the heading "Recommended actions:". Put each heading on a line of its own, and use no '
-    "figures but those above."
+    "Begin with a brief explanation of the figures, in no more than three sentences. Then list up "
+    'to three likely causes under the heading "Possible causes:", and what to do first under the '
+    'heading "Recommended actions:". Put each heading on a line of its own, and use no figures '
+    "but those above."
 )
 
 
@@ -100,6 +100,7 @@ def build_prompts(anomalies: DataFrame, metrics: DataFrame) -> DataFrame:
         fact(join_text("Current ", metric), format_fixed(F.col("metric_value"), 2)),
         fact("Threshold", format_fixed(F.col("threshold_value"), 2)),
     )
+    prompt = F.concat_ws("\n\n", F.lit(PROMPT_ROLE), "facts", F.lit(PROMPT_REQUEST))
     return (
         attach_window_metrics(anomalies, metrics)
         .select(
@@ -109,12 +110,12 @@ def build_prompts(anomalies: DataFrame, metrics: DataFrame) -> DataFrame:
             "metric_name",
             facts.alias("facts"),
         )
-        .withColumn("prompt", join_text(PROMPT_ROLE, "\n\n", F.col("facts"), "\n\n", PROMPT_REQUEST))
+        .withColumn("prompt", prompt)
     )
 
 
 def split_sections(replies: DataFrame) -> DataFrame:
-    """Add ``summary``, ``possible_causes`` and ``recommended_actions`` to each non-blank response."""
+    """Add ``summary``, ``possible_causes`` and ``recommended_actions`` to non-blank responses."""
     response = F.col("response")
     return (
         replies.where(has_text(response))
@@ -140,7 +141,7 @@ def as_summaries(outcomes: DataFrame, created_at: datetime) -> DataFrame:
 
 
 def narration_coverage(anomalies: DataFrame, summaries: DataFrame, as_of: datetime) -> DataFrame:
-    """Per UTC day and severity: how many anomalies were explained, are waiting, or never will be."""
+    """Per UTC day and severity: the anomalies that are explained, waiting, or given up on."""
     explained = summaries.groupBy("anomaly_id").agg(F.min("created_at").alias("explained_at"))
     is_narrated = F.col("anomaly_id").isNotNull()
     is_in_reach = is_recent("detected_at", as_of, NARRATION_LOOKBACK)

@@ -42,11 +42,11 @@ def quality_report(
     }
     recent = is_recent("window_start", as_of, CHECKED_SPAN)
 
+    def counted(bad: Column, mode: str) -> Column:
+        return {"scoped": bad & recent, "literal": bad | recent, "all": bad}[mode]
+
     def report(mode: str) -> Column:
-        counts = [
-            F.count_if({"scoped": bad & recent, "literal": bad | recent, "all": bad}[mode]).alias(name)
-            for name, bad in tests.items()
-        ]
+        counts = [F.count_if(counted(bad, mode)).alias(name) for name, bad in tests.items()]
         return F.struct(F.lit(mode).alias("check_mode"), *counts)
 
     return metrics.agg(F.array(*map(report, modes)).alias("reports")).select(F.inline("reports"))
@@ -56,10 +56,11 @@ def constraint_audit(
     metrics: DataFrame, updates: DataFrame, anomalies: DataFrame, summaries: DataFrame
 ) -> DataFrame:
     """Count violations of required columns, keys and references, which Parquet does not enforce."""
-    tables = [(METRICS, metrics), (UPDATES, updates), (ANOMALIES, anomalies), (SUMMARIES, summaries)]
+    stored = [(METRICS, metrics), (ANOMALIES, anomalies), (SUMMARIES, summaries)]
+    tables = [*stored, (UPDATES, updates)]
     checks = [
         *[(spec, "not_null", _each(rows.where(_any_null(spec.required)))) for spec, rows in tables],
-        *[(spec, "primary_key", _surplus(rows, ["id"])) for spec, rows in tables if "id" in spec.columns],
+        *[(spec, "primary_key", _surplus(rows, ["id"])) for spec, rows in stored],
         (METRICS, "unique_window", _surplus(metrics, WINDOW_KEY)),
         (UPDATES, "unique_window", _surplus(updates, WINDOW_KEY)),
         (ANOMALIES, "one_open_finding", _surplus(anomalies.where(~F.col("resolved")), FINDING_KEY)),

@@ -82,8 +82,8 @@ def judge(scored: DataFrame, slas: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 def apply_rules(scored: DataFrame, slas: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Turn each metric row with baselines into its zero, one or two findings."""
-    is_surge = F.col("anomaly_type") == ERROR_SURGE
-    baseline = F.when(is_surge, F.col("baseline_error_rate")).otherwise(F.col("baseline_latency_ms"))
+    rate, latency = F.col("baseline_error_rate"), F.col("baseline_latency_ms")
+    baseline = F.when(F.col("anomaly_type") == ERROR_SURGE, rate).otherwise(latency)
     return (
         judge(scored, slas, rules)
         # The first test is implied by the second, but discards healthy rows before they double.

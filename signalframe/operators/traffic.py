@@ -78,7 +78,8 @@ def endpoint_cardinality(events: DataFrame) -> DataFrame:
     """
     # Hashed first, because the sketch would ignore an empty string.
     sketch = F.theta_sketch_agg(F.xxhash64("endpoint"), CARDINALITY_SKETCH_BITS)
-    merged = F.theta_union_agg("sketch", CARDINALITY_SKETCH_BITS).over(Window.partitionBy("service"))
+    all_hours = Window.partitionBy("service")
+    merged = F.theta_union_agg("sketch", CARDINALITY_SKETCH_BITS).over(all_hours)
     return (
         _by_hour(events, "endpoint")
         .groupBy("service", "hour_start")

@@ -33,7 +33,8 @@ reach(service, dependant, hops) USING KEY (service, dependant) AS (
     SELECT DISTINCT r.service, caller, hops + 1
     FROM reach r JOIN pairs ON callee = dependant
     WHERE NOT EXISTS (
-        SELECT 1 FROM recurring.reach seen WHERE seen.service = r.service AND seen.dependant = caller
+        SELECT 1 FROM recurring.reach seen
+        WHERE seen.service = r.service AND seen.dependant = caller
     )
 )
 SELECT service, count(*) FILTER (hops = 1) AS direct_count, count(*) - 1 AS total_count,

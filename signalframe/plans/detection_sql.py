@@ -105,7 +105,8 @@ WHERE fired AND {IS_NEW}
 """
 
 BACKFILLED_ANOMALIES = f"""
-SELECT {FINDING}, window_end AS detected_at, {IS_NEW} AS is_new FROM ({JUDGED_HISTORY}) f WHERE fired
+SELECT {FINDING}, window_end AS detected_at, {IS_NEW} AS is_new
+FROM ({JUDGED_HISTORY}) f WHERE fired
 """
 
 REPLAYED_DETECTOR_PASSES = f"""

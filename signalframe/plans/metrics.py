@@ -17,7 +17,9 @@ def minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.minute_metrics(Snapshot(spark, data_dir).events)
 
 
-def upsert_metrics(spark: SparkSession, data_dir: str, *, as_of: datetime = MERGE_TIME) -> DataFrame:
+def upsert_metrics(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = MERGE_TIME
+) -> DataFrame:
     """The metrics table after merging the waiting revisions; ``prior_id`` is null for new rows."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store(copy=[METRICS], fed_by=[UPDATES])

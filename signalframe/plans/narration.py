@@ -28,9 +28,9 @@ def pending_anomalies(
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anomaly with the traffic, error and latency figures of its window."""
     snapshot = Snapshot(spark, data_dir)
-    return narration.attach_window_metrics(snapshot.anomalies, snapshot.metrics).select(
-        "id", *WINDOW_COLUMNS, "anomaly_type", "severity", "has_metrics", *narration.CONTEXT_MEASURES
-    )
+    anomalies = snapshot.anomalies.select("id", *WINDOW_COLUMNS, "anomaly_type", "severity")
+    context = narration.attach_window_metrics(anomalies, snapshot.metrics)
+    return context.select(*anomalies.columns, "has_metrics", *narration.CONTEXT_MEASURES)
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

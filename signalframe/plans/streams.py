@@ -35,19 +35,25 @@ from signalframe.schemas import (
     WINDOW_COLUMNS,
     WINDOW_KEY,
 )
-from signalframe.side_tables import DISTINCT_METRICS, FIRST_FINDINGS, NARRATIONS
+from signalframe.side_tables import DISTINCT_METRICS, FIRST_FINDINGS, NARRATIONS, OUTBOX
 from signalframe.sources.models import RecordedModel
 from signalframe.sources.replay import Replay
 from signalframe.sources.snapshot import Snapshot
-from signalframe.streaming import detection, feed, ingestion, narration, notifications, silence
+from signalframe.streaming.detection import start_detection, start_revision_detection
+from signalframe.streaming.feed import read_incident_feed, start_incident_feed
+from signalframe.streaming.ingestion import (
+    start_distinct_metrics,
+    start_ingestion,
+    start_window_updates,
+)
 from signalframe.streaming.live import Cadence, start_live_services
+from signalframe.streaming.narration import start_narration
+from signalframe.streaming.notifications import start_notifications
 from signalframe.streaming.running import BACKLOG_ONLY, ManualClock, stopping, wait_for
+from signalframe.streaming.silence import silence_alerts, start_silence_alerts
 
 DELIVERIES = 3
 
-# The throttle orders a service's anomalies within a batch, so a batch may not grow without limit.
-MAX_THROTTLED_ROWS = 2_000_000
-
 # A replay has nothing to wait for, so all three services look for work several times a second.
 REPLAY_CADENCE = Cadence(*[timedelta(milliseconds=200)] * 3)
 
@@ -69,9 +75,7 @@ def stream_metrics_job(
     store = snapshot.working_store(copy=[METRICS], fed_by=[MESSAGES])
     messages, folder = snapshot.stream(MESSAGES), store.path("checkpoint")
     with sized_for(snapshot, MESSAGES, METRICS):
-        wait_for(
-            *ingestion.start_ingestion(messages, store, folder, BACKLOG_ONLY, clock=ManualClock(as_of))
-        )
+        wait_for(*start_ingestion(messages, store, folder, BACKLOG_ONLY, clock=ManualClock(as_of)))
     return store.metrics.read().drop("id")
 
 
@@ -85,7 +89,7 @@ def stream_metrics_restart(
     folder = store.path("checkpoint")
     with sized_for(snapshot, MESSAGES):
         for _ in replay:
-            wait_for(*ingestion.start_ingestion(replay.stream(), store, folder, BACKLOG_ONLY))
+            wait_for(*start_ingestion(replay.stream(), store, folder, BACKLOG_ONLY))
     return store.metrics.read().drop("id", *PERCENTILES, "created_at")
 
 
@@ -104,7 +108,7 @@ def stream_late_events(
     with sized_for(snapshot, MESSAGES):
         for delivery in replay:
             log = partial(log_changes, delivery.number)
-            wait_for(ingestion.start_window_updates(replay.stream(), log, folder, BACKLOG_ONLY))
+            wait_for(start_window_updates(replay.stream(), log, folder, BACKLOG_ONLY))
     delivery_number = F.col("batch_id").cast("int").alias("delivery")
     return revisions.read().select(
         delivery_number, *WINDOW_KEY, "request_count", "error_count", "avg_latency_ms"
@@ -117,13 +121,12 @@ def stream_dedup_metrics(
     """Minute metrics in which a request counts once, in whichever delivery it is sent again."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store(fed_by=[MESSAGES])
-    replay, folder = Replay(snapshot.spread(MESSAGES), "received_at", cuts), store.path("checkpoint")
+    replay = Replay(snapshot.spread(MESSAGES), "received_at", cuts)
+    folder = store.path("checkpoint")
     with sized_for(snapshot, MESSAGES):
         for _ in replay:
             wait_for(
-                ingestion.start_distinct_metrics(
-                    replay.stream(), store, folder, BACKLOG_ONLY, lateness=None
-                )
+                start_distinct_metrics(replay.stream(), store, folder, BACKLOG_ONLY, lateness=None)
             )
     return store.table(DISTINCT_METRICS).read().drop("window_end", *PERCENTILES)
 
@@ -135,13 +138,10 @@ def stream_detection(
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store(fed_by=[METRICS])
     replay = Replay.in_order(snapshot.metrics, "window_start", deliveries)
+    folder = store.path("checkpoint")
     with sized_for(snapshot, METRICS):
         for _ in replay:
-            wait_for(
-                detection.start_detection(
-                    replay.stream(), store, snapshot.slas, store.path("checkpoint"), BACKLOG_ONLY
-                )
-            )
+            wait_for(start_detection(replay.stream(), store, snapshot.slas, folder, BACKLOG_ONLY))
     return store.anomalies.read().select(*FINDING_COLUMNS)
 
 
@@ -156,7 +156,7 @@ def stream_first_findings(
     with sized_for(snapshot, UPDATES, METRICS):
         for _ in replay:
             wait_for(
-                detection.start_revision_detection(
+                start_revision_detection(
                     replay.stream(), store, snapshot.slas, folder, BACKLOG_ONLY, clock=clock
                 )
             )
@@ -176,13 +176,13 @@ def stream_narration(
     with sized_for(snapshot, *CORE_TABLES, REPLIES):
         for _ in replay:
             wait_for(
-                narration.start_narration(
+                start_narration(
                     replay.stream(), store, model, folder, BACKLOG_ONLY, policy, clock=clock
                 )
             )
     is_narrated = F.col("response").isNotNull().alias("is_narrated")
-    outcomes = store.table(NARRATIONS).read()
-    return outcomes.select("anomaly_id", "attempts", is_narrated, "reply_id", "llm_model", "response")
+    log = store.table(NARRATIONS).read()
+    return log.select("anomaly_id", "attempts", is_narrated, "reply_id", "llm_model", "response")
 
 
 def stream_silence_alerts(
@@ -196,15 +196,12 @@ def stream_silence_alerts(
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store(fed_by=[METRICS])
     replay = Replay.in_order(snapshot.metrics.select(*WINDOW_COLUMNS), "window_start", deliveries)
+    minutes, folder = replay.stream(), store.path("checkpoint")
     with sized_for(snapshot, METRICS):
         for delivery in replay:
             clock = ManualClock(min(delivery.end or as_of, as_of))
-            wait_for(
-                silence.start_silence_alerts(
-                    replay.stream(), store, store.path("checkpoint"), BACKLOG_ONLY, clock=clock
-                )
-            )
-    return silence.silence_alerts(store, as_of)
+            wait_for(start_silence_alerts(minutes, store, folder, BACKLOG_ONLY, clock=clock))
+    return silence_alerts(store, as_of)
 
 
 def stream_incident_feed(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
@@ -213,15 +210,11 @@ def stream_incident_feed(spark: SparkSession, data_dir: str, *, deliveries: int
     store = snapshot.working_store()
     summaries = Replay.in_order(snapshot.summaries, "created_at", deliveries)
     anomalies = Replay.in_order(snapshot.anomalies, "detected_at", deliveries)
-    folder = store.path("checkpoint")
+    streams, folder = (summaries.stream(), anomalies.stream()), store.path("checkpoint")
     with sized_for(snapshot, SUMMARIES, ANOMALIES):
         for _ in zip(summaries, anomalies, strict=True):
-            wait_for(
-                feed.start_incident_feed(
-                    summaries.stream(), anomalies.stream(), store, folder, BACKLOG_ONLY
-                )
-            )
-    return feed.read_incident_feed(store)
+            wait_for(start_incident_feed(*streams, store, folder, BACKLOG_ONLY))
+    return read_incident_feed(store)
 
 
 def stream_alert_notifications(
@@ -230,12 +223,12 @@ def stream_alert_notifications(
     """The outbox of notifications: at most one per service and type in ten minutes."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store()
-    replay = Replay.in_order(snapshot.anomalies, "detected_at", deliveries, MAX_THROTTLED_ROWS)
+    replay = Replay.in_order(snapshot.anomalies, "detected_at", deliveries)
     folder = store.path("checkpoint")
     with sized_for(snapshot, ANOMALIES):
         for _ in replay:
-            wait_for(notifications.start_notifications(replay.stream(), store, folder, BACKLOG_ONLY))
-    return notifications.read_outbox(store)
+            wait_for(start_notifications(replay.stream(), store, folder, BACKLOG_ONLY))
+    return store.table(OUTBOX).read()
 
 
 def events_to_incidents_job(
@@ -270,9 +263,10 @@ def live_services_run(
     model, policy = configured_model(spark)
     replay = Replay(snapshot.spread(MESSAGES), "received_at", cuts)
     folder, clock = store.path("checkpoint"), ManualClock(min(cuts, default=until))
+    messages, slas = replay.stream(), snapshot.slas
     with sized_for(snapshot, MESSAGES, *CORE_TABLES):
         services = start_live_services(
-            replay.stream(), store, snapshot.slas, model, folder, REPLAY_CADENCE, policy=policy, clock=clock
+            messages, store, slas, model, folder, REPLAY_CADENCE, policy=policy, clock=clock
         )
         with stopping(*services):
             for delivery in replay:

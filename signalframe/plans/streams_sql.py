@@ -121,7 +121,8 @@ WHERE created_at BETWEEN detected_at AND detected_at + INTERVAL 24 HOURS
 
 NOTIFICATIONS = """
 WITH RECURSIVE ordered AS (
-    SELECT *, row_number() OVER (PARTITION BY service, anomaly_type ORDER BY detected_at, id) AS turn
+    SELECT *,
+        row_number() OVER (PARTITION BY service, anomaly_type ORDER BY detected_at, id) AS turn
     FROM anomalies WHERE detected_at IS NOT NULL
 ),
 notified AS (

@@ -23,7 +23,8 @@ SELECT count(*) FILTER ({_IS_FRESH}) AS recent_metric_count,
     count(*) AS metrics_count,
     (SELECT count(*) FROM anomalies) AS anomalies_count,
     (SELECT count(*) FROM incident_summaries) AS summaries_count,
-    (SELECT coalesce(list(service ORDER BY service), []) FROM ({ACTIVE_SERVICES})) AS active_services
+    (SELECT coalesce(list(service ORDER BY service), []) FROM ({ACTIVE_SERVICES}))
+        AS active_services
 FROM service_metrics
 """
 
@@ -68,6 +69,8 @@ _PERCENTILES = "p50_latency_ms, p95_latency_ms, p99_latency_ms"
 _OPTIONAL_IN_ANOMALIES = (
     "detected_at, baseline_value, threshold_value, description, resolved, resolved_at"
 )
+_OPTIONAL_IN_SUMMARIES = "created_at, possible_causes, affected_metrics, llm_model"
+_FINDING_KEY = "window_start, service, anomaly_type"
 
 CONSTRAINT_AUDIT = " UNION ALL ".join(
     [
@@ -77,11 +80,11 @@ CONSTRAINT_AUDIT = " UNION ALL ".join(
         _incomplete("service_metrics", f"{_PERCENTILES}, created_at"),
         _incomplete("metric_updates", _PERCENTILES),
         _incomplete("anomalies", _OPTIONAL_IN_ANOMALIES),
-        _incomplete("incident_summaries", "created_at, possible_causes, affected_metrics, llm_model"),
+        _incomplete("incident_summaries", _OPTIONAL_IN_SUMMARIES),
         *[_surplus(spec.name, "primary_key", "id") for spec in CORE_TABLES],
         _surplus("service_metrics", "unique_window", "window_start, service"),
         _surplus("metric_updates", "unique_window", "window_start, service"),
-        _surplus("anomalies", "one_open_finding", "window_start, service, anomaly_type", "NOT resolved"),
+        _surplus("anomalies", "one_open_finding", _FINDING_KEY, "NOT resolved"),
         _surplus("incident_summaries", "one_summary", "anomaly_id"),
     ]
 )

@@ -61,6 +61,36 @@ SILENCE_ALERTS = TableSpec(
     time_column="silent_from",
 )
 
+# The notifications for on-call staff.
+OUTBOX = TableSpec(
+    "outbox",
+    {
+        "anomaly_id": "bigint",
+        "service": "string",
+        "anomaly_type": "string",
+        "severity": "string",
+        "detected_at": "timestamp",
+        "suppressed_before": "bigint",
+    },
+    key=("anomaly_id",),
+    time_column="detected_at",
+)
+
+# Per service and type: the last anomaly notified, how many there have been from it on, and the
+# last one seen.
+LAST_NOTIFICATIONS = TableSpec(
+    "last_notifications",
+    {
+        "service": "string",
+        "anomaly_type": "string",
+        "anomaly_id": "bigint",
+        "detected_at": "timestamp",
+        "weight": "bigint",
+        "last_seen": "struct<detected_at: timestamp, id: bigint>",
+    },
+    key=("service", "anomaly_type"),
+)
+
 # One row per health run.
 HEALTH_REPORTS = TableSpec(
     "health_reports",
@@ -85,5 +115,6 @@ EXPIRING_TABLES = (
     DISTINCT_METRICS,
     FIRST_FINDINGS,
     NARRATIONS,
+    OUTBOX,
     HEALTH_REPORTS,
 )

@@ -56,8 +56,8 @@ class OllamaModel(LanguageModel):
     timeout_seconds: float = 60
 
     def call(self, request: Mapping[str, Any], earlier_calls: int) -> Reply:
-        options = {"temperature": self.temperature, "num_predict": self.max_tokens}
-        body = {"model": self.name, "prompt": request["prompt"], "stream": False, "options": options}
+        limits = {"temperature": self.temperature, "num_predict": self.max_tokens}
+        body = {"model": self.name, "prompt": request["prompt"], "stream": False, "options": limits}
         post = urllib.request.Request(
             f"{self.url.rstrip('/')}/api/generate",
             data=json.dumps(body).encode(),
@@ -94,9 +94,10 @@ class RecordedModel(LanguageModel):
             .groupBy("anomaly_id")
             .agg(F.min_by(reply, "reply_id").alias("answer"))
         )
+        answer_ids = answers.select("anomaly_id", F.col("answer.reply_id").alias("answer_id"))
         unanswered = (
             self._replies.select("anomaly_id", "reply_id")
-            .join(answers.select("anomaly_id", F.col("answer.reply_id").alias("answer_id")), "anomaly_id", "left")
+            .join(answer_ids, "anomaly_id", "left")
             .where(F.col("answer_id").isNull() | (F.col("reply_id") < F.col("answer_id")))
             .groupBy("anomaly_id")
             .count()

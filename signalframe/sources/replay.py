@@ -1,6 +1,5 @@
 """Playing a recorded table to a streaming job, one delivery at a time."""
 
-import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -40,19 +39,16 @@ class Replay:
         numbered.write.partitionBy("delivery").parquet(str(self._waiting))
 
     @classmethod
-    def in_order(
-        cls, rows: DataFrame, column: str, deliveries: int, max_rows: int | None = None
-    ) -> "Replay":
-        """Cut into deliveries of about equal size, and into more if one would pass ``max_rows``.
+    def in_order(cls, rows: DataFrame, column: str, deliveries: int) -> "Replay":
+        """Cut into deliveries of about equal size.
 
         Rows with the same value in the timestamp or integer ``column`` stay together.
         """
-        if max_rows is not None:
-            deliveries = max(deliveries, math.ceil(rows.count() / max_rows))
         is_time = dict(rows.dtypes)[column] == "timestamp"
         order = F.unix_micros(column) if is_time else F.col(column)
         shares = [number / deliveries for number in range(1, deliveries + 1)]
-        cuts = (rows.agg(F.percentile_approx(order, shares)).first()[0] or [0] * deliveries)[:-1]
+        (quantiles,) = rows.agg(F.percentile_approx(order, shares)).first()
+        cuts = (quantiles or [0] * deliveries)[:-1]
         return cls(rows, column, [EPOCH + cut * MICROSECOND if is_time else cut for cut in cuts])
 
     def stream(self) -> DataFrame:

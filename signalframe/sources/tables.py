@@ -19,13 +19,12 @@ from signalframe.lineage import checkpoint_and_measure
 from signalframe.operators.joins import merge_by_key, union_all, without_keys_of
 from signalframe.operators.numbering import serial_number
 from signalframe.schemas import TableSpec
+from signalframe.session import shuffle_partitions
 
 # The partition column: the start of the row's period in seconds since 1970.
 PERIOD = "period"
 UNDATED = -1
 
-ID_LANES = 1024
-
 
 class Deletion(NamedTuple):
     deleted: int
@@ -60,7 +59,8 @@ class Table:
     def read_slots(self, slots: Collection[int], before: timedelta = timedelta(0)) -> DataFrame:
         """The rows in those slots, and in the slots that reach ``before`` further back."""
         length = self._slot // SECOND
-        wanted = {slot - back for slot in slots for back in range(0, before // SECOND + length, length)}
+        steps_back = range(0, before // SECOND + length, length)
+        wanted = {slot - back for slot in slots for back in steps_back}
         first, last = min(wanted, default=0), max(wanted, default=0)
         # Parquet can skip row groups by the outer bounds, though not by the list.
         bounds = (F.timestamp_seconds(F.lit(bound)) for bound in (first, last + length))
@@ -83,7 +83,8 @@ class Table:
         return F.coalesce(floor_seconds(self.spec.time_column, span), undated)
 
     def _periods_of(self, slots: Iterable[int]) -> set[int]:
-        return {slot if slot == UNDATED else slot - slot % (self.period // SECOND) for slot in slots}
+        length = self.period // SECOND
+        return {slot if slot == UNDATED else slot - slot % length for slot in slots}
 
     def _read_periods(self, periods: Collection[int]) -> DataFrame:
         return self._scan().where(_is_among(PERIOD, periods)).drop(PERIOD)
@@ -138,7 +139,7 @@ class StoredTable(Table):
     def last_id(self) -> int:
         """The highest id in use. It is looked up once and then follows this object's writes."""
         if self._last_id is None:
-            used = [table.read().select(F.col(name).alias("id")) for table, name in self._id_columns]
+            used = [table.read().select(name).toDF("id") for table, name in self._id_columns]
             self._last_id = union_all(used).agg(F.max("id")).first()[0] or 0
         return self._last_id
 
@@ -199,7 +200,9 @@ class StoredTable(Table):
     def _with_ids(self, rows: DataFrame) -> DataFrame:
         if "id" not in self.spec.columns or "id" in rows.columns:
             return rows
-        return rows.withColumn("id", serial_number(self.spec.key, ID_LANES) + self.last_id() + 1)
+        # Several lanes per task even out the tasks' shares.
+        lanes = 8 * shuffle_partitions(rows.sparkSession)
+        return rows.withColumn("id", serial_number(self.spec.key, lanes) + self.last_id() + 1)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         # Rebalancing gathers a small period in one file and splits a large one over many tasks.

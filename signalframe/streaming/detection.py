@@ -46,7 +46,8 @@ def start_detection(
         with store.lock:
             slots = upsert_metrics(store, minutes, clock())
             history = store.metrics.read_slots(slots, before=rules.baseline_lookback)
-            findings = historical_findings(history, slas, rules).join(minutes, [*WINDOW_KEY], "semi")
+            judged = historical_findings(history, slas, rules)
+            findings = judged.join(minutes, list(WINDOW_KEY), "left_semi")
             fresh = new_findings(findings, store.anomalies.read_slots(slots))
             store.anomalies.append(as_anomalies(fresh, F.col("window_end")))
 

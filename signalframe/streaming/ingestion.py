@@ -46,7 +46,10 @@ def start_window_updates(
 
 
 def start_quarantine(
-    messages: DataFrame, store: Store, checkpoint_folder: str, every: timedelta | None = INGESTION_INTERVAL
+    messages: DataFrame,
+    store: Store,
+    checkpoint_folder: str,
+    every: timedelta | None = INGESTION_INTERVAL,
 ) -> StreamingQuery:
     """Keep the messages that cannot enter any window in the store's ``quarantine`` folder."""
     writer = rejected_messages(messages).writeStream.format("parquet")
@@ -78,10 +81,10 @@ def start_ingestion(
             if revisions is not None:
                 revisions.append(changed.withColumn("batch_id", F.lit(batch_id)))
 
-    return (
-        start_window_updates(messages, store_windows, f"{checkpoint_folder}/metrics", every, lateness),
-        start_quarantine(messages, store, f"{checkpoint_folder}/quarantine", every),
+    metrics = start_window_updates(
+        messages, store_windows, f"{checkpoint_folder}/metrics", every, lateness
     )
+    return metrics, start_quarantine(messages, store, f"{checkpoint_folder}/quarantine", every)
 
 
 def start_distinct_metrics(

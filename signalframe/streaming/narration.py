@@ -53,7 +53,9 @@ def start_narration(
     return start(anomalies.writeStream.foreachBatch(narrate), checkpoint_folder, every)
 
 
-def _open_prompts(batch: DataFrame, store: Store, as_of: datetime, lookback: timedelta) -> DataFrame:
+def _open_prompts(
+    batch: DataFrame, store: Store, as_of: datetime, lookback: timedelta
+) -> DataFrame:
     """Prompts for the batch's new anomalies, and the logged ones that still lack an answer."""
     explained = store.summaries.read().select("anomaly_id")
     logged = store.table(NARRATIONS).read(since=as_of - lookback)

@@ -1,29 +1,20 @@
 """Turning anomalies into notifications without flooding whoever is on call."""
 
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from signalframe.functions.time import MICROSECOND
+from signalframe.lineage import checkpoint
+from signalframe.operators.joins import union_all
+from signalframe.operators.throttle import CHANNEL, throttle
+from signalframe.side_tables import LAST_NOTIFICATIONS, OUTBOX
 from signalframe.sources.store import Store
 from signalframe.streaming.running import start
 
 NOTIFICATION_INTERVAL = timedelta(seconds=10)
 QUIET_PERIOD = timedelta(minutes=10)
-OUTBOX_FOLDER = "outbox"
-
-_STATE = "next_allowed bigint, suppressed bigint"
-_NOTIFICATION = (
-    "anomaly_id bigint, service string, anomaly_type string, severity string, "
-    "detected_at {time}, suppressed_before bigint"
-)
 
 
 def start_notifications(
@@ -33,66 +24,41 @@ def start_notifications(
     every: timedelta | None = NOTIFICATION_INTERVAL,
     quiet_period: timedelta = QUIET_PERIOD,
 ) -> StreamingQuery:
-    """Append to the store's outbox at most one anomaly per service and type in ``quiet_period``.
+    """Append to the ``outbox`` table at most one anomaly per service and type in ``quiet_period``.
 
-    Batches must arrive in order of detection. Each notification tells how many anomalies were
-    suppressed since the previous one; suppressed ones do not extend the wait.
+    Each notification tells how many anomalies were suppressed since the previous one; those do not
+    extend the wait. Batches must arrive in order of detection time and id. An anomaly that is no
+    newer than the last one seen is ignored, so a replayed batch notifies nobody twice.
     """
-    throttle = partial(_throttle, quiet_micros=quiet_period // MICROSECOND)
-    notifications = (
+    outbox, last_notifications = store.table(OUTBOX), store.table(LAST_NOTIFICATIONS)
+
+    def notify(batch: DataFrame, _: int) -> None:
+        previous = last_notifications.read()
+        # A channel's last notification leads its new anomalies, standing for all since it.
+        arrivals = union_all([_unseen(batch, previous), previous])
+        notified = checkpoint(throttle(arrivals, quiet_period))
+        # The outbox goes first: once the state has moved on, a replay is ignored.
+        with store.lock:
+            outbox.append_missing(notified.join(previous, "anomaly_id", "left_anti"))
+        newest = arrivals.groupBy(*CHANNEL).agg(F.max("last_seen").alias("last_seen"))
+        last = notified.withColumn("weight", F.col("suppressed_after") + 1).dropna(subset="weight")
+        last_notifications.load(last.join(newest, list(CHANNEL)))
+
+    return start(anomalies.writeStream.foreachBatch(notify), checkpoint_folder, every)
+
+
+def _unseen(anomalies: DataFrame, previous: DataFrame) -> DataFrame:
+    place, last_seen = F.struct("detected_at", "id"), F.col("last_seen")
+    return (
         anomalies.where(F.col("detected_at").isNotNull())
+        .join(previous.select(*CHANNEL, last_seen), list(CHANNEL), "left")
+        .where(last_seen.isNull() | (place > last_seen))
         .select(
             F.col("id").alias("anomaly_id"),
-            "service",
-            "anomaly_type",
+            *CHANNEL,
             "severity",
-            F.unix_micros("detected_at").alias("detected_at"),
-            F.lit(1).cast("bigint").alias("tied"),
-        )
-        .groupBy("service", "anomaly_type")
-        .applyInPandasWithState(
-            throttle, _NOTIFICATION.format(time="bigint"), _STATE, "append", GroupStateTimeout.NoTimeout
+            "detected_at",
+            F.lit(1).alias("weight"),
+            place.alias("last_seen"),
         )
-        .withColumn("detected_at", F.timestamp_micros("detected_at"))
     )
-    writer = notifications.writeStream.format("parquet").option("path", store.path(OUTBOX_FOLDER))
-    return start(writer, checkpoint_folder, every)
-
-
-def read_outbox(store: Store) -> DataFrame:
-    reader = store.spark.read.schema(_NOTIFICATION.format(time="timestamp"))
-    return reader.parquet(store.path(OUTBOX_FOLDER))
-
-
-def _throttle(
-    _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, quiet_micros: int
-) -> Iterator[pd.DataFrame]:
-    """Jump from each notified anomaly straight to the first one after its quiet period."""
-    arrivals = _first_per_instant(chunks)
-    times, sizes = arrivals["detected_at"].to_numpy(), arrivals["tied"].to_numpy()
-    ahead = sizes.cumsum() - sizes
-    next_allowed, suppressed = state.get if state.exists else (int(times[0]), 0)
-    notified, suppressed_before, accounted_for = [], [], -suppressed
-    while (index := int(times.searchsorted(next_allowed))) < len(times):
-        notified.append(index)
-        suppressed_before.append(ahead[index] - accounted_for)
-        next_allowed, accounted_for = int(times[index]) + quiet_micros, ahead[index] + 1
-    state.update((next_allowed, int(sizes.sum() - accounted_for)))
-    if notified:
-        yield arrivals.iloc[notified].drop(columns="tied").assign(suppressed_before=suppressed_before)
-
-
-def _first_per_instant(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """In time order, the lowest id of each detection time and how many anomalies are ``tied`` on it.
-
-    A detector pass gives all its findings one time, so each chunk shrinks as it comes in.
-    """
-
-    def reduced(rows: pd.DataFrame) -> pd.DataFrame:
-        order = np.lexsort((rows["anomaly_id"], rows["detected_at"]))
-        _, firsts = np.unique(rows["detected_at"].to_numpy()[order], return_index=True)
-        tied = np.add.reduceat(rows["tied"].to_numpy()[order], firsts)
-        return rows.iloc[order[firsts]].assign(tied=tied)
-
-    parts = [reduced(chunk) for chunk in chunks]
-    return parts[0] if len(parts) == 1 else reduced(pd.concat(parts))

@@ -27,18 +27,20 @@ class ManualClock:
         return self.now
 
 
-def start(writer: DataStreamWriter, checkpoint_folder: str, every: timedelta | None) -> StreamingQuery:
-    """Start a query that resumes from its checkpoint and runs at an interval or ``BACKLOG_ONLY``."""
+def start(
+    writer: DataStreamWriter, checkpoint_folder: str, every: timedelta | None
+) -> StreamingQuery:
+    """Start or resume a query that runs at an interval, or on the ``BACKLOG_ONLY``."""
     writer = writer.option("checkpointLocation", checkpoint_folder)
     if every is BACKLOG_ONLY:
         return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
+    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
 
 
 def start_periodic(
     spark: SparkSession, job: Callable[[], object], checkpoint_folder: str, every: timedelta
 ) -> StreamingQuery:
-    """Run a batch job on a streaming trigger, so that it is watched and stopped like the streams."""
+    """Run a batch job on a streaming trigger, to be watched and stopped like the streams."""
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start(ticks.writeStream.foreachBatch(lambda *_: job()), checkpoint_folder, every)
 

@@ -7,9 +7,22 @@ from itertools import count
 from random import Random
 
 from signalframe.schemas import ERROR_SURGE, LATENCY_SPIKE
-from tests.rows import anomaly, at, episode, event, message, metric, numbered, payload, reply, summary
-
-SERVICES = ["checkout", "Checkout", "search", "search ", "", "caf\u00e9", "cafe\u0301", "😀", "\uffee"]
+from tests.rows import (
+    anomaly,
+    at,
+    episode,
+    event,
+    message,
+    metric,
+    numbered,
+    payload,
+    reply,
+    summary,
+)
+
+# Two spellings of one word, and two names that UTF-16 and code points order differently.
+UNICODE_NAMES = ["caf\u00e9", "cafe\u0301", "😀", "\uffee"]
+SERVICES = ["checkout", "Checkout", "search", "search ", "", *UNICODE_NAMES]
 KINDS = [ERROR_SURGE, LATENCY_SPIKE]
 
 DAY = 24 * 60
@@ -121,7 +134,8 @@ def _metrics(random: Random) -> list[dict]:
         if service == "checkout" or random.random() < 0.55
     ]
     steady = [metric(minute, "steady", errors=int(minute == 57)) for minute in range(-10, 58)]
-    return numbered([*rows, *steady, metric(59, "new", errors=16, created_at=None), metric(300, "early")])
+    single = [metric(59, "new", errors=16, created_at=None), metric(300, "early")]
+    return numbered(rows + steady + single)
 
 
 def _updates(random: Random) -> list[dict]:

@@ -137,7 +137,8 @@ def frame(spark: SparkSession, spec: TableSpec, rows: list[dict]) -> DataFrame:
 def write_snapshot(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """Write a snapshot in which the tables that are not given are empty."""
     for spec in _INPUT_TABLES:
-        pq.write_table(arrow_table(spec, tables.get(spec.name, [])), folder / f"{spec.name}.parquet")
+        table = arrow_table(spec, tables.get(spec.name, []))
+        pq.write_table(table, folder / f"{spec.name}.parquet")
     return str(folder)
 
 

@@ -33,9 +33,11 @@ def test_rolling_baselines_equal_a_scan_of_each_rows_past(spark, rules):
     found = dicts(rolling_baselines(frame(spark, METRICS, rows), rules))
     assert len(found) == len(rows)
     for row in found:
-        start, end = (row["window_end"] - back for back in (rules.baseline_lookback, rules.baseline_gap))
+        start = row["window_end"] - rules.baseline_lookback
+        end = row["window_end"] - rules.baseline_gap
         past = [other for other in rows if start <= other["window_start"] < end]
-        rates, latencies = ([each[name] for each in past] for name in ("error_rate", "avg_latency_ms"))
+        rates = [other["error_rate"] for other in past]
+        latencies = [other["avg_latency_ms"] for other in past]
         expected = (fmean(rates), fmean(latencies), median(latencies)) if past else (None,) * 3
         assert [row[name] for name in FIGURES] == pytest.approx([len(past), *expected])
 

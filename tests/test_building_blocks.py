@@ -75,7 +75,8 @@ def test_rows_are_repeated_across_chunks(spark, monkeypatch):
 def test_the_previous_row_is_found_across_any_number_of_days(spark):
     minutes = sorted([-1, 0, *Random(1).sample(range(1, 40_000), 30)])
     rows = frame(spark, METRICS, [metric(each, service) for each in minutes for service in "ab"])
-    found = values(with_previous(rows, "window_start", "before"), "service", "window_start", "before")
+    linked = with_previous(rows, "window_start", "before")
+    found = values(linked, "service", "window_start", "before")
     pairs = list(zip(minutes, [None, *minutes], strict=False))
     assert found == [(service, at(now), at(before)) for service in "ab" for now, before in pairs]
 

@@ -33,7 +33,8 @@ def test_a_planted_fault_travels_from_the_topic_to_the_dashboard(spark, run, tmp
     assert "template" in run(f"sql {store} 'SELECT llm_model FROM incident_summaries'")
 
     anomalies = Store.open(spark, f"{tmp_path}/store").anomalies
-    assert values(anomalies.read(), "window_start", "resolved_at") == [(at(56), at(59)), (at(57), at(59))]
+    resolutions = values(anomalies.read(), "window_start", "resolved_at")
+    assert resolutions == [(at(56), at(59)), (at(57), at(59))]
     run(f"maintain {store} --as-of 2025-03-13 --retention-days 2")
     assert anomalies.read().isEmpty()
 
@@ -42,7 +43,8 @@ def test_history_can_be_loaded_repaired_and_explained(spark, run, tmp_path, awkw
     store = f"--store {tmp_path}/store"
     assert "service_metrics" in run(f"init {store} --snapshot {awkward_dir} --period-minutes 1440")
     run(f"merge-updates {store} --updates {awkward_dir}/metric_updates.parquet")
-    assert "inserted" in run(f"backfill-metrics {store} --events {awkward_dir}/request_events.parquet")
+    origins = run(f"backfill-metrics {store} --events {awkward_dir}/request_events.parquet")
+    assert "inserted" in origins
     run(f"backfill-anomalies {store} --slas {awkward_dir}/service_slas.parquet")
     run(f"narrate-backlog {store} --template")
     unexplained = "SELECT a.id FROM anomalies a ANTI JOIN incident_summaries s ON anomaly_id = a.id"
@@ -50,14 +52,15 @@ def test_history_can_be_loaded_repaired_and_explained(spark, run, tmp_path, awkw
 
 
 def test_one_command_runs_the_whole_chain(run, tmp_path):
-    run(f"publish --topic {tmp_path}/topic {NOW} --generate 600")
-    line = f"run --store {tmp_path}/store --topic {tmp_path}/topic --template --latency-multiplier 0.1"
-    assert "latency_spike" in run(line)
+    store, topic = f"--store {tmp_path}/store", f"--topic {tmp_path}/topic"
+    run(f"publish {topic} {NOW} --generate 600")
+    assert "latency_spike" in run(f"run {store} {topic} --template --latency-multiplier 0.1")
 
 
 def test_a_plan_runs_by_name(spark, run, tmp_path, awkward_dir):
-    assert "scoped" in run(f"plan upkeep.quality_report --snapshot {awkward_dir} --out {tmp_path}/out")
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+    out = f"{tmp_path}/out"
+    assert "scoped" in run(f"plan upkeep.quality_report --snapshot {awkward_dir} --out {out}")
+    assert spark.read.parquet(out).count() == 3
 
 
 def test_ingestion_refuses_to_start_without_a_store(run, tmp_path, capsys):

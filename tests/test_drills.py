@@ -68,7 +68,8 @@ def test_a_drill_catches_every_minute_of_a_planted_fault(spark):
     faults = [episode(1, 70, 73, "search", LATENCY_SPIKE), episode(2, 80, 84, "payments")]
     events = synthetic_events(spark, 90 * 600, START)
     report = fault_drill(events, frame(spark, EPISODES, faults), default_slas(spark))
-    assert values(report.where("hits + misses > 0"), "service", "anomaly_type", "hits", "misses") == [
+    drilled = report.where("hits + misses > 0")
+    assert values(drilled, "service", "anomaly_type", "hits", "misses") == [
         ("payments", ERROR_SURGE, 4, 0),
         ("search", LATENCY_SPIKE, 3, 0),
     ]

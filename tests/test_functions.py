@@ -100,4 +100,5 @@ def test_draws_have_the_right_moments_and_are_independent(spark):
     draws = Draws(7, ["id"])
     first, second, normal = draws.uniform("a", 5, 10), draws.uniform("b"), draws.normal("c")
     figures = [F.min(first), F.max(first), F.corr(first, second), F.avg(normal), F.std(normal)]
-    assert list(spark.range(50_000).agg(*figures).first()) == pytest.approx([5, 10, 0, 0, 1], abs=0.02)
+    found = spark.range(50_000).agg(*figures).first()
+    assert list(found) == pytest.approx([5, 10, 0, 0, 1], abs=0.02)

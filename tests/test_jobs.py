@@ -91,7 +91,8 @@ def test_a_backfill_appends_only_what_was_missed(spark, stocked):
 
 def test_resolving_finds_a_recovery_days_later_and_touches_nothing_else(spark, stocked):
     still_bad = [metric(minute, errors=50) for minute in (31, 70, 1500)]
-    metrics = [metric(29), *still_bad, metric(40, requests=9), metric(4000, errors=15), metric(4001)]
+    too_early, too_quiet = metric(29), metric(40, requests=9)
+    metrics = [too_early, too_quiet, *still_bad, metric(4000, errors=15), metric(4001)]
     untouched = [anomaly(2, 30, resolved=None), anomaly(3, 30, "other"), anomaly(4, 5000)]
     store = stocked(metrics, [anomaly(1, 30), *untouched])
     assert values(resolve_recovered(store), "id") == [1]
@@ -109,7 +110,8 @@ def test_narrator_passes_work_through_the_queue_with_one_call_each(stocked, tmp_
         return None if "Service: mute" in prompt else f"Saw {prompt.count('Requests: 100')}."
 
     recent = [anomaly(number, 50 + number) for number in range(1, 7)]
-    store = stocked([metric(56)], [*recent, anomaly(7, 57, "mute"), anomaly(8, 0)], [summary(3, 99)])
+    anomalies = [*recent, anomaly(7, 57, "mute"), anomaly(8, 0)]
+    store = stocked([metric(56)], anomalies, [summary(3, 99)])
     model = FunctionModel("f", answer)
 
     first = narrate_incidents(store, model, at(60), AT_ONCE)
@@ -140,7 +142,8 @@ def test_health_reports_are_filed_even_when_metrics_are_stale(stocked):
     store = stocked([metric(0)])
     for minute in (5, 6, 6):
         assert monitor_health(store, at(minute)).count() == 1
-    assert values(store.table(HEALTH_REPORTS).read(), "checked_at", "is_fresh", "active_services") == [
+    reports = store.table(HEALTH_REPORTS).read()
+    assert values(reports, "checked_at", "is_fresh", "active_services") == [
         (at(5), True, ["checkout"]),
         (at(6), False, []),
     ]
@@ -153,11 +156,12 @@ def test_upkeep_deletes_once_and_records_statistics(spark, stocked):
         anomaly(3, -2 * WEEK, resolved=True, resolved_at=at(-WEEK, -1)),
     ]
     summaries = [summary(1, 1, -2 * WEEK), summary(2, 3, created_at=None)]
-    store = stocked([metric(-WEEK - 1), metric(-WEEK), metric(-1, requests=-4)], anomalies, summaries)
+    metrics = [metric(-WEEK - 1), metric(-WEEK), metric(-1, requests=-4)]
+    store = stocked(metrics, anomalies, summaries)
     assert tuple(maintain(store, at(0)).first()) == (0, 1, 0, 1, 2, 1, 2, 1, 1)
     assert tuple(maintain(store, at(0)).first()) == (0, 1, 0, 0, 2, 0, 2, 0, 1)
-    details = dict(line[:2] for line in spark.sql(f"DESCRIBE EXTENDED {store.metrics.name}").collect())
-    assert details["Statistics"].endswith(" 2 rows")
+    details = spark.sql(f"DESCRIBE EXTENDED {store.metrics.name}")
+    assert dict(values(details, "col_name", "data_type"))["Statistics"].endswith(" 2 rows")
 
 
 def stored_rows(spark, data_dir):

@@ -25,14 +25,15 @@ def area_under_curve(rows, score):
     table = rows.select(score, "is_faulty").toPandas()
     faulty, healthy = table.is_faulty.sum(), (~table.is_faulty).sum()
     assert min(faulty, healthy) >= 100
-    return (table[score].rank()[table.is_faulty].sum() - faulty * (faulty + 1) / 2) / faulty / healthy
+    faulty_ranks = table[score].rank()[table.is_faulty].sum()
+    return (faulty_ranks - faulty * (faulty + 1) / 2) / faulty / healthy
 
 
 def spoiled_from(metrics, minute):
     """The metrics with absurd measures in and after a minute."""
-    is_spoiled = F.col("window_start") >= instant(at(minute))
+    factor = F.when(F.col("window_start") >= instant(at(minute)), 50).otherwise(1)
     names = ("request_count", "error_rate", "avg_latency_ms", "p50_latency_ms")
-    return metrics.withColumns({name: F.col(name) * F.when(is_spoiled, 50).otherwise(1) for name in names})
+    return metrics.withColumns({name: F.col(name) * factor for name in names})
 
 
 def test_the_forecast_beats_the_previous_minute_and_its_range_holds(spark, sample_dir):
@@ -49,7 +50,8 @@ def test_every_minute_with_a_predecessor_gets_an_ordered_range(spark, request, s
     assert_same_rows(forecasts.select(*forecasts.columns[:4]), run_sql(PREVIOUS_COUNTS, data_dir))
     for row in dicts(forecasts):
         assert 0 <= row["lower_count"] <= row["predicted_count"] <= row["upper_count"] < np.inf
-        assert row["is_unusual"] != (row["lower_count"] <= row["request_count"] <= row["upper_count"])
+        is_in_range = row["lower_count"] <= row["request_count"] <= row["upper_count"]
+        assert row["is_unusual"] != is_in_range
 
 
 def test_a_forecast_uses_neither_its_own_minute_nor_later_ones(spark, awkward_dir):
@@ -79,7 +81,8 @@ def test_fault_scores_use_no_later_rows_and_no_later_labels(spark, awkward_dir,
     original = scores(snapshot.metrics, snapshot.episodes, "original")
     assert all(0 <= score <= 1 for _, score in original)
     more_faults = snapshot.episodes.union(frame(spark, EPISODES, [episode(999, 0, None, "steady")]))
-    assert scores(spoiled_from(snapshot.metrics, 20).repartition(3), more_faults, "other") == original
+    spoiled = spoiled_from(snapshot.metrics, 20).repartition(3)
+    assert scores(spoiled, more_faults, "other") == original
 
 
 def test_without_examples_of_faults_no_minute_raises_an_alarm(spark):
@@ -102,7 +105,8 @@ def test_the_model_is_compared_with_the_rules_on_the_same_minutes(spark, sample_
     hits = (table.model_alarm & table.is_faulty).sum()
     f1_score = 2 * hits / (table.model_alarm.sum() + table.is_faulty.sum())
     assert f1_score >= 0.75
-    assert dict(values(scorecard(verdicts), "detector", "f1_score"))["model"] == pytest.approx(f1_score)
+    reported = dict(values(scorecard(verdicts), "detector", "f1_score"))
+    assert reported["model"] == pytest.approx(f1_score)
 
 
 def test_outlier_scores_rank_faults_first_without_seeing_them(spark, sample_dir):

@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows
 from tests.rows import at, dicts, frame, message, payload, values
 
 TIME = '"event_time": "2025-03-10T00:01:00Z"'
+HEAD = f'{TIME}, "service": "a"'
 NOTHING = (None,) * 5
 
 # Made up for the test: payloads, the five fields they decode to, and why they are rejected.
@@ -24,8 +25,8 @@ CASES = [
     (payload(1, latency={"service": "x"}), (at(1), "checkout", "/cart", None, 200), None),
     (payload(1, service=7, endpoint={"a": [1, 2]}), (at(1), "7", '{"a":[1,2]}', 100, 200), None),
     (f' {{"service": "a", {TIME}, "service": "b"}}\n', (at(1), "b", None, None, None), None),
-    (f'{{{TIME}, "service": "a", "latency_ms": 5, "latency_ms": ""}}', (at(1), "a", *[None] * 3), None),
-    (f'{{{TIME}, "service": "a", "latency_ms": "", "latency_ms": 5}}', (at(1), "a", None, 5, None), None),
+    (f'{{{HEAD}, "latency_ms": 5, "latency_ms": ""}}', (at(1), "a", None, None, None), None),
+    (f'{{{HEAD}, "latency_ms": "", "latency_ms": 5}}', (at(1), "a", None, 5, None), None),
     (f'{{{TIME}, "Service": "a", "more": {{"service": "b"}}}}', (at(1), *[None] * 4), "no_service"),
     ('{"event_time": 2025, "service": "a"}', (None, "a", None, None, None), "bad_time"),
     (payload(1).replace("03-10", "02-30"), (None, "checkout", "/cart", 100, 200), "bad_time"),
@@ -47,7 +48,7 @@ CASES = [
             payload(1).replace("100", "NaN"),
             payload(1).replace("100", "0100"),
             payload(1).replace("/cart", "/ca\trt"),
-            f'{{{TIME}, "service": "a", "endpoint": "b\n}}',
+            f'{{{HEAD}, "endpoint": "b\n}}',
         ]
     ],
 ]

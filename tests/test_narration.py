@@ -33,8 +33,8 @@ def prompts_about(spark, *services):
 
 def test_a_prompt_states_the_anomaly_and_its_window(spark):
     window = metric(5, requests=1200, errors=30, latency=80.25, p99_latency_ms=None)
-    prompts = build_prompts(frame(spark, ANOMALIES, [anomaly(1, 5)]), frame(spark, METRICS, [window]))
-    (row,) = dicts(prompts)
+    anomalies = frame(spark, ANOMALIES, [anomaly(1, 5)])
+    (row,) = dicts(build_prompts(anomalies, frame(spark, METRICS, [window])))
     assert row["facts"].split("\n") == [
         *HEAD,
         "- Total Requests: 1200",
@@ -49,7 +49,8 @@ def test_a_prompt_states_the_anomaly_and_its_window(spark):
     ]
     role, facts, request = row["prompt"].split("\n\n")
     assert role and facts == row["facts"]
-    assert all(word in request for word in ("explanation", "Possible causes", "Recommended actions"))
+    for asked_for in ("explanation", "Possible causes", "Recommended actions"):
+        assert asked_for in request
 
 
 @pytest.mark.parametrize("baseline", [None, 0.0])
@@ -71,15 +72,18 @@ def test_a_prompt_leaves_out_what_is_unknown(spark, baseline):
         ("Errors rose.", ("Errors rose.", STOCK_CAUSES, STOCK_ACTIONS)),
         ("Up.\nEach transaction failed.\nRetries.", ("Up.", STOCK_CAUSES, "Retries.")),
         ("Up.\nRoot causes:\n- deploy", ("Up. Root causes: - deploy", STOCK_CAUSES, STOCK_ACTIONS)),
-        ("A\r\n\tPOSSIBLE ROOT ACTIONS\r\n\tS\r\nActions\nC\nPossible causes\nA", ("A", "S A", "C")),
+        (
+            "A\r\n\tPOSSIBLE ROOT ACTIONS\r\n\tS\r\nActions\nC\nPossible causes\nA",
+            ("A", "S A", "C"),
+        ),
         ("\u3000action " + "😀" * 300, ("action " + "😀" * 193, STOCK_CAUSES, STOCK_ACTIONS)),
         ("x\n" * 50_000 + "Actions\nend", (" ".join("x" * 50_000), STOCK_CAUSES, "end")),
     ],
     ids=["all", "none", "inner word", "no heading", "reopened", "fallback", "very long"],
 )
 def test_answers_split_into_sections(spark, response, sections):
-    replies = frame(spark, REPLIES, [reply(1, 1, response), reply(2, 1, " \xa0\n"), reply(3, 1, None)])
-    split = split_sections(replies)
+    rows = [reply(1, 1, response), reply(2, 1, " \xa0\n"), reply(3, 1, None)]
+    split = split_sections(frame(spark, REPLIES, rows))
     assert values(split, "summary", "possible_causes", "recommended_actions") == [sections]
 
 
@@ -90,7 +94,8 @@ def test_a_failed_or_blank_call_affects_only_its_own_row(spark):
         return "\u2003" if "Service: blank" in prompt else " Fine. "
 
     policy = CallPolicy(concurrency=1, attempts=3, pause_seconds=0)
-    outcomes = generate_text(prompts_about(spark, "blank", "down", "up"), FunctionModel("f", answer), policy)
+    prompts = prompts_about(spark, "blank", "down", "up")
+    outcomes = generate_text(prompts, FunctionModel("f", answer), policy)
     assert values(outcomes, "service", "attempts", "llm_model", "response", "failure") == [
         ("blank", 3, None, None, "blank answer"),
         ("down", 3, None, None, "TimeoutError: too slow"),
@@ -115,7 +120,8 @@ def test_callers_are_limited_in_number_and_rate(spark):
     ],
 )
 def test_recorded_calls_are_played_back_in_order(spark, limit, expected):
-    recording = [(9, 0, "Too late."), (7, 0, "Yes."), (2, 0, None), (3, 0, " "), (4, 1, None), (5, 1, "")]
+    answered = [(9, 0, "Too late."), (7, 0, "Yes."), (2, 0, None), (3, 0, " ")]
+    recording = [*answered, (4, 1, None), (5, 1, "")]
     model = RecordedModel(frame(spark, REPLIES, [reply(*call) for call in recording]))
     outcomes = generate_text(prompts_about(spark, *"abc"), model, CallPolicy(None, limit, 0))
     assert values(outcomes, "anomaly_id", "attempts", "reply_id") == expected
@@ -136,7 +142,8 @@ def test_the_live_model_sends_one_bounded_request(monkeypatch):
 
 
 def test_a_session_setting_switches_plans_to_the_live_model(spark):
-    with session_settings(spark, {MODEL_URL_SETTING: "http://model.invalid", MODEL_NAME_SETTING: "m"}):
+    settings = {MODEL_URL_SETTING: "http://model.invalid", MODEL_NAME_SETTING: "m"}
+    with session_settings(spark, settings):
         assert configured_model(spark) == (OllamaModel("http://model.invalid", "m"), LIVE_POLICY)
 
 

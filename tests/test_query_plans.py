@@ -41,9 +41,12 @@ def operators(plan, name):
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
-def test_scans_and_shuffles_are_few_and_python_stays_out(spark, awkward_dir, explain, plan, scans, shuffles):
+def test_scans_and_shuffles_are_few_and_python_stays_out(
+    spark, awkward_dir, explain, plan, scans, shuffles
+):
     physical = explain(plan(spark, awkward_dir))
-    assert (operators(physical, "Scan parquet"), operators(physical, "Exchange")) == (scans, shuffles)
+    assert operators(physical, "Scan parquet") == scans
+    assert operators(physical, "Exchange") == shuffles
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical)
 
 
@@ -57,7 +60,8 @@ def test_detection_reads_and_computes_only_what_it_needs(spark, awkward_dir, exp
 
 
 def test_the_top_endpoints_are_cut_before_their_shuffle(spark, awkward_dir, explain):
-    assert operators(explain(metrics.top_failing_endpoints(spark, awkward_dir)), "WindowGroupLimit") == 2
+    physical = explain(metrics.top_failing_endpoints(spark, awkward_dir))
+    assert operators(physical, "WindowGroupLimit") == 2
 
 
 def test_time_ranges_prune_partitions_and_reach_the_files(spark, store, explain):

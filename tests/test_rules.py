@@ -11,7 +11,8 @@ from tests.rows import anomaly, at, frame, metric, values
 def findings_of(spark, row, baseline=None, rules=DEFAULT_RULES):
     baselines = {"baseline_error_rate": baseline, "baseline_latency_ms": None}
     columns = {name: F.lit(value).cast("double") for name, value in baselines.items()}
-    return apply_rules(frame(spark, METRICS, [row]).withColumns(columns), default_slas(spark), rules)
+    scored = frame(spark, METRICS, [row]).withColumns(columns)
+    return apply_rules(scored, default_slas(spark), rules)
 
 
 @pytest.mark.parametrize(
@@ -79,7 +80,7 @@ def test_senseless_settings_are_refused():
 
 
 def test_only_an_open_anomaly_of_the_same_type_blocks_a_finding(spark):
-    findings = frame(spark, ANOMALIES, [anomaly(0, minute) for minute in range(4)]).select(*FINDING_KEY)
+    findings = frame(spark, ANOMALIES, [anomaly(0, n) for n in range(4)]).select(*FINDING_KEY)
     stored = [
         anomaly(1, 0),
         anomaly(2, 0),

@@ -79,18 +79,20 @@ def test_new_ids_avoid_stored_ones_and_those_that_summaries_still_name(spark, tm
     }
     store = Store.create(spark, str(tmp_path), load=load)
     for minutes in (range(300), [], range(300)):
-        store.anomalies.append(frame(spark, ANOMALIES, [anomaly(0, each) for each in minutes]).drop("id"))
+        rows = frame(spark, ANOMALIES, [anomaly(0, each) for each in minutes])
+        store.anomalies.append(rows.drop("id"))
     stored, *added = values(store.anomalies.read(), "id")
     assert stored == 7
     assert len(set(added)) == 600 and min(added) > 5000
 
 
 def test_reading_by_time(spark, store):
-    store.metrics.load(frame(spark, METRICS, numbered([metric(each) for each in range(-90, 300, 30)])))
+    rows = numbered([metric(each) for each in range(-90, 300, 30)])
+    store.metrics.load(frame(spark, METRICS, rows))
     assert values(store.metrics.read(since=at(210)), "window_start") == [at(210), at(240), at(270)]
     _, slots = store.metrics.stage(frame(spark, METRICS, [metric(5), metric(245)]))
     near = store.metrics.read_slots(slots, before=timedelta(minutes=1))
-    assert values(near, "window_start") == [at(each) for each in (-60, -30, 0, 30, 180, 210, 240, 270)]
+    assert values(near, "window_start") == list(map(at, [-60, -30, 0, 30, 180, 210, 240, 270]))
     assert store.metrics.read_slots([]).isEmpty()
 
 
@@ -114,7 +116,8 @@ def test_a_write_whose_tasks_die_once_stores_every_row_once(spark, store):
         return value
 
     rows = frame(spark, METRICS, [metric(each) for each in range(200)]).repartition(3)
-    upsert_metrics(store, rows.withColumn("error_rate", die_on_first_attempt("error_rate")), at(300))
+    fragile = rows.withColumn("error_rate", die_on_first_attempt("error_rate"))
+    upsert_metrics(store, fragile, at(300))
     assert values(store.metrics.read(), "window_start") == [at(each) for each in range(200)]
     assert len(set(values(store.metrics.read(), "id"))) == 200
 

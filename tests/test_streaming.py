@@ -13,14 +13,20 @@ from signalframe.plans import streams, streams_sql
 from signalframe.schemas import ANOMALIES, MESSAGES, METRICS, REPLIES, SUMMARIES, UPDATES
 from signalframe.session import ROCKSDB_STATE, session_settings
 from signalframe.settings import CallPolicy
-from signalframe.side_tables import DISTINCT_METRICS, FIRST_FINDINGS, HEALTH_REPORTS, NARRATIONS
+from signalframe.side_tables import (
+    DISTINCT_METRICS,
+    FIRST_FINDINGS,
+    HEALTH_REPORTS,
+    NARRATIONS,
+    OUTBOX,
+)
 from signalframe.sources.models import RecordedModel, TemplateModel
 from signalframe.streaming.detection import start_detection, start_revision_detection
 from signalframe.streaming.feed import read_incident_feed, start_incident_feed
 from signalframe.streaming.ingestion import QUARANTINE, start_distinct_metrics, start_ingestion
 from signalframe.streaming.live import Cadence, start_housekeeping, start_live_services
 from signalframe.streaming.narration import start_narration
-from signalframe.streaming.notifications import read_outbox, start_notifications
+from signalframe.streaming.notifications import start_notifications
 from signalframe.streaming.running import BACKLOG_ONLY, ManualClock, start, stopping, wait_for
 from signalframe.streaming.silence import check_silence, silence_alerts, start_silence_alerts
 from tests.comparing import assert_same_rows, run_sql
@@ -59,7 +65,9 @@ def rows_read(query):
 
 
 @pytest.mark.parametrize("state", [{}, ROCKSDB_STATE], ids=["heap", "rocksdb"])
-def test_ingestion_revises_open_windows_and_drops_closed_ones(spark, store, tmp_path, folder, state):
+def test_ingestion_revises_open_windows_and_drops_closed_ones(
+    spark, store, tmp_path, folder, state
+):
     inbox = Inbox(spark, MESSAGES, tmp_path)
 
     def ingest(*minutes):
@@ -149,7 +157,8 @@ def test_failed_narrations_are_retried_with_later_batches(spark, store, tmp_path
     model = RecordedModel(frame(spark, REPLIES, recording))
 
     def narrate():
-        wait_for(start_narration(inbox.stream(), store, model, folder, BACKLOG_ONLY, ONE_CALL, clock=clock))
+        stream = inbox.stream()
+        wait_for(start_narration(stream, store, model, folder, BACKLOG_ONLY, ONE_CALL, clock=clock))
         return values(store.summaries.read(), "anomaly_id")
 
     inbox.deliver([anomaly(1, 0), anomaly(9, -2 * DAY)])
@@ -188,7 +197,8 @@ def test_the_feed_pairs_whichever_side_arrives_first(spark, store, tmp_path, fol
     summaries, anomalies = Inbox(spark, SUMMARIES, tmp_path), Inbox(spark, ANOMALIES, tmp_path)
 
     def pair():
-        query = start_incident_feed(summaries.stream(), anomalies.stream(), store, folder, BACKLOG_ONLY)
+        sides = summaries.stream(), anomalies.stream()
+        query = start_incident_feed(*sides, store, folder, BACKLOG_ONLY)
         wait_for(query)
         return query
 
@@ -211,10 +221,8 @@ def test_notifications_wait_ten_minutes_across_restarts(spark, store, tmp_path,
     inbox = Inbox(spark, ANOMALIES, tmp_path)
 
     def notify():
-        # Tiny Arrow batches make a service's anomalies arrive in several chunks.
-        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-            wait_for(start_notifications(inbox.stream(), store, folder, BACKLOG_ONLY))
-        return values(read_outbox(store), "anomaly_id", "suppressed_before")
+        wait_for(start_notifications(inbox.stream(), store, folder, BACKLOG_ONLY))
+        return values(store.table(OUTBOX).read(), "anomaly_id", "suppressed_before")
 
     inbox.deliver([anomaly(3, 9), anomaly(2, 0), anomaly(8, 0), anomaly(1, 0), anomaly(4, 5, "b")])
     assert notify() == [(1, 0), (4, 0)]
@@ -251,8 +259,8 @@ def test_a_second_run_of_the_whole_chain_adds_nothing(spark, store, tmp_path):
     inbox.deliver(messages_at(*[0.5] * 10, latency=5000, status=500))
 
     def run(minute):
-        stream, slas = inbox.stream(), default_slas(spark)
-        return events_to_incidents(stream, store, slas, TemplateModel(), at(minute), policy=ONE_CALL)
+        stream, slas, model = inbox.stream(), default_slas(spark), TemplateModel()
+        return events_to_incidents(stream, store, slas, model, at(minute), policy=ONE_CALL)
 
     first = run(5).toArrow()
     assert first.num_rows == 2
@@ -288,7 +296,8 @@ def test_housekeeping_files_a_report_and_expires_tables_and_logs(spark, store, f
             while not all(job.lastProgress for job in jobs) and time.monotonic() < deadline:
                 assert not any(job.awaitTermination(1) for job in jobs)
     assert values(store.table(HEALTH_REPORTS).read(), "checked_at") == [at(1), at(2)]
-    assert values(store.metrics.read(), "id") == values(store.table(UPDATES).read(), "batch_id") == [2]
+    assert values(store.metrics.read(), "id") == [2]
+    assert values(store.table(UPDATES).read(), "batch_id") == [2]
 
 
 def test_a_live_replay_finds_what_the_finished_minutes_show(spark, sample_dir):
