@@ -13,6 +13,9 @@ from signalframe.sources.folders import SharedPath
 
 Cut = datetime | int
 
+# A delivery of a table in time order lies in few files; small row groups let many tasks read them.
+_ROW_GROUP_BYTES = 2 * 1024**2
+
 
 class Delivery(NamedTuple):
     """``number`` counts from 1. Every later row is at or after ``end``, None for the last."""
@@ -36,7 +39,8 @@ class Replay:
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         self._inbox.make_folder()
         numbered = rows.withColumn("delivery", _delivery_number(F.col(column), self._cuts))
-        numbered.write.partitionBy("delivery").parquet(str(self._waiting))
+        writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(str(self._waiting))
 
     @classmethod
     def in_order(cls, rows: DataFrame, column: str, deliveries: int) -> "Replay":
