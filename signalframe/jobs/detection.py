@@ -28,9 +28,7 @@ def detect_anomalies(
     metrics = store.metrics.read(since=min(judged_since, as_of - rules.baseline_lookback))
     findings = recent_findings(metrics, slas, as_of, rules)
     fresh = new_findings(findings, store.anomalies.read(since=judged_since))
-    last_id = store.anomalies.last_id()
-    store.anomalies.append(as_anomalies(fresh, instant(as_of)))
-    return store.anomalies.read(since=judged_since).where(F.col("id") > last_id)
+    return store.anomalies.append_returning(as_anomalies(fresh, instant(as_of)))
 
 
 def backfill_anomalies(store: Store, slas: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

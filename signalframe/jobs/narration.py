@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from signalframe.lineage import checkpoint
 from signalframe.operators.inference import generate_text
@@ -53,6 +52,4 @@ def _narrate(
     prompts = prompts_for(anomalies, store.metrics)
     # Saved first, so that trouble with the write cannot repeat calls that have been paid for.
     outcomes = checkpoint(generate_text(prompts, model, policy).drop("facts", "prompt"))
-    last_id = store.summaries.last_id()
-    store.summaries.append(as_summaries(outcomes, as_of))
-    return store.summaries.read(since=as_of).where(F.col("id") > last_id)
+    return store.summaries.append_returning(as_summaries(outcomes, as_of))

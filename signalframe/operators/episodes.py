@@ -26,15 +26,11 @@ SHORT_EPISODE = 2 * HOUR
 FAULT_FLAGS = {"in_spike": LATENCY_SPIKE, "in_surge": ERROR_SURGE}
 
 
-def with_minute(events: DataFrame) -> DataFrame:
-    return events.withColumn("window_start", floor_time("event_time", MINUTE))
-
-
-def episode_minutes(episodes: DataFrame, minutes: DataFrame) -> DataFrame:
+def episode_minutes(episodes: DataFrame, observed: DataFrame, time: str) -> DataFrame:
     """One row per episode and overlapped minute, with the part ``[since, until)`` that it covers.
 
-    ``minutes`` holds each service and ``window_start`` of interest once. None of these is missed,
-    but the result may name other minutes too.
+    The minutes in which ``observed`` has a row of the service, going by its ``time`` column, are
+    all there; others may be missing.
     """
     started, ended = F.col("started_at"), F.col("ended_at")
     start, end = F.col("window_start"), shift_time("window_start", MINUTE)
@@ -43,28 +39,35 @@ def episode_minutes(episodes: DataFrame, minutes: DataFrame) -> DataFrame:
     first = floor_seconds(started, MINUTE)
     last = floor_seconds(shift_time(ended, -MICROSECOND), MINUTE)
     seconds = F.when(first <= last, F.sequence(first, last, F.lit(MINUTE // SECOND)))
-    short = (
+    pieces = (
         episodes.where(~is_long)
         .withColumn("window_start", F.explode(seconds))
         .withColumn("window_start", F.timestamp_seconds(start))
     )
-    long = join_on_hot_key(
-        minutes.select(*WINDOW_KEY), episodes.where(is_long), "service", spread_by="window_start"
-    ).where((started < end) & (ended.isNull() | (ended > start)))
-    return short.unionByName(long).withColumns(
-        {"since": F.greatest(started, start), "until": F.least(ended, end)}
-    )
+    # Open episodes are usually recent, so this bound lets the scan skip nearly all of history.
+    (earliest_long,) = episodes.where(is_long).agg(F.min(first)).first()
+    if earliest_long is not None:
+        minutes = (
+            observed.where(F.col(time) >= F.timestamp_seconds(F.lit(earliest_long)))
+            .select("service", floor_time(time, MINUTE).alias("window_start"))
+            .distinct()
+        )
+        candidates = join_on_hot_key(minutes, episodes.where(is_long), "service", "window_start")
+        overlaps = (started < end) & (ended.isNull() | (ended > start))
+        pieces = pieces.unionByName(candidates.where(overlaps))
+    return pieces.withColumns({"since": F.greatest(started, start), "until": F.least(ended, end)})
 
 
 def label_minutes(metrics: DataFrame, episodes: DataFrame, minutes: DataFrame) -> DataFrame:
     """Add ``is_faulty``, ``in_spike`` and ``in_surge``: whether such an episode overlaps a row.
 
-    ``minutes`` has the same keys as ``metrics``; pass the plain table that they were derived from.
+    ``minutes`` is the plain table that ``metrics`` were derived from. It is read in their place
+    where only the keys matter, which saves deriving them twice.
     """
     flags = {name: F.bool_or(F.col("fault_type") == kind) for name, kind in FAULT_FLAGS.items()}
     flags["is_faulty"] = F.lit(True)
     labels = (
-        episode_minutes(_without_nested(episodes), minutes)
+        episode_minutes(_without_nested(episodes), minutes, "window_start")
         .groupBy(*WINDOW_KEY)
         .agg(*[flag.alias(name) for name, flag in flags.items()])
     )
@@ -74,8 +77,7 @@ def label_minutes(metrics: DataFrame, episodes: DataFrame, minutes: DataFrame) -
 
 def covered_stretches(episodes: DataFrame, events: DataFrame) -> DataFrame:
     """The ``fault_stretches`` that events may fall in, when episodes need not be told apart."""
-    minutes = with_minute(events).select(*WINDOW_KEY).distinct()
-    return fault_stretches(episode_minutes(_without_nested(episodes), minutes))
+    return fault_stretches(episode_minutes(_without_nested(episodes), events, "event_time"))
 
 
 def fault_stretches(pieces: DataFrame) -> DataFrame:

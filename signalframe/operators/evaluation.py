@@ -12,7 +12,6 @@ from signalframe.operators.episodes import (
     fault_stretches,
     join_stretches,
     label_minutes,
-    with_minute,
 )
 from signalframe.operators.events import is_error
 from signalframe.operators.joins import broadcast_if_small
@@ -68,7 +67,7 @@ def detection_delay(episodes: DataFrame, anomalies: DataFrame) -> DataFrame:
         F.count("*").alias("anomalies"), F.min("detected_at").alias("detected_at")
     )
     noticed = (
-        episode_minutes(episodes, anomalies.select(*WINDOW_KEY).distinct())
+        episode_minutes(episodes, anomalies, "window_start")
         .join(raised, [*WINDOW_KEY, "fault_type"])
         .groupBy("episode_id")
         .agg(F.sum("anomalies").alias("anomalies"), F.min("detected_at").alias("first_detected_at"))
@@ -89,8 +88,7 @@ def fault_impact(events: DataFrame, episodes: DataFrame) -> DataFrame:
     Requests are summed per stretch and endpoint first, so overlapping episodes share those sums
     rather than each taking a copy of the requests.
     """
-    minutes = with_minute(events).select(*WINDOW_KEY).distinct()
-    pieces = broadcast_if_small(episode_minutes(episodes, minutes))
+    pieces = broadcast_if_small(episode_minutes(episodes, events, "event_time"))
     sums = (
         join_stretches(events, fault_stretches(pieces))
         .groupBy(*WINDOW_KEY, F.col("since").alias("stretch"), "endpoint")

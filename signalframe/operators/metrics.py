@@ -11,12 +11,13 @@ from signalframe.schemas import MEASURES, PERCENTILES, WINDOW_KEY
 PERCENTILE_ACCURACY = 10_000
 
 
-def minute_metrics(events: DataFrame) -> DataFrame:
+def minute_metrics(events: DataFrame, window: str = "1 minute") -> DataFrame:
     """Traffic, errors and latency per service and minute, from a table or a stream of events.
 
     Events without a time or service are left out; one without a latency still counts as a request.
     Percentiles are observed latencies, and one of zero is reported as null. Every figure is
     aggregated before the shuffle, so a busy service sends one bounded sketch per task and minute.
+    Another ``window`` suits ad hoc analysis; the store and the rules expect minutes.
     """
     sketch = F.percentile_approx("latency_ms", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     percentiles = [
@@ -25,7 +26,7 @@ def minute_metrics(events: DataFrame) -> DataFrame:
     ]
     return (
         events.where(F.col("service").isNotNull())
-        .groupBy(F.window("event_time", "1 minute"), "service")
+        .groupBy(F.window("event_time", window), "service")
         .agg(
             F.count("*").alias("request_count"),
             F.count_if(is_error()).alias("error_count"),

@@ -24,6 +24,31 @@ SELECT a.id, window_start, window_end, service, anomaly_type, severity,
 FROM anomalies a LEFT JOIN service_metrics m USING (window_start, window_end, service)
 """
 
+# The result of ``build_prompts`` without the freely worded prompt.
+PROMPT_FACTS = """
+SELECT a.id AS anomaly_id, concat_ws(
+    chr(10),
+    'Time Window: ' || strftime(window_start, '%Y-%m-%d %H:%M:%S')
+        || ' to ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || ' UTC',
+    'Service: ' || service,
+    'Anomaly Type: ' || anomaly_type,
+    'Severity: ' || severity,
+    CASE WHEN m.id IS NOT NULL THEN concat_ws(
+        chr(10),
+        '- Total Requests: ' || request_count,
+        '- Error Count: ' || error_count,
+        '- Error Rate: ' || printf('%.2f%%', error_rate * 100),
+        '- Avg Latency: ' || printf('%.1fms', avg_latency_ms),
+        '- P95 Latency: ' || coalesce(printf('%.1fms', p95_latency_ms), 'n/a'),
+        '- P99 Latency: ' || coalesce(printf('%.1fms', p99_latency_ms), 'n/a')
+    ) END,
+    printf('Baseline %s: %.2f', metric_name, nullif(baseline_value, 0)),
+    printf('Current %s: %.2f', metric_name, metric_value),
+    'Threshold: ' || coalesce(printf('%.2f', threshold_value), 'n/a')
+) AS facts
+FROM anomalies a LEFT JOIN service_metrics m USING (window_start, window_end, service)
+"""
+
 REPLY_SECTIONS = f"""
 WITH answers AS (SELECT * FROM ({TRIMMED_REPLIES}) WHERE response <> ''),
 lines AS (

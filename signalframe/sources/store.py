@@ -137,6 +137,7 @@ class Store:
 
     def _attach(self, spec: TableSpec, first_rows: DataFrame | None = None) -> None:
         folder = self._folder / spec.name
+        folder.make_folder()
         table = StoredTable(self.spark, spec, self.period, self.database, str(folder))
         table.register(has_files=not folder.is_empty())
         if not (folder / READY_FILE).exists():

@@ -151,6 +151,12 @@ class StoredTable(Table):
         """Add rows. If they come without ids and the table has such a column, they get new ones."""
         self._write(self._with_ids(rows), overwrite=False)
 
+    def append_returning(self, rows: DataFrame) -> DataFrame:
+        """Add rows that have no ids yet, and return them as stored."""
+        before = self.last_id()
+        self.append(rows)
+        return self.read().where(F.col("id").between(before + 1, self.last_id()))
+
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that writing them again adds nothing."""
         staged, slots = self.stage(rows)
@@ -205,9 +211,10 @@ class StoredTable(Table):
         return rows.withColumn("id", serial_number(self.spec.key, lanes) + self.last_id() + 1)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        # Rebalancing gathers a small period in one file and splits a large one over many tasks.
-        placed = rows.select(*self.spec.columns, self._start_of(self.period).alias(PERIOD))
-        placed = placed.hint("rebalance", PERIOD)
+        dated = rows.select(*self.spec.columns, self._start_of(self.period).alias(PERIOD))
+        # Rebalancing gathers a small period in one file and splits a large one over many tasks. It
+        # needs adaptive execution, so the union moves a stream's batch into the table's session.
+        placed = self.spark.table(self.name).limit(0).union(dated).hint("rebalance", PERIOD)
         written = Observation()
         if self._last_id is not None:
             placed = placed.observe(written, F.max("id").alias("last_id"))

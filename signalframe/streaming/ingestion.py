@@ -1,4 +1,4 @@
-"""From a stream of raw messages to minute metrics."""
+"""Streams around the event topic: publishing to it, and turning its messages into metrics."""
 
 from collections.abc import Callable
 from datetime import timedelta
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.functions.time import utc_now
+from signalframe.jobs.events import publish_events
 from signalframe.jobs.metrics import upsert_metrics
 from signalframe.lineage import checkpoint
 from signalframe.operators.events import rejected_messages, valid_events
@@ -16,12 +17,21 @@ from signalframe.schemas import EVENTS, UPDATES
 from signalframe.settings import ALLOWED_LATENESS
 from signalframe.side_tables import DISTINCT_METRICS
 from signalframe.sources.store import Store
+from signalframe.sources.topics import Topic
 from signalframe.streaming.running import Clock, start
 
 INGESTION_INTERVAL = timedelta(seconds=30)
 QUARANTINE = "quarantine"
 
 
+def start_publishing(
+    events: DataFrame, topic: Topic, checkpoint_folder: str, every: timedelta | None
+) -> StreamingQuery:
+    """Send a stream of events to a topic, each at least once."""
+    writer = events.writeStream.foreachBatch(lambda batch, _: publish_events(batch, topic))
+    return start(writer, checkpoint_folder, every)
+
+
 def start_window_updates(
     messages: DataFrame,
     on_update: Callable[[DataFrame, int], None],

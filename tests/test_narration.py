@@ -10,12 +10,14 @@ from pyspark import TaskContext
 from signalframe.functions.sections import STOCK_ACTIONS, STOCK_CAUSES
 from signalframe.operators.inference import generate_text
 from signalframe.operators.narration import build_prompts, split_sections
+from signalframe.plans import narration as plans
 from signalframe.plans.defaults import MODEL_NAME_SETTING, MODEL_URL_SETTING, configured_model
-from signalframe.plans.narration import generate_narratives, pending_anomalies
+from signalframe.plans.narration_sql import PROMPT_FACTS
 from signalframe.schemas import ANOMALIES, METRICS, REPLIES
 from signalframe.session import session_settings
 from signalframe.settings import LIVE_POLICY, CallPolicy
 from signalframe.sources.models import FunctionModel, OllamaModel, RecordedModel, Reply
+from tests.comparing import assert_same_rows, run_sql
 from tests.rows import anomaly, dicts, frame, metric, reply, values
 
 HEAD = [
@@ -61,6 +63,13 @@ def test_a_prompt_leaves_out_what_is_unknown(spark, baseline):
     assert facts.split("\n") == [*HEAD, "Current error_rate: 0.30", "Threshold: n/a"]
 
 
+@pytest.mark.parametrize("snapshot", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_facts_of_all_prompts_match_their_sql(spark, request, snapshot):
+    data_dir = request.getfixturevalue(snapshot)
+    prompts = plans.build_prompts(spark, data_dir)
+    assert_same_rows(prompts.drop("prompt"), run_sql(PROMPT_FACTS, data_dir))
+
+
 # The model answers in this file are made up for the tests.
 @pytest.mark.parametrize(
     ("response", "sections"),
@@ -148,6 +157,7 @@ def test_a_session_setting_switches_plans_to_the_live_model(spark):
 
 
 def test_every_pending_anomaly_gets_a_narrative(spark, awkward_dir):
-    narratives = generate_narratives(spark, awkward_dir)
-    assert values(narratives, "anomaly_id") == values(pending_anomalies(spark, awkward_dir), "id")
+    narratives = plans.generate_narratives(spark, awkward_dir)
+    pending = plans.pending_anomalies(spark, awkward_dir)
+    assert values(narratives, "anomaly_id") == values(pending, "id")
     assert set(values(narratives, "attempts", "llm_model", "failure")) == {(1, "template", None)}

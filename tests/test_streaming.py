@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from signalframe.jobs.end_to_end import events_to_incidents, explained_anomalies
 from signalframe.operators.rules import default_slas
 from signalframe.plans import streams, streams_sql
-from signalframe.schemas import ANOMALIES, MESSAGES, METRICS, REPLIES, SUMMARIES, UPDATES
+from signalframe.schemas import ANOMALIES, EVENTS, MESSAGES, METRICS, REPLIES, SUMMARIES, UPDATES
 from signalframe.session import ROCKSDB_STATE, session_settings
 from signalframe.settings import CallPolicy
 from signalframe.side_tables import (
@@ -21,16 +21,34 @@ from signalframe.side_tables import (
     OUTBOX,
 )
 from signalframe.sources.models import RecordedModel, TemplateModel
+from signalframe.sources.topics import FolderTopic
 from signalframe.streaming.detection import start_detection, start_revision_detection
 from signalframe.streaming.feed import read_incident_feed, start_incident_feed
-from signalframe.streaming.ingestion import QUARANTINE, start_distinct_metrics, start_ingestion
+from signalframe.streaming.ingestion import (
+    QUARANTINE,
+    start_distinct_metrics,
+    start_ingestion,
+    start_publishing,
+)
 from signalframe.streaming.live import Cadence, start_housekeeping, start_live_services
 from signalframe.streaming.narration import start_narration
 from signalframe.streaming.notifications import start_notifications
 from signalframe.streaming.running import BACKLOG_ONLY, ManualClock, start, stopping, wait_for
 from signalframe.streaming.silence import check_silence, silence_alerts, start_silence_alerts
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import Inbox, anomaly, at, frame, message, metric, payload, reply, summary, values
+from tests.rows import (
+    Inbox,
+    anomaly,
+    at,
+    event,
+    frame,
+    message,
+    metric,
+    payload,
+    reply,
+    summary,
+    values,
+)
 
 ONE_CALL = CallPolicy(concurrency=1, pause_seconds=0)
 DAY = 24 * 60
@@ -95,6 +113,15 @@ def test_ingestion_revises_open_windows_and_drops_closed_ones(
     assert values(spark.read.parquet(store.path(QUARANTINE)), "reason") == ["bad_time"]
 
 
+def test_a_published_stream_can_be_ingested(spark, store, tmp_path, folder):
+    inbox, topic = Inbox(spark, EVENTS, tmp_path), FolderTopic(str(tmp_path / "topic"))
+    for status in (200, 500):
+        inbox.deliver([event(0.5, status=status)])
+        wait_for(start_publishing(inbox.stream(), topic, f"{folder}/producer", BACKLOG_ONLY))
+    wait_for(*start_ingestion(topic.stream(spark), store, folder, BACKLOG_ONLY))
+    assert values(store.metrics.read(), "request_count", "error_count") == [(2, 1)]
+
+
 def test_a_batch_of_metrics_written_twice_changes_nothing(spark, store, tmp_path, folder):
     inbox = Inbox(spark, MESSAGES, tmp_path)
     for minutes in ([0.5, 1], [0.6, 0.7]):
