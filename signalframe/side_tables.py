@@ -118,3 +118,4 @@ EXPIRING_TABLES = (
     OUTBOX,
     HEALTH_REPORTS,
 )
+SIDE_TABLES = (*EXPIRING_TABLES, LAST_REPORTS, SILENCE_ALERTS, LAST_NOTIFICATIONS)

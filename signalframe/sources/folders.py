@@ -28,10 +28,10 @@ class SharedPath:
         system, path = self._locate()
         return system.exists(path)
 
-    def is_empty(self) -> bool:
-        """Whether this is a folder without entries, or nothing at all."""
+    def names(self) -> set[str]:
+        """The names of the entries in this folder."""
         system, path = self._locate()
-        return not system.exists(path) or not system.listStatusIterator(path).hasNext()
+        return {entry.getPath().getName() for entry in system.listStatus(path)}
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""

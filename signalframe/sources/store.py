@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.functions.time import HOUR, MINUTE, SECOND
 from signalframe.schemas import ANOMALIES, CORE_TABLES, METRICS, SUMMARIES, TableSpec
 from signalframe.session import run_together
+from signalframe.side_tables import SIDE_TABLES
 from signalframe.sources.folders import SharedPath
 from signalframe.sources.tables import ReadOnlyTable, StoredTable, Table, sql_text
 
@@ -64,7 +65,7 @@ class Store:
             raise ValueError("period must be a whole number of minutes")
         folder = SharedPath(spark, location).qualified()
         if not (folder / LAYOUT_FILE).exists():
-            if not folder.is_empty():
+            if folder.exists() and folder.names():
                 raise FileExistsError(f"{folder} holds files and is not a store")
             (folder / LAYOUT_FILE).create(json.dumps({"period_seconds": period // SECOND}))
         store = cls(folder, _read_period(folder))
@@ -79,6 +80,8 @@ class Store:
             raise StoreMissingError(f"no store at {folder}; set one up with `signalframe init`")
         store = cls(folder, _read_period(folder))
         store._attach_core_tables({}, {})
+        for spec in filter(store.has, SIDE_TABLES):
+            store._attach(spec)
         return store
 
     @property
@@ -109,6 +112,8 @@ class Store:
 
     def sql(self, query: str) -> DataFrame:
         """Run a query that names the store's tables without their database."""
+        for table in self._tables.values():
+            table.refresh()
         catalog = self.spark.catalog
         before = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.database)
@@ -137,13 +142,13 @@ class Store:
 
     def _attach(self, spec: TableSpec, first_rows: DataFrame | None = None) -> None:
         folder = self._folder / spec.name
-        folder.make_folder()
-        table = StoredTable(self.spark, spec, self.period, self.database, str(folder))
-        table.register(has_files=not folder.is_empty())
+        table = StoredTable(spec, self.period, self.database, folder)
         if not (folder / READY_FILE).exists():
             if first_rows is not None:
                 table.load(first_rows)
             (folder / READY_FILE).create()
+        else:
+            table.refresh()
         self._tables[spec.name] = table
 
 

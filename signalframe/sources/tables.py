@@ -11,7 +11,7 @@ from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.time import HOUR, SECOND, floor_seconds, instant
@@ -20,6 +20,7 @@ from signalframe.operators.joins import merge_by_key, union_all, without_keys_of
 from signalframe.operators.numbering import serial_number
 from signalframe.schemas import TableSpec
 from signalframe.session import shuffle_partitions
+from signalframe.sources.folders import SharedPath
 
 # The partition column: the start of the row's period in seconds since 1970.
 PERIOD = "period"
@@ -72,6 +73,9 @@ class Table:
             .drop("_slot")
         )
 
+    def refresh(self) -> None:
+        """Take note of changes made elsewhere."""
+
     def _scan(self) -> DataFrame:
         """Every row with its period."""
         raise NotImplementedError
@@ -105,31 +109,26 @@ class StoredTable(Table):
     """A table of a store. Get one from ``Store`` rather than building it yourself."""
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, period: timedelta, database: str, location: str
+        self, spec: TableSpec, period: timedelta, database: str, folder: SharedPath
     ) -> None:
         super().__init__(spec, period)
-        self.spark = spark
+        self.spark = folder.spark
         self.name = f"{database}.{spec.name}"
-        self.location = location
+        self.location = str(folder)
+        self._folder = folder
+        self._stored_periods: set[int] = set()
         self._id_columns: list[tuple[Table, str]] = [(self, "id")]
-        self._last_id: int | None = None
-
-    def register(self, has_files: bool) -> None:
-        """Make the table, and any partitions already in its folder, known to the catalog."""
+        self._last_id = 0
+        folder.make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.ddl}, {PERIOD} bigint) "
             f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({PERIOD}) LOCATION {sql_text(self.location)}"
         )
-        if has_files:
-            self.spark.catalog.recoverPartitions(self.name)
-        elif "id" in self.spec.columns:
-            self._last_id = 0
 
     def reserve_ids_in(self, other: Table, column: str) -> None:
         """Count the ids that another table refers to as used, even where their row is gone."""
         self._id_columns.append((other, column))
-        self._last_id = None
 
     def stream(self) -> DataFrame:
         """The rows as they are written. Those of a rewritten partition come once more."""
@@ -137,10 +136,15 @@ class StoredTable(Table):
         return reader.schema(self.spec.ddl).parquet(self.location)
 
     def last_id(self) -> int:
-        """The highest id in use. It is looked up once and then follows this object's writes."""
-        if self._last_id is None:
-            used = [table.read().select(name).toDF("id") for table, name in self._id_columns]
-            self._last_id = union_all(used).agg(F.max("id")).first()[0] or 0
+        """The highest id in use, or 0.
+
+        Another application may have written since the last call. Asking only for higher ids lets
+        Parquet's statistics rule out all older row groups.
+        """
+        used = union_all([table.read().select(name).toDF("id") for table, name in self._id_columns])
+        highest = used.where(F.col("id") > self._last_id).orderBy(F.desc("id")).first()
+        if highest is not None:
+            self._last_id = highest.id
         return self._last_id
 
     def load(self, rows: DataFrame) -> None:
@@ -153,9 +157,10 @@ class StoredTable(Table):
 
     def append_returning(self, rows: DataFrame) -> DataFrame:
         """Add rows that have no ids yet, and return them as stored."""
-        before = self.last_id()
-        self.append(rows)
-        return self.read().where(F.col("id").between(before + 1, self.last_id()))
+        numbered = self._with_ids(rows)
+        first_id = self._last_id + 1
+        self.append(numbered)
+        return self.read().where(F.col("id").between(first_id, self.last_id()))
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that writing them again adds nothing."""
@@ -195,13 +200,28 @@ class StoredTable(Table):
 
     def analyze(self) -> None:
         """Record row, null and distinct counts in the catalog, for the optimizer and for people."""
-        self.spark.catalog.refreshTable(self.name)
+        self.refresh()
         self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
-    def _scan(self) -> DataFrame:
-        # A stream writes through a session of its own, which leaves this one's file list stale.
+    def refresh(self) -> None:
+        """Bring the catalog up to date with what other applications have written."""
+        entries = [name.partition("=") for name in self._folder.names()]
+        periods = {int(value) for column, _, value in entries if column == PERIOD}
+        added = " ".join(_partition(period) for period in periods - self._stored_periods)
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+        self._stored_periods = periods
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+
+    def _scan(self) -> DataFrame:
+        self.refresh()
+        rows = self.spark.table(self.name)
+        # Told that there are no rows, the optimizer removes the joins and jobs that would use them.
+        return rows if self._stored_periods else rows.limit(0)
+
+    def _read_periods(self, periods: Collection[int]) -> DataFrame:
+        rows = super()._read_periods(periods)
+        return rows if self._stored_periods.intersection(periods) else rows.limit(0)
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:
         if "id" not in self.spec.columns or "id" in rows.columns:
@@ -215,23 +235,20 @@ class StoredTable(Table):
         # Rebalancing gathers a small period in one file and splits a large one over many tasks. It
         # needs adaptive execution, so the union moves a stream's batch into the table's session.
         placed = self.spark.table(self.name).limit(0).union(dated).hint("rebalance", PERIOD)
-        written = Observation()
-        if self._last_id is not None:
-            placed = placed.observe(written, F.max("id").alias("last_id"))
         if self.spec.time_column is not None:
             placed = placed.sortWithinPartitions(PERIOD, self.spec.time_column)
-        # A write that fails may have stored some ids, so the next one must look them up again.
-        last_id, self._last_id = self._last_id, None
         placed.write.insertInto(self.name, overwrite)
-        if last_id is not None:
-            self._last_id = max(last_id, written.get["last_id"] or last_id)
 
     def _drop_period(self, period: int) -> None:
         # A dynamic overwrite passes over a partition that gets no rows; a named one empties it.
-        partition = f"PARTITION ({PERIOD} = {period})"
         no_rows = f"SELECT {', '.join(['NULL'] * len(self.spec.columns))} LIMIT 0"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {no_rows}")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {_partition(period)} {no_rows}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(period)}")
+        self._stored_periods.discard(period)
+
+
+def _partition(period: int) -> str:
+    return f"PARTITION ({PERIOD} = {period})"
 
 
 def _is_among(column: str, numbers: Collection[int]) -> Column:

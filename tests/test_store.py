@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.time import HOUR, instant
 from signalframe.jobs.metrics import upsert_metrics
-from signalframe.schemas import ANOMALIES, METRICS, SUMMARIES
+from signalframe.schemas import ANOMALIES, METRICS, SUMMARIES, UPDATES
 from signalframe.sources.store import Store, StoreMissingError
 from tests.comparing import assert_same_rows
 from tests.rows import anomaly, at, dicts, frame, metric, numbered, summary, values
@@ -32,12 +32,23 @@ def test_setting_up_twice_loads_once_and_tables_answer_by_name(spark, tmp_path):
 
 
 def test_a_store_is_found_again_by_an_application_with_an_empty_catalog(spark, store):
-    store.metrics.append(frame(spark, METRICS, [metric(0, id=41)]))
+    for spec in (METRICS, UPDATES):
+        store.table(spec).append(frame(spark, spec, [metric(0, id=41, batch_id=3)]))
     for name in store.table_names():
         spark.sql(f"DROP TABLE {store.database}.{name}")
     reopened = Store.open(spark, store.location)
     assert values(reopened.metrics.read(), "id") == [41]
     assert reopened.metrics.last_id() == 41
+    assert values(reopened.sql("SELECT * FROM metric_updates"), "batch_id") == [3]
+
+
+def test_a_long_lived_writer_respects_what_another_application_wrote_meanwhile(spark, store):
+    upsert_metrics(store, frame(spark, METRICS, [metric(0)]), at(300))
+    foreign = frame(spark, METRICS, [metric(60, id=10**6)])
+    foreign.write.parquet(f"{store.metrics.location}/period={int(at(60).timestamp())}")
+    upsert_metrics(store, frame(spark, METRICS, [metric(61)]), at(300))
+    by_id = values(store.metrics.read(), "id", "window_start")
+    assert [start for _, start in by_id] == [at(0), at(60), at(61)]
 
 
 def test_a_missing_store_is_an_error_and_a_foreign_folder_is_left_alone(spark, tmp_path):
