@@ -49,7 +49,7 @@ def expire_side_tables(store: Store, as_of: datetime, retention: timedelta = RET
 
 
 def maintain(store: Store, as_of: datetime, retention: timedelta = RETENTION) -> DataFrame:
-    """Validate the last hour of metrics, apply retention, then refresh statistics.
+    """Validate the last hour of metrics, apply retention, compact, then refresh statistics.
 
     Returns one row: the bad rows found, which never fail the run, and each table's deleted and
     kept rows.
@@ -61,10 +61,17 @@ def maintain(store: Store, as_of: datetime, retention: timedelta = RETENTION) ->
     for name, deletion in {"metrics": metrics, **incidents}.items():
         figures |= {f"{name}_deleted": deletion.deleted, f"{name}_kept": deletion.kept}
     expire_side_tables(store, as_of, retention)
-    run_together(store.spark, [store.table(spec).analyze for spec in CORE_TABLES])
+    run_together(store.spark, [partial(_tidy, store.table(spec)) for spec in CORE_TABLES])
     return literal_rows(store.spark, [figures], ", ".join(f"{name} bigint" for name in figures))
 
 
+def _tidy(table: StoredTable) -> None:
+    # Upserts write whole periods, so only the tables that grow by appends gather small files.
+    if table.spec.sparse:
+        table.compact()
+    table.analyze()
+
+
 def refresh_statistics(store: Store) -> DataFrame:
     """Analyze the three core tables and list, per column, what the catalog now holds."""
     refreshes = [partial(_fresh_statistics, store.table(spec)) for spec in CORE_TABLES]

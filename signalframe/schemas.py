@@ -9,7 +9,8 @@ class TableSpec:
     """A table's name and column types.
 
     ``key`` is the natural key, ``time_column`` decides in which partition a stored row lies, and
-    ``required`` lists the columns that should never be null.
+    ``required`` lists the columns that should never be null. A ``sparse`` table gets few rows,
+    mostly by appends, and is partitioned by day however short the store's period is.
     """
 
     name: str
@@ -17,6 +18,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     time_column: str | None = None
     required: tuple[str, ...] = ()
+    sparse: bool = False
 
     @property
     def ddl(self) -> str:
@@ -113,6 +115,7 @@ ANOMALIES = TableSpec(
     key=(*FINDING_KEY, "detected_at"),
     time_column="window_start",
     required=("id", *WINDOW_COLUMNS, "anomaly_type", "severity", "metric_name", "metric_value"),
+    sparse=True,
 )
 
 SUMMARIES = TableSpec(
@@ -132,6 +135,7 @@ SUMMARIES = TableSpec(
     key=("anomaly_id",),
     time_column="created_at",
     required=("id", "anomaly_id", "service", "time_window_start", "time_window_end", "summary"),
+    sparse=True,
 )
 
 REPLIES = TableSpec(

@@ -14,7 +14,7 @@ from signalframe.schemas import (
 )
 
 # Revisions that lack a service or a mean latency and could not be merged.
-REJECTED_UPDATES = replace(UPDATES, name="rejected_updates")
+REJECTED_UPDATES = replace(UPDATES, name="rejected_updates", sparse=True)
 
 # Minute metrics in which a request that was sent several times counts once.
 DISTINCT_METRICS = TableSpec(
@@ -30,6 +30,7 @@ FIRST_FINDINGS = TableSpec(
     {"batch_id": "bigint", **FINDING_COLUMNS},
     key=(*FINDING_KEY, "batch_id"),
     time_column="window_start",
+    sparse=True,
 )
 
 # The streaming narrator's prompt for each anomaly, its calls so far and the answer, if any.
@@ -74,6 +75,7 @@ OUTBOX = TableSpec(
     },
     key=("anomaly_id",),
     time_column="detected_at",
+    sparse=True,
 )
 
 # Per service and type: the last anomaly notified, how many there have been from it on, and the

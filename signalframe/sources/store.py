@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.functions.time import HOUR, MINUTE, SECOND
+from signalframe.functions.time import DAY, HOUR, MINUTE, SECOND
 from signalframe.schemas import ANOMALIES, CORE_TABLES, METRICS, SUMMARIES, TableSpec
 from signalframe.session import run_together
 from signalframe.side_tables import SIDE_TABLES
@@ -142,7 +142,8 @@ class Store:
 
     def _attach(self, spec: TableSpec, first_rows: DataFrame | None = None) -> None:
         folder = self._folder / spec.name
-        table = StoredTable(spec, self.period, self.database, folder)
+        period = max(self.period, DAY) if spec.sparse else self.period
+        table = StoredTable(spec, period, self.database, folder)
         if not (folder / READY_FILE).exists():
             if first_rows is not None:
                 table.load(first_rows)

@@ -26,6 +26,10 @@ from signalframe.sources.folders import SharedPath
 PERIOD = "period"
 UNDATED = -1
 
+# A period is compacted once it holds more than this many files below this size.
+MAX_SMALL_FILES = 32
+SMALL_FILE_BYTES = 4 * 1024**2
+
 
 class Deletion(NamedTuple):
     deleted: int
@@ -198,6 +202,14 @@ class StoredTable(Table):
                 self._drop_period(period)
         return Deletion(sum(tally[1] for tally in tallies), sum(tally[2] for tally in tallies))
 
+    def compact(self) -> None:
+        """Rewrite the periods that frequent appends have left with many small files."""
+        small = self._scan().where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+        files = small.groupBy(PERIOD).agg(F.count_distinct("_metadata.file_name")).collect()
+        crowded = [period for period, count in files if count > MAX_SMALL_FILES]
+        if crowded:
+            self._write(self._read_periods(crowded), overwrite=True)
+
     def analyze(self) -> None:
         """Record row, null and distinct counts in the catalog, for the optimizer and for people."""
         self.refresh()

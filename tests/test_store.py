@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from signalframe.functions.time import HOUR, instant
 from signalframe.jobs.metrics import upsert_metrics
 from signalframe.schemas import ANOMALIES, METRICS, SUMMARIES, UPDATES
+from signalframe.sources import tables
 from signalframe.sources.store import Store, StoreMissingError
 from tests.comparing import assert_same_rows
 from tests.rows import anomaly, at, dicts, frame, metric, numbered, summary, values
@@ -119,6 +120,16 @@ def test_deleting_thins_one_period_empties_others_and_leaves_a_readable_table(sp
     assert Store.open(spark, store.location).metrics.read().isEmpty()
 
 
+def test_compaction_merges_the_files_of_crowded_periods_only(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_FILES", 2)
+    rows = numbered([metric(minute) for minute in (0, 1, 2, 60, 61)])
+    for row in rows:
+        store.metrics.append(frame(spark, METRICS, [row]))
+    store.metrics.compact()
+    assert len(data_files(store)) == 3
+    assert_same_rows(store.metrics.read(), frame(spark, METRICS, rows))
+
+
 def test_a_write_whose_tasks_die_once_stores_every_row_once(spark, store):
     @F.udf("double")
     def die_on_first_attempt(value):
