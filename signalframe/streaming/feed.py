@@ -43,8 +43,8 @@ def start_incident_feed(
     """
     created, detected = F.col("created_at"), F.col("detected_at")
     kinds = anomalies.select(F.col("id").alias("found_id"), detected, "severity", "anomaly_type")
-    texts = _join_side(summaries, "anomaly_id", "created_at", lateness)
-    findings = _join_side(kinds, "found_id", "detected_at", lateness)
+    texts = _join_side(summaries, "id", "anomaly_id", "created_at", lateness)
+    findings = _join_side(kinds, "found_id", "found_id", "detected_at", lateness)
     is_pair = [
         F.col("anomaly_id") == F.col("found_id"),
         created >= detected,
@@ -62,12 +62,14 @@ def read_incident_feed(store: Store) -> DataFrame:
     return store.spark.read.schema(layout).parquet(store.path(FEED_FOLDER))
 
 
-def _join_side(rows: DataFrame, key: str, time: str, lateness: timedelta) -> DataFrame:
-    """The rows that have a key and a time, with a watermark.
+def _join_side(rows: DataFrame, row_id: str, key: str, time: str, lateness: timedelta) -> DataFrame:
+    """The rows that have a key and a time, each once, with a watermark.
 
     Spark declares these columns non-null in the join's state only if the side has rows in the
     first batch, and refuses to resume under the other layout. The defaults, never used, pin it.
     """
     never_null = {key: F.coalesce(key, F.lit(0)), time: F.coalesce(time, instant(EPOCH))}
     complete = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumns(never_null)
-    return complete.withWatermark(time, f"{lateness.total_seconds()} seconds")
+    timed = complete.withWatermark(time, f"{lateness.total_seconds()} seconds")
+    # A stream over a stored table repeats the rows of any partition that upkeep has rewritten.
+    return timed.dropDuplicates([row_id, time])

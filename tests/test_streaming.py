@@ -237,9 +237,9 @@ def test_the_feed_pairs_whichever_side_arrives_first(spark, store, tmp_path, fol
     pair()
     assert values(read_incident_feed(store), "id") == [1, 2, 3]
 
-    # Once both streams move on within a run, only the newest pair is left in the state.
-    summaries.deliver([summary(5, 4, 11 * DAY)])
-    anomalies.deliver([anomaly(4, 11 * DAY)])
+    # Repeats add nothing, and once both streams move on only the newest pair is left in the join.
+    summaries.deliver([summary(3, 3, 9 * DAY), summary(5, 4, 11 * DAY)])
+    anomalies.deliver([anomaly(3, 9 * DAY), anomaly(4, 11 * DAY)])
     assert pair().lastProgress.stateOperators[0].numRowsTotal == 2
     assert values(read_incident_feed(store), "id") == [1, 2, 3, 5]
 
