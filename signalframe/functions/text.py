@@ -31,7 +31,8 @@ def join_text(*parts: Column | str) -> Column:
 def format_fixed(number: Column, decimals: int) -> Column:
     """A double with a fixed number of decimals and no thousands separators.
 
-    Rounds the exact binary value with halves to even, which ``format_string`` does not.
+    Rounds the exact binary value with halves to even, which ``format_string`` does not. Digits
+    beyond a double's sixteen significant ones are shown as zeros.
     """
     return F.call_function("format_number", number, F.lit("0." + "0" * decimals))
 

@@ -61,8 +61,8 @@ def valid_events(messages: DataFrame) -> DataFrame:
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that ``valid_events`` leaves out, unchanged, each with its ``reason``.
 
-    This runs next to ``valid_events`` on the same topic, so it spares itself most of a second
-    parse: a message in the usual layout with a real time is valid, and one pattern shows that.
+    This runs next to ``valid_events`` on the same topic, so it avoids parsing everything again:
+    a message in the usual layout with a real time is valid, and a pattern shows that for less.
     """
     time_text = F.explode_outer(F.array(usual_message_time(F.col("payload"))))
     doubtful = messages.withColumn("_time", time_text).where(parse_time(F.col("_time")).isNull())
