@@ -39,5 +39,5 @@ def outlier_scores(metrics: DataFrame) -> DataFrame:
     slowness = (log_latency(typical_latency()) - F.col("normal_latency")) / F.col("latency_spread")
     failing = error_excess(F.col("normal_rate"))
     score = F.hypot(F.greatest(slowness, F.lit(0.0)), F.greatest(failing, F.lit(0.0)))
-    profiled = join_on_hot_key(metrics, service_profiles(metrics), "service", "window_start")
+    profiled = join_on_hot_key(metrics, service_profiles(metrics), ["service"], "window_start")
     return profiled.select(*metrics.columns, score.alias("outlier_score"))

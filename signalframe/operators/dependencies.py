@@ -43,7 +43,7 @@ def service_correlation(
         return F.when(both_vary, F.try_divide(F.covar_pop(left, right), spread))
 
     return (
-        join_on_hot_key(side("caller"), call_pairs(calls), "caller", spread_by="window_start")
+        join_on_hot_key(side("caller"), call_pairs(calls), ["caller"], spread_by="window_start")
         .join(side("callee"), ["callee", "window_start"])
         .groupBy("caller", "callee")
         .agg(
@@ -79,7 +79,7 @@ def root_cause_candidates(anomalies: DataFrame, calls: DataFrame) -> DataFrame:
     troubled = anomalies.select("window_start", F.col("service").alias("node")).distinct()
     downstream = call_pairs(calls).withColumnsRenamed({"caller": "source", "callee": "target"})
     links = join_on_hot_key(
-        troubled.withColumnRenamed("node", "source"), downstream, "source", "window_start"
+        troubled.withColumnRenamed("node", "source"), downstream, ["source"], "window_start"
     ).join(troubled.withColumnRenamed("node", "target"), ["window_start", "target"], "left_semi")
     return reachability(troubled, links, scope=["window_start"]).select(
         "window_start",
@@ -119,13 +119,13 @@ def incident_clusters(anomalies: DataFrame, calls: DataFrame) -> DataFrame:
     members = anomalies.join(
         broadcast_if_small(labelled.select(*WINDOW_KEY, "component")), list(WINDOW_KEY)
     ).select(F.col("id").alias("anomaly_id"), "component")
-    return join_on_hot_key(members, incidents, "component", "anomaly_id").drop("component")
+    return join_on_hot_key(members, incidents, ["component"], "anomaly_id").drop("component")
 
 
 def _linked_runs(minutes: DataFrame, calls: DataFrame) -> DataFrame:
     """Pairs of runs with minutes at most one apart, in a caller and its callee or one service."""
     own = minutes.select("node", "window_start", "service").toDF("source", "window_start", "caller")
-    called = join_on_hot_key(own, call_pairs(calls), "caller", spread_by="window_start")
+    called = join_on_hot_key(own, call_pairs(calls), ["caller"], spread_by="window_start")
     nearby = F.array(*[shift_time("window_start", step * MINUTE) for step in (-1, 0, 1)])
     return (
         called.unionByName(own.withColumn("callee", F.col("caller")))

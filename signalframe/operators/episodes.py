@@ -52,7 +52,7 @@ def episode_minutes(episodes: DataFrame, observed: DataFrame, time: str) -> Data
             .select("service", floor_time(time, MINUTE).alias("window_start"))
             .distinct()
         )
-        candidates = join_on_hot_key(minutes, episodes.where(is_long), "service", "window_start")
+        candidates = join_on_hot_key(minutes, episodes.where(is_long), ["service"], "window_start")
         overlaps = (started < end) & (ended.isNull() | (ended > start))
         pieces = pieces.unionByName(candidates.where(overlaps))
     return pieces.withColumns({"since": F.greatest(started, start), "until": F.least(ended, end)})

@@ -1,7 +1,9 @@
 """Raw messages to typed events and back, and the state of the topic that carries them."""
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,21 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return rejected.select(*MESSAGES.columns, "reason")
 
 
+def thin_out_copies(events: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie near it, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such step of its own, so a producer stuck on one message
+    would send every copy of it to the same task.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return events.mapInArrow(distinct_batches, events.schema)
+
+
 def lateness_profile(messages: DataFrame, allowance: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Per service, how many events reached the topic early, within the allowance, or after it."""
     delay, limit = F.col("delay"), allowance.total_seconds()
@@ -100,7 +117,7 @@ def topic_lag(
         F.max(F.when(F.col("received_at") < instant(stopped_at), offset)).alias("committed_offset")
     )
     return (
-        join_on_hot_key(messages, commits, "topic_partition", spread_by="topic_offset")
+        join_on_hot_key(messages, commits, ["topic_partition"], spread_by="topic_offset")
         .groupBy("topic_partition")
         .agg(
             F.count("*").alias("message_count"),

@@ -35,20 +35,22 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(saved) if is_small else saved.hint("merge")
 
 
-def join_on_hot_key(rows: DataFrame, side: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner join on a key of which one value may hold much of ``rows``.
+def join_on_hot_key(
+    rows: DataFrame, side: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join on a key of which one value may hold much of ``rows``.
 
     ``side`` is broadcast if it measures small. Otherwise each key's rows are salted by their
     ``spread_by`` column and ``side`` is repeated once per salt.
     """
     saved, is_small = _save_and_weigh(side)
     if is_small:
-        return rows.join(F.broadcast(saved), key)
+        return rows.join(F.broadcast(saved), list(key), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = saved.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # A stated partition count stops small inputs with a large product from being coalesced.
-    spread = salted.repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
-    return spread.join(repeated.hint("merge"), [key, "_salt"]).drop("_salt")
+    spread = salted.repartition(shuffle_partitions(rows.sparkSession), *key, "_salt")
+    return spread.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -79,7 +81,7 @@ def _same_key(key: Sequence[str]) -> list[Column]:
 
 
 def _save_and_weigh(side: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint a table of flat columns and tell whether it is small enough to broadcast."""
+    """Checkpoint a table without arrays or maps and tell if it is small enough to broadcast."""
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in side.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(8 * (len(side.columns) + 1)).cast("bigint"))
     saved, size = checkpoint_and_measure(side, F.sum(row_bytes))

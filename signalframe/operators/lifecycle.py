@@ -49,7 +49,7 @@ def recovered_anomalies(
     days = _lowest_values(hours, DAY)
 
     still_open = anomalies.where(~F.col("resolved"))
-    leads = _best_leads(join_on_hot_key(still_open, days, "service", spread_by="id"), DAY)
+    leads = _best_leads(join_on_hot_key(still_open, days, ["service"], spread_by="id"), DAY)
     for spans, length, parent_length in ((hours, HOUR, DAY), (minutes, MINUTE, HOUR)):
         inside = spans.withColumn("lead", floor_time("start", parent_length))
         leads = _best_leads(leads.join(inside, ["service", "lead"]), length)

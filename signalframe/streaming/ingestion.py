@@ -11,7 +11,7 @@ from signalframe.functions.time import utc_now
 from signalframe.jobs.events import publish_events
 from signalframe.jobs.metrics import upsert_metrics
 from signalframe.lineage import checkpoint
-from signalframe.operators.events import rejected_messages, valid_events
+from signalframe.operators.events import rejected_messages, thin_out_copies, valid_events
 from signalframe.operators.metrics import minute_metrics
 from signalframe.schemas import EVENTS, UPDATES
 from signalframe.settings import ALLOWED_LATENESS
@@ -47,6 +47,8 @@ def start_window_updates(
     dropped or released. ``drop_repeats`` counts events that are equal in all fields once.
     """
     events = valid_events(messages).select(*EVENTS.columns)
+    if drop_repeats:
+        events = thin_out_copies(events)
     if lateness is not None:
         events = events.withWatermark("event_time", f"{lateness.total_seconds()} seconds")
     if drop_repeats:

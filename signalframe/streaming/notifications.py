@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.lineage import checkpoint
-from signalframe.operators.joins import union_all
+from signalframe.operators.joins import join_on_hot_key, union_all
 from signalframe.operators.throttle import CHANNEL, throttle
 from signalframe.side_tables import LAST_NOTIFICATIONS, OUTBOX
 from signalframe.sources.store import Store
@@ -49,9 +49,9 @@ def start_notifications(
 
 def _unseen(anomalies: DataFrame, previous: DataFrame) -> DataFrame:
     place, last_seen = F.struct("detected_at", "id"), F.col("last_seen")
+    dated = anomalies.where(F.col("detected_at").isNotNull())
     return (
-        anomalies.where(F.col("detected_at").isNotNull())
-        .join(previous.select(*CHANNEL, last_seen), list(CHANNEL), "left")
+        join_on_hot_key(dated, previous.select(*CHANNEL, last_seen), CHANNEL, "id", how="left")
         .where(last_seen.isNull() | (place > last_seen))
         .select(
             F.col("id").alias("anomaly_id"),

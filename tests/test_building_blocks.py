@@ -8,7 +8,7 @@ from signalframe.operators import numbering
 from signalframe.operators.joins import BROADCAST_SETTING, join_on_hot_key
 from signalframe.operators.numbering import repeat_rows, serial_number, with_position
 from signalframe.operators.timeline import with_previous
-from signalframe.plans import dependencies, detection, faults, messages
+from signalframe.plans import dependencies, detection, faults, messages, streams
 from signalframe.schemas import METRICS
 from signalframe.session import session_settings
 from tests.comparing import assert_same_rows, run_sql
@@ -24,7 +24,7 @@ def test_a_hot_key_is_spread_when_the_other_side_is_too_large_to_broadcast(spark
     key = (F.col("id") >= 0).alias("key")
     rows, side = spark.range(8000).select("id", key), spark.range(2).select(key)
     with session_settings(spark, NO_BROADCAST):
-        joined = join_on_hot_key(rows, side, "key", spread_by="id")
+        joined = join_on_hot_key(rows, side, ["key"], spread_by="id")
         sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 16_000
     assert max(sizes) < 16_000 / 3
@@ -39,6 +39,7 @@ def test_a_hot_key_is_spread_when_the_other_side_is_too_large_to_broadcast(spark
         faults.fault_impact,
         dependencies.root_cause_candidates,
         dependencies.incident_clusters,
+        streams.stream_alert_notifications,
     ],
     ids=lambda plan: plan.__name__,
 )

@@ -3,13 +3,19 @@ import json
 import pytest
 
 from signalframe.jobs.events import quarantine_messages
-from signalframe.operators.events import parse_events, rejected_messages, topic_lag, valid_events
+from signalframe.operators.events import (
+    parse_events,
+    rejected_messages,
+    thin_out_copies,
+    topic_lag,
+    valid_events,
+)
 from signalframe.plans.messages import publish_events_job
 from signalframe.schemas import EVENTS, MESSAGES
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.topics import FolderTopic, KafkaTopic, topic_at
 from tests.comparing import assert_same_rows
-from tests.rows import at, dicts, frame, message, payload, values
+from tests.rows import at, dicts, event, frame, message, payload, values
 
 TIME = '"event_time": "2025-03-10T00:01:00Z"'
 HEAD = f'{TIME}, "service": "a"'
@@ -90,6 +96,13 @@ def test_published_events_survive_the_round_trip(spark, request, snapshot):
         assert sent == f"{row['event_time']:%Y-%m-%dT%H:%M:%S.%f}Z"
 
 
+def test_thinning_removes_most_copies_and_no_distinct_row(spark, awkward_dir):
+    events = Snapshot(spark, awkward_dir).events.union(frame(spark, EVENTS, [event(1)] * 30_000))
+    thinned = thin_out_copies(events)
+    assert_same_rows(thinned.distinct(), events.distinct())
+    assert thinned.count() < events.distinct().count() + 300
+
+
 def test_lag_counts_messages_past_the_commit_whenever_they_arrived(spark):
     rows = [message(offset, None, minute) for offset, minute in [(1, 0), (2, 9), (4, 1), (9, 5)]]
     lag = topic_lag(frame(spark, MESSAGES, [*rows, message(7, None, 9, 1)]), at(5), tolerated=0)

@@ -21,6 +21,7 @@ from signalframe.side_tables import (
     OUTBOX,
 )
 from signalframe.sources.models import RecordedModel, TemplateModel
+from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.topics import FolderTopic
 from signalframe.streaming.detection import start_detection, start_revision_detection
 from signalframe.streaming.feed import read_incident_feed, start_incident_feed
@@ -281,6 +282,14 @@ def test_the_whole_chain_explains_every_finding(spark, request, snapshot):
     assert all(text.strip() for text in values(incidents, "summary"))
 
 
+def test_a_snapshot_table_may_be_a_folder_of_files(spark, awkward_dir, tmp_path):
+    for spec in (MESSAGES, METRICS):
+        rows = Snapshot(spark, awkward_dir).read(spec)
+        rows.repartition(3).write.parquet(str(tmp_path / f"{spec.name}.parquet"))
+    expected = run_sql(streams_sql.INGESTED_METRICS, awkward_dir)
+    assert_same_rows(streams.stream_metrics_job(spark, str(tmp_path)), expected)
+
+
 def test_a_second_run_of_the_whole_chain_adds_nothing(spark, store, tmp_path):
     inbox = Inbox(spark, MESSAGES, tmp_path)
     inbox.deliver(messages_at(*[0.5] * 10, latency=5000, status=500))
