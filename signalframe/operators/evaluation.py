@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.time import MINUTE, seconds_between
@@ -17,6 +17,7 @@ from signalframe.operators.events import is_error
 from signalframe.operators.joins import broadcast_if_small
 from signalframe.operators.rules import judge
 from signalframe.schemas import ERROR_SURGE, WINDOW_KEY
+from signalframe.session import shuffle_partitions
 from signalframe.settings import DEFAULT_RULES, Rules
 
 DETECTION_TARGET = MINUTE
@@ -85,30 +86,51 @@ def detection_delay(episodes: DataFrame, anomalies: DataFrame) -> DataFrame:
 def fault_impact(events: DataFrame, episodes: DataFrame) -> DataFrame:
     """Per episode that touched any request: how many, on how many endpoints, and how badly.
 
-    Requests are summed per stretch and endpoint first, so overlapping episodes share those sums
-    rather than each taking a copy of the requests.
+    Requests are summed per stretch first, so overlapping episodes share those sums rather than
+    each taking a copy of the requests. An endpoint counts in the first stretch of an episode that
+    uses it, which is the one where its previous use lies before the episode.
     """
     pieces = broadcast_if_small(episode_minutes(episodes, events, "event_time"))
-    sums = (
-        join_stretches(events, fault_stretches(pieces))
-        .groupBy(*WINDOW_KEY, F.col("since").alias("stretch"), "endpoint")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(is_error()).alias("errors"),
-            F.count("latency_ms").alias("timed"),
-            F.sum(F.col("latency_ms").cast("double")).alias("total_latency"),
-            F.max("latency_ms").alias("max_latency"),
-        )
-    )
+    stretch, previous = F.col("stretch"), F.col("previous_stretch")
+    is_first_use = previous.isNull() | (previous < F.col("started_at"))
     return (
-        sums.join(pieces, list(WINDOW_KEY))
-        .where((F.col("stretch") >= F.col("since")) & (F.col("stretch") < F.col("until")))
+        _stretch_sums(events, fault_stretches(pieces))
+        # A stated partition count stops few sums with many matches from being coalesced.
+        .repartition(shuffle_partitions(events.sparkSession), "service", stretch)
+        .join(pieces, list(WINDOW_KEY))
+        .where((stretch >= F.col("since")) & (stretch < F.col("until")))
         .groupBy("episode_id", "service", "fault_type")
         .agg(
             F.sum("requests").alias("request_count"),
             F.sum("errors").alias("error_count"),
-            F.count_distinct("endpoint").alias("endpoint_count"),
+            F.sum(F.when(is_first_use, F.col("endpoints")).otherwise(0)).alias("endpoint_count"),
             F.try_divide(F.sum("total_latency"), F.sum("timed")).alias("avg_latency_ms"),
             F.max("max_latency").alias("max_latency_ms"),
         )
     )
+
+
+def _stretch_sums(events: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Totals per stretch, split by the previous stretch in which the endpoints were used."""
+    uses = Window.partitionBy("service", "endpoint").orderBy("stretch")
+    totals = {
+        "requests": F.count("*"),
+        "errors": F.count_if(is_error()),
+        "timed": F.count("latency_ms"),
+        "total_latency": F.sum(F.col("latency_ms").cast("double")),
+    }
+    return (
+        join_stretches(events, stretches)
+        .groupBy(*WINDOW_KEY, F.col("since").alias("stretch"), "endpoint")
+        .agg(
+            *[total.alias(name) for name, total in totals.items()],
+            F.max("latency_ms").alias("max_latency"),
+        )
+        .withColumn("previous_stretch", F.lag("stretch").over(uses))
+        .groupBy(*WINDOW_KEY, "stretch", "previous_stretch")
+        .agg(
+            *[F.sum(name).alias(name) for name in totals],
+            F.max("max_latency").alias("max_latency"),
+            F.count("endpoint").alias("endpoints"),
+        )
+    )
