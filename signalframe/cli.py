@@ -29,11 +29,12 @@ from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store, StoreMissingError
 from signalframe.sources.topics import topic_at
 from signalframe.streaming.ingestion import INGESTION_INTERVAL, start_ingestion
-from signalframe.streaming.live import start_housekeeping, start_live_services
+from signalframe.streaming.live import start_alerting, start_housekeeping, start_live_services
 from signalframe.streaming.running import BACKLOG_ONLY, wait_for
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
+OptionGroup = Callable[[argparse.ArgumentParser], None]
 
 _THRESHOLDS = (
     "error_multiplier",
@@ -42,6 +43,7 @@ _THRESHOLDS = (
     "default_sla_ms",
     "min_requests",
 )
+_PLAN_MOMENTS = ("as_of", "stopped_at", "train_before")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -168,6 +170,8 @@ def live(spark: SparkSession, args: Arguments) -> None:
         rules=_rules(args),
         policy=_policy(args, LIVE_POLICY),
     )
+    if args.alerting:
+        services += start_alerting(store, args.checkpoint)
     if args.housekeeping:
         services += start_housekeeping(store, args.checkpoint)
     wait_for(*services)
@@ -180,7 +184,8 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a snapshot."""
-    result = args.plan(spark, args.snapshot)
+    moments = {name: getattr(args, name) for name in _PLAN_MOMENTS if getattr(args, name)}
+    result = args.plan(spark, args.snapshot, **moments)
     if not args.out:
         return result
     result.write.parquet(args.out)
@@ -193,7 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=40, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, *groups: Callable[[argparse.ArgumentParser], None]):
+    def add(command: Command, *groups: OptionGroup) -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
@@ -242,6 +247,9 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(
         live, _store_option, _topic_option, _checkpoint_option, _rule_options, _model_options
     )
+    options.add_argument(
+        "--alerting", action="store_true", help="also keep notifications, feed and silence alerts"
+    )
     options.add_argument(
         "--housekeeping", action="store_true", help="also run health and seven-day upkeep"
     )
@@ -251,9 +259,15 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(plan, _output_option)
     options.add_argument("plan", type=_plan_named, help="such as detection.threshold_sweep")
     options.add_argument("--snapshot", required=True, help="folder of exported tables")
+    for name in _PLAN_MOMENTS:
+        options.add_argument(_flag(name), type=_moment, help="ISO-8601, for plans that take it")
     return parser
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _store_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--store", required=True, help="the store's folder")
 
@@ -278,8 +292,9 @@ def _rule_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--slas", help="Parquet table of latency limits per service")
     for name in _THRESHOLDS:
         default = getattr(DEFAULT_RULES, name)
-        flag = f"--{name.replace('_', '-')}"
-        options.add_argument(flag, type=type(default), default=default, help=f"default {default}")
+        options.add_argument(
+            _flag(name), type=type(default), default=default, help=f"default {default}"
+        )
 
 
 def _model_options(options: argparse.ArgumentParser) -> None:

@@ -1,4 +1,4 @@
-"""Ingestion, detection and narration running side by side on a live topic."""
+"""Ingestion, detection and narration running side by side, with alerting and housekeeping."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,9 +15,12 @@ from signalframe.settings import DEFAULT_RULES, LIVE_POLICY, NARRATION_LOOKBACK,
 from signalframe.sources.models import LanguageModel
 from signalframe.sources.store import Store
 from signalframe.streaming.detection import DETECTION_INTERVAL, start_revision_detection
+from signalframe.streaming.feed import start_incident_feed
 from signalframe.streaming.ingestion import INGESTION_INTERVAL, start_ingestion
 from signalframe.streaming.narration import NARRATION_INTERVAL, start_narration
+from signalframe.streaming.notifications import start_notifications
 from signalframe.streaming.running import Clock, start_periodic
+from signalframe.streaming.silence import check_silence, start_silence_alerts
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,7 @@ class Cadence:
     ingestion: timedelta = INGESTION_INTERVAL
     detection: timedelta = DETECTION_INTERVAL
     narration: timedelta = NARRATION_INTERVAL
+    alerting: timedelta = timedelta(seconds=30)
     health: timedelta = timedelta(minutes=5)
     upkeep: timedelta = timedelta(hours=6)
 
@@ -80,6 +84,25 @@ def start_live_services(
     return [*ingestion, detector, narrator]
 
 
+def start_alerting(
+    store: Store, checkpoint_folder: str, cadence: Cadence = LIVE_CADENCE, clock: Clock = utc_now
+) -> list[StreamingQuery]:
+    """Keep the outbox, the incident feed and the silence alerts current next to the live services.
+
+    The last query checks for silence on a timer, for when no metrics arrive at all.
+    """
+    anomalies, summaries = store.anomalies.stream(), store.summaries.stream()
+    minutes, every = store.table(UPDATES).stream(), cadence.alerting
+    return [
+        start_notifications(anomalies, store, f"{checkpoint_folder}/notifications", every),
+        start_incident_feed(summaries, anomalies, store, f"{checkpoint_folder}/feed", every),
+        start_silence_alerts(minutes, store, f"{checkpoint_folder}/silence", every, clock=clock),
+        start_periodic(
+            store.spark, lambda: check_silence(store, clock()), f"{checkpoint_folder}/timer", every
+        ),
+    ]
+
+
 def start_housekeeping(
     store: Store, checkpoint_folder: str, cadence: Cadence = LIVE_CADENCE, clock: Clock = utc_now
 ) -> list[StreamingQuery]:

@@ -59,8 +59,8 @@ def test_one_command_runs_the_whole_chain(run, tmp_path):
 
 def test_a_plan_runs_by_name(spark, run, tmp_path, awkward_dir):
     out = f"{tmp_path}/out"
-    assert "scoped" in run(f"plan upkeep.quality_report --snapshot {awkward_dir} --out {out}")
-    assert spark.read.parquet(out).count() == 3
+    run(f"plan upkeep.active_services --snapshot {awkward_dir} --as-of 2025-03-10T05 --out {out}")
+    assert values(spark.read.parquet(out), "service") == ["early"]
 
 
 def test_ingestion_refuses_to_start_without_a_store(run, tmp_path, capsys):

@@ -31,7 +31,12 @@ from signalframe.streaming.ingestion import (
     start_ingestion,
     start_publishing,
 )
-from signalframe.streaming.live import Cadence, start_housekeeping, start_live_services
+from signalframe.streaming.live import (
+    Cadence,
+    start_alerting,
+    start_housekeeping,
+    start_live_services,
+)
 from signalframe.streaming.narration import start_narration
 from signalframe.streaming.notifications import start_notifications
 from signalframe.streaming.running import BACKLOG_ONLY, ManualClock, start, stopping, wait_for
@@ -79,6 +84,16 @@ def messages_at(*minutes, **fields):
     return [message(0, payload(minute, **fields)) for minute in minutes]
 
 
+def soon(store, look):
+    """The first thing that ``look`` finds in a store which running jobs write to."""
+    deadline, found = time.monotonic() + 120, []
+    while not found and time.monotonic() < deadline:
+        time.sleep(1)
+        with store.lock:
+            found = look()
+    return found
+
+
 def rows_read(query):
     return sum(progress.numInputRows for progress in query.recentProgress)
 
@@ -311,16 +326,28 @@ def test_live_services_turn_a_burst_into_an_incident_unattended(spark, store, tm
     )
     with stopping(*services):
         inbox.deliver(messages_at(*[0.5] * 10, status=500))
-        deadline, incidents = time.monotonic() + 120, []
-        while not incidents and time.monotonic() < deadline:
-            time.sleep(1)
-            with store.lock:
-                incidents = values(explained_anomalies(store), "service", "severity")
+        incidents = soon(store, lambda: values(explained_anomalies(store), "service", "severity"))
         for service in services:
             service.processAllAvailable()
     assert incidents == [("checkout", "critical")]
 
 
+def test_alerting_follows_the_stored_tables(spark, store, folder):
+    store.table(UPDATES).append(frame(spark, UPDATES, [metric(0, batch_id=n) for n in (1, 2)]))
+    store.anomalies.append(frame(spark, ANOMALIES, [anomaly(1, 0), anomaly(2, 1)]))
+    store.summaries.append(frame(spark, SUMMARIES, [summary(7, anomaly_id=1)]))
+    clock = ManualClock(at(2))
+    *followers, timer = start_alerting(store, folder, Cadence(alerting=timedelta(seconds=2)), clock)
+    with stopping(*followers, timer):
+        for follower in followers:
+            follower.processAllAvailable()
+        clock.now = at(10)
+        alerts = soon(store, lambda: values(silence_alerts(store, clock.now), "silent_seconds"))
+    assert alerts == [540]
+    assert values(store.table(OUTBOX).read(), "anomaly_id") == [1]
+    assert values(read_incident_feed(store), "id") == [7]
+
+
 def test_housekeeping_files_a_report_and_expires_tables_and_logs(spark, store, folder):
     rows = [metric(-8 * DAY, id=1, batch_id=1), metric(0, id=2, batch_id=2)]
     for spec in (METRICS, UPDATES):
