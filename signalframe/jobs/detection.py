@@ -24,10 +24,9 @@ def detect_anomalies(
     store: Store, slas: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One detector pass over the last minutes. Returns the anomalies that it appended."""
-    judged_since = as_of - rules.pass_lookback
-    metrics = store.metrics.read(since=min(judged_since, as_of - rules.baseline_lookback))
+    metrics = store.metrics.read(since=as_of - rules.baseline_lookback)
     findings = recent_findings(metrics, slas, as_of, rules)
-    fresh = new_findings(findings, store.anomalies.read(since=judged_since))
+    fresh = new_findings(findings, store.anomalies.read(since=as_of - rules.pass_lookback))
     return store.anomalies.append_returning(as_anomalies(fresh, instant(as_of)))
 
 

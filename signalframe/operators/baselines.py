@@ -3,9 +3,9 @@
 Every minute weighs the same in a baseline, whatever its traffic.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.time import MINUTE, SECOND, is_recent
@@ -38,13 +38,6 @@ def service_baselines(
     )
 
 
-def baseline_frame(rules: Rules, judged_after: timedelta = MINUTE) -> WindowSpec:
-    """The minutes in a service's baseline, ``judged_after`` the start of the current row."""
-    return earlier(
-        rules.baseline_lookback - judged_after, rules.baseline_gap - judged_after + SECOND
-    )
-
-
 def rolling_baselines(
     metrics: DataFrame, rules: Rules = DEFAULT_RULES, history: DataFrame | None = None
 ) -> DataFrame:
@@ -58,7 +51,8 @@ def rolling_baselines(
         rows = judged.withColumns(past)
     else:
         rows = union_all([judged, history.withColumns(past).select(*WINDOW_KEY, *past)])
-    frame = baseline_frame(rules)
+    # Frames count back from the minute's start, and the gap's own first minute is left out.
+    frame = earlier(rules.baseline_lookback - MINUTE, rules.baseline_gap - MINUTE + SECOND)
     baselines = {
         "window_count": F.count("_rate").over(frame),
         "baseline_error_rate": F.avg("_rate").over(frame),

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.time import MINUTE, is_recent, shift_time, utc_date
-from signalframe.operators.baselines import baseline_frame, rolling_baselines, service_baselines
+from signalframe.operators.baselines import rolling_baselines, service_baselines
 from signalframe.operators.joins import union_all
 from signalframe.operators.metrics import is_storable
 from signalframe.operators.rules import (
@@ -19,7 +20,7 @@ from signalframe.operators.rules import (
     judge,
     severity,
 )
-from signalframe.operators.timeline import along_timelines
+from signalframe.operators.timeline import along_timelines, with_overlapping_means
 from signalframe.schemas import ERROR_SURGE, FINDING_COLUMNS, FINDING_KEY, LATENCY_SPIKE, WINDOW_KEY
 from signalframe.session import literal_rows
 from signalframe.settings import DEFAULT_RULES, Rules
@@ -94,10 +95,10 @@ def replay_detector_passes(metrics: DataFrame, rules: Rules = DEFAULT_RULES) ->
     and the first finding stands. The passes are frames over one sort, not repeated scans.
     """
     rate = F.col("error_rate")
-    baselines, verdicts = {}, []
+    ranges, verdicts = {}, []
     for number in range(1, rules.pass_lookback // MINUTE + 1):
         delay, baseline = number * MINUTE, f"baseline_{number}"
-        baselines[baseline] = F.avg(rate).over(baseline_frame(rules, delay))
+        ranges[baseline] = (rules.baseline_gap - delay, rules.baseline_lookback - delay)
         threshold = F.coalesce(baseline, F.lit(rules.fallback_error_rate)) * rules.error_multiplier
         finding = F.struct(
             shift_time("window_start", delay).alias("detected_at"),
@@ -106,8 +107,9 @@ def replay_detector_passes(metrics: DataFrame, rules: Rules = DEFAULT_RULES) ->
             threshold.alias("threshold_value"),
         )
         verdicts.append(F.when(is_above(rate, threshold), finding))
+    with_baselines = partial(with_overlapping_means, value=rate, ranges=ranges)
     return (
-        along_timelines(metrics, rules.baseline_lookback, lambda days: days.withColumns(baselines))
+        along_timelines(metrics, rules.baseline_lookback, with_baselines)
         .withColumn("first", F.coalesce(*verdicts))
         .where(has_enough_requests(rules) & F.col("first").isNotNull())
         .select(*WINDOW_KEY, "first.*")

@@ -4,8 +4,9 @@ A window partitioned by service alone sorts that service's whole history in one
 partition is one service-day of at most 1,440 minutes, and only what crosses midnight is handed on.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,6 +34,26 @@ def earlier(farthest: timedelta, nearest: timedelta) -> WindowSpec:
     return _service_day().rangeBetween(-(farthest // SECOND), -(nearest // SECOND))
 
 
+def with_overlapping_means(
+    days: DataFrame, value: Column, ranges: Mapping[str, tuple[timedelta, timedelta]]
+) -> DataFrame:
+    """For ``along_timelines``: add each named mean, over ``near < time back <= far``.
+
+    The ranges are cut at each other's ends, so that the part they share is summed only once.
+    """
+    ends = sorted({end for near_and_far in ranges.values() for end in near_and_far})
+    partials, means = {}, {}
+    for piece, (near, far) in enumerate(pairwise(ends)):
+        frame = earlier(far, near + SECOND)
+        partials[f"_sum{piece}"] = F.sum(value).over(frame)
+        partials[f"_count{piece}"] = F.count(value).over(frame)
+    for name, (near, far) in ranges.items():
+        pieces = range(ends.index(near), ends.index(far))
+        total = sum(F.zeroifnull(f"_sum{piece}") for piece in pieces)
+        means[name] = F.try_divide(total, sum(F.col(f"_count{piece}") for piece in pieces))
+    return days.withColumns(partials).withColumns(means).drop(*partials)
+
+
 def trailing_mean(value: Column, span: timedelta) -> Column:
     """For ``along_timelines``: the mean over the ``span`` before a row, null if that is empty.
 

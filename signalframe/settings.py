@@ -47,6 +47,8 @@ class Rules:
             raise ValueError("error_multiplier below 1 would flag a service at its own baseline")
         if not timedelta(minutes=1) <= self.baseline_gap < self.baseline_lookback:
             raise ValueError("baseline_gap must lie between one minute and baseline_lookback")
+        if self.pass_lookback > self.baseline_gap:
+            raise ValueError("pass_lookback beyond baseline_gap would judge minutes by themselves")
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,8 @@ import pytest
 
 from signalframe.operators import baselines
 from signalframe.operators.baselines import clean_baselines, rolling_baselines, service_baselines
+from signalframe.operators.detection import recent_findings, replay_detector_passes
+from signalframe.operators.rules import default_slas
 from signalframe.schemas import METRICS
 from signalframe.settings import Rules
 from tests.rows import at, dicts, frame, metric, values
@@ -54,6 +56,22 @@ def test_rows_can_be_judged_against_another_table(spark):
     assert values(found, "baseline_error_rate") == [None, None, 0.04, 0.04]
 
 
+def test_the_replay_equals_running_the_detector_every_minute(spark):
+    # As the bad past leaves the baseline, minutes that earlier passes let through are flagged.
+    past = [metric(minute, errors=40) for minute in range(-62, -56)]
+    recent = [metric(minute, errors=30) for minute in range(-3, 3)]
+    calm = [metric(minute) for minute in range(-30, -20)]
+    metrics = frame(spark, METRICS, past + calm + recent)
+    first_seen = {}
+    for now in map(at, [*range(-61, -51), *range(-2, 8)]):
+        for row in dicts(recent_findings(metrics, default_slas(spark), now)):
+            if row["window_end"] <= now:
+                first_seen.setdefault(row["window_start"], (now, row["severity"]))
+    assert any(now - start > timedelta(minutes=1) for start, (now, _) in first_seen.items())
+    replayed = values(replay_detector_passes(metrics), "window_start", "detected_at", "severity")
+    assert replayed == sorted((start, *finding) for start, finding in first_seen.items())
+
+
 def trimmed(rates):
     raw, total, rounds = fmean(rates), len(rates), 0
     while len(kept := [rate for rate in rates if rate - 3 * fmean(rates) <= 1e-9]) < len(rates):

@@ -65,8 +65,9 @@ def test_the_top_endpoints_are_cut_before_their_shuffle(spark, awkward_dir, expl
 
 
 def test_time_ranges_prune_partitions_and_reach_the_files(spark, store, explain):
-    store.metrics.load(frame(spark, METRICS, [metric(0, id=1)]))
-    for rows in (store.metrics.read(since=at(0)), store.metrics.read_slots([0, 7200])):
+    slots = store.metrics.upsert(frame(spark, METRICS, [metric(0, id=1), metric(120, id=2)]))
+    assert operators(explain(store.metrics.read_slots([0])), "Scan parquet") == 0
+    for rows in (store.metrics.read(since=at(0)), store.metrics.read_slots(slots)):
         physical = explain(rows)
         assert re.search(r"PartitionFilters: \[.*period", physical)
         assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(window_start", physical)

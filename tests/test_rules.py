@@ -75,6 +75,8 @@ def test_senseless_settings_are_refused():
         Rules(error_multiplier=0.5)
     with pytest.raises(ValueError, match="baseline_gap"):
         Rules(baseline_gap=DEFAULT_RULES.baseline_lookback)
+    with pytest.raises(ValueError, match="pass_lookback"):
+        Rules(pass_lookback=2 * DEFAULT_RULES.baseline_gap)
     with pytest.raises(ValueError, match="at least 1"):
         CallPolicy(concurrency=0)
 
