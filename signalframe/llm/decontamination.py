@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from signalframe.llm.arrays import as_binaries, lengths_of, offsets_of, ranges
+from signalframe.llm.arrays import as_binaries, lengths_of, list_sums, offsets_of, ranges
 from signalframe.llm.documents import KEY, boxed, doc_id, key_columns, unboxed, valid_text
 from signalframe.llm.latent_space import (
     SLICE_BYTES,
@@ -29,7 +29,9 @@ from signalframe.llm.words import Words, plain_spelling
 from signalframe.operators.joins import union_all
 
 CLOSING_WORDS = 4
-SIMILARITIES_PER_STEP = 2**18
+SIMILARITIES_PER_STEP = 2**19
+CANDIDATES_PER_STEP = 1024
+TERM_SLOTS = 2048
 
 _MATCH = pa.struct(
     {"item_id": pa.int64(), "overlap": pa.float64(), "has_answer": pa.bool_(), "word": pa.int64()}
@@ -104,7 +106,10 @@ class ItemBatch:
             for at, own in zip(usable, self.terms)
         ]
         lengths = np.diff(offsets)[usable]
-        self.passages = Passages.of(terms[ranges(offsets[usable], lengths)], offsets_of(lengths))
+        self._flat, self._offsets = terms[ranges(offsets[usable], lengths)], offsets_of(lengths)
+        self.passages = Passages.of(self._flat, self._offsets)
+        self.spans = lengths + np.diff(bounds)[usable]
+        self._needed = np.maximum(rules.min_words, rules.reworded * lengths)
         self._places = [places_of(own) for own in self.terms]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,12 +120,25 @@ class ItemBatch:
         is_word = (lengths_of(plain) > 0)[words.codes]
         return numbers[words.codes[is_word]], offsets_of(is_word)[words.offsets]
 
-    def verify(self, item: int, text: np.ndarray, word: int) -> dict | None:
-        """The match of an item that would begin near ``word`` in a text, if it is a leak."""
-        length, answer, slack = len(self.terms[item]), self.answers[item], 2 * STRETCH
-        region = text[max(word - slack, 0) : word + length + len(answer) + slack].tolist()
+    def may_match(
+        self, items: np.ndarray, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Whether each region of ``terms`` has enough of its item's words in any order.
+
+        That count is never below the longest common subsequence, and far cheaper to get.
+        """
+        rows, lengths = TERM_SLOTS * np.arange(len(items)), np.diff(self._offsets)[items]
+        theirs, mine = terms[ranges(starts, ends - starts)], ranges(self._offsets[items], lengths)
+        is_present = np.zeros(TERM_SLOTS * len(items), bool)
+        is_present[rows.repeat(ends - starts) + theirs % TERM_SLOTS] = True
+        is_found = is_present[rows.repeat(lengths) + self._flat[mine] % TERM_SLOTS]
+        return list_sums(is_found, offsets_of(lengths)) >= self._needed[items]
+
+    def verify(self, item: int, region: list[int], word: int) -> dict | None:
+        """The match of an item with the region of a text around ``word``, if it is a leak."""
+        length, answer = len(self.terms[item]), self.answers[item]
         common = common_subsequence(self._places[item], length, region)
-        if common < max(self.rules.min_words, self.rules.reworded * length):
+        if common < self._needed[item]:
             return None
         has_answer = any(region[at : at + len(answer)] == answer for at in range(len(region)))
         if common < self.rules.copied * length and not has_answer:
@@ -143,11 +161,15 @@ class LeakSearch:
         best: list[dict[int, dict]] = [{} for _ in offsets[1:]]
         for mine, theirs in self._candidates(passages.times(self.term_vectors)):
             words = passages.word_offsets[mine] - wanted.word_offsets[theirs]
-            found = passages.text_numbers[mine], wanted.text_numbers[theirs], words
-            for text, item, word in zip(*(column.tolist() for column in found)):
+            texts, items = passages.text_numbers[mine], wanted.text_numbers[theirs]
+            around = [words - 2 * STRETCH, words + self.items.spans[items] + 2 * STRETCH]
+            bounds = (offsets[texts] + around).clip(offsets[texts], offsets[texts + 1])
+            found = np.column_stack([texts, items, words, *bounds])
+            possible = found[self.items.may_match(items, terms, *bounds)]
+            for text, item, word, start, end in possible.tolist():
                 overlap = best[text].get(item, {}).get("overlap", 0)
                 if overlap < 1:
-                    match = self.items.verify(item, terms[offsets[text] : offsets[text + 1]], word)
+                    match = self.items.verify(item, terms[start:end].tolist(), word)
                     if match and match["overlap"] > overlap:
                         best[text][item] = match
         return [list(by_item.values()) for by_item in best]
@@ -159,8 +181,9 @@ class LeakSearch:
             along = vectors[start : start + step] @ self._directions
             similar = np.flatnonzero(along > least[start : start + step, None])
             mine, theirs = np.divmod(similar, along.shape[1])
-            reaches = along[mine, theirs] >= rules.min_reach * self._lengths[theirs]
-            yield start + mine[reaches], theirs[reaches]
+            kept = np.flatnonzero(along[mine, theirs] >= rules.min_reach * self._lengths[theirs])
+            for some in np.split(kept, range(CANDIDATES_PER_STEP, len(kept), CANDIDATES_PER_STEP)):
+                yield start + mine[some], theirs[some]
 
 
 def places_of(terms: Iterable[int]) -> dict[int, int]:

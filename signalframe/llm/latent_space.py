@@ -20,11 +20,11 @@ from signalframe.llm.tasks import per_worker, slices
 
 STRETCH = 16
 OVERSAMPLING = 16
-PASSES = 2
+POWER_STEPS = 3
 SEED = 0
 
 SLICE_BYTES = 512 * 1024
-CACHED_ROWS = 512
+CACHED_ROWS = 64
 NUMBERS_PER_MESSAGE = 2**14
 
 
@@ -103,19 +103,20 @@ def fit_term_vectors(corpus: DataFrame, focus: Passages, term_count: int, rank:
     corpus_mass = max(float(in_corpus @ idf[:, 0] ** 2), 1.0)
     focus_masses = focus.times(idf**2) * len(focus.firsts)
 
-    def gram_times(thin: np.ndarray) -> np.ndarray:
-        weighted = (idf * thin).astype(np.float32)
-        of_corpus = over_corpus(
-            lambda own: own.transposed_times(own.times(weighted), term_count), 0 * weighted
-        )
-        of_focus = focus.transposed_times(focus.times(weighted) / focus_masses, term_count)
-        return (idf * (of_corpus / corpus_mass + of_focus)).astype(float)
+    def focus_gram(thin: np.ndarray) -> np.ndarray:
+        return idf * focus.transposed_times(focus.times(idf * thin) / focus_masses, term_count)
 
+    # The focus holds nearly all the leading directions, so power steps on it alone aim the random
+    # matrix well enough for a single pass over the corpus.
     width = min(rank + OVERSAMPLING, term_count)
-    image = np.random.default_rng(SEED).standard_normal((term_count, width))
-    for _ in range(PASSES):
-        basis = np.linalg.qr(image).Q
-        image = gram_times(basis)
+    basis = np.random.default_rng(SEED).standard_normal((term_count, width))
+    for _ in range(POWER_STEPS):
+        basis = np.linalg.qr(focus_gram(basis) + 1e-9 * basis).Q
+    weighted = (idf * basis).astype(np.float32)
+    corpus_gram = over_corpus(
+        lambda own: own.transposed_times(own.times(weighted), term_count), np.zeros_like(weighted)
+    )
+    image = focus_gram(basis) + idf * corpus_gram / corpus_mass
     values, vectors = np.linalg.eigh(basis.T @ image)
     is_stable = values > 1e-6 * values.max()
     factor = image @ (vectors[:, is_stable] / np.sqrt(values[is_stable]))
@@ -130,11 +131,10 @@ def term_lists(column: pa.Array, term_type: np.dtype) -> tuple[np.ndarray, np.nd
 
 def _row_sums(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """For each row of ``picks``, the sum of the rows of ``table`` that it names."""
-    sums = np.zeros((len(picks), table.shape[1]), table.dtype)
+    sums, ones = np.empty((len(picks), table.shape[1]), table.dtype), np.ones(STRETCH, table.dtype)
     for start in range(0, len(picks), CACHED_ROWS):
-        part = sums[start : start + CACHED_ROWS]
-        for column in picks[start : start + CACHED_ROWS].T:
-            part += table.take(column, axis=0)
+        rows = table.take(picks[start : start + CACHED_ROWS].T, axis=0)
+        np.dot(ones, rows.reshape(STRETCH, -1), out=sums[start : start + CACHED_ROWS].ravel())
     return sums
 
 
