@@ -6,8 +6,9 @@ ends there and stays apart from the last token of the prefix before it. The tabl
 is filled from left to right, and walking it backwards gives the ids. No entry depends on later
 bytes, so appending only adds entries, and an edit recomputes only up to the end of its pieces.
 
-Ids equal those of ``tiktoken``'s ``encode_ordinary``. Every row is encoded on its own, without a
-shuffle: repeated rows and null ids pass through, as do other columns unless a result replaces them.
+Ids equal those of ``tiktoken``'s ``encode_ordinary``, except next to a letter that is too new for
+that library's Unicode tables. Every row is encoded on its own, without a shuffle: repeated rows and
+null ids pass through, as do other columns unless a result replaces them.
 """
 
 import base64

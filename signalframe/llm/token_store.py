@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm.arrays import as_lists, mix, offsets_of, opens_run, ranges
-from signalframe.llm.documents import doc_id, whole_text
+from signalframe.llm.documents import doc_id, valid_text
 from signalframe.llm.perfect_hash import PerfectHash
 from signalframe.llm.shuffles import dealt, group_count, saved
 from signalframe.llm.tasks import per_worker, slices
@@ -160,7 +161,7 @@ def write_token_store(docs: DataFrame, tokenizer: DocumentTokenizer, folder: str
     folder, encoder = str(place), per_worker(spark, tokenizer.start)
 
     places = saved(
-        docs.select(doc_id(), whole_text().alias("text"))
+        docs.select(doc_id(), valid_text().alias("text"))
         .where(F.col("doc_id").isNotNull())
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
@@ -249,10 +250,15 @@ def _new_name(kind: str, number: int) -> str:
 
 
 def _reader(folder: str, name: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(folder)
+    system, path = _located(folder)
     return system.open_input_file(f"{path}/{name}")
 
 
 def _writer(folder: str, name: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(folder)
+    system, path = _located(folder)
     return system.open_output_stream(f"{path}/{name}")
+
+
+def _located(folder: str) -> tuple[FileSystem, str]:
+    """Spark writes a URI without escapes, whereas Arrow expects them."""
+    return FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, safe=":/@"))
