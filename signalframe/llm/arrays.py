@@ -78,6 +78,11 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def joined_lists(lists: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """Concatenate the lists between each two ``offsets``."""
+    return as_lists(lists.values, lists.offsets.to_numpy()[offsets])
+
+
 def python_bytes(column: pa.Array) -> np.ndarray:
     """Strings or binaries as Python ``bytes``; empty for null."""
     return column.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)

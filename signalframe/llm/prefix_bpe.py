@@ -13,7 +13,6 @@ null ids pass through, as do other columns unless a result replaces them.
 
 import base64
 import math
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, lru_cache
 from itertools import accumulate
@@ -26,16 +25,23 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.arrays import as_lists, lengths_of, offsets_of, python_strings
+from signalframe.llm.arrays import (
+    as_lists,
+    joined_lists,
+    lengths_of,
+    offsets_of,
+    python_bytes,
+    python_strings,
+)
 from signalframe.llm.documents import whole_text
 from signalframe.llm.tasks import per_worker, with_computed
+from signalframe.llm.words import WordCache
 
 # Cuts a text into the pieces within which bytes merge, as the GPT-2 family of vocabularies does.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 2**18
 CACHED_PAIRS = 2**17
-SLICE_LENGTH = 1024**2
+SLICE_LENGTH = 2 * 1024**2
 
 
 class PrefixBpe:
@@ -72,8 +78,12 @@ class PrefixBpe:
         """Caches stay with the process that filled them."""
         return {name: value for name, value in vars(self).items() if not callable(value)}
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._piece_ids, self._pattern.findall(text))), np.intc)
+    def encode(self, texts: Sequence[str]) -> pa.Array:
+        """The ids of each text. A piece that was seen before is not worked out again."""
+        pieces = pa.array(map(self._pattern.findall, texts), pa.list_(pa.string()))
+        distinct = pieces.flatten().dictionary_encode()
+        ids = self._cached_ids(distinct.dictionary).take(distinct.indices)
+        return joined_lists(ids, pieces.offsets.to_numpy()).cast(pa.list_(pa.int32()))
 
     def table(self, text: str) -> list[int]:
         """For each byte of the text, the last token of its piece up to and including that byte."""
@@ -156,23 +166,16 @@ class PrefixBpe:
         return lru_cache(CACHED_PAIRS)(self._stay_apart)
 
     @cached_property
-    def _piece_ids(self) -> Callable[[str], bytes]:
-        return _PieceCache(self, 4 * self._max_length).__getitem__
+    def _cached_ids(self) -> WordCache:
+        def encode_pieces(pieces: pa.Array) -> pa.Array:
+            ids, counts = [], []
+            for piece in python_bytes(pieces):
+                ids += (own := self.ids_of(self.extend([], piece)))
+                counts.append(len(own))
+            compact = np.array(ids, np.min_scalar_type(len(self.spellings)))
+            return as_lists(compact, offsets_of(counts))
 
-
-class _PieceCache(dict):
-    """The packed ids of recent pieces. Long ones, which hardly recur, are not kept."""
-
-    def __init__(self, bpe: PrefixBpe, max_length: int):
-        self._bpe, self._max_length = bpe, max_length
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._bpe.ids_of(self._bpe.extend([], piece.encode()))).tobytes()
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        if len(piece) <= self._max_length:
-            self[piece] = ids
-        return ids
+        return WordCache(encode_pieces)
 
 
 def encode_texts(docs: DataFrame, bpe: PrefixBpe) -> DataFrame:
@@ -180,7 +183,7 @@ def encode_texts(docs: DataFrame, bpe: PrefixBpe) -> DataFrame:
     own = per_worker(docs.sparkSession, lambda: bpe)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        return [_int_lists(map(own().encode, python_strings(texts)))]
+        return [own().encode(python_strings(texts))]
 
     return with_computed(docs, [whole_text()], encode, "ids array<int>", ["text"], SLICE_LENGTH)
 
