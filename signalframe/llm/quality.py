@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.arrays import flat_bytes, list_sums, opens_run, owners_of
 from signalframe.llm.documents import doc_id, valid_text
+from signalframe.llm.logistic import fit_logistic, sigmoid
 from signalframe.llm.samples import first_by_hash
 from signalframe.llm.shuffles import saved
 from signalframe.llm.tasks import with_computed
@@ -38,12 +39,14 @@ CHARACTER_CLASSES = {
 WORD_FEATURES = ("log_words", "word_length", "short", "shouted", "wordless", "echoed", "distinct")
 FEATURES = (*CHARACTER_CLASSES, *WORD_FEATURES)
 
+# Shares are taken as if a text had this many more plain letters, which steadies short texts.
+PLAIN_BYTES = 50
+
 SHORT_WORD_CHARS = 3
 FEATURE_RANGE = 6.0
 SCORE_BINS = 1000
 PRIOR_RISK = 0.1
 
-NEWTON_STEPS = 25
 DESCENT_STEPS = 400
 LEARNING_RATE = 0.05
 WEIGHT_DECAY = 1e-4
@@ -69,7 +72,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(texts: pa.Array) -> list[np.ndarray]:
         features, has_words = text_features(texts)
         margins = _standardised(features, model.means, model.spreads) @ model.weights
-        return [np.where(has_words & (model.prior > 0), _sigmoid(margins), 0.0)]
+        return [np.where(has_words & (model.prior > 0), sigmoid(margins), 0.0)]
 
     return with_computed(docs, [valid_text()], score, "quality double")
 
@@ -101,14 +104,20 @@ def train_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 50_00
         zeros = [0.0] * len(FEATURES)
         return QualityModel(zeros, [1.0] * len(FEATURES), [*zeros, 0.0], prior=0.0)
 
-    def examples(chosen: DataFrame) -> np.ndarray:
-        table = first_by_hash(chosen, "draw", max_examples).select(*FEATURES).toArrow()
-        return _standardised(np.column_stack(table.columns), means, spreads)
+    rows = rows.withColumn("half", F.pmod("draw", F.lit(2)))
+
+    def examples(chosen: DataFrame) -> list[np.ndarray]:
+        table = first_by_hash(chosen, "draw", max_examples).select(*FEATURES, "half").toArrow()
+        scaled = _standardised(np.column_stack(table.columns[:-1]), means, spreads)
+        return [scaled[table["half"].to_numpy() == half] for half in (0, 1)]
 
+    # Each half is scored by the classifier of the other, since overfitting would lower the prior.
     positives, unlabelled = examples(rows.where("is_trusted")), examples(rows)
-    ranking = _fit_logistic(positives, unlabelled)
-    prior = estimate_prior(rows.withColumn("score", _score_column(means, spreads, ranking)))
-    weights = minimise_risk(positives, unlabelled, prior, ranking)
+    rankings = list(map(_tell_apart, positives, unlabelled))
+    first, second = (_score_column(means, spreads, ranking) for ranking in rankings)
+    crossed = F.when(F.col("half") == 1, first).otherwise(second)
+    prior = estimate_prior(rows.withColumn("score", crossed))
+    weights = minimise_risk(np.vstack(positives), np.vstack(unlabelled), prior, sum(rankings) / 2)
     return QualityModel(means, spreads, weights.tolist(), prior)
 
 
@@ -117,7 +126,8 @@ def estimate_prior(scored: DataFrame) -> float:
 
     The cut-off is the one whose ratio has the lowest upper confidence bound.
     """
-    bins = scored.groupBy(F.floor(F.col("score") * SCORE_BINS)).agg(F.count("*"), F.count("is_trusted"))
+    score_bin = F.floor(F.col("score") * SCORE_BINS)
+    bins = scored.groupBy(score_bin).agg(F.count("*"), F.count("is_trusted"))
     above = np.array(sorted(bins.collect(), reverse=True))[:, 1:].cumsum(axis=0)
     totals = above[-1]
     all_share, trusted_share = (above / totals)[above[:, 1] > 0].T
@@ -135,14 +145,14 @@ def minimise_risk(
     """
 
     def mean_score(rows: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = _sigmoid(rows @ weights)
+        scores = sigmoid(rows @ weights)
         return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
 
     weights, momentum, energy = start.copy(), 0.0, 0.0
     for step in range(1, DESCENT_STEPS + 1):
-        (on_positives, positive_slope), (on_all, slope) = map(mean_score, (positives, unlabelled))
-        negative_risk, negative_slope = on_all - prior * on_positives, slope - prior * positive_slope
-        gradient = negative_slope - prior * positive_slope if negative_risk >= 0 else -negative_slope
+        (on_good, good_slope), (on_all, slope) = map(mean_score, (positives, unlabelled))
+        bad_risk, bad_slope = on_all - prior * on_good, slope - prior * good_slope
+        gradient = bad_slope - prior * good_slope if bad_risk >= 0 else -bad_slope
         gradient[:-1] += WEIGHT_DECAY * weights[:-1]
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
@@ -158,8 +168,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         kind_of_byte[list(characters.encode())] = kind
     kinds = kind_of_byte[data]
     marked = np.flatnonzero(kinds)
+    sizes = np.diff(bounds) + PLAIN_BYTES
     shares = [
-        np.diff(np.searchsorted(marked[kinds[marked] == kind], bounds)) / np.diff(bounds).clip(1)
+        np.diff(np.searchsorted(marked[kinds[marked] == kind], bounds)) / sizes
         for kind in range(1, len(CHARACTER_CLASSES) + 1)
     ]
 
@@ -178,18 +189,12 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([*shares, np.log1p(words.counts), *means]), words.counts > 0
 
 
-def _fit_logistic(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     """Logistic regression of trusted against unlabelled rows, both kinds weighing the same."""
-    weights = np.zeros(positives.shape[1])
-    ridge = 1 / math.sqrt(len(positives))
-    for _ in range(NEWTON_STEPS):
-        gradient, curvature = ridge * weights, ridge * np.eye(len(weights))
-        for rows, target in ((positives, 1), (unlabelled, 0)):
-            scores = _sigmoid(rows @ weights)
-            gradient += (scores - target) @ rows / len(rows)
-            curvature += (rows.T * scores * (1 - scores)) @ rows / len(rows)
-        weights -= np.linalg.solve(curvature, gradient)
-    return weights
+    counts = np.array([len(positives), len(unlabelled)])
+    rows, labels = np.vstack([positives, unlabelled]), np.repeat([1, 0], counts)
+    row_weights = np.repeat(math.sqrt(len(positives)) / counts.clip(1), counts)
+    return fit_logistic(rows, labels, row_weights, np.zeros(rows.shape[1]))
 
 
 def _standardised(features: np.ndarray, means: list[float], spreads: list[float]) -> np.ndarray:
@@ -203,7 +208,3 @@ def _score_column(means: list[float], spreads: list[float], weights: np.ndarray)
         scaled = (F.col(name) - mean) / spread
         margin += F.least(F.greatest(scaled, F.lit(-FEATURE_RANGE)), F.lit(FEATURE_RANGE)) * weight
     return (1 + F.tanh(margin / 2)) / 2
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margins / 2)) / 2

@@ -3,27 +3,30 @@
 The kernel between two sentences is the sum of the subsequence kernel over their distinct words, so
 an insult counts wherever it stands and however it is misspelt. The landmarks are single words. The
 machine's decision then splits into one term per word, and scoring evaluates the kernel once per
-distinct word. A document is as toxic as its worst sentence, whatever its length.
+distinct word. A document's score follows its worst sentence, adjusted for how many others are bad
+and how many there are, as far as the labels show that this matters.
 
 Where only documents are labelled, sentences get their labels as in multiple-instance learning
-(Andrews et al., 2002): each sentence of a clean document is clean, and the worst sentence of a toxic
-one is toxic. Finding the worst sentences and fitting the machine take turns.
+(Andrews et al., 2002): each sentence of a clean document is clean, and the worst sentence of a
+toxic one is toxic. Finding the worst sentences and fitting the machine take turns.
 """
 
 import random
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.lineage import write_and_measure
 from signalframe.llm.arrays import as_lists, lengths_of, offsets_of, opens_run, owners_of, ranges
 from signalframe.llm.documents import doc_id, valid_text
+from signalframe.llm.logistic import fit_logistic, sigmoid
 from signalframe.llm.samples import first_by_hash, labelled_ids
 from signalframe.llm.shuffles import saved
 from signalframe.llm.string_kernel import LandmarkKernel
@@ -36,23 +39,35 @@ SENTENCE_WORDS = 32
 SPELLED_OUT_LETTERS = 3
 
 LANDMARK_CHARS = 40
+EXAMPLE_CHARS = 2000
 STEM_CHARS = 5
+SHINGLE_WORDS = 5
 MINING_STEPS = 2
+ORDINARY_TEXTS = 200
 SENTENCES_PER_STEP = 500
 NEWTON_STEPS = 50
 ERROR_COST = 3.0
 
+# The log-likelihood ratio from which a stem is telling; about one in 100,000 reaches it by chance.
+MIN_EVIDENCE = 10.0
+
 # A sentence on the machine's margin scores about 0.95 or 0.05.
 SCORE_SLOPE = 3.0
+WORST_SENTENCE_DECIDES = (SCORE_SLOPE, 0.0, 0.0, 0.0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel with each landmark times that one's weight."""
+    """A sentence's margin is ``bias`` plus the weighted sum of its kernels with the landmarks.
+
+    ``pooling`` weighs a text's evidence: its highest margin, the logarithms of its expected number
+    of toxic sentences and of all its sentences, and a constant.
+    """
 
     landmarks: list[str]
     weights: list[float]
     bias: float
+    pooling: tuple[float, ...] = WORST_SENTENCE_DECIDES
 
 
 @dataclass(frozen=True)
@@ -85,37 +100,48 @@ class Sentences:
         return pc.binary_join(as_lists(words, offsets_of(lengths_of(chosen))), " ")
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity`` from 0 to 1 and the ``worst_sentence``, in plain spelling, that sets it.
-
-    Only ``text`` is read, and every row is scored on its own. A null text or one without letters
-    and digits scores 0, with an empty sentence. All other columns pass through.
-    """
+class Scorer:
+    """Applies a model to batches of texts, remembering what each word adds to a margin."""
 
-    def start() -> WordCache:
-        kernel, weights = LandmarkKernel(model.landmarks), np.array(model.weights)
+    def __init__(self, model: ToxicityModel):
+        self._model, self._kernel = model, LandmarkKernel(model.landmarks)
+        self._word_weights = WordCache(self._weigh)
 
-        def weigh(words: pa.Array) -> pa.Array:
-            blocks = kernel.blocks(words.to_numpy(zero_copy_only=False))
-            return pa.array(np.concatenate([block @ weights for block in blocks]))
-
-        return WordCache(weigh)
-
-    word_weights = per_worker(docs.sparkSession, start)
-
-    def score(texts: pa.Array) -> list[pa.Array | np.ndarray]:
+    def __call__(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
+        """Each text's score, worst sentence and evidence."""
         sentences = Sentences.of(texts)
         numbers, codes = _distinct_words(sentences.words)
-        weights = word_weights()(sentences.words.spellings).to_numpy()
-        margins = np.round(model.bias + np.bincount(numbers, weights[codes]), 9)
-        order = np.lexsort((-margins, sentences.text_numbers))
-        worst = order[opens_run(sentences.text_numbers[order])]
-        scores, chosen = np.zeros(len(texts)), np.full(len(texts), -1)
-        scores[sentences.text_numbers[worst]] = (1 + np.tanh(SCORE_SLOPE * margins[worst] / 2)) / 2
-        chosen[sentences.text_numbers[worst]] = worst
-        return [scores, sentences.spelled(pa.array(chosen, mask=chosen < 0))]
+        weights = self._word_weights(sentences.words.spellings).to_numpy()
+        margins = np.round(self._model.bias + np.bincount(numbers, weights[codes]), 9)
+        owners = sentences.text_numbers
+        order = np.lexsort((-margins, owners))
+        firsts = order[opens_run(owners[order])]
+        worst = np.full(len(texts), -1)
+        worst[owners[firsts]] = firsts
+
+        expected = np.bincount(owners, sigmoid(2 * SCORE_SLOPE * margins), len(texts))
+        counts = np.log1p([expected, np.bincount(owners, minlength=len(texts))])
+        evidence = np.column_stack([np.append(margins, -1)[worst], *counts, np.ones(len(texts))])
+        return [
+            np.where(worst < 0, 0.0, sigmoid(evidence @ self._model.pooling)),
+            sentences.spelled(pa.array(worst, mask=worst < 0)),
+            as_lists(evidence.ravel(), evidence.shape[1] * np.arange(len(texts) + 1)),
+        ]
+
+    def _weigh(self, words: pa.Array) -> pa.Array:
+        blocks = self._kernel.blocks(words.to_numpy(zero_copy_only=False))
+        return pa.array(np.concatenate([rows @ self._model.weights for rows in blocks]))
+
 
-    return with_computed(docs, [valid_text()], score, "toxicity double, worst_sentence string")
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``toxicity`` from 0 to 1, the ``worst_sentence`` in plain spelling and the ``evidence``.
+
+    Only ``text`` is read, and every row is scored on its own. A null text or one without letters
+    and digits scores 0, with an empty sentence. All other columns pass through.
+    """
+    scorer = per_worker(docs.sparkSession, lambda: Scorer(model))
+    ddl = "toxicity double, worst_sentence string, evidence array<double>"
+    return with_computed(docs, [valid_text()], lambda texts: scorer()(texts), ddl)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -129,42 +155,63 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 8000,
     max_sentences: int = 1500,
-    landmark_count: int = 384,
+    landmark_count: int = 512,
 ) -> ToxicityModel:
     """Fit a model on the documents for whose ``doc_id`` the ``labels`` give ``toxic`` as 0 or 1.
 
-    Up to ``max_documents`` of each label are searched, whole and in Spark, for their worst
-    sentences. Each search brings up to ``max_sentences`` of each label to the fit; the clean ones
-    are those that look most toxic. Without words of both labels the model calls everything clean.
+    Up to ``max_documents`` of each label, near copies counting once, are searched whole and in
+    Spark for their worst sentences. Each search brings up to ``max_sentences`` of each label to the
+    fit, the clean ones being those that look most toxic, beside as many ordinary clean ones. Where
+    the labels are too few to tell any word from chance, the model calls everything clean.
     """
     spark = docs.sparkSession
     toxic_ids, clean_ids = (labelled_ids(labels, "toxic", mark, max_documents) for mark in (1, 0))
     sample = saved(
         docs.select(doc_id(), valid_text().alias("text"))
         .join(F.broadcast(toxic_ids.union(clean_ids)), "doc_id")
-        .select("label", "text")
-        .repartition(shuffle_partitions(spark), "text")
-        .distinct()
+        .select("label", "text", _lowest_shingle_hash(F.split("text", r"\s+")).alias("family"))
+        .groupBy("label", "family")
+        .agg(F.min("text").alias("text"))
+        .repartition(shuffle_partitions(spark), "family")
+        .drop("family")
     )
-    odds = _telling_words(sample, 2 * landmark_count // 3)
-    model = ToxicityModel(list(odds), [(value / 1000) ** 2 for value in odds.values()], -1.0)
-    examples: dict[str, int] = {}
+    suspects = _telling_words(sample, landmark_count)
+    if not suspects:
+        return ToxicityModel([], [], -1.0)
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return rows.where(F.length("sentence").between(1, EXAMPLE_CHARS)).distinct()
+
+    pieces = F.explode(F.split("text", r"[.!?]\s|\n")).alias("sentence")
+    clean_texts = first_by_hash(sample.where("label = 0"), "text", ORDINARY_TEXTS)
+    ordinary = first_by_hash(usable(clean_texts.select(pieces)), "sentence", max_sentences)
+    examples = {row.sentence: 0 for row in ordinary.collect()}
+    # The first guess weighs a family of similar words as much as a word that stands alone.
+    family_sizes = LandmarkKernel(suspects).matrix(suspects).sum(axis=0)
+    model = ToxicityModel(suspects, (1 / family_sizes).tolist(), 0.0)
     for _ in range(MINING_STEPS):
-        worst = saved(score_toxicity(sample, model).drop("text").where("worst_sentence != ''"))
-        toxic = first_by_hash(worst.where("label = 1"), "worst_sentence", max_sentences)
-        clean = worst.where("label = 0").distinct().orderBy(F.desc("toxicity"), "worst_sentence")
+        scored = score_toxicity(sample, model).withColumnRenamed("worst_sentence", "sentence")
+        worst = saved(usable(scored.drop("text")))
+        toxic = first_by_hash(worst.where("label = 1"), "sentence", max_sentences)
+        clean = worst.where("label = 0").orderBy(F.desc("toxicity"), "sentence")
         for row in toxic.union(clean.limit(max_sentences)).collect():
-            examples[row.worst_sentence] = min(row.label, examples.get(row.worst_sentence, 1))
-        model = fit_sentences(sorted(examples.items()), landmark_count, list(odds))
-    return model
+            examples[row.sentence] = min(row.label, examples.get(row.sentence, 1))
+        model = fit_sentences(sorted(examples.items()), landmark_count, suspects)
+
+    judged = score_toxicity(sample, model).select("label", "evidence")
+    table = first_by_hash(judged, "evidence", 2 * max_documents).toArrow()
+    evidence, marks = np.stack(table["evidence"].to_numpy()), table["label"].to_numpy()
+    pooling = fit_logistic(evidence, marks, np.ones(len(marks)), np.array(model.pooling))
+    return replace(model, pooling=tuple(pooling.tolist()))
 
 
 def fit_sentences(
-    examples: Sequence[tuple[str, int]], landmark_count: int = 384, suspects: Sequence[str] = ()
+    examples: Sequence[tuple[str, int]], landmark_count: int = 512, suspects: Sequence[str] = ()
 ) -> ToxicityModel:
     """Fit the machine on sentences labelled 0 or 1, and on misspelt copies of the toxic ones.
 
-    The ``suspects`` are the first landmarks. The others are words of the sentences themselves.
+    The landmarks are the ``suspects``, or else the words most typical of the toxic sentences, and
+    for one half the words of clean sentences that look most like those.
     """
     found = Sentences.of(pa.array([sentence for sentence, _ in examples], pa.string()))
     parts = found.spelled(pa.array(range(len(found.text_numbers)), pa.int64())).to_pylist()
@@ -189,7 +236,8 @@ def fit_sentences(
         sums = np.array([rows[own].sum(axis=0) for own in own_codes])
         features[start : start + len(sums), :-1] = sums @ to_features
     solution = _solve_svm(features, np.where(np.arange(len(sentences)) < len(clean), -1.0, 1.0))
-    return ToxicityModel(kernel.landmarks, (to_features @ solution[:-1]).tolist(), float(solution[-1]))
+    weights = to_features @ solution[:-1]
+    return ToxicityModel(kernel.landmarks, weights.tolist(), float(solution[-1]))
 
 
 def _solve_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -213,8 +261,18 @@ def _solve_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _telling_words(sample: DataFrame, count: int) -> dict[str, float]:
-    """The words whose stems have the best odds of being in a toxic document, with those odds.
+def _lowest_shingle_hash(words: Column) -> Column:
+    """A MinHash, which near copies mostly share. Many copies would make all their words suspect."""
+
+    def lowest(own: Column) -> Column:
+        shingles = F.transform(own, lambda _, at: F.xxhash64(F.slice(own, at + 1, SHINGLE_WORDS)))
+        return F.array_min(shingles)
+
+    return F.transform(F.array(words), lowest)[0]
+
+
+def _telling_words(sample: DataFrame, count: int) -> list[str]:
+    """Words with a stem that is mostly found in toxic documents, too often to be chance.
 
     A stem is any ``STEM_CHARS`` characters of a word. Counting stems pools the forms of an insult,
     each of which may be too rare to stand out.
@@ -223,40 +281,51 @@ def _telling_words(sample: DataFrame, count: int) -> dict[str, float]:
     def vocabularies(texts: pa.Array) -> list[pa.Array]:
         found = Sentences.of(texts)
         firsts = np.searchsorted(found.text_numbers, np.arange(len(texts) + 1))
-        spellings = found.words.spellings
-        numbers, codes = _distinct_words(Words(spellings, found.words.codes, found.words.offsets[firsts]))
-        return [as_lists(spellings.take(codes), np.searchsorted(numbers, np.arange(len(firsts))))]
+        numbers, codes = _distinct_words(replace(found.words, offsets=found.words.offsets[firsts]))
+        bounds = np.searchsorted(numbers, np.arange(len(firsts)))
+        return [as_lists(found.words.spellings.take(codes), bounds)]
 
-    word, framed = F.col("word"), F.concat(F.lit(" "), "word", F.lit(" "))
-    places = F.sequence(F.lit(1), F.greatest(F.length(framed) - STEM_CHARS + 1, F.lit(1)))
-    odds = F.sum("toxic") / (F.sum("clean") + 1)
-    best = (
+    toxic, clean = F.col("toxic"), F.col("clean")
+    words, usual_share = write_and_measure(
         with_computed(sample, [F.col("text")], vocabularies, "words array<string>", drop=["text"])
         .select("label", F.explode("words").alias("word"))
-        .where(F.length(word) <= LANDMARK_CHARS)
-        .groupBy(word)
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .withColumn("place", F.explode(places))
-        .groupBy(F.substring(framed, F.col("place"), STEM_CHARS))
-        .agg(odds.alias("odds"), F.max(F.struct("toxic", word))["word"].alias("word"))
-        .groupBy(word)
-        .agg(F.max("odds").alias("odds"))
-        .orderBy(F.desc("odds"), word)
-        .limit(count)
+        .where(F.length("word") <= LANDMARK_CHARS)
+        .groupBy("word")
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")),
+        (F.zeroifnull(F.sum(toxic)) + 1) / (F.zeroifnull(F.sum(toxic + clean)) + 2),
+    )
+
+    def surprise(found: Column, share: float) -> Column:
+        return F.zeroifnull(found * F.log(found / (toxic + clean) / share))
+
+    framed = F.concat(F.lit(" "), "word", F.lit(" "))
+    places = F.sequence(F.lit(1), F.greatest(F.length(framed) - STEM_CHARS + 1, F.lit(1)))
+    stem = F.substring(framed, F.col("place"), STEM_CHARS)
+    stems = words.withColumn("place", F.explode(places)).withColumn("stem", stem)
+    telling = (
+        stems.groupBy("stem")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where(toxic > clean)
+        .where(surprise(toxic, usual_share) + surprise(clean, 1 - usual_share) >= MIN_EVIDENCE)
     )
-    return dict(best.collect())
+    chosen = stems.where(toxic > clean).join(telling, "stem", "left_semi")
+    best = chosen.select("word", toxic).distinct().orderBy(toxic.desc(), "word").limit(count)
+    return [row.word for row in best.collect()]
 
 
-def _landmarks(toxic: list[str], clean: list[str], suspects: Sequence[str], count: int) -> list[str]:
-    """The words most typical of toxic sentences, and for a sixth those most common in clean ones."""
+def _landmarks(
+    toxic: list[str], clean: list[str], suspects: Sequence[str], count: int
+) -> list[str]:
     in_toxic, in_clean = (
         Counter(word for text in texts for word in set(text.split()) if len(word) <= LANDMARK_CHARS)
         for texts in (toxic, clean)
     )
     typical = sorted(in_toxic, key=lambda word: (-in_toxic[word] / (in_clean[word] + 1), word))
-    common = sorted(in_clean, key=lambda word: (-in_clean[word], word))
-    offensive = list(dict.fromkeys([*suspects, *typical]))[: count - count // 6]
-    return list(dict.fromkeys([*offensive, *common]))[:count]
+    offensive = list(suspects or typical)[: count - count // 2]
+    harmless = sorted(in_clean.keys() - set(offensive))
+    likeness = [rows.max(axis=1, initial=0) for rows in LandmarkKernel(offensive).blocks(harmless)]
+    closest = np.argsort(-np.concatenate(likeness), kind="stable")[: count // 2]
+    return [*offensive, *(harmless[at] for at in closest)]
 
 
 def _misspelt(sentence: str) -> str:
