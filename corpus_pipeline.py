@@ -2,10 +2,10 @@
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-``DATA_DIR`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage's result
-is written to the shared folder and read again by the next, so a lost executor repeats part of one
-stage only. All stages but the last return the columns that they were given; an empty table stays
-empty, and a null text counts as one without words.
+``DATA_DIR`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage's
+result is written to the shared folder and read again by the next, so a lost executor repeats part
+of one stage only. All stages but the last return the columns that they were given; an empty table
+stays empty, and a null text counts as one without words.
 """
 
 import argparse
