@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.documents import KEY, boxed, key_columns, unboxed, whole_text
 from signalframe.llm.shuffles import saved, with_running_total
-from signalframe.llm.suffix_array import SUFFIX, suffix_array
+from signalframe.llm.suffix_array import CHUNKS_PER_PARTITION, SUFFIX, suffix_array
 from signalframe.llm.words import WHITE_SPACE
 from signalframe.session import shuffle_partitions
 
 MIN_RUN_LINES = 2
 LONG_LINE_CHARS = 50
-CHUNKS_PER_PARTITION = 8
 
 # A line break before a line that is not blank; blank lines stay with the line above them.
 LINE_BREAK = r"\n(?=[\t\x0B\f\r ]*+\S)"

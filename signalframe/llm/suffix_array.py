@@ -2,8 +2,10 @@
 
 Suffixes are sorted by prefix doubling (Manber and Myers, 1993). A suffix's rank is the number of
 suffixes that are smaller in their first ``span`` symbols; together with the rank ``span`` places
-further on, that gives its rank for twice the span. Sequences whose ranks are all final leave the
-loop. Every step aggregates and joins by salt, so one symbol may make up any share of the input.
+further on, that gives its rank for twice the span. A rank is final once all suffixes that share it
+are equal as a whole, which a hash of each tells, so copies of a long sequence cost no extra steps.
+Sequences whose ranks are all final leave the loop. Every step aggregates and joins by salt, so one
+symbol may make up any share of the input.
 
 A sequence is a document, named by ``KEY``, and a suffix is named by its ``place`` in it.
 """
@@ -26,6 +28,8 @@ SUFFIX = [*KEY, "place"]
 PAST_THE_END = -1
 CHUNKS_PER_PARTITION = 8
 
+_PART = ["rank", "next", "salt"]
+
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
     """Sort the suffixes of the sequences given as distinct ``SUFFIX`` rows with a ``symbol``.
@@ -48,83 +52,87 @@ def along_sequence() -> WindowSpec:
 
 def _ranked(symbols: DataFrame) -> DataFrame:
     """Give each suffix its final ``rank``, its ``length`` and the ``history`` of its ranks."""
-    spark = symbols.sparkSession
-    chunk = F.pmod(F.xxhash64("next"), F.lit(CHUNKS_PER_PARTITION * shuffle_partitions(spark)))
+    state, span, finished = _by_first_symbol(symbols), 1, []
+    while True:
+        counts = F.array(F.count_if("is_open"), F.zeroifnull(F.max("rank")))
+        state, (open_count, top_rank) = write_and_measure(_looking_ahead(state, span), counts)
+        finished.append(state.where(~F.col("is_needed")))
+        if not open_count:
+            return union_all(finished).select(*SUFFIX, "length", "rank", "history", "before")
+        state, span = _doubled(state.where("is_needed"), math.isqrt(top_rank) + 1), 2 * span
+
+
+def _by_first_symbol(symbols: DataFrame) -> DataFrame:
+    """Rank the suffixes by one symbol, noting the symbol ``before`` each and its ``whole`` hash."""
+    spark, along, place = symbols.sparkSession, along_sequence(), F.col("place")
     unsorted = symbols.select(
         *SUFFIX,
         salt(spark, *SUFFIX).alias("salt"),
         F.lit(0).cast("bigint").alias("rank"),
         F.col("symbol").alias("next"),
+        F.xxhash64(*SUFFIX).alias("whole"),
     )
-    stretch_end = F.max("place").over(Window.partitionBy(*KEY, "stretch")) + 1
-    state = (
-        unsorted.join(_split_buckets(unsorted, chunk, min_size=2), ["rank", "next", "salt"])
-        .withColumn("stretch", F.col("place") - F.row_number().over(along_sequence()))
+    # While every row has a hash of its own, the open parts are the symbols that occur twice.
+    chunk = F.pmod(F.xxhash64("next"), F.lit(CHUNKS_PER_PARTITION * shuffle_partitions(spark)))
+    repeated = _new_ranks(_bucket_parts(unsorted, chunk).where("is_open"))
+    backwards = Window.partitionBy(*KEY, "stretch").orderBy(place.desc())
+    follows = F.lag(place).over(along) == place - 1
+    return (
+        unsorted.join(repeated, _PART)
         .select(
             *SUFFIX,
             "salt",
-            "size",
-            (stretch_end - F.col("place")).alias("length"),
+            "is_open",
             F.col("new_rank").alias("rank"),
             F.array("new_rank").alias("history"),
+            F.when(follows, F.lag("new_rank").over(along)).alias("before"),
+            (place - F.row_number().over(along)).alias("stretch"),
         )
+        .withColumn("length", F.row_number().over(backwards))
+        .withColumn("whole", F.bit_xor(F.xxhash64("rank", "length")).over(backwards))
+        .drop("stretch")
     )
-    span, finished = 1, []
-    while True:
-        counts = F.array(F.count_if("is_open"), F.zeroifnull(F.max("rank")))
-        state, (open_count, top_rank) = write_and_measure(_looking_ahead(state, span), counts)
-        finished.append(state.where(~F.col("is_needed")))
-        if not open_count:
-            return union_all(finished).select(*SUFFIX, "length", "rank", "history", "before")
-        state, span = _doubled(state.where("is_needed"), math.isqrt(top_rank) + 1), 2 * span
 
 
 def _looking_ahead(state: DataFrame, span: int) -> DataFrame:
-    """Find the suffixes whose rank can still change, and the rank ``span`` places further on."""
-    along = along_sequence()
-    is_open = (F.col("size") > 1) & (F.col("length") >= span)
-    further = F.when(F.col("length") > span, F.lead("rank", span).over(along))
-    follows = F.lag("place").over(along) == F.col("place") - 1
+    """Add the rank ``span`` places further on, and whether any rank of the sequence is open."""
+    further = F.when(F.col("length") > span, F.lead("rank", span).over(along_sequence()))
+    sequence = along_sequence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return state.withColumns(
-        {
-            "is_open": is_open,
-            "is_needed": F.bool_or(is_open).over(Window.partitionBy(*KEY)),
-            "next": further.otherwise(PAST_THE_END),
-            "before": F.when(follows, F.lag(F.col("history")[0]).over(along)),
-        }
+        {"next": further.otherwise(PAST_THE_END), "is_needed": F.bool_or("is_open").over(sequence)}
     )
 
 
 def _doubled(state: DataFrame, chunk_width: int) -> DataFrame:
-    splits = _split_buckets(state.where("is_open"), F.floor(F.col("next") / chunk_width))
+    parts = _bucket_parts(state.where("is_open"), F.floor(F.col("next") / chunk_width))
     rank = F.coalesce("new_rank", "rank")
     return (
-        state.drop("size")
-        .join(splits, ["rank", "next", "salt"], "left")
-        .select(
-            *SUFFIX,
-            "salt",
-            F.zeroifnull("size").alias("size"),
-            "length",
-            rank.alias("rank"),
-            F.array_append("history", rank).alias("history"),
-        )
+        state.drop("is_open")
+        .join(_new_ranks(parts), _PART, "left")
+        .withColumns({"rank": rank, "history": F.array_append("history", rank)})
+        .fillna({"is_open": False})
+        .drop("new_rank")
     )
 
 
-def _split_buckets(suffixes: DataFrame, chunk: Column, min_size: int = 1) -> DataFrame:
-    """Order the suffixes of each ``rank`` by ``next``: each part's ``new_rank`` and ``size``."""
-    parts = (
-        suffixes.groupBy("rank", "next", "salt")
-        .agg(F.count("*").alias("members"))
+def _bucket_parts(suffixes: DataFrame, chunk: Column) -> DataFrame:
+    """Count the suffixes of each ``rank`` by ``next``, and tell if those of a part still differ."""
+    part = Window.partitionBy("rank", "chunk", "next")
+    is_open = F.min("low").over(part) != F.max("high").over(part)
+    return (
+        suffixes.groupBy(*_PART)
+        .agg(F.count("*"), F.min("whole"), F.max("whole"))
+        .toDF(*_PART, "members", "low", "high")
         .withColumn("chunk", chunk)
         .repartition("rank", "chunk")
-        .withColumn("size", F.sum("members").over(Window.partitionBy("rank", "chunk", "next")))
-        .where(F.col("size") >= min_size)
+        .withColumns({"size": F.sum("members").over(part), "is_open": is_open})
     )
+
+
+def _new_ranks(parts: DataFrame) -> DataFrame:
     new_rank = F.col("rank") + F.col("through") - F.col("size")
     totals = with_running_total(parts, "members", "rank", "next", "through")
-    return totals.select("rank", "next", "salt", "size", new_rank.alias("new_rank"))
+    return totals.select(*_PART, "is_open", new_rank.alias("new_rank"))
 
 
 def _with_lcp(placed: DataFrame) -> DataFrame:
