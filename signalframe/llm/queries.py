@@ -45,8 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
     """Write all documents to a token store and fetch each one back through its index."""
-    path = vocabulary_path(WORD_VOCABULARY, vocabularies)
-    tokenizer = DocumentTokenizer.load(path, END_ID, by_word=True)
+    tokenizer = DocumentTokenizer.load(vocabulary_path(WORD_VOCABULARY, vocabularies), END_ID)
     written = write_token_store(_texts(spark, data_dir), tokenizer, scratch_folder(spark, "tokens"))
     store = TokenStore.open(written.folder)
 

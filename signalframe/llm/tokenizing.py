@@ -1,18 +1,39 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import json
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from signalframe.llm.arrays import as_lists, lengths_of, offsets_of, python_strings
+from signalframe.llm.arrays import as_lists, joined_lists, lengths_of, offsets_of, python_strings
 from signalframe.llm.words import WordCache, Words
 
-WORDS_PER_CALL = 512
+# How the word-based vocabularies of the CLIP family prepare a text: they lower-case it, drop its
+# white space and take each run of letters as a piece.
+WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORD_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Letters that those steps change in nothing but case.
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -24,56 +45,89 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 
 @dataclass(frozen=True)
 class DocumentTokenizer:
-    """Encodes whole texts without added special tokens and closes each with ``end_id``.
-
-    Set ``by_word`` for a vocabulary that drops white space and merges nothing across it. Each
-    distinct word is then encoded once, which gives the same ids several times faster.
-    """
+    """Encodes whole texts without added special tokens and closes each with ``end_id``."""
 
     definition: str = field(repr=False)
     end_id: int
-    by_word: bool
+    is_word_based: bool
     id_type: str
 
     @classmethod
-    def load(cls, path: str | Path, end_id: int, by_word: bool = False) -> "DocumentTokenizer":
+    def load(cls, path: str | Path, end_id: int) -> "DocumentTokenizer":
         """Read a vocabulary file. Executors get its content and need no copy of it."""
         definition = Path(path).read_text(encoding="utf-8")
+        steps = {name: step or {} for name, step in json.loads(definition).items()}
+        is_word_based = (
+            steps["normalizer"].get("normalizers") == WORD_NORMALIZERS
+            and steps["pre_tokenizer"].get("pretokenizers") == WORD_SPLITTERS
+            and all(token["content"].startswith("<|") for token in steps["added_tokens"])
+        )
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return cls(definition, end_id, by_word, "<u2" if largest < 2**16 else "<u4")
+        return cls(definition, end_id, is_word_based, "<u2" if largest < 2**16 else "<u4")
 
     def start(self) -> Encoder:
         """A function from texts to their ids as a ragged array."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode_words(words: pa.Array) -> pa.Array:
-            encoded = tokenizer.encode(
-                python_strings(words), is_pretokenized=True, add_special_tokens=False
-            )
-            counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-            return as_lists(np.array(encoded.ids, self.id_type), offsets_of(counts))
-
-        def encode_many_words(words: pa.Array) -> pa.Array:
-            cuts = range(0, max(len(words), 1), WORDS_PER_CALL)
-            return pa.concat_arrays([encode_words(words.slice(at, WORDS_PER_CALL)) for at in cuts])
-
-        def encode_text(text: str) -> np.ndarray:
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
-
-        ids_of_words = WordCache(encode_many_words)
-        list_type = pa.list_(pa.from_numpy_dtype(np.dtype(self.id_type)))
+        library = _Library(self.definition, self.id_type)
+        encode_open = _WordEncoder(library) if self.is_word_based else library.encode_texts
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            if self.by_word:
-                words = Words.of(texts)
-                lists = ids_of_words(words.spellings).take(words.codes)
-                offsets = offsets_of(lengths_of(lists))[words.offsets]
-            else:
-                lists = pa.array(list(map(encode_text, python_strings(texts))), list_type)
-                offsets = offsets_of(lengths_of(lists))
+            lists = encode_open(texts)
+            offsets = offsets_of(lengths_of(lists))
             closed = np.insert(lists.flatten().to_numpy(), offsets[1:], self.end_id)
             return closed, offsets + np.arange(len(offsets))
 
         return encode
+
+
+class _Library:
+    """The library's tokenizer, from Arrow strings to Arrow lists of ids."""
+
+    def __init__(self, definition: str, id_type: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._list_type = pa.list_(pa.from_numpy_dtype(np.dtype(id_type)))
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        ids = (encode(text, add_special_tokens=False).ids for text in python_strings(texts))
+        return pa.array(ids, self._list_type)
+
+    def encode_latin_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Runs of lower-case ``LATIN_LETTERS`` go straight to the model, at a third of the cost."""
+        split, tokenize = self._tokenizer.pre_tokenizer, self._tokenizer.model.tokenize
+        spelling = {ord(letter): split.pre_tokenize_str(letter)[0][0] for letter in LATIN_LETTERS}
+        spelled = (
+            piece if piece.isascii() else piece.translate(spelling)
+            for piece in pieces.to_numpy(zero_copy_only=False)
+        )
+        ids, counts = [], []
+        for tokens in map(tokenize, spelled):
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        return as_lists(pa.array(ids, self._list_type.value_type), offsets_of(counts))
+
+
+class _WordEncoder:
+    """Encodes each distinct word once, which a word-based vocabulary allows.
+
+    A Latin word is cut from the punctuation after it and lower-cased first, so that all its forms
+    share one entry. Any other word passes through the whole tokenizer.
+    """
+
+    def __init__(self, library: _Library):
+        self._ids_of_letters = WordCache(library.encode_latin_pieces)
+        self._ids_of_rest = WordCache(library.encode_texts)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(texts)
+        whole, stems = words.spellings, pc.ascii_rtrim(words.spellings, string.punctuation)
+        is_latin = pc.match_substring_regex(stems, f"^[{LATIN_LETTERS}]+$")
+        letters = pc.utf8_lower(pc.if_else(is_latin, stems, "")).dictionary_encode()
+        rest = pc.if_else(is_latin, pc.utf8_ltrim(whole, LATIN_LETTERS), whole).dictionary_encode()
+
+        known = [self._ids_of_letters(letters.dictionary), self._ids_of_rest(rest.dictionary)]
+        rows = np.column_stack([letters.indices, rest.indices.to_numpy() + len(known[0])])
+        halves = pa.concat_arrays(known).take(rows.ravel())
+        by_word = joined_lists(halves, np.arange(0, len(halves) + 1, 2))
+        return joined_lists(by_word.take(words.codes), words.offsets)

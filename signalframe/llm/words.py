@@ -13,8 +13,8 @@ from signalframe.llm.arrays import lengths_of, offsets_of, python_bytes
 # The bytes that separate words.
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 
-CACHE_SLOTS = 2**23
-CACHE_BYTES = 48 * 1024**2
+CACHE_SLOTS = 2**22
+CACHE_BYTES = 32 * 1024**2
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
