@@ -5,23 +5,35 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.functions.time import MINUTE, seconds_between
-from signalframe.operators.baselines import rolling_baselines
-from signalframe.operators.episodes import (
-    episode_minutes,
-    fault_stretches,
-    join_stretches,
-    label_minutes,
+from signalframe.functions.time import (
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    floor_seconds,
+    seconds_between,
+    shift_time,
 )
+from signalframe.lineage import checkpoint_and_measure
+from signalframe.operators.baselines import rolling_baselines
+from signalframe.operators.episodes import episode_minutes, join_stretches, label_minutes
 from signalframe.operators.events import is_error
-from signalframe.operators.joins import broadcast_if_small
+from signalframe.operators.joins import broadcast_if_small, union_all
+from signalframe.operators.ranges import BLOCK, in_covering_blocks, in_enclosing_blocks
 from signalframe.operators.rules import judge
-from signalframe.schemas import ERROR_SURGE, WINDOW_KEY
-from signalframe.session import shuffle_partitions
+from signalframe.schemas import ERROR_SURGE
 from signalframe.settings import DEFAULT_RULES, Rules
 
 DETECTION_TARGET = MINUTE
 
+# Where an open episode is taken to end, in microseconds since 1970.
+_END_OF_TIME = 2**62
+
+# How the figures of stretches combine.
+_TOTALS = {
+    **dict.fromkeys(("requests", "errors", "timed", "total_latency", "endpoints"), F.sum),
+    "max_latency": F.max,
+}
+
 
 def rule_accuracy(
     metrics: DataFrame, slas: DataFrame, episodes: DataFrame, rules: Rules = DEFAULT_RULES
@@ -63,13 +75,24 @@ def _agreement(alarm: Column, is_faulty: Column) -> list[Column]:
 
 
 def detection_delay(episodes: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Per episode, the anomalies of its type in its minutes and how soon the first was raised."""
-    raised = anomalies.groupBy(*WINDOW_KEY, F.col("anomaly_type").alias("fault_type")).agg(
-        F.count("*").alias("anomalies"), F.min("detected_at").alias("detected_at")
+    """Per episode, the anomalies of its type in its minutes and how soon the first was raised.
+
+    Anomalies are summed per block of minutes, so an episode meets a few sums however long it is.
+    """
+    minute, channel = _minute_number("window_start"), ["service", "fault_type", *BLOCK]
+    first, last = (bound or 0 for bound in anomalies.agg(F.min(minute), F.max(minute)).first())
+    longest, typed = last - first + 1, anomalies.withColumnRenamed("anomaly_type", "fault_type")
+    raised = (
+        in_enclosing_blocks(typed, minute, longest)
+        .groupBy(*channel)
+        .agg(F.count("*").alias("anomalies"), F.min("detected_at").alias("detected_at"))
     )
+    start = F.greatest(_minute_number("started_at"), F.lit(first))
+    end = F.least(_minute_number(shift_time("ended_at", -MICROSECOND)), F.lit(last)) + 1
+    spans = episodes.withColumns({"start": start, "end": end})
     noticed = (
-        episode_minutes(episodes, anomalies, "window_start")
-        .join(raised, [*WINDOW_KEY, "fault_type"])
+        in_covering_blocks(spans, F.col("start"), F.col("end"), longest)
+        .join(raised, channel)
         .groupBy("episode_id")
         .agg(F.sum("anomalies").alias("anomalies"), F.min("detected_at").alias("first_detected_at"))
     )
@@ -83,54 +106,90 @@ def detection_delay(episodes: DataFrame, anomalies: DataFrame) -> DataFrame:
     )
 
 
+def _minute_number(time: Column | str) -> Column:
+    return (floor_seconds(time, MINUTE) / (MINUTE // SECOND)).cast("bigint")
+
+
 def fault_impact(events: DataFrame, episodes: DataFrame) -> DataFrame:
     """Per episode that touched any request: how many, on how many endpoints, and how badly.
 
-    Requests are summed per stretch first, so overlapping episodes share those sums rather than
-    each taking a copy of the requests. An endpoint counts in the first stretch of an episode that
-    uses it, which is the one where its previous use lies before the episode.
+    The episodes' bounds cut a service's time into numbered stretches. Requests are summed per
+    stretch and per block of stretches, so overlapping episodes share those sums and each needs few.
+    An endpoint counts where its previous use lies before the episode, which a running count over a
+    block's uses tells for all episodes at once.
     """
-    pieces = broadcast_if_small(episode_minutes(episodes, events, "event_time"))
-    stretch, previous = F.col("stretch"), F.col("previous_stretch")
-    is_first_use = previous.isNull() | (previous < F.col("started_at"))
+    bounds, longest = checkpoint_and_measure(_numbered_bounds(episodes), F.max("stretch"))
+    stretch = F.col("stretch")
+    spans = bounds.groupBy("episode_id", "service", "fault_type").agg(
+        F.min(stretch).alias("start"), F.max(stretch).alias("end")
+    )
+    needed = in_covering_blocks(spans, F.col("start"), F.col("end"), longest or 0)
+    sums = (
+        in_enclosing_blocks(_endpoint_uses(events, bounds), stretch, longest or 0)
+        .groupBy("service", *BLOCK, "start")
+        .agg(*[total(name).alias(name) for name, total in _TOTALS.items()])
+    )
+    block = Window.partitionBy("service", *BLOCK).orderBy("start")
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_block = {
+        name: total(name).over(block if name == "endpoints" else whole_block)
+        for name, total in _TOTALS.items()
+    }
     return (
-        _stretch_sums(events, fault_stretches(pieces))
-        # A stated partition count stops few sums with many matches from being coalesced.
-        .repartition(shuffle_partitions(events.sparkSession), "service", stretch)
-        .join(pieces, list(WINDOW_KEY))
-        .where((stretch >= F.col("since")) & (stretch < F.col("until")))
+        union_all([sums, needed])
+        .withColumns(in_block)
+        .dropna(subset=["episode_id", "requests"])
         .groupBy("episode_id", "service", "fault_type")
         .agg(
             F.sum("requests").alias("request_count"),
             F.sum("errors").alias("error_count"),
-            F.sum(F.when(is_first_use, F.col("endpoints")).otherwise(0)).alias("endpoint_count"),
+            F.zeroifnull(F.sum("endpoints")).alias("endpoint_count"),
             F.try_divide(F.sum("total_latency"), F.sum("timed")).alias("avg_latency_ms"),
             F.max("max_latency").alias("max_latency_ms"),
         )
     )
 
 
-def _stretch_sums(events: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Totals per stretch, split by the previous stretch in which the endpoints were used."""
+def _numbered_bounds(episodes: DataFrame) -> DataFrame:
+    """Both bounds of each episode, with the ``stretch`` that starts there and if any covers it."""
+    end = F.coalesce("ended_at", F.timestamp_micros(F.lit(_END_OF_TIME)))
+    ends = F.array(
+        F.struct(F.col("started_at").alias("time"), F.lit(1).alias("step")),
+        F.struct(end.alias("time"), F.lit(-1).alias("step")),
+    )
+    in_order = Window.partitionBy("service").orderBy("time")
+    return (
+        episodes.where(F.col("started_at") < end)
+        .select("episode_id", "service", "fault_type", F.inline(ends))
+        .withColumns(
+            {
+                "stretch": F.dense_rank().over(in_order),
+                "is_covered": F.sum("step").over(in_order) > 0,
+                "next_time": F.lead("time").over(in_order),
+            }
+        )
+    )
+
+
+def _endpoint_uses(events: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Totals per stretch and endpoint. It is a first use for the episodes from ``start`` on."""
+    covered = bounds.where("is_covered AND time < next_time").selectExpr(
+        "service", "stretch", "time AS started_at", "next_time AS ended_at"
+    )
+    pieces = episode_minutes(covered, events, "event_time").select(
+        F.col("service").alias("stretch_service"), "stretch", "window_start", "since", "until"
+    )
     uses = Window.partitionBy("service", "endpoint").orderBy("stretch")
-    totals = {
-        "requests": F.count("*"),
-        "errors": F.count_if(is_error()),
-        "timed": F.count("latency_ms"),
-        "total_latency": F.sum(F.col("latency_ms").cast("double")),
-    }
     return (
-        join_stretches(events, stretches)
-        .groupBy(*WINDOW_KEY, F.col("since").alias("stretch"), "endpoint")
+        join_stretches(events, broadcast_if_small(pieces))
+        .groupBy("service", "stretch", "endpoint")
         .agg(
-            *[total.alias(name) for name, total in totals.items()],
+            F.count("*").alias("requests"),
+            F.count_if(is_error()).alias("errors"),
+            F.count("latency_ms").alias("timed"),
+            F.sum(F.col("latency_ms").cast("double")).alias("total_latency"),
             F.max("latency_ms").alias("max_latency"),
         )
-        .withColumn("previous_stretch", F.lag("stretch").over(uses))
-        .groupBy(*WINDOW_KEY, "stretch", "previous_stretch")
-        .agg(
-            *[F.sum(name).alias(name) for name in totals],
-            F.max("max_latency").alias("max_latency"),
-            F.count("endpoint").alias("endpoints"),
-        )
+        .withColumn("endpoints", F.col("endpoint").isNotNull().cast("int"))
+        .withColumn("start", F.lag("stretch", default=0).over(uses) + 1)
     )

@@ -6,12 +6,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.lineage import checkpoint, checkpoint_and_measure, write_and_measure
-from signalframe.operators.joins import broadcast_if_small
-from signalframe.operators.numbering import serial_number
+from signalframe.lineage import checkpoint, write_and_measure
+from signalframe.operators.joins import broadcast_if_small, union_all
+from signalframe.operators.numbering import with_position
 
 WORD_BITS = 64
-HOPS_PER_CHECKPOINT = 3
 
 
 def reachability(nodes: DataFrame, links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -24,48 +23,46 @@ def reachability(nodes: DataFrame, links: DataFrame, scope: Sequence[str] = ())
 
     This is a breadth-first search from all nodes at once. The nodes that one reaches are kept as
     bits, 64 to a row, so no list of pairs is ever built and no node's set lies in one task.
+    Nodes with the same parent get neighbouring bits, since whatever reaches one reaches them all.
     """
+    parents = links.groupBy(*scope, "target").agg(F.min("source")).toDF(*scope, "node", "parent")
+    children = nodes.join(parents, [*scope, "node"], "left")
+    by_parent = [F.col(name) for name in (*scope, "parent", "node")]
     place = F.col("number") % WORD_BITS
-    members = checkpoint(
-        nodes.withColumn("number", serial_number(["node"], WORD_BITS, scope)).select(
-            *scope,
-            "node",
-            (F.col("number") - place).alias("word"),
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int")).alias("bit"),
-        )
+    members = with_position(children, by_parent, "number").select(
+        *scope,
+        "node",
+        (F.col("number") - place).alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int")).alias("bit"),
     )
-    stays = members.select(*scope, F.col("node").alias("source"), "node")
-    moves = broadcast_if_small(links.withColumnRenamed("target", "node").unionByName(stays))
+    moves = broadcast_if_small(links.withColumnRenamed("target", "node"))
 
-    state = members.withColumns({"seen": F.col("bit"), "latest": F.col("bit"), "hops": F.lit(0)})
+    own_bit = {"seen": F.col("bit"), "latest": F.col("bit"), "hops": F.lit(0)}
+    state = members.withColumns(own_bit).drop("bit")
     for hop in count(1):
-        state = _advance(state, moves, scope, hop)
-        if hop % HOPS_PER_CHECKPOINT == 0:
-            state, longest = checkpoint_and_measure(state, F.max("hops"))
-            if longest != hop:
-                break
-    return _describe_reach(state, members, scope)
+        state, longest = write_and_measure(_advance(state, moves, scope, hop), F.max("hops"))
+        if longest != hop:
+            return _describe_reach(state, members, scope)
 
 
 def _advance(state: DataFrame, moves: DataFrame, scope: Sequence[str], hop: int) -> DataFrame:
-    """Let each node learn what its targets learned in the previous hop."""
-    stays = F.col("source") == F.col("node")
-    gained = F.col("seen").bitwiseXOR(F.zeroifnull("known"))
+    """Let each node learn what its targets learned in the previous hop, the frontier."""
+    offers = (
+        state.where(F.col("hops") == hop - 1)
+        .join(moves, [*scope, "node"])
+        .select(*scope, F.col("source").alias("node"), "word", F.col("latest").alias("offered"))
+    )
+    known = F.zeroifnull("seen")
+    gained = F.zeroifnull("offered").bitwiseAND(F.bitwise_not(known))
     return (
-        state.join(moves, [*scope, "node"])
-        .where(stays | (F.col("hops") == hop - 1))
-        .groupBy(*scope, "source", "word")
-        .agg(
-            F.bit_or("seen").alias("seen"),
-            F.max(F.when(stays, F.col("seen"))).alias("known"),
-            F.max(F.when(stays, F.col("latest"))).alias("latest"),
-            F.max(F.when(stays, F.col("hops"))).alias("hops"),
-        )
+        union_all([state, offers])
+        .groupBy(*scope, "node", "word")
+        .agg(*[F.bit_or(name).alias(name) for name in ("offered", "seen", "latest", "hops")])
         .select(
             *scope,
-            F.col("source").alias("node"),
+            "node",
             "word",
-            "seen",
+            known.bitwiseOR(gained).alias("seen"),
             F.when(gained != 0, gained).otherwise(F.col("latest")).alias("latest"),
             F.when(gained != 0, hop).otherwise(F.col("hops")).alias("hops"),
         )
