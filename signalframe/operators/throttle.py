@@ -2,8 +2,8 @@
 
 Each choice depends on the one before, which would put a service's anomalies in a single task. Two
 things avoid that. A lull as long as the quiet period makes the next anomaly a certain choice, so
-the bursts between lulls are independent. And a burst too large to walk through in one task is
-resolved by pointer doubling, in a number of joins that grows with the logarithm of its duration.
+the bursts between lulls are independent. And within a burst the choices are found by pointer
+doubling, in a number of joins that grows with the logarithm of its duration.
 """
 
 from datetime import timedelta
@@ -12,14 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.time import MICROSECOND, SECOND
-from signalframe.lineage import checkpoint, checkpoint_and_measure, write_and_measure
+from signalframe.lineage import checkpoint, write_and_measure
 from signalframe.operators.joins import union_all
 
 CHANNEL = ("service", "anomaly_type")
 
-# Bursts with up to this many distinct detection times are walked through as one array.
-MAX_WALKED_INSTANTS = 50_000
-
 _BURST = (*CHANNEL, "burst")
 
 
@@ -31,14 +28,8 @@ def throttle(anomalies: DataFrame, quiet_period: timedelta) -> DataFrame:
     counts those suppressed before each notification and, for a channel's last one only, after it.
     """
     quiet = quiet_period // MICROSECOND
-    instants, largest_burst = checkpoint_and_measure(
-        _instants_in_bursts(anomalies, quiet), F.max("burst_size")
-    )
-    is_walked = F.col("burst_size") <= MAX_WALKED_INSTANTS
-    chosen = _choose_by_walking(instants.where(is_walked), quiet)
-    if (largest_burst or 0) > MAX_WALKED_INSTANTS:
-        chosen = chosen.unionByName(_choose_by_doubling(instants.where(~is_walked), quiet))
-    return _count_suppressed(instants, chosen, quiet)
+    instants = checkpoint(_instants_in_bursts(anomalies, quiet))
+    return _count_suppressed(instants, _choose(instants, quiet), quiet)
 
 
 def _start_of(time: str, length: int) -> Column:
@@ -46,7 +37,7 @@ def _start_of(time: str, length: int) -> Column:
 
 
 def _instants_in_bursts(anomalies: DataFrame, quiet: int) -> DataFrame:
-    """One row per channel and detection ``time`` in microseconds, with its burst's start and size.
+    """One row per channel and detection ``time`` in microseconds, with its burst's start.
 
     Time is cut into slots one quiet period long. No lull fits inside a slot, so bursts are found
     from the slots' first and last times alone.
@@ -64,36 +55,29 @@ def _instants_in_bursts(anomalies: DataFrame, quiet: int) -> DataFrame:
     continues = F.col("first") - F.lag("last").over(in_order) < quiet
     slots = (
         instants.groupBy(*CHANNEL, "slot")
-        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("size"))
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
         .withColumn("burst", F.when(continues, None).otherwise(F.col("first")))
         .withColumn("burst", F.max("burst").over(in_order))
-        .withColumn("burst_size", F.sum("size").over(Window.partitionBy(*_BURST)))
     )
-    return instants.join(slots.select(*_BURST, "slot", "burst_size"), [*CHANNEL, "slot"])
-
+    return instants.join(slots.select(*_BURST, "slot"), [*CHANNEL, "slot"])
 
-def _choose_by_walking(instants: DataFrame, quiet: int) -> DataFrame:
-    def step(chosen: Column, time: Column) -> Column:
-        is_due = time - F.element_at(chosen, -1) >= quiet
-        return F.when(is_due, F.array_append(chosen, time)).otherwise(chosen)
 
-    chosen = F.aggregate(F.sort_array(F.collect_list("time")), F.array("burst"), step)
-    return instants.groupBy(*_BURST).agg(F.explode(chosen).alias("time"))
-
-
-def _choose_by_doubling(instants: DataFrame, quiet: int) -> DataFrame:
-    """With the first n choices known and jumps that skip n choices, one join gives the next n."""
-    chosen = instants.where(F.col("time") == F.col("burst")).select(*_BURST, "time")
-    jumps = _next_allowed(instants, quiet)
+def _choose(instants: DataFrame, quiet: int) -> DataFrame:
+    """With the first n choices known and jumps that skip n choices, one step gives the next n."""
+    is_chosen, step = F.col("is_chosen"), [*_BURST, "time"]
+    jumps = _next_allowed(instants, quiet).withColumn("is_chosen", F.col("time") == F.col("burst"))
     while True:
-        jumps, jump_count = write_and_measure(jumps, F.count("*"))
-        if not jump_count:
-            return chosen
-        further = chosen.join(jumps, [*_BURST, "time"]).select(*_BURST, "next")
-        chosen = checkpoint(chosen.union(further))
-        second_halves = jumps.withColumnRenamed("time", "via")
-        first_halves = jumps.withColumnRenamed("next", "via")
-        jumps = first_halves.join(second_halves, [*_BURST, "via"]).drop("via")
+        jumps, unfinished = write_and_measure(jumps, F.count(F.when(is_chosen, F.col("next"))))
+        if not unfinished:
+            return jumps.where(is_chosen)
+        reached = jumps.where(is_chosen).select(*_BURST, "next", is_chosen).toDF(*step, "is_next")
+        second_halves = jumps.select(*step, "next").toDF(*_BURST, "next", "after_next")
+        jumps = (
+            jumps.join(reached, step, "left")
+            .join(second_halves, [*_BURST, "next"], "left")
+            .select(*step, "after_next", is_chosen | F.col("is_next").isNotNull())
+            .toDF(*step, "next", "is_chosen")
+        )
 
 
 def _next_allowed(instants: DataFrame, quiet: int) -> DataFrame:
@@ -121,7 +105,7 @@ def _next_allowed(instants: DataFrame, quiet: int) -> DataFrame:
     return (
         marks.join(fallbacks, [*_BURST, "second"])
         .select(*_BURST, time, following.alias("next"))
-        .dropna(subset=["time", "next"])
+        .dropna(subset="time")
     )
 
 

@@ -1,7 +1,6 @@
 from datetime import timedelta
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from signalframe.operators import throttle
@@ -23,9 +22,7 @@ def notified_one_by_one(rows):
     return sorted(sent), sorted(suppressed.items())
 
 
-@pytest.mark.parametrize("max_walked", [50_000, 20, 0], ids=["walked", "mixed", "doubled"])
-def test_throttling_equals_going_through_the_anomalies_in_order(spark, monkeypatch, max_walked):
-    monkeypatch.setattr(throttle, "MAX_WALKED_INSTANTS", max_walked)
+def test_throttling_equals_going_through_the_anomalies_in_order(spark):
     random = Random(8)
     times = {
         "relentless": [at(random.uniform(0, 400)) for _ in range(3000)],
