@@ -19,9 +19,9 @@ from signalframe.settings import DEFAULT_RULES, Rules
 
 # The sample fleet: its endpoints and its normal mean latencies in milliseconds.
 ENDPOINTS = {
-    "checkout": ["/api/cart", "/api/checkout", "/api/cart/items"],
-    "payments": ["/api/payment/process", "/api/payment/validate", "/api/refund"],
-    "search": ["/api/search", "/api/autocomplete", "/api/filters"],
+    "checkout": ["/basket", "/basket/voucher", "/orders/confirm"],
+    "payments": ["/charges", "/charges/capture", "/wallets/balance"],
+    "search": ["/catalog/query", "/catalog/suggest", "/catalog/facets"],
 }
 NORMAL_LATENCY_MS = {"checkout": 150, "payments": 200, "search": 50}
 OTHER_LATENCY_MS = 100

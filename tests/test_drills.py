@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from signalframe.operators.drills import ENDPOINTS, fault_drill, inject_faults, synthetic_events
 from signalframe.operators.rules import default_slas
+from signalframe.plans import faults
 from signalframe.schemas import EPISODES, ERROR_SURGE, EVENTS, LATENCY_SPIKE
 from signalframe.sources.snapshot import Snapshot
 from tests.comparing import assert_same_rows
-from tests.rows import START, at, dicts, episode, event, frame, values
+from tests.rows import START, at, dicts, episode, event, frame, values, write_snapshot
 
 
 def covers(fault, row, kind):
@@ -65,11 +66,31 @@ def test_generated_traffic_is_healthy(spark):
 
 
 def test_a_drill_catches_every_minute_of_a_planted_fault(spark):
-    faults = [episode(1, 70, 73, "search", LATENCY_SPIKE), episode(2, 80, 84, "payments")]
+    planted = [episode(1, 70, 73, "search", LATENCY_SPIKE), episode(2, 80, 84, "payments")]
     events = synthetic_events(spark, 90 * 600, START)
-    report = fault_drill(events, frame(spark, EPISODES, faults), default_slas(spark))
+    report = fault_drill(events, frame(spark, EPISODES, planted), default_slas(spark))
     drilled = report.where("hits + misses > 0")
     assert values(drilled, "service", "anomaly_type", "hits", "misses") == [
         ("payments", ERROR_SURGE, 4, 0),
         ("search", LATENCY_SPIKE, 3, 0),
     ]
+
+
+def test_the_drill_plans_on_a_snapshot_worked_out_by_hand(spark, tmp_path):
+    traffic = {0: 10, 1: 10, 2: 9, 3: 10}
+    requests = [event(minute + 0.5) for minute, count in traffic.items() for _ in range(count)]
+    tables = {EVENTS.name: requests, EPISODES.name: [episode(1, 1, 3, kind=LATENCY_SPIKE)]}
+    data_dir = write_snapshot(tmp_path, tables)
+
+    injected = faults.inject_faults(spark, data_dir)
+    slowed = injected.where("new_latency_ms BETWEEN 750 AND 1500")
+    assert values(slowed, "event_time") == [at(1.5)] * 10 + [at(2.5)] * 9
+    assert injected.where("new_latency_ms = 100").count() == 20
+    assert set(values(injected, "new_status_code")) == {200}
+
+    # The second faulty minute has too few requests for any rule to fire.
+    verdicts = "anomaly_type", "hits", "false_alarms", "misses", "quiet"
+    assert values(faults.fault_drill(spark, data_dir), *verdicts) == [
+        (ERROR_SURGE, 0, 0, 0, 4),
+        (LATENCY_SPIKE, 1, 0, 1, 2),
+    ]

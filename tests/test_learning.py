@@ -16,7 +16,7 @@ from signalframe.plans.learning_sql import LABELLED_MINUTES, PREVIOUS_COUNTS
 from signalframe.schemas import EPISODES, METRICS
 from signalframe.sources.snapshot import Snapshot
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import START, at, dicts, episode, frame, metric, values
+from tests.rows import START, at, dicts, episode, frame, metric, numbered, values, write_snapshot
 
 HELD_OUT = "window_start >= '2025-03-10 00:00:00Z'"
 
@@ -109,6 +109,17 @@ def test_the_model_is_compared_with_the_rules_on_the_same_minutes(spark, sample_
     assert reported["model"] == pytest.approx(f1_score)
 
 
+def test_the_scorecard_plan_counts_the_rules_as_worked_out_by_hand(spark, tmp_path):
+    slow = {-90, -89, -40, 1, 2, 8}
+    minutes = [metric(each, latency=900.0 if each in slow else 100.0) for each in range(-120, 10)]
+    episodes = [episode(1, -90, -88), episode(2, -40, -39), episode(3, 1, 5)]
+    tables = {"service_metrics": numbered(minutes), "fault_episodes": episodes}
+    card = learning.detector_scorecard(spark, write_snapshot(tmp_path, tables))
+    figures = {row.detector: tuple(row)[1:] for row in card.collect()}
+    assert figures["rules"] == pytest.approx((2, 1, 2, 5, 2 / 3, 1 / 2, 4 / 7))
+    assert sum(figures["model"][:4]) == 10
+
+
 def test_outlier_scores_rank_faults_first_without_seeing_them(spark, sample_dir):
     scores = learning.outlier_scores(spark, sample_dir)
     assert_same_rows(scores.drop("outlier_score"), run_sql(LABELLED_MINUTES, sample_dir))
