@@ -4,22 +4,24 @@ import argparse
 import importlib
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import fields
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.functions.time import DAY, EPOCH, MINUTE, since_epoch, utc_now
-from signalframe.jobs import detection, events, maintenance, metrics, narration, reports
+from signalframe.functions.time import DAY, EPOCH, MINUTE, SECOND, since_epoch, utc_now
+from signalframe.jobs import backup, detection, events, maintenance, metrics, narration, reports
 from signalframe.jobs.end_to_end import events_to_incidents
 from signalframe.operators.dashboard import RANGE_HOURS
 from signalframe.operators.drills import synthetic_events, with_faults
 from signalframe.operators.rules import default_slas
 from signalframe.schemas import CORE_TABLES, EPISODES, EVENTS, SLAS, UPDATES, TableSpec
-from signalframe.session import ROCKSDB_STATE, build_session
+from signalframe.session import build_session
 from signalframe.settings import (
     BACKLOG_POLICY,
     DEFAULT_RULES,
     LIVE_POLICY,
+    MAX_CLOCK_LEAD,
     RETENTION,
     CallPolicy,
     Rules,
@@ -29,7 +31,13 @@ from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.store import Store, StoreMissingError
 from signalframe.sources.topics import topic_at
 from signalframe.streaming.ingestion import INGESTION_INTERVAL, start_ingestion
-from signalframe.streaming.live import start_alerting, start_housekeeping, start_live_services
+from signalframe.streaming.live import (
+    Cadence,
+    start_alerting,
+    start_housekeeping,
+    start_live_services,
+)
+from signalframe.streaming.narration import CHECK_INTERVAL, start_timed_narration
 from signalframe.streaming.running import BACKLOG_ONLY, wait_for
 
 Arguments = argparse.Namespace
@@ -53,8 +61,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("signalframe").setLevel(logging.INFO)
     try:
-        result = args.command(spark or build_session(args.master, ROCKSDB_STATE), args)
-    except (StoreMissingError, FileExistsError) as error:
+        result = args.command(spark or build_session(args.master), args)
+    except (StoreMissingError, FileExistsError, backup.BackupError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if result is not None:
         result.show(args.show, truncate=100)
@@ -82,8 +90,9 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn a topic's messages into stored minute metrics."""
-    store, every = Store.open(spark, args.store), BACKLOG_ONLY if args.once else INGESTION_INTERVAL
-    wait_for(*start_ingestion(topic_at(args.topic).stream(spark), store, args.checkpoint, every))
+    store, every = Store.open(spark, args.store), BACKLOG_ONLY if args.once else args.every
+    messages = _messages(spark, args)
+    wait_for(*start_ingestion(messages, store, args.checkpoint, every, max_lead=MAX_CLOCK_LEAD))
 
 
 def merge_updates(spark: SparkSession, args: Arguments) -> None:
@@ -122,6 +131,12 @@ def narrate(spark: SparkSession, args: Arguments) -> DataFrame:
     return narration.narrate_incidents(store, _model(args), args.as_of, policy)
 
 
+def narrate_timed(spark: SparkSession, args: Arguments) -> None:
+    """Explain the last day's pending anomalies at every check, until stopped."""
+    store, policy = Store.open(spark, args.store), _policy(args, LIVE_POLICY)
+    wait_for(start_timed_narration(store, _model(args), args.checkpoint, args.every, policy))
+
+
 def narrate_backlog(spark: SparkSession, args: Arguments) -> DataFrame:
     """Explain every anomaly that has no summary."""
     store, policy = Store.open(spark, args.store), _policy(args, BACKLOG_POLICY)
@@ -129,9 +144,12 @@ def narrate_backlog(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the dashboard's headline figures, and optionally write its panels."""
+    """Show the dashboard's headline figures, and optionally write its panels and views."""
     panels = reports.refresh_dashboard(Store.open(spark, args.store), args.as_of, args.hours)
-    return panels.deliver(args.out) if args.out else panels.headline()
+    if not args.out:
+        return panels.headline()
+    panels.deliver_views(args.out)
+    return panels.deliver(args.out)
 
 
 def health(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -145,10 +163,25 @@ def maintain(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.maintain(store, args.as_of, args.retention_days * DAY)
 
 
+def back_up(spark: SparkSession, args: Arguments) -> None:
+    """Copy the store's three tables to a new folder."""
+    backup.back_up(Store.open(spark, args.store), args.backup)
+
+
+def compare(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the rows that were lost, altered or added since a backup."""
+    return backup.damage_report(Store.open(spark, args.store), args.backup).orderBy(backup.DAY_KEY)
+
+
+def restore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Make the store's three tables equal a backup again, discarding all later changes."""
+    return backup.restore(Store.open(spark, args.store), args.backup).orderBy(backup.DAY_KEY)
+
+
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take a topic's backlog all the way to incident summaries, creating the store if need be."""
     return events_to_incidents(
-        topic_at(args.topic).stream(spark),
+        _messages(spark, args),
         Store.create(spark, args.store),
         _slas(spark, args),
         _model(args),
@@ -161,19 +194,21 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
 def live(spark: SparkSession, args: Arguments) -> None:
     """Run ingestion, detector and narrator side by side until stopped."""
     store = Store.open(spark, args.store)
+    cadence = Cadence(*[getattr(args, f"{service.name}_every") for service in fields(Cadence)])
     services = start_live_services(
-        topic_at(args.topic).stream(spark),
+        _messages(spark, args),
         store,
         _slas(spark, args),
         _model(args),
         args.checkpoint,
+        cadence,
         rules=_rules(args),
         policy=_policy(args, LIVE_POLICY),
     )
     if args.alerting:
-        services += start_alerting(store, args.checkpoint)
+        services += start_alerting(store, args.checkpoint, cadence)
     if args.housekeeping:
-        services += start_housekeeping(store, args.checkpoint)
+        services += start_housekeeping(store, args.checkpoint, cadence)
     wait_for(*services)
 
 
@@ -208,7 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = add(init, _store_option)
     options.add_argument("--snapshot", help="folder of exported tables to load new tables from")
-    options.add_argument("--period-minutes", type=int, default=60, help="span of a partition")
+    options.add_argument("--period-minutes", type=int, default=1440, help="longest partition")
 
     options = add(publish, _topic_option, _time_option)
     source = options.add_mutually_exclusive_group(required=True)
@@ -218,7 +253,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--faults", help="Parquet table of fault episodes to inject")
     options.add_argument("--seed", type=int, default=0)
 
-    options = add(ingest, _store_option, _topic_option, _checkpoint_option)
+    options = add(ingest, _store_option, _stream_options, _checkpoint_option)
+    _interval_option(options, "--every", INGESTION_INTERVAL)
     options.add_argument("--once", action="store_true", help="work off the backlog, then stop")
 
     options = add(merge_updates, _store_option, _time_option)
@@ -233,6 +269,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(narrate, _store_option, _time_option, _model_options)
     add(narrate_backlog, _store_option, _time_option, _model_options)
 
+    options = add(narrate_timed, _store_option, _checkpoint_option, _model_options)
+    _interval_option(options, "--every", CHECK_INTERVAL)
+
     options = add(dashboard, _store_option, _time_option, _output_option)
     options.add_argument("--hours", type=int, choices=RANGE_HOURS)
     options.set_defaults(hours=reports.DEFAULT_RANGE_HOURS)
@@ -242,11 +281,16 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(maintain, _store_option, _time_option)
     options.add_argument("--retention-days", type=int, default=RETENTION.days)
 
-    add(run, _store_option, _topic_option, _time_option, _rule_options, _model_options)
+    for command in (back_up, compare, restore):
+        add(command, _store_option).add_argument("--backup", required=True, help="backup folder")
+
+    add(run, _store_option, _stream_options, _time_option, _rule_options, _model_options)
 
     options = add(
-        live, _store_option, _topic_option, _checkpoint_option, _rule_options, _model_options
+        live, _store_option, _stream_options, _checkpoint_option, _rule_options, _model_options
     )
+    for service in fields(Cadence):
+        _interval_option(options, f"--{service.name}-every", service.default)
     options.add_argument(
         "--alerting", action="store_true", help="also keep notifications, feed and silence alerts"
     )
@@ -276,6 +320,19 @@ def _topic_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--topic", required=True, help="kafka://SERVERS/NAME, or a folder")
 
 
+def _stream_options(options: argparse.ArgumentParser) -> None:
+    _topic_option(options)
+    options.add_argument("--batch-limit", type=int, help="most messages, or files, in one batch")
+
+
+def _interval_option(options: argparse.ArgumentParser, flag: str, default: timedelta) -> None:
+    def seconds(text: str) -> timedelta:
+        return float(text) * SECOND
+
+    hint = f"default {default // SECOND}"
+    options.add_argument(flag, type=seconds, default=default, metavar="SECONDS", help=hint)
+
+
 def _checkpoint_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--checkpoint", required=True, help="shared folder to resume from")
 
@@ -323,6 +380,10 @@ def _read(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(path)
 
 
+def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
+    return topic_at(args.topic, args.batch_limit).stream(spark)
+
+
 def _slas(spark: SparkSession, args: Arguments) -> DataFrame:
     return _read(spark, SLAS, args.slas) if args.slas else default_slas(spark)
 

@@ -34,47 +34,55 @@ def usual_message_time(payload: Column) -> Column:
     return F.regexp_extract(payload, _USUAL_MESSAGE, 1)
 
 
-def quick_parse(payload: Column) -> Column:
+def seal_of(payload: Column) -> Column:
+    """A text that the payload cannot contain, which the three steps of a parse share."""
+    return F.xxhash64(payload).cast("string")
+
+
+def quick_parse(payload: Column, seal: Column) -> Column:
     """Parse a payload with the expected field types, which settles nearly every message."""
-    return _parse(payload, "int")
+    return _parse(payload, seal, "int")
 
 
-def careful_parse(payload: Column, quick: Column) -> Column:
+def careful_parse(payload: Column, seal: Column, quick: Column) -> Column:
     """Parse again, with any type allowed for the numbers, where ``quick_parse`` hit an error.
 
     The parser can recover from some broken strings, so the payload's syntax is checked as well.
     """
     deserves_retry = quick["unparsed"].isNotNull() & F.json_object_keys(payload).isNotNull()
-    return F.when(deserves_retry, _parse(payload, "variant"))
+    return F.when(deserves_retry, _parse(payload, seal, "variant"))
 
 
-def event_fields(quick: Column, careful: Column) -> Column:
+def event_fields(seal: Column, quick: Column, careful: Column) -> Column:
     """A struct of the five fields, the time still as text; null unless the payload is one object.
 
     A number that is no 32-bit integer becomes null and leaves the other fields alone.
     """
-    loose = _only_item(careful)
+    loose = _only_item(careful, seal)
     texts = [loose[name].alias(name) for name in _TEXT_FIELDS]
     numbers = [_json_int(loose[name]).alias(name) for name in _NUMBER_FIELDS]
-    return F.when(quick["unparsed"].isNull(), _only_item(quick)).when(
+    return F.when(quick["unparsed"].isNull(), _only_item(quick, seal)).when(
         loose.isNotNull(), F.struct(*texts, *numbers)
     )
 
 
-def _parse(payload: Column, number_type: str) -> Column:
-    """Parse the payload as the first item of a two-item list.
+def _parse(payload: Column, seal: Column, number_type: str) -> Column:
+    """Parse the payload as the middle item of a three-item list, between two seals.
 
     ``from_json`` ignores whatever follows the first value; inside a list, such text is an error.
+    A payload that closes the list itself cannot supply the seals on both sides, its own hash.
     """
     fields = [f"{name} string" for name in _TEXT_FIELDS]
     fields += [f"{name} {number_type}" for name in _NUMBER_FIELDS]
-    layout = f"items array<struct<{', '.join(fields)}>>, unparsed string"
-    return F.from_json(join_text('{"items":[', payload, ",null]}"), layout, _STRICT_JSON)
+    layout = f"items array<struct<{', '.join(fields)}, seal string>>, unparsed string"
+    wrapped = join_text('{"items":[{"seal":"', seal, '"},', payload, ',{"seal":"', seal, '"}]}')
+    return F.from_json(wrapped, layout, _STRICT_JSON)
 
 
-def _only_item(parsed: Column) -> Column:
+def _only_item(parsed: Column, seal: Column) -> Column:
     items = parsed["items"]
-    return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+    is_sealed = (F.get(items, 0)["seal"] == seal) & (F.get(items, 2)["seal"] == seal)
+    return F.when((F.size(items) == 3) & is_sealed, F.get(items, 1).dropFields("seal"))
 
 
 def _json_int(value: Column) -> Column:

@@ -13,12 +13,11 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# The parts of an ISO-8601 date and time in the extended format.
-_TO_THE_MINUTE = r"(\d{4}-\d\d-\d\dT\d\d:\d\d)"
-_SECONDS = r"(:\d\d(?:\.\d+)?)"
+# An ISO-8601 date and time: complete in the extended format, and in that or the basic format.
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
-_COMPLETE_TIME = rf"\A{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"
-_ANY_TIME = rf"\A{_TO_THE_MINUTE}{_SECONDS}?{_ZONE}?\z"
+_COMPLETE_TIME = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
+_EXTENDED_TIME = rf"\A(\d{{4}})-(\d\d)-(\d\d)T(\d\d):(\d\d)(?::(\d\d(?:[.,]\d+)?))?{_ZONE}?\z"
+_BASIC_TIME = rf"\A(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:[.,]\d+)?)?{_ZONE}?\z"
 
 _TEXT_LENGTHS = {"minute": len("yyyy-MM-dd HH:mm"), "second": len("yyyy-MM-dd HH:mm:ss")}
 
@@ -77,12 +76,13 @@ def parse_time(text: Column) -> Column:
     A bare cast would also accept ``2025`` or ``10:30`` and would apply the session's zone.
     """
 
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ANY_TIME, group)
-        return F.when(found != "", found).otherwise(default)
+    def completed(pattern: str) -> Column:
+        spelled = F.translate(F.regexp_replace(text, pattern, "$1-$2-$3T$4:$5:<$6>[$7]"), ",", ".")
+        filled = F.replace(F.replace(spelled, F.lit("<>"), F.lit("00")), F.lit("[]"), F.lit("Z"))
+        return F.when(text.rlike(pattern), F.translate(filled, "<>[]", ""))
 
-    completed = F.concat(part(1, ""), part(2, ":00"), part(3, "Z"))
-    zoned = F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ANY_TIME), completed)
+    as_given = F.when(text.rlike(_COMPLETE_TIME), text)
+    zoned = F.coalesce(as_given, completed(_EXTENDED_TIME), completed(_BASIC_TIME))
     return zoned.try_cast("timestamp")
 
 

@@ -36,6 +36,6 @@ def events_to_incidents(
 
 
 def explained_anomalies(store: Store) -> DataFrame:
-    """The stored anomalies that have a summary, each with its text."""
+    """The stored anomalies with their ``summary``, null as long as the model has given none."""
     texts = store.summaries.read().select(F.col("anomaly_id").alias("id"), "summary")
-    return store.anomalies.read().join(texts, "id")
+    return store.anomalies.read().join(texts, "id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from signalframe.functions.time import instant
 from signalframe.operators.joins import union_all
 from signalframe.operators.quality import CHECKED_SPAN, quality_report
-from signalframe.schemas import CORE_TABLES
+from signalframe.schemas import CORE_TABLES, METRICS
 from signalframe.session import literal_rows, run_together
 from signalframe.settings import RETENTION
 from signalframe.side_tables import EXPIRING_TABLES
@@ -26,7 +26,7 @@ _STATISTICS = (
 
 def expire_metrics(store: Store, as_of: datetime, retention: timedelta = RETENTION) -> Deletion:
     """Delete the metric rows whose window began more than ``retention`` ago."""
-    return store.metrics.delete(F.col("window_start") < instant(as_of - retention))
+    return store.metrics.expire(as_of - retention)
 
 
 def expire_incidents(
@@ -37,15 +37,19 @@ def expire_incidents(
     An open anomaly stays however old it is. Nothing cascades.
     """
     limit = instant(as_of - retention)
-    summaries = store.summaries.delete(F.col("created_at") < limit)
+    summaries = store.summaries.expire(as_of - retention)
     anomalies = store.anomalies.delete(F.col("resolved") & (F.col("resolved_at") < limit))
     return {"anomalies": anomalies, "summaries": summaries}
 
 
 def expire_side_tables(store: Store, as_of: datetime, retention: timedelta = RETENTION) -> None:
-    """Delete the old rows of the logs that jobs have left in the store."""
+    """Delete the old rows of the logs that jobs have left in the store.
+
+    A log that streams follow loses whole hours only. Rewriting the rest of an hour would deliver
+    those rows again, and the detector would judge them without their expired baselines.
+    """
     for spec in filter(store.has, EXPIRING_TABLES):
-        store.table(spec).delete(F.col(spec.time_column) < instant(as_of - retention))
+        store.table(spec).expire(as_of - retention)
 
 
 def maintain(store: Store, as_of: datetime, retention: timedelta = RETENTION) -> DataFrame:
@@ -54,8 +58,9 @@ def maintain(store: Store, as_of: datetime, retention: timedelta = RETENTION) ->
     Returns one row: the bad rows found, which never fail the run, and each table's deleted and
     kept rows.
     """
-    recent = store.metrics.read(since=as_of - CHECKED_SPAN)
-    figures = quality_report(recent, as_of, ["scoped"]).drop("check_mode").first().asDict()
+    with store.locked(METRICS):
+        recent = store.metrics.read(since=as_of - CHECKED_SPAN)
+        figures = quality_report(recent, as_of, ["scoped"]).drop("check_mode").first().asDict()
     expiries = [partial(job, store, as_of, retention) for job in (expire_metrics, expire_incidents)]
     metrics, incidents = run_together(store.spark, expiries)
     for name, deletion in {"metrics": metrics, **incidents}.items():

@@ -12,16 +12,18 @@ from signalframe.schemas import MEASURES, WINDOW_KEY
 from signalframe.session import run_together
 from signalframe.side_tables import REJECTED_UPDATES
 from signalframe.sources.store import Store
+from signalframe.sources.tables import Staged
 
 
-def upsert_metrics(store: Store, windows: DataFrame, as_of: datetime) -> list[int]:
+def upsert_metrics(store: Store, windows: DataFrame | Staged, as_of: datetime) -> Staged:
     """Store each window's present state; it replaces the stored measures and never adds to them.
 
     A stored window keeps its id, end and creation time. A new one is created ``as_of``. Returns
-    the slots that were written to.
+    the rows that were written.
     """
-    rows = windows.where(is_storable()).drop("id").withColumn("created_at", instant(as_of))
-    return store.metrics.upsert(rows, replace=list(MEASURES))
+    rows, slots = store.metrics.stage(windows)
+    rows = rows.where(is_storable()).drop("id").withColumn("created_at", instant(as_of))
+    return store.metrics.upsert(Staged(rows, slots), replace=list(MEASURES))
 
 
 def merge_updates(store: Store, updates: DataFrame, as_of: datetime) -> None:

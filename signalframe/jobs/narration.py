@@ -2,18 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from signalframe.lineage import checkpoint
 from signalframe.operators.inference import generate_text
-from signalframe.operators.narration import (
-    as_summaries,
-    build_prompts,
-    newest_first,
-    pending_anomalies,
-    unexplained,
+from signalframe.operators.narration import as_summaries, build_prompts, newest_first, unexplained
+from signalframe.settings import (
+    BACKLOG_POLICY,
+    LIVE_POLICY,
+    NARRATION_LOOKBACK,
+    NARRATION_PASS_SIZE,
+    CallPolicy,
 )
-from signalframe.settings import BACKLOG_POLICY, LIVE_POLICY, NARRATION_PASS_SIZE, CallPolicy
 from signalframe.sources.models import LanguageModel
 from signalframe.sources.store import Store
 from signalframe.sources.tables import Table
@@ -27,7 +28,8 @@ def narrate_incidents(
     pass_size: int = NARRATION_PASS_SIZE,
 ) -> DataFrame:
     """One narrator pass over the newest pending anomalies. Returns the appended summaries."""
-    pending = pending_anomalies(store.anomalies.read(), store.summaries.read(), as_of)
+    recent = store.anomalies.read(as_of - NARRATION_LOOKBACK, by="detected_at")
+    pending = unexplained(recent, store.summaries.read().where(among_ids(recent.select("id"))))
     return _narrate(store, pending.orderBy(*newest_first()).limit(pass_size), model, as_of, policy)
 
 
@@ -39,6 +41,12 @@ def narrate_backlog(
     return _narrate(store, backlog, model, as_of, policy)
 
 
+def among_ids(ids: DataFrame) -> Column:
+    """Whether ``anomaly_id`` is in the range of some ids, by which a scan skips old summaries."""
+    lowest, highest = ids.toDF("id").agg(F.min("id"), F.max("id")).first()
+    return F.col("anomaly_id").between(lowest, highest)
+
+
 def prompts_for(anomalies: DataFrame, metrics: Table) -> DataFrame:
     """``build_prompts``, reading only those hours of the metrics that the anomalies fall in."""
     staged, slots = metrics.stage(anomalies)

@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.time import HOUR, instant
+from signalframe.lineage import checkpoint
 from signalframe.operators import dashboard
-from signalframe.operators.health import health_report
+from signalframe.operators.health import (
+    DETECTION_ACTIVE_WITHIN,
+    FRESH_WITHIN,
+    health_report,
+    table_counts,
+)
+from signalframe.schemas import ANOMALIES, CORE_TABLES, METRICS
 from signalframe.session import run_together
 from signalframe.side_tables import HEALTH_REPORTS
 from signalframe.sources.store import Store
@@ -28,17 +35,36 @@ class Dashboard:
     def headline(self) -> DataFrame:
         return dashboard.headline(self.metrics, self.anomalies, self.incidents)
 
+    def views(self) -> dict[str, DataFrame]:
+        """What the dashboard draws from the panels. Listing and cards keep their order."""
+        card_facts = ["created_at", "service", "severity"]
+        return {
+            "series": dashboard.metric_series(self.metrics, ["id"]),
+            "timeline": dashboard.anomaly_timeline(self.anomalies),
+            "listing": dashboard.anomaly_listing(self.anomalies, ["detected_at"]),
+            "cards": dashboard.incident_cards(self.incidents, card_facts),
+        }
+
     def deliver(self, destination: str) -> DataFrame:
         """Write the panels and the headline to new folders below ``destination``.
 
         Returns the headline as written.
         """
-        spark = self.metrics.sparkSession
-        parts = {panel.name: getattr(self, panel.name) for panel in fields(self)}
-        parts["headline"] = self.headline()
-        writes = [partial(parts[name].write.parquet, f"{destination}/{name}") for name in parts]
-        run_together(spark, writes)
-        return spark.read.schema(parts["headline"].schema).parquet(f"{destination}/headline")
+        panels = {panel.name: getattr(self, panel.name) for panel in fields(self)}
+        return _delivered({**panels, "headline": self.headline()}, destination)["headline"]
+
+    def deliver_views(self, destination: str) -> dict[str, DataFrame]:
+        """Write the ``views`` to new folders below ``destination``; returns them as written."""
+        return _delivered(self.views(), destination)
+
+
+def _delivered(parts: dict[str, DataFrame], destination: str) -> dict[str, DataFrame]:
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{destination}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{destination}/{name}")
+
+    spark = next(iter(parts.values())).sparkSession
+    return dict(zip(parts, run_together(spark, [partial(write, *part) for part in parts.items()])))
 
 
 def refresh_dashboard(store: Store, as_of: datetime, hours: int = DEFAULT_RANGE_HOURS) -> Dashboard:
@@ -46,11 +72,13 @@ def refresh_dashboard(store: Store, as_of: datetime, hours: int = DEFAULT_RANGE_
     if hours not in dashboard.RANGE_HOURS:
         raise ValueError(f"hours must be one of {dashboard.RANGE_HOURS}")
     lookback = hours * HOUR
-    start, anomalies = as_of - lookback, store.anomalies.read()
+    start = as_of - lookback
+    detected, summaries = store.anomalies.read(start, by="detected_at"), store.summaries.read(start)
     return Dashboard(
         metrics=dashboard.recent_metrics(store.metrics.read(start), as_of, lookback),
-        anomalies=dashboard.recent_anomalies(anomalies, as_of, lookback),
-        incidents=dashboard.incident_feed(store.summaries.read(start), anomalies, as_of, lookback),
+        anomalies=dashboard.recent_anomalies(detected, as_of, lookback),
+        # A new summary may explain an anomaly of any age.
+        incidents=dashboard.incident_feed(summaries, store.anomalies.read(), as_of, lookback),
     )
 
 
@@ -59,7 +87,12 @@ def monitor_health(store: Store, as_of: datetime) -> DataFrame:
 
     Stale metrics and a quiet detector are reported, not raised.
     """
-    tables = store.metrics.read(), store.anomalies.read(), store.summaries.read()
+    counts = checkpoint(table_counts(*(store.table(spec).read_unlocked() for spec in CORE_TABLES)))
     reports = store.table(HEALTH_REPORTS)
-    reports.upsert(health_report(*tables, as_of).withColumn("checked_at", instant(as_of)))
+    with store.locked(METRICS, ANOMALIES):
+        metrics = store.metrics.read(as_of - FRESH_WITHIN)
+        anomalies = store.anomalies.read(as_of - DETECTION_ACTIVE_WITHIN, by="detected_at")
+        report = health_report(metrics, anomalies, counts, as_of)
+        staged = reports.stage(report.withColumn("checked_at", instant(as_of)))
+    reports.upsert(staged)
     return reports.read(since=as_of).where(F.col("checked_at") == instant(as_of)).drop("checked_at")

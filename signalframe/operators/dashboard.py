@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from signalframe.functions.messages import to_json_object
@@ -28,7 +28,7 @@ UNKNOWN_MARKER = "⚪"
 def recent_metrics(metrics: DataFrame, as_of: datetime, lookback: timedelta = HOUR) -> DataFrame:
     """The metric rows in range, newest first."""
     recent = metrics.where(is_recent("window_start", as_of, lookback))
-    shown = recent.drop("id", "p50_latency_ms", "created_at")
+    shown = recent.drop("p50_latency_ms", "created_at")
     return shown.orderBy(F.desc("window_start"), "service")
 
 
@@ -53,9 +53,10 @@ def incidents(summaries: DataFrame, anomalies: DataFrame) -> DataFrame:
     return summaries.join(kinds, "anomaly_id").select(*own, "severity", "anomaly_type")
 
 
-def metric_series(metrics: DataFrame) -> DataFrame:
+def metric_series(metrics: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per metric row and charted series. A null keeps its row, so a chart shows the gap."""
-    return metrics.unpivot(("service", "window_start"), CHARTED_SERIES, "series", "series_value")
+    point = [*keep, "service", "window_start"]
+    return metrics.unpivot(point, CHARTED_SERIES, "series", "series_value")
 
 
 def anomaly_timeline(anomalies: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def anomaly_timeline(anomalies: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_listing(anomalies: DataFrame) -> DataFrame:
+def anomaly_listing(anomalies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The anomalies as table rows, with a readable time and a colour by severity."""
     return anomalies.select(
         "id",
@@ -83,10 +84,11 @@ def anomaly_listing(anomalies: DataFrame) -> DataFrame:
         "description",
         "resolved",
         look_up("severity", ROW_COLORS).alias("highlight"),
+        *keep,
     )
 
 
-def incident_cards(feed: DataFrame) -> DataFrame:
+def incident_cards(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rows of ``incidents`` or ``incident_feed`` as display cards."""
     marker = look_up("severity", CARD_MARKERS, UNKNOWN_MARKER)
     subject = join_text(F.col("service"), " - ", F.col("anomaly_type"))
@@ -101,6 +103,27 @@ def incident_cards(feed: DataFrame) -> DataFrame:
         "possible_causes",
         "affected_metrics",
         "llm_model",
+        *keep,
+    )
+
+
+def stacked_views(views: Mapping[str, DataFrame]) -> DataFrame:
+    """The four views in one layout, with a row for everything that is drawn."""
+
+    def drawn(view: str, name: Column | None = None, **sources: str) -> DataFrame:
+        columns = [F.col(source).alias(role) for role, source in sources.items()]
+        name = F.lit(view) if name is None else name
+        return views[view].select(name.alias("view_name"), "id", "service", *columns)
+
+    finding = {"shown_at": "detected_at", "severity": "severity", "body": "description"}
+    parts = [
+        drawn("series", F.col("series"), shown_at="window_start", amount="series_value"),
+        drawn("timeline", **finding, amount="severity_size", color="color", label="anomaly_type"),
+        drawn("listing", **finding, color="highlight", label="detected_text"),
+        drawn("cards", shown_at="created_at", severity="severity", label="title", body="summary"),
+    ]
+    return union_all(parts).select(
+        "view_name", "id", "shown_at", "service", "severity", "amount", "color", "label", "body"
     )
 
 

@@ -1,9 +1,7 @@
 """Raw messages to typed events and back, and the state of the topic that carries them."""
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +9,11 @@ from signalframe.functions.messages import (
     careful_parse,
     event_fields,
     quick_parse,
+    seal_of,
     to_json_object,
     usual_message_time,
 )
-from signalframe.functions.time import instant, parse_time, seconds_between
+from signalframe.functions.time import instant, parse_time, seconds_between, shift_time
 from signalframe.operators.joins import join_on_hot_key
 from signalframe.schemas import EVENTS, MESSAGES
 from signalframe.settings import ALLOWED_LATENESS, FIRST_ERROR_STATUS
@@ -32,59 +31,54 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(to_json_object(*EVENTS.columns).alias("payload"))
 
 
-def parse_events(messages: DataFrame) -> DataFrame:
+def parse_events(messages: DataFrame, max_lead: timedelta | None = None) -> DataFrame:
     """Add the event fields and ``is_error`` to every message. Bad input gives nulls, no failure.
 
-    ``reason`` says why a message cannot enter any metric window and is null for a usable one.
+    ``reason`` says why a message cannot enter any metric window and is null for a usable one. With
+    ``max_lead``, an event dated further than that after its ``received_at`` is unusable too.
     """
-    payload, quick, fields = F.col("payload"), F.col("_quick"), F.col("_fields")
+    payload, seal, quick, fields = map(F.col, ("payload", "_seal", "_quick", "_fields"))
     event = fields.withField("event_time", parse_time(fields["event_time"]))
     reason = (
         F.when(fields.isNull(), "not_json_object")
         .when(F.col("event_time").isNull(), "bad_time")
         .when(F.col("service").isNull(), "no_service")
+        .when(_is_too_early(F.col("event_time"), max_lead), "future_time")
     )
     return (
-        messages.withColumn("_quick", quick_parse(payload))
-        .withColumn("_careful", careful_parse(payload, quick))
-        .withColumn("_fields", event_fields(quick, F.col("_careful")))
+        messages.withColumn("_seal", seal_of(payload))
+        .withColumn("_quick", quick_parse(payload, seal))
+        .withColumn("_careful", careful_parse(payload, seal, quick))
+        .withColumn("_fields", event_fields(seal, quick, F.col("_careful")))
         # Behind a generator, later filters cannot be pushed down with their own copy of the parse.
         .select("*", F.inline_outer(F.array(event)))
         .withColumns({"is_error": is_error().cast("int"), "reason": reason})
-        .drop("_quick", "_careful", "_fields")
+        .drop("_seal", "_quick", "_careful", "_fields")
     )
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
+def valid_events(messages: DataFrame, max_lead: timedelta | None = None) -> DataFrame:
     """The messages that have a time and a service, parsed."""
-    return parse_events(messages).where(F.col("reason").isNull()).drop("payload", "reason")
+    parsed = parse_events(messages, max_lead)
+    return parsed.where(F.col("reason").isNull()).drop("payload", "reason")
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
+def rejected_messages(messages: DataFrame, max_lead: timedelta | None = None) -> DataFrame:
     """The messages that ``valid_events`` leaves out, unchanged, each with its ``reason``.
 
     This runs next to ``valid_events`` on the same topic, so it avoids parsing everything again:
     a message in the usual layout with a real time is valid, and a pattern shows that for less.
     """
     time_text = F.explode_outer(F.array(usual_message_time(F.col("payload"))))
-    doubtful = messages.withColumn("_time", time_text).where(parse_time(F.col("_time")).isNull())
-    rejected = parse_events(doubtful).where(F.col("reason").isNotNull())
+    time = parse_time(F.col("_time"))
+    is_doubtful = time.isNull() | _is_too_early(time, max_lead)
+    doubtful = messages.withColumn("_time", time_text).where(is_doubtful)
+    rejected = parse_events(doubtful, max_lead).where(F.col("reason").isNotNull())
     return rejected.select(*MESSAGES.columns, "reason")
 
 
-def thin_out_copies(events: DataFrame) -> DataFrame:
-    """Drop the copies of a row that lie near it, without a shuffle.
-
-    On a stream, ``dropDuplicates`` has no such step of its own, so a producer stuck on one message
-    would send every copy of it to the same task.
-    """
-
-    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return events.mapInArrow(distinct_batches, events.schema)
+def _is_too_early(time: Column, max_lead: timedelta | None) -> Column:
+    return F.lit(False) if max_lead is None else time > shift_time("received_at", max_lead)
 
 
 def lateness_profile(messages: DataFrame, allowance: timedelta = ALLOWED_LATENESS) -> DataFrame:

@@ -41,14 +41,17 @@ def table_counts(metrics: DataFrame, anomalies: DataFrame, summaries: DataFrame)
 
 
 def health_report(
-    metrics: DataFrame, anomalies: DataFrame, summaries: DataFrame, as_of: datetime
+    metrics: DataFrame, anomalies: DataFrame, counts: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """One row with freshness, detection activity, table sizes and the active services' names."""
+    """One row with freshness, detection activity, the ``table_counts`` and the active services.
+
+    ``metrics`` and ``anomalies`` need to hold only their recent rows.
+    """
     names = F.sort_array(F.collect_list("service")).alias("active_services")
     return side_by_side(
         metrics_freshness(metrics, as_of),
         anomaly_activity(anomalies, as_of),
-        table_counts(metrics, anomalies, summaries),
+        counts,
         active_services(metrics, as_of).agg(names),
     )
 

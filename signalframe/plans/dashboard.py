@@ -24,6 +24,15 @@ def dashboard_refresh_job(
     return refresh_dashboard(store, as_of, hours).deliver(scratch_folder(spark, "dashboard"))
 
 
+def dashboard_views_job(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, hours: int = 24
+) -> DataFrame:
+    """Deliver a day's chart series, timeline, listing and cards; returns them in one layout."""
+    store = Snapshot(spark, data_dir).working_store(read_only=CORE_TABLES)
+    views = refresh_dashboard(store, as_of, hours).deliver_views(scratch_folder(spark, "views"))
+    return dashboard.stacked_views(views)
+
+
 def overview_by_range(
     spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
@@ -36,7 +45,7 @@ def recent_metrics(
     spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The last hour of minute metrics, newest first."""
-    return dashboard.recent_metrics(Snapshot(spark, data_dir).metrics, as_of)
+    return dashboard.recent_metrics(Snapshot(spark, data_dir).metrics, as_of).drop("id")
 
 
 def recent_anomalies(

@@ -96,3 +96,26 @@ LATEST_ANOMALIES = """
 SELECT id, detected_at, service, anomaly_type, severity FROM anomalies
 ORDER BY detected_at DESC NULLS LAST, id DESC LIMIT 5
 """
+
+DRAWN_ROWS = f"""
+SELECT view_name, id, shown_at, service, severity, amount, color, label, body FROM (
+    SELECT unnest(['request_count', 'error_rate', 'avg_latency_ms', 'p95_latency_ms']) AS view_name,
+        id, window_start AS shown_at, service,
+        unnest([request_count::DOUBLE, error_rate, avg_latency_ms, p95_latency_ms]) AS amount
+    FROM service_metrics
+    UNION ALL BY NAME
+    SELECT 'timeline' AS view_name, id, detected_at AS shown_at, service, severity,
+        severity_size::DOUBLE AS amount, color, anomaly_type AS label, description AS body
+    FROM ({ANOMALY_TIMELINE})
+    UNION ALL BY NAME
+    SELECT 'listing' AS view_name, id, detected_at AS shown_at, a.service, a.severity,
+        highlight AS color, detected_text AS label, a.description AS body
+    FROM ({ANOMALY_LISTING}) JOIN anomalies a USING (id)
+    UNION ALL BY NAME
+    SELECT 'cards' AS view_name, s.id, created_at AS shown_at, s.service, severity,
+        title AS label, s.summary AS body
+    FROM ({INCIDENT_CARDS}) c JOIN incident_summaries s ON s.id = c.id
+        JOIN anomalies a ON a.id = anomaly_id
+)
+WHERE shown_at >= TIMESTAMPTZ '2025-03-09 01:00:00Z'
+"""

@@ -1,16 +1,13 @@
-"""What the plans assume unless told otherwise: their points in time, model and stream sizing."""
+"""What the plans assume unless told otherwise: their points in time, model and stream settings."""
 
-import math
 from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from signalframe.schemas import TableSpec
-from signalframe.session import ROCKSDB_STATE, session_settings, shuffle_partitions
+from signalframe.session import ROCKSDB_STATE, session_settings
 from signalframe.settings import LIVE_POLICY, CallPolicy
 from signalframe.sources.models import LanguageModel, OllamaModel, TemplateModel
-from signalframe.sources.snapshot import Snapshot
 
 # When the stored tables were exported, and when the messages and updates after that are merged.
 SNAPSHOT_TIME = datetime(2025, 3, 10, 1, tzinfo=UTC)
@@ -24,14 +21,15 @@ DELIVERY_CUTS = (
 )
 CONSUMER_STOP = datetime(2025, 3, 10, 1, 40, tzinfo=UTC)
 
+# When a replay of the timed narrator makes its first check.
+FIRST_CHECK = datetime(2025, 3, 10, 0, 58, tzinfo=UTC)
+
 # Models learn from the minutes before this time and are judged on the later ones.
 TRAINING_END = datetime(2025, 3, 10, tzinfo=UTC)
 
 MODEL_URL_SETTING = "spark.signalframe.model.url"
 MODEL_NAME_SETTING = "spark.signalframe.model.name"
-
-STREAM_PARTITION_BYTES = 1024**2
-HEAP_STATE_BYTES = 256 * 1024**2
+PARTITIONS_SETTING = "spark.signalframe.streamPartitions"
 
 
 def offline_policy(spark: SparkSession, attempts: int | None) -> CallPolicy:
@@ -39,20 +37,17 @@ def offline_policy(spark: SparkSession, attempts: int | None) -> CallPolicy:
     return CallPolicy(spark.sparkContext.defaultParallelism, attempts, pause_seconds=0)
 
 
-def configured_model(spark: SparkSession) -> tuple[LanguageModel, CallPolicy]:
+def configured_model(
+    spark: SparkSession, policy: CallPolicy = LIVE_POLICY
+) -> tuple[LanguageModel, CallPolicy]:
     """The live model at ``spark.signalframe.model.url``, or the template without that setting."""
     url = spark.conf.get(MODEL_URL_SETTING, None)
     if not url:
         return TemplateModel(), offline_policy(spark, attempts=1)
-    return OllamaModel(url, spark.conf.get(MODEL_NAME_SETTING, OllamaModel.name)), LIVE_POLICY
-
+    return OllamaModel(url, spark.conf.get(MODEL_NAME_SETTING, OllamaModel.name)), policy
 
-def sized_for(snapshot: Snapshot, *inputs: TableSpec) -> AbstractContextManager[None]:
-    """Settings for streams over these tables, since adaptive execution cannot resize state.
 
-    Small inputs get fewer state partitions than the session's; large ones keep state in RocksDB.
-    """
-    spark, size = snapshot.spark, snapshot.size(*inputs)
-    partitions = min(shuffle_partitions(spark), max(2, math.ceil(size / STREAM_PARTITION_BYTES)))
-    state = ROCKSDB_STATE if size > HEAP_STATE_BYTES else {}
-    return session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions), **state})
+def stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """State in RocksDB, in ``spark.signalframe.streamPartitions`` parts or else one per core."""
+    partitions = spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    return session_settings(spark, {"spark.sql.shuffle.partitions": partitions, **ROCKSDB_STATE})

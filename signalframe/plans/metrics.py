@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalframe.jobs import metrics as jobs
 from signalframe.operators import metrics, traffic
 from signalframe.plans.defaults import MERGE_TIME
-from signalframe.schemas import EVENTS, MEASURES, METRICS, UPDATES, WINDOW_COLUMNS
+from signalframe.schemas import MEASURES, METRICS, WINDOW_COLUMNS
 from signalframe.sources.snapshot import Snapshot
 
 
@@ -22,7 +22,7 @@ def upsert_metrics(
 ) -> DataFrame:
     """The metrics table after merging the waiting revisions; ``prior_id`` is null for new rows."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(copy=[METRICS], fed_by=[UPDATES])
+    store = snapshot.working_store(copy=[METRICS])
     was_stored = F.col("id") <= store.metrics.last_id()
     jobs.merge_updates(store, snapshot.updates, as_of)
     return store.metrics.read().withColumn("prior_id", F.when(was_stored, F.col("id"))).drop("id")
@@ -33,7 +33,7 @@ def backfill_metrics(
 ) -> DataFrame:
     """The metrics table after repairing it from the archived requests, with each row's origin."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(copy=[METRICS], fed_by=[EVENTS])
+    store = snapshot.working_store(copy=[METRICS])
     repaired = jobs.backfill_metrics(store, snapshot.events, as_of)
     return repaired.select(*WINDOW_COLUMNS, *MEASURES, "origin")
 

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.functions.time import HOUR
 from signalframe.jobs import narration as jobs
 from signalframe.lineage import checkpoint
 from signalframe.operators import narration
@@ -46,7 +45,7 @@ def generate_narratives(
     """The answer of the ``configured_model`` for every pending anomaly, or why its call failed."""
     snapshot = Snapshot(spark, data_dir)
     pending = narration.pending_anomalies(snapshot.anomalies, snapshot.summaries, as_of)
-    prompts = jobs.prompts_for(pending, ReadOnlyTable(METRICS, HOUR, snapshot.metrics))
+    prompts = jobs.prompts_for(pending, ReadOnlyTable(METRICS, snapshot.metrics))
     outcomes = generate_text(prompts, *configured_model(spark))
     return checkpoint(outcomes.select("anomaly_id", "attempts", "llm_model", "response", "failure"))
 

@@ -11,15 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalframe.functions.time import instant
 from signalframe.jobs.end_to_end import events_to_incidents, explained_anomalies
 from signalframe.plans.defaults import (
     CONSUMER_STOP,
     DELIVERY_CUTS,
+    FIRST_CHECK,
     MERGE_TIME,
     SNAPSHOT_TIME,
     configured_model,
     offline_policy,
-    sized_for,
+    stream_settings,
 )
 from signalframe.schemas import (
     ANOMALIES,
@@ -29,12 +31,12 @@ from signalframe.schemas import (
     MESSAGES,
     METRICS,
     PERCENTILES,
-    REPLIES,
     SUMMARIES,
     UPDATES,
     WINDOW_COLUMNS,
     WINDOW_KEY,
 )
+from signalframe.settings import BACKLOG_POLICY
 from signalframe.side_tables import DISTINCT_METRICS, FIRST_FINDINGS, NARRATIONS, OUTBOX
 from signalframe.sources.models import RecordedModel
 from signalframe.sources.replay import Replay
@@ -47,7 +49,7 @@ from signalframe.streaming.ingestion import (
     start_window_updates,
 )
 from signalframe.streaming.live import Cadence, start_live_services
-from signalframe.streaming.narration import start_narration
+from signalframe.streaming.narration import CHECK_INTERVAL, start_narration, start_timed_narration
 from signalframe.streaming.notifications import start_notifications
 from signalframe.streaming.running import BACKLOG_ONLY, ManualClock, stopping, wait_for
 from signalframe.streaming.silence import silence_alerts, start_silence_alerts
@@ -72,9 +74,9 @@ def stream_metrics_job(
 ) -> DataFrame:
     """The metrics table after the ingestion job has worked off the topic's backlog."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(copy=[METRICS], fed_by=[MESSAGES])
+    store = snapshot.working_store(copy=[METRICS])
     messages, folder = snapshot.stream(MESSAGES), store.path("checkpoint")
-    with sized_for(snapshot, MESSAGES, METRICS):
+    with stream_settings(spark):
         wait_for(*start_ingestion(messages, store, folder, BACKLOG_ONLY, clock=ManualClock(as_of)))
     return store.metrics.read().drop("id")
 
@@ -84,10 +86,10 @@ def stream_metrics_restart(
 ) -> DataFrame:
     """The metrics of an ingestion job that was stopped once and resumed from its checkpoint."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(fed_by=[MESSAGES])
-    replay = Replay(snapshot.spread(MESSAGES), "received_at", [stopped_at])
+    store = snapshot.working_store()
+    replay = Replay(snapshot.messages, "received_at", [stopped_at])
     folder = store.path("checkpoint")
-    with sized_for(snapshot, MESSAGES):
+    with stream_settings(spark):
         for _ in replay:
             wait_for(*start_ingestion(replay.stream(), store, folder, BACKLOG_ONLY))
     return store.metrics.read().drop("id", *PERCENTILES, "created_at")
@@ -98,14 +100,14 @@ def stream_late_events(
 ) -> DataFrame:
     """The windows that each delivery changes: late events revise open ones, never closed ones."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(fed_by=[MESSAGES])
+    store = snapshot.working_store()
     revisions, folder = store.table(UPDATES), store.path("checkpoint")
 
     def log_changes(delivery: int, windows: DataFrame, _: int) -> None:
-        revisions.append(windows.withColumn("batch_id", F.lit(delivery)))
+        revisions.append_missing(windows.withColumn("batch_id", F.lit(delivery)))
 
-    replay = Replay(snapshot.spread(MESSAGES), "received_at", cuts)
-    with sized_for(snapshot, MESSAGES):
+    replay = Replay(snapshot.messages, "received_at", cuts)
+    with stream_settings(spark):
         for delivery in replay:
             log = partial(log_changes, delivery.number)
             wait_for(start_window_updates(replay.stream(), log, folder, BACKLOG_ONLY))
@@ -120,15 +122,13 @@ def stream_dedup_metrics(
 ) -> DataFrame:
     """Minute metrics in which a request counts once, in whichever delivery it is sent again."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(fed_by=[MESSAGES])
-    replay = Replay(snapshot.spread(MESSAGES), "received_at", cuts)
+    store = snapshot.working_store()
+    replay = Replay(snapshot.messages, "received_at", cuts)
     folder = store.path("checkpoint")
-    with sized_for(snapshot, MESSAGES):
+    with stream_settings(spark):
         for _ in replay:
-            wait_for(
-                start_distinct_metrics(replay.stream(), store, folder, BACKLOG_ONLY, lateness=None)
-            )
-    return store.table(DISTINCT_METRICS).read().drop("window_end", *PERCENTILES)
+            wait_for(start_distinct_metrics(replay.stream(), store, folder, BACKLOG_ONLY))
+    return store.table(DISTINCT_METRICS).read().drop("window_end")
 
 
 def stream_detection(
@@ -136,10 +136,10 @@ def stream_detection(
 ) -> DataFrame:
     """The anomalies found as the stored minutes arrive, with baselines that span deliveries."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(fed_by=[METRICS])
+    store = snapshot.working_store()
     replay = Replay.in_order(snapshot.metrics, "window_start", deliveries)
     folder = store.path("checkpoint")
-    with sized_for(snapshot, METRICS):
+    with stream_settings(spark):
         for _ in replay:
             wait_for(start_detection(replay.stream(), store, snapshot.slas, folder, BACKLOG_ONLY))
     return store.anomalies.read().select(*FINDING_COLUMNS)
@@ -150,10 +150,10 @@ def stream_first_findings(
 ) -> DataFrame:
     """For each window, the first of its waiting revisions that breaks a rule."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(copy=[ANOMALIES], read_only=[METRICS], fed_by=[UPDATES])
+    store = snapshot.working_store(copy=[ANOMALIES], read_only=[METRICS])
     replay = Replay.in_order(snapshot.updates, "batch_id", deliveries)
     folder, clock = store.path("checkpoint"), ManualClock(as_of)
-    with sized_for(snapshot, UPDATES, METRICS):
+    with stream_settings(spark):
         for _ in replay:
             wait_for(
                 start_revision_detection(
@@ -173,7 +173,7 @@ def stream_narration(
     model, policy = RecordedModel(snapshot.replies), offline_policy(spark, attempts=None)
     replay = Replay.in_order(snapshot.anomalies, "id", deliveries)
     folder, clock = store.path("checkpoint"), ManualClock(as_of)
-    with sized_for(snapshot, *CORE_TABLES, REPLIES):
+    with stream_settings(spark):
         for _ in replay:
             wait_for(
                 start_narration(
@@ -185,6 +185,34 @@ def stream_narration(
     return log.select("anomaly_id", "attempts", is_narrated, "reply_id", "llm_model", "response")
 
 
+def timed_narration_job(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = FIRST_CHECK, checks: int = 6
+) -> DataFrame:
+    """What became of each anomaly that the narrator asked about in some checks from ``as_of`` on.
+
+    It is ``narrated``, still ``pending``, or has ``expired`` from the lookback without an answer.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    store = snapshot.working_store(copy=[SUMMARIES], read_only=[METRICS, ANOMALIES])
+    model, policy = RecordedModel(snapshot.replies, keeps_failing=True), offline_policy(spark, 1)
+    folder, clock = store.path("checkpoint"), ManualClock(as_of)
+    with stream_settings(spark):
+        for number in range(checks):
+            clock.now = as_of + number * CHECK_INTERVAL
+            wait_for(start_timed_narration(store, model, folder, BACKLOG_ONLY, policy, clock=clock))
+    is_narrated, called_at = F.col("response").isNotNull(), F.col("called_at")
+    status = F.when(is_narrated, "narrated").when(called_at == instant(clock.now), "pending")
+    log = store.table(NARRATIONS).read()
+    return log.select(
+        "anomaly_id",
+        "attempts",
+        "first_called_at",
+        F.when(is_narrated, called_at).alias("narrated_at"),
+        "reply_id",
+        status.otherwise("expired").alias("status"),
+    )
+
+
 def stream_silence_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -194,10 +222,10 @@ def stream_silence_alerts(
 ) -> DataFrame:
     """The alerts for services that reported nothing for over two minutes, open ones included."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(fed_by=[METRICS])
+    store = snapshot.working_store()
     replay = Replay.in_order(snapshot.metrics.select(*WINDOW_COLUMNS), "window_start", deliveries)
     minutes, folder = replay.stream(), store.path("checkpoint")
-    with sized_for(snapshot, METRICS):
+    with stream_settings(spark):
         for delivery in replay:
             clock = ManualClock(min(delivery.end or as_of, as_of))
             wait_for(start_silence_alerts(minutes, store, folder, BACKLOG_ONLY, clock=clock))
@@ -211,7 +239,7 @@ def stream_incident_feed(spark: SparkSession, data_dir: str, *, deliveries: int
     summaries = Replay.in_order(snapshot.summaries, "created_at", deliveries)
     anomalies = Replay.in_order(snapshot.anomalies, "detected_at", deliveries)
     streams, folder = (summaries.stream(), anomalies.stream()), store.path("checkpoint")
-    with sized_for(snapshot, SUMMARIES, ANOMALIES):
+    with stream_settings(spark):
         for _ in zip(summaries, anomalies, strict=True):
             wait_for(start_incident_feed(*streams, store, folder, BACKLOG_ONLY))
     return read_incident_feed(store)
@@ -225,7 +253,7 @@ def stream_alert_notifications(
     store = snapshot.working_store()
     replay = Replay.in_order(snapshot.anomalies, "detected_at", deliveries)
     folder = store.path("checkpoint")
-    with sized_for(snapshot, ANOMALIES):
+    with stream_settings(spark):
         for _ in replay:
             wait_for(start_notifications(replay.stream(), store, folder, BACKLOG_ONLY))
     return store.table(OUTBOX).read()
@@ -234,11 +262,11 @@ def stream_alert_notifications(
 def events_to_incidents_job(
     spark: SparkSession, data_dir: str, *, as_of: datetime = MERGE_TIME
 ) -> DataFrame:
-    """The explained anomalies after running the whole chain on the topic and an empty store."""
+    """The anomalies and their summaries after the whole chain has run on an empty store."""
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(fed_by=[MESSAGES])
-    model, policy = configured_model(spark)
-    with sized_for(snapshot, MESSAGES):
+    store = snapshot.working_store()
+    model, policy = configured_model(spark, BACKLOG_POLICY)
+    with stream_settings(spark):
         incidents = events_to_incidents(
             snapshot.stream(MESSAGES), store, snapshot.slas, model, as_of, policy=policy
         )
@@ -258,17 +286,17 @@ def live_services_run(
     at the end of each delivery until all three have caught up with it.
     """
     snapshot = Snapshot(spark, data_dir)
-    store = snapshot.working_store(copy=CORE_TABLES, fed_by=[MESSAGES])
+    store = snapshot.working_store(copy=CORE_TABLES)
     is_new = F.col("id") > store.anomalies.last_id()
     model, policy = configured_model(spark)
-    replay = Replay(snapshot.spread(MESSAGES), "received_at", cuts)
+    replay = Replay(snapshot.messages, "received_at", cuts)
     folder, clock = store.path("checkpoint"), ManualClock(min(cuts, default=until))
     messages, slas = replay.stream(), snapshot.slas
-    with sized_for(snapshot, MESSAGES, *CORE_TABLES):
-        services = start_live_services(
+    with stream_settings(spark):
+        *services, timer = start_live_services(
             messages, store, slas, model, folder, REPLAY_CADENCE, policy=policy, clock=clock
         )
-        with stopping(*services):
+        with stopping(*services, timer):
             for delivery in replay:
                 clock.now = delivery.end or until
                 for service in services:

@@ -137,3 +137,28 @@ notified AS (
 SELECT id AS anomaly_id, service, anomaly_type, severity, detected_at, suppressed_before
 FROM notified JOIN ordered USING (service, anomaly_type, turn)
 """
+
+TIMED_NARRATIONS = f"""
+WITH calls AS (
+    SELECT id AS anomaly_id, checked_at,
+        row_number() OVER (PARTITION BY id ORDER BY checked_at) AS turn
+    FROM ({UNEXPLAINED}) JOIN generate_series(
+        TIMESTAMPTZ '2025-03-10 00:58:00Z', TIMESTAMPTZ '2025-03-10 01:03:00Z', INTERVAL 1 MINUTE
+    ) AS checks(checked_at) ON checked_at BETWEEN detected_at AND detected_at + INTERVAL 24 HOURS
+),
+answers AS (
+    SELECT anomaly_id, min(turn) AS turn, min(reply_id) AS reply_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY anomaly_id ORDER BY reply_id) AS turn
+        FROM ({TRIMMED_REPLIES})
+    ) WHERE response <> '' GROUP BY anomaly_id
+)
+SELECT anomaly_id, coalesce(max(turn) FILTER (reply_id IS NOT NULL), count(*)) AS attempts,
+    min(checked_at) AS first_called_at,
+    max(checked_at) FILTER (reply_id IS NOT NULL) AS narrated_at,
+    max(reply_id) AS reply_id,
+    CASE WHEN narrated_at IS NOT NULL THEN 'narrated'
+        WHEN max(checked_at) = TIMESTAMPTZ '2025-03-10 01:03:00Z' THEN 'pending'
+        ELSE 'expired' END AS status
+FROM calls LEFT JOIN answers USING (anomaly_id, turn)
+GROUP BY anomaly_id
+"""

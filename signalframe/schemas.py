@@ -10,7 +10,9 @@ class TableSpec:
 
     ``key`` is the natural key, ``time_column`` decides in which partition a stored row lies, and
     ``required`` lists the columns that should never be null. A ``sparse`` table gets few rows,
-    mostly by appends, and is partitioned by day however short the store's period is.
+    mostly by appends, and is partitioned by whole days; the days of its ``second_time_column``
+    subdivide those. A ``streamed`` table is a log that grows with every batch and that streams may
+    follow, so it is partitioned by hour and its files are never rewritten.
     """
 
     name: str
@@ -19,6 +21,8 @@ class TableSpec:
     time_column: str | None = None
     required: tuple[str, ...] = ()
     sparse: bool = False
+    second_time_column: str | None = None
+    streamed: bool = False
 
     @property
     def ddl(self) -> str:
@@ -100,6 +104,7 @@ UPDATES = TableSpec(
     key=("batch_id", *WINDOW_KEY),
     time_column="window_start",
     required=("batch_id", *WINDOW_COLUMNS, *_REQUIRED_MEASURES),
+    streamed=True,
 )
 
 ANOMALIES = TableSpec(
@@ -116,6 +121,7 @@ ANOMALIES = TableSpec(
     time_column="window_start",
     required=("id", *WINDOW_COLUMNS, "anomaly_type", "severity", "metric_name", "metric_value"),
     sparse=True,
+    second_time_column="detected_at",
 )
 
 SUMMARIES = TableSpec(

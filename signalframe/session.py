@@ -18,6 +18,7 @@ ROCKSDB_STATE = {
 }
 
 SESSION_DEFAULTS = {
+    **ROCKSDB_STATE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this type has Parquet statistics, so time filters skip row groups.
@@ -57,6 +58,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def run_with_settings(spark: SparkSession, statement: str, settings: Mapping[str, str]) -> None:
+    """Run one SQL command under settings that jobs on other threads do not see."""
+    # Wrapping the new session for Python would make it the default one.
+    session = spark._jsparkSession.newSession()
+    for name, value in settings.items():
+        session.conf().set(name, value)
+    session.sql(statement)
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Move a stream's batch into ``spark``, whose adaptive execution the stream's session lacks."""
+    columns = [F.lit(None).alias(name) for name in rows.columns]
+    return spark.range(0).limit(0).select(*columns).union(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -12,6 +12,9 @@ FIRST_ERROR_STATUS = 400
 ALLOWED_LATENESS = timedelta(minutes=2)
 RETENTION = timedelta(days=7)
 
+# A live event may be dated this far after its arrival. Any more would close the present windows.
+MAX_CLOCK_LEAD = ALLOWED_LATENESS
+
 # One narrator pass explains at most this many anomalies, none older than the lookback.
 NARRATION_PASS_SIZE = 5
 NARRATION_LOOKBACK = timedelta(minutes=10)

@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 from signalframe.schemas import (
+    EVENTS,
     FINDING_COLUMNS,
     FINDING_KEY,
     MEASURES,
     OUTCOME_COLUMNS,
+    PERCENTILES,
     UPDATES,
     WINDOW_COLUMNS,
     WINDOW_KEY,
@@ -14,12 +16,17 @@ from signalframe.schemas import (
 )
 
 # Revisions that lack a service or a mean latency and could not be merged.
-REJECTED_UPDATES = replace(UPDATES, name="rejected_updates", sparse=True)
+REJECTED_UPDATES = replace(UPDATES, name="rejected_updates", sparse=True, streamed=False)
+
+# Every distinct request so far, by which a message that is sent again is recognised.
+SEEN_REQUESTS = replace(
+    EVENTS, name="seen_requests", key=tuple(EVENTS.columns), time_column="event_time", streamed=True
+)
 
 # Minute metrics in which a request that was sent several times counts once.
 DISTINCT_METRICS = TableSpec(
     "distinct_request_metrics",
-    {**WINDOW_COLUMNS, **MEASURES},
+    {**WINDOW_COLUMNS, **{name: MEASURES[name] for name in MEASURES if name not in PERCENTILES}},
     key=WINDOW_KEY,
     time_column="window_start",
 )
@@ -44,9 +51,68 @@ NARRATIONS = TableSpec(
         "facts": "string",
         "prompt": "string",
         **OUTCOME_COLUMNS,
+        "first_called_at": "timestamp",
+        "called_at": "timestamp",
     },
     key=("anomaly_id",),
     time_column="detected_at",
+    sparse=True,
+)
+
+# The summaries and anomalies that the feed has received, with their creation or detection time.
+FEED_INPUTS = TableSpec(
+    "feed_inputs",
+    {
+        "is_summary": "boolean",
+        "id": "bigint",
+        "anomaly_id": "bigint",
+        "time": "timestamp",
+        "service": "string",
+        "severity": "string",
+        "anomaly_type": "string",
+        "summary": "string",
+    },
+    key=("is_summary", "id"),
+    time_column="time",
+    sparse=True,
+)
+
+# Each summary with the anomaly that it explains.
+INCIDENT_FEED = TableSpec(
+    "incident_feed",
+    {
+        "id": "bigint",
+        "anomaly_id": "bigint",
+        "created_at": "timestamp",
+        "detected_at": "timestamp",
+        "service": "string",
+        "severity": "string",
+        "anomaly_type": "string",
+        "summary": "string",
+    },
+    key=("id",),
+    time_column="created_at",
+    sparse=True,
+)
+
+# Minutes that were older than their service's last report on arrival, and so ended no silence.
+IGNORED_REPORTS = TableSpec(
+    "ignored_reports", WINDOW_COLUMNS, key=WINDOW_KEY, time_column="window_start", streamed=True
+)
+
+# Anomalies that were older than their channel's last one on arrival, and so notified nobody.
+IGNORED_ANOMALIES = TableSpec(
+    "ignored_anomalies",
+    {
+        "anomaly_id": "bigint",
+        "service": "string",
+        "anomaly_type": "string",
+        "severity": "string",
+        "detected_at": "timestamp",
+    },
+    key=("anomaly_id",),
+    time_column="detected_at",
+    sparse=True,
 )
 
 # Each service's newest window, and whether an alert is open for the silence after it.
@@ -108,15 +174,21 @@ HEALTH_REPORTS = TableSpec(
     },
     key=("checked_at",),
     time_column="checked_at",
+    sparse=True,
 )
 
 # The side tables whose rows expire by their time column, like the metrics.
 EXPIRING_TABLES = (
     UPDATES,
     REJECTED_UPDATES,
+    SEEN_REQUESTS,
     DISTINCT_METRICS,
     FIRST_FINDINGS,
     NARRATIONS,
+    FEED_INPUTS,
+    INCIDENT_FEED,
+    IGNORED_REPORTS,
+    IGNORED_ANOMALIES,
     OUTBOX,
     HEALTH_REPORTS,
 )

@@ -1,8 +1,10 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -33,10 +35,16 @@ class SharedPath:
         system, path = self._locate()
         return {entry.getPath().getName() for entry in system.listStatus(path)}
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        system, path = self._locate()
-        return system.getContentSummary(path).getLength()
+    def partitions(self, columns: Sequence[str]) -> set[tuple[int, ...]]:
+        """The integer values of the nested folders ``COLUMN=VALUE`` below this one."""
+        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        nested = "".join(f"/{column}=*" for column in columns)
+        system, pattern = SharedPath(self.spark, escaped + nested)._locate()
+        # As one text, any number of folders costs a single call into the JVM.
+        found = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(pattern))
+        listed = self._class("org.apache.commons.lang3.ArrayUtils").toString(found)
+        matches = re.finditer(nested.replace("*", r"(-?\d+)") + "[,}]", listed)
+        return {tuple(map(int, match.groups())) for match in matches}
 
     def make_folder(self) -> None:
         system, path = self._locate()
@@ -65,5 +73,8 @@ class SharedPath:
             raise OSError(f"could not rename {self} to {target}")
 
     def _locate(self) -> tuple[JavaObject, JavaObject]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)

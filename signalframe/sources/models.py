@@ -81,11 +81,13 @@ class TemplateModel(LanguageModel):
 class RecordedModel(LanguageModel):
     """Plays back a table of recorded calls: an anomaly's n-th call gets its n-th recorded outcome.
 
-    The recording is joined to the prompts, so it can be as large as they are.
+    The recording is joined to the prompts, so it can be as large as they are. Once an anomaly's
+    recorded calls are used up, asking is pointless, or with ``keeps_failing`` one more failed call.
     """
 
-    def __init__(self, replies: DataFrame) -> None:
+    def __init__(self, replies: DataFrame, keeps_failing: bool = False) -> None:
         self._replies = replies
+        self._keeps_failing = keeps_failing
 
     def prepare(self, prompts: DataFrame) -> DataFrame:
         reply = F.struct("response", "llm_model", "reply_id")
@@ -102,7 +104,12 @@ class RecordedModel(LanguageModel):
             .groupBy("anomaly_id")
             .count()
         )
-        request = F.struct("prompt", F.zeroifnull("count").alias("unanswered_calls"), "answer")
+        request = F.struct(
+            "prompt",
+            F.zeroifnull("count").alias("unanswered_calls"),
+            "answer",
+            (F.col("answer").isNull() & F.lit(self._keeps_failing)).alias("always_fails"),
+        )
         return (
             prompts.join(answers, "anomaly_id", "left")
             .join(unanswered, "anomaly_id", "left")
@@ -111,7 +118,7 @@ class RecordedModel(LanguageModel):
 
     @staticmethod
     def call(request: Mapping[str, Any], earlier_calls: int) -> Reply:
-        if earlier_calls < request["unanswered_calls"]:
+        if earlier_calls < request["unanswered_calls"] or request["always_fails"]:
             raise RuntimeError("the recorded call gave no answer")
         if request["answer"] is None:
             raise NoMoreReplies

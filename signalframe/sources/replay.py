@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions.time import EPOCH, MICROSECOND, instant
+from signalframe.functions.search import count_at_or_below
+from signalframe.functions.time import EPOCH, MICROSECOND, since_epoch
 from signalframe.lineage import scratch_folder
 from signalframe.sources.folders import SharedPath
 
@@ -67,12 +68,7 @@ class Replay:
             yield Delivery(number, end)
 
 
-def _delivery_number(value: Column, cuts: Sequence[Cut], first: int = 1) -> Column:
-    """A binary search among the cuts, as nested conditions."""
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    cut = cuts[middle]
-    later = _delivery_number(value, cuts[middle + 1 :], first + middle + 1)
-    is_later = value >= (instant(cut) if isinstance(cut, datetime) else cut)
-    return F.when(is_later, later).otherwise(_delivery_number(value, cuts[:middle], first))
+def _delivery_number(value: Column, cuts: Sequence[Cut]) -> Column:
+    if cuts and isinstance(cuts[0], datetime):
+        value, cuts = F.unix_micros(value), [since_epoch(cut) // MICROSECOND for cut in cuts]
+    return count_at_or_below(cuts, value) + 1 if cuts else F.lit(1)

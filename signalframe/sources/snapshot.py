@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.functions.time import DAY, HOUR
 from signalframe.lineage import scratch_folder
 from signalframe.schemas import (
     ANOMALIES,
@@ -23,13 +22,6 @@ from signalframe.schemas import (
 from signalframe.sources.folders import SharedPath
 from signalframe.sources.store import Store
 
-# Below this much input, hourly partitions would be little more than tiny files.
-HOURLY_PARTITION_BYTES = 32 * 1024**2
-
-# A table this small is often one Parquet row group, which only a single task can read.
-UNSPLIT_TABLE_BYTES = 32 * 1024**2
-MIN_TASK_BYTES = 512 * 1024
-
 
 def _table(spec: TableSpec) -> property:
     return property(lambda snapshot: snapshot.read(spec), doc=f"The ``{spec.name}`` table.")
@@ -58,43 +50,25 @@ class Snapshot:
         """A table, where it lies, as a stream with one backlog."""
         # A file stream takes a folder or a pattern but not a single file; a pattern fits both.
         pattern = SharedPath(self.spark, str(self.folder)) / f"{{{spec.name}.parquet}}"
-        return self.spread(spec, self.spark.readStream.schema(spec.ddl).parquet(str(pattern)))
-
-    def spread(self, spec: TableSpec, rows: DataFrame | None = None) -> DataFrame:
-        """A small table, or ``rows`` read from it, spread over the cores for costly row-wise work.
-
-        A large table is split by the scan already and is returned without a shuffle.
-        """
-        rows, size = self.read(spec) if rows is None else rows, self.size(spec)
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-        return rows.repartition(tasks) if tasks > 1 and size <= UNSPLIT_TABLE_BYTES else rows
+        return self.spark.readStream.schema(spec.ddl).parquet(str(pattern))
 
     def has(self, spec: TableSpec) -> bool:
         return self._path(spec).exists()
 
-    def size(self, *specs: TableSpec) -> int:
-        """The bytes that these tables take up."""
-        return sum(self._path(spec).size() for spec in specs)
-
     def working_store(
-        self,
-        copy: Collection[TableSpec] = (),
-        read_only: Collection[TableSpec] = (),
-        fed_by: Collection[TableSpec] = (),
+        self, copy: Collection[TableSpec] = (), read_only: Collection[TableSpec] = ()
     ) -> Store:
         """A fresh store in the shared folder, on which a job can run without changing the snapshot.
 
         It holds a ``copy`` of the tables that the job changes and reads the ``read_only`` ones in
-        place; the others start empty. The job's further inputs, ``fed_by``, help size partitions.
+        place; the others start empty.
         """
-        is_large = self.size(*copy, *fed_by) >= HOURLY_PARTITION_BYTES
         if ANOMALIES in copy and SUMMARIES not in copy and self.has(SUMMARIES):
             # Summaries tell which anomaly ids are taken even though their rows are gone.
             read_only = [*read_only, SUMMARIES]
         return Store.create(
             self.spark,
             scratch_folder(self.spark, "store"),
-            period=HOUR if is_large else DAY,
             load={spec.name: self.read(spec) for spec in copy},
             read_only={spec.name: self.read(spec) for spec in read_only},
         )

@@ -3,7 +3,8 @@
 import hashlib
 import json
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -29,8 +30,8 @@ class StoreMissingError(FileNotFoundError):
 class Store:
     """A set of catalog tables in one database, which is named after the store's location.
 
-    Jobs that run side by side in one application share a ``Store`` and hold its ``lock`` while
-    they read or write, so that none sees a partition in the middle of being replaced.
+    Jobs that run side by side in one application share a ``Store`` and hold a table's lock
+    while they read it, so that none sees a partition in the middle of being replaced.
     """
 
     def __init__(self, folder: SharedPath, period: timedelta) -> None:
@@ -38,7 +39,6 @@ class Store:
         self.location = str(folder)
         self.period = period
         self.database = f"signalframe_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
-        self.lock = threading.RLock()
         self._attaching = threading.Lock()
         self._folder = folder
         self._tables: dict[str, Table] = {}
@@ -51,13 +51,13 @@ class Store:
         cls,
         spark: SparkSession,
         location: str,
-        period: timedelta = HOUR,
+        period: timedelta = DAY,
         load: Mapping[str, DataFrame] | None = None,
         read_only: Mapping[str, DataFrame] | None = None,
     ) -> "Store":
         """Set up whatever is missing of a store; running it again changes nothing.
 
-        ``period`` is the time span of a partition, and so what one upsert rewrites at least.
+        ``period`` is the longest time span of a partition; a full one ends sooner.
         ``load`` gives, by table name, the first rows of tables that this call creates. Tables in
         ``read_only`` are not stored at all, and jobs read the given rows in their place.
         """
@@ -103,6 +103,18 @@ class Store:
                 self._attach(spec)
             return self._tables[spec.name]
 
+    @contextmanager
+    def locked(self, *specs: TableSpec) -> Iterator[None]:
+        """Keep other jobs from changing these tables. Name all that the block reads or writes.
+
+        Side tables are always locked before core tables, and each kind in the order of their
+        names, so no two jobs can wait for each other.
+        """
+        with ExitStack() as held:
+            for spec in sorted(specs, key=lambda spec: (spec in CORE_TABLES, spec.name)):
+                held.enter_context(self.table(spec).lock)
+            yield
+
     def has(self, spec: TableSpec) -> bool:
         return (self._folder / spec.name / READY_FILE).exists()
 
@@ -132,7 +144,7 @@ class Store:
         set_ups = []
         for spec in CORE_TABLES:
             if spec.name in read_only:
-                self._tables[spec.name] = ReadOnlyTable(spec, self.period, read_only[spec.name])
+                self._tables[spec.name] = ReadOnlyTable(spec, read_only[spec.name])
             else:
                 set_ups.append(partial(self._attach, spec, load.get(spec.name)))
         run_together(self.spark, set_ups)
@@ -142,7 +154,7 @@ class Store:
 
     def _attach(self, spec: TableSpec, first_rows: DataFrame | None = None) -> None:
         folder = self._folder / spec.name
-        period = max(self.period, DAY) if spec.sparse else self.period
+        period = DAY if spec.sparse else HOUR if spec.streamed else self.period
         table = StoredTable(spec, period, self.database, folder)
         if not (folder / READY_FILE).exists():
             if first_rows is not None:

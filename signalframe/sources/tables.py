@@ -4,109 +4,151 @@ Plain Parquet has no ``MERGE`` or ``DELETE``, so both are an ``INSERT OVERWRITE`
 partitions concerned. Spark stages such a write and swaps the partitions in once every task has
 succeeded, so a lost executor costs a retry and nothing else. The swap itself is not atomic, and a
 table must have one writer at a time.
+
+A partition holds one *period*: the rows from its start up to that of the next one. Periods start at
+fixed times, and wherever a load or upsert finds one full. So an upsert rewrites a bounded number of
+rows around its own minutes, however much the table holds.
 """
 
-import math
-from collections.abc import Collection, Iterable, Sequence
+import threading
+from bisect import bisect_right
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import datetime, timedelta
+from functools import wraps
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.functions.time import HOUR, SECOND, floor_seconds, instant
+from signalframe.functions.search import constant_array, count_at_or_below
+from signalframe.functions.time import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    floor_seconds,
+    instant,
+    since_epoch,
+)
 from signalframe.lineage import checkpoint_and_measure
 from signalframe.operators.joins import merge_by_key, union_all, without_keys_of
 from signalframe.operators.numbering import serial_number
 from signalframe.schemas import TableSpec
-from signalframe.session import shuffle_partitions
+from signalframe.session import in_session, run_with_settings, shuffle_partitions
 from signalframe.sources.folders import SharedPath
 
-# The partition column: the start of the row's period in seconds since 1970.
+# The partition columns, in seconds since 1970: the start of the row's period and, for a table with
+# a second time column, the start of that time's day.
 PERIOD = "period"
+SECOND_DAY = "second_day"
 UNDATED = -1
 
+# A period is full at this many rows, unless they are all of one minute.
+PERIOD_ROWS = 100_000
+
 # A period is compacted once it holds more than this many files below this size.
 MAX_SMALL_FILES = 32
 SMALL_FILE_BYTES = 4 * 1024**2
 
+Partition = tuple[int, ...]
+
 
 class Deletion(NamedTuple):
     deleted: int
     kept: int
 
 
-class Table:
-    """Reading a table by time, so that only the periods concerned are scanned.
+class Staged(NamedTuple):
+    """Checkpointed rows, and the *slots* that they fall in: minutes, in seconds since 1970."""
 
-    Jobs name the times they need as *slots*: hours, or periods where those are shorter, each given
-    by its start in seconds since 1970.
-    """
+    rows: DataFrame
+    slots: list[int]
+
+
+class Table:
+    """Reading a table by time. Jobs of one application hold its ``lock`` while they read it."""
 
-    def __init__(self, spec: TableSpec, period: timedelta) -> None:
+    def __init__(self, spec: TableSpec) -> None:
         self.spec = spec
-        self.period = period
-        self._slot = math.gcd(period // SECOND, HOUR // SECOND) * SECOND
+        self.lock = threading.RLock()
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """All rows, or those whose time column is at or after ``since``."""
-        rows = self._scan()
+    def read(self, since: datetime | None = None, by: str | None = None) -> DataFrame:
+        """All rows, or those whose time column, or the column ``by``, is at or after ``since``."""
+        rows, column = self._scan(), by or self.spec.time_column
         if since is not None:
-            start = instant(since)
-            rows = rows.where(F.col(PERIOD) >= floor_seconds(start, self.period))
-            rows = rows.where(F.col(self.spec.time_column) >= start)
-        return rows.drop(PERIOD)
-
-    def stage(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Checkpoint rows that have this table's time column, and list the slots they fall in."""
-        return checkpoint_and_measure(rows, F.collect_set(self._start_of(self._slot)))
-
-    def read_slots(self, slots: Collection[int], before: timedelta = timedelta(0)) -> DataFrame:
-        """The rows in those slots, and in the slots that reach ``before`` further back."""
-        length = self._slot // SECOND
-        steps_back = range(0, before // SECOND + length, length)
-        wanted = {slot - back for slot in slots for back in steps_back}
-        first, last = min(wanted, default=0), max(wanted, default=0)
-        # Parquet can skip row groups by the outer bounds, though not by the list.
-        bounds = (F.timestamp_seconds(F.lit(bound)) for bound in (first, last + length))
+            rows = self._pruned(rows, column, since).where(F.col(column) >= instant(since))
+        return rows.select(*self.spec.columns)
+
+    def read_unlocked(self) -> DataFrame:
+        """All rows, for long counts. Those of a period that is replaced meanwhile may be missed."""
+        return self.read()
+
+    def stage(self, rows: DataFrame | Staged) -> Staged:
+        """Checkpoint rows that have this table's time column, unless that has been done."""
+        if isinstance(rows, Staged):
+            return rows
+        return Staged(*checkpoint_and_measure(rows, F.collect_set(self._start_of(MINUTE))))
+
+    def read_slots(
+        self,
+        slots: Collection[int],
+        before: timedelta = timedelta(0),
+        after: timedelta = timedelta(0),
+    ) -> DataFrame:
+        """The rows from ``before`` up to ``after`` each slot, and some others of the same hours."""
+        back, on, hour = before // SECOND, (after + MINUTE) // SECOND, HOUR // SECOND
+        reaches = {((slot - back) // hour, (slot + on - 1) // hour) for slot in slots}
+        hours = {number * hour for first, last in reaches for number in range(first, last + 1)}
+        start, end = min(slots, default=0) - back, max(slots, default=0) + on
+        time = F.col(self.spec.time_column)
         return (
-            self._read_periods(self._periods_of(wanted))
-            .where(F.col(self.spec.time_column).between(*bounds))
-            .withColumn("_slot", self._start_of(self._slot))
-            .where(_is_among("_slot", wanted))
-            .drop("_slot")
+            self._read_spans([(max(each, start), min(each + hour, end)) for each in hours])
+            # Parquet can skip row groups by the outer bounds, though not by the list.
+            .where(time >= F.timestamp_seconds(F.lit(start)))
+            .where(time < F.timestamp_seconds(F.lit(end)))
+            .withColumn("_hour", self._start_of(HOUR))
+            .where(_is_among("_hour", hours))
+            .drop("_hour")
         )
 
     def refresh(self) -> None:
         """Take note of changes made elsewhere."""
 
     def _scan(self) -> DataFrame:
-        """Every row with its period."""
+        """Every row, with any partition columns."""
         raise NotImplementedError
 
-    def _start_of(self, span: timedelta) -> Column:
-        undated = F.lit(UNDATED).cast("bigint")
-        if self.spec.time_column is None:
-            return undated
-        return F.coalesce(floor_seconds(self.spec.time_column, span), undated)
+    def _pruned(self, rows: DataFrame, column: str, since: datetime) -> DataFrame:
+        """A scan without the partitions in which ``column`` is before ``since`` throughout."""
+        return rows
 
-    def _periods_of(self, slots: Iterable[int]) -> set[int]:
-        length = self.period // SECOND
-        return {slot if slot == UNDATED else slot - slot % length for slot in slots}
+    def _read_spans(self, spans: Iterable[tuple[int, int]]) -> DataFrame:
+        """At least the rows in those half-open spans of seconds."""
+        return self.read()
 
-    def _read_periods(self, periods: Collection[int]) -> DataFrame:
-        return self._scan().where(_is_among(PERIOD, periods)).drop(PERIOD)
+    def _start_of(self, span: timedelta, column: str | None = None) -> Column:
+        undated, column = F.lit(UNDATED).cast("bigint"), column or self.spec.time_column
+        return F.coalesce(floor_seconds(column, span), undated) if column else undated
 
 
 class ReadOnlyTable(Table):
     """A table that a job only reads, left wherever it lies."""
 
-    def __init__(self, spec: TableSpec, period: timedelta, rows: DataFrame) -> None:
-        super().__init__(spec, period)
+    def __init__(self, spec: TableSpec, rows: DataFrame) -> None:
+        super().__init__(spec)
         self._rows = rows
 
     def _scan(self) -> DataFrame:
-        return self._rows.withColumn(PERIOD, self._start_of(self.period))
+        return self._rows
+
+
+def _locking(change: Callable) -> Callable:
+    @wraps(change)
+    def locked(table: Table, *args, **options):
+        with table.lock:
+            return change(table, *args, **options)
+
+    return locked
 
 
 class StoredTable(Table):
@@ -115,19 +157,23 @@ class StoredTable(Table):
     def __init__(
         self, spec: TableSpec, period: timedelta, database: str, folder: SharedPath
     ) -> None:
-        super().__init__(spec, period)
+        super().__init__(spec)
+        self.period = period
         self.spark = folder.spark
         self.name = f"{database}.{spec.name}"
         self.location = str(folder)
         self._folder = folder
-        self._stored_periods: set[int] = set()
+        self._levels = [PERIOD, SECOND_DAY] if spec.second_time_column else [PERIOD]
+        self._ddl = ", ".join([spec.ddl, *(f"{level} bigint" for level in self._levels)])
+        self._partitions: set[Partition] = set()
+        self._periods: list[int] = []
         self._id_columns: list[tuple[Table, str]] = [(self, "id")]
         self._last_id = 0
         folder.make_folder()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.ddl}, {PERIOD} bigint) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._ddl}) "
             f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({PERIOD}) LOCATION {sql_text(self.location)}"
+            f"PARTITIONED BY ({', '.join(self._levels)}) LOCATION {sql_text(self.location)}"
         )
 
     def reserve_ids_in(self, other: Table, column: str) -> None:
@@ -139,6 +185,10 @@ class StoredTable(Table):
         reader = self.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
         return reader.schema(self.spec.ddl).parquet(self.location)
 
+    def read_unlocked(self) -> DataFrame:
+        return self._unlocked_scan().select(*self.spec.columns)
+
+    @_locking
     def last_id(self) -> int:
         """The highest id in use, or 0.
 
@@ -151,89 +201,200 @@ class StoredTable(Table):
             self._last_id = highest.id
         return self._last_id
 
+    @_locking
     def load(self, rows: DataFrame) -> None:
-        """Make ``rows``, ids included, the content of the periods that they fall in."""
-        self._write(rows, overwrite=True)
+        """Make ``rows``, ids included, the content of the partitions that they fall in."""
+        self.refresh()
+        self._write(rows, overwrite=True, cuts=self._cuts_for(rows))
 
+    @_locking
     def append(self, rows: DataFrame) -> None:
         """Add rows. If they come without ids and the table has such a column, they get new ones."""
+        self.refresh()
         self._write(self._with_ids(rows), overwrite=False)
 
+    @_locking
     def append_returning(self, rows: DataFrame) -> DataFrame:
         """Add rows that have no ids yet, and return them as stored."""
         numbered = self._with_ids(rows)
         first_id = self._last_id + 1
-        self.append(numbered)
+        self._write(numbered, overwrite=False)
         return self.read().where(F.col("id").between(first_id, self.last_id()))
 
-    def append_missing(self, rows: DataFrame) -> None:
+    @_locking
+    def append_missing(self, rows: DataFrame | Staged) -> None:
         """Add the rows whose key is not stored yet, so that writing them again adds nothing."""
         staged, slots = self.stage(rows)
         if slots:
+            self.refresh()
             stored = self._read_periods(self._periods_of(slots))
-            self.append(without_keys_of(staged, stored, self.spec.key))
+            self._write(without_keys_of(staged, stored, self.spec.key), overwrite=False)
 
+    @_locking
     def upsert(
-        self, rows: DataFrame, replace: Sequence[str] | None = None, key: Sequence[str] = ()
-    ) -> list[int]:
+        self,
+        rows: DataFrame | Staged,
+        replace: Sequence[str] | None = None,
+        key: Sequence[str] = (),
+    ) -> Staged:
         """Insert rows with a new key; for a stored key, take their ``replace`` columns.
 
         By default that is all columns but the id, and the key is the table's natural one. ``rows``
-        holds each key once and may not move a stored row to another period. Returns their slots.
+        holds each key once and may not change a stored row's times. Returns them as staged.
         """
         if replace is None:
             replace = [name for name in self.spec.columns if name != "id"]
-        staged, slots = self.stage(rows)
-        if slots:
-            stored = self._read_periods(self._periods_of(slots))
-            merged = merge_by_key(stored, self._with_ids(staged), key or self.spec.key, replace)
-            self._write(merged, overwrite=True)
-        return slots
-
+        staged = self.stage(rows)
+        if staged.slots:
+            self.refresh()
+            stored = self._read_periods(self._periods_of(staged.slots))
+            numbered = self._with_ids(staged.rows)
+            merged = merge_by_key(stored, numbered, key or self.spec.key, replace)
+            self._write(merged, overwrite=True, cuts=self._cuts_for(stored, staged.rows))
+        return staged
+
+    @_locking
     def delete(self, condition: Column) -> Deletion:
         """Delete the rows that meet ``condition``. As in SQL, a null keeps the row."""
-        goes = F.coalesce(condition, F.lit(False))
-        tallies = self._scan().groupBy(PERIOD).agg(F.count_if(goes), F.count_if(~goes)).collect()
-        thinned = [period for period, deleted, kept in tallies if deleted and kept]
-        if thinned:
-            self._write(self._read_periods(thinned).where(~goes), overwrite=True)
-        for period, _, kept in tallies:
-            if not kept:
-                self._drop_period(period)
-        return Deletion(sum(tally[1] for tally in tallies), sum(tally[2] for tally in tallies))
+        return self._delete_among(self._scan(), condition)
 
+    def expire(self, limit: datetime) -> Deletion:
+        """Delete the rows whose time is before ``limit``; of a streamed table, whole periods only.
+
+        The partition values tell which periods go, and only the one around the limit is read. The
+        lock is taken period by period, so writers to other periods hardly wait.
+        """
+        self.refresh()
+        (edge,) = self._periods_of([since_epoch(limit) // MINUTE * (MINUTE // SECOND)])
+        old = {period for period in self._periods if UNDATED != period < edge}
+        is_old = _is_among(PERIOD, old)
+        gone, total = self._unlocked_scan().agg(F.count_if(is_old), F.count("*")).first()
+        self._drop([partition for partition in self._partitions if partition[0] in old])
+        if edge in self._periods and not self.spec.streamed:
+            with self.lock:
+                around = self._scan().where(F.col(PERIOD) == edge)
+                gone += self._delete_among(around, F.col(self.spec.time_column) < instant(limit))[0]
+        return Deletion(gone, total - gone)
+
+    @_locking
+    def differing_partitions(self, rows: DataFrame) -> dict[Partition, int]:
+        """The partitions whose content is not that of ``rows``, with the rows each should hold."""
+        stored = self._scan().withColumn("_wanted", F.lit(False))
+        wanted = self._placed(rows).withColumn("_wanted", F.lit(True))
+        tallies = (
+            stored.unionByName(wanted)
+            .groupBy(*self._levels, *self.spec.columns)
+            .agg(F.count_if("_wanted").alias("_wanted"), F.count("*").alias("_both"))
+            .groupBy(*self._levels)
+            .agg(F.sum("_wanted"), F.bool_or(F.col("_both") != 2 * F.col("_wanted")))
+        )
+        return {tuple(values): count for *values, count, differs in tallies.collect() if differs}
+
+    @_locking
+    def restore(self, rows: DataFrame) -> bool:
+        """Make ``rows`` the whole content, rewriting what differs. Tells whether anything did."""
+        wanted = self.differing_partitions(rows)
+        refilled = {partition[0] for partition, count in wanted.items() if count}
+        if refilled:
+            self._write(self._placed(rows).where(_is_among(PERIOD, refilled)), overwrite=True)
+        self._drop([partition for partition, count in wanted.items() if not count])
+        return bool(wanted)
+
+    @_locking
     def compact(self) -> None:
         """Rewrite the periods that frequent appends have left with many small files."""
         small = self._scan().where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
-        files = small.groupBy(PERIOD).agg(F.count_distinct("_metadata.file_name")).collect()
-        crowded = [period for period, count in files if count > MAX_SMALL_FILES]
+        files = small.groupBy(*self._levels).agg(F.count_distinct("_metadata.file_name")).collect()
+        crowded = {period for period, *_, count in files if count > MAX_SMALL_FILES}
         if crowded:
             self._write(self._read_periods(crowded), overwrite=True)
 
     def analyze(self) -> None:
-        """Record row, null and distinct counts in the catalog, for the optimizer and for people."""
+        """Record row, null and distinct counts in the catalog, for the optimizer and for people.
+
+        The scan runs without the lock, and passes over a file that a writer replaces meanwhile.
+        """
         self.refresh()
-        self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        statement = f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR ALL COLUMNS"
+        run_with_settings(self.spark, statement, {"spark.sql.files.ignoreMissingFiles": "true"})
 
+    @_locking
     def refresh(self) -> None:
         """Bring the catalog up to date with what other applications have written."""
-        entries = [name.partition("=") for name in self._folder.names()]
-        periods = {int(value) for column, _, value in entries if column == PERIOD}
-        added = " ".join(_partition(period) for period in periods - self._stored_periods)
+        partitions = self._folder.partitions(self._levels)
+        added = " ".join(map(self._clause, partitions - self._partitions))
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
-        self._stored_periods = periods
+        self._partitions = partitions
+        self._periods = sorted({partition[0] for partition in partitions})
         self.spark.catalog.refreshTable(self.name)
 
     def _scan(self) -> DataFrame:
         self.refresh()
         rows = self.spark.table(self.name)
         # Told that there are no rows, the optimizer removes the joins and jobs that would use them.
-        return rows if self._stored_periods else rows.limit(0)
+        return rows if self._partitions else rows.limit(0)
+
+    def _unlocked_scan(self) -> DataFrame:
+        with self.lock:
+            reader = self.spark.read.schema(self._ddl).option("ignoreMissingFiles", True)
+            return reader.parquet(self.location)
+
+    def _pruned(self, rows: DataFrame, column: str, since: datetime) -> DataFrame:
+        if column == self.spec.second_time_column:
+            return rows.where(F.col(SECOND_DAY) >= floor_seconds(instant(since), DAY))
+        (first,) = self._periods_of([since_epoch(since) // MINUTE * (MINUTE // SECOND)])
+        return rows.where(F.col(PERIOD) >= first) if column == self.spec.time_column else rows
+
+    def _read_spans(self, spans: Iterable[tuple[int, int]]) -> DataFrame:
+        self.refresh()
+        minutes = (slot for start, end in spans for slot in range(start, end, MINUTE // SECOND))
+        return self._read_periods(self._periods_of(minutes))
 
     def _read_periods(self, periods: Collection[int]) -> DataFrame:
-        rows = super()._read_periods(periods)
-        return rows if self._stored_periods.intersection(periods) else rows.limit(0)
+        rows = self.spark.table(self.name).where(_is_among(PERIOD, periods)).drop(*self._levels)
+        return rows.limit(0) if set(periods).isdisjoint(self._periods) else rows
+
+    def _periods_of(self, slots: Iterable[int]) -> set[int]:
+        length = self.period // SECOND
+        cuts = [period for period in self._periods if period != UNDATED]
+
+        def period_of(slot: int) -> int:
+            passed = bisect_right(cuts, slot)
+            return max([slot - slot % length, *cuts[max(passed - 1, 0) : passed]])
+
+        return {slot if slot == UNDATED else period_of(slot) for slot in slots}
+
+    def _cuts_for(self, *parts: DataFrame) -> list[int]:
+        """Where new periods must start for these rows, from one collected count per minute.
+
+        Parts mostly replace each other's rows, so a minute counts as large as its largest part.
+        """
+        if self.spec.time_column is None or self.spec.sparse:
+            return []
+        slots = [part.select(self._start_of(MINUTE), F.lit(at)) for at, part in enumerate(parts)]
+        tagged = in_session(self.spark, union_all([part.toDF("slot", "part") for part in slots]))
+        counts = sorted(tagged.groupBy("slot", "part").count().drop("part").collect())
+        cuts, held, last, length = [], 0, 0, self.period // SECOND
+        for slot, count in dict(counts).items():
+            passes_a_start = bisect_right(self._periods, slot) > bisect_right(self._periods, last)
+            if slot // length != last // length or passes_a_start:
+                held = 0
+            if held and held + count > PERIOD_ROWS and slot != UNDATED:
+                cuts.append(slot)
+                held = 0
+            held, last = held + count, slot
+        return cuts
+
+    def _placed(self, rows: DataFrame, new_cuts: Collection[int] = ()) -> DataFrame:
+        """The table's columns, followed by the partition columns."""
+        length, period = self.period // SECOND, self._start_of(self.period)
+        cuts = sorted({*new_cuts, *(each for each in self._periods if each % length)} - {UNDATED})
+        if cuts:
+            passed = count_at_or_below(cuts, F.unix_seconds(self.spec.time_column))
+            period = F.greatest(period, F.get(constant_array(cuts, "bigint"), passed - 1))
+        values = period, self._start_of(DAY, self.spec.second_time_column)
+        return rows.select(*self.spec.columns).withColumns(dict(zip(self._levels, values)))
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:
         if "id" not in self.spec.columns or "id" in rows.columns:
@@ -242,25 +403,38 @@ class StoredTable(Table):
         lanes = 8 * shuffle_partitions(rows.sparkSession)
         return rows.withColumn("id", serial_number(self.spec.key, lanes) + self.last_id() + 1)
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        dated = rows.select(*self.spec.columns, self._start_of(self.period).alias(PERIOD))
-        # Rebalancing gathers a small period in one file and splits a large one over many tasks. It
-        # needs adaptive execution, so the union moves a stream's batch into the table's session.
-        placed = self.spark.table(self.name).limit(0).union(dated).hint("rebalance", PERIOD)
+    def _write(self, rows: DataFrame, overwrite: bool, cuts: Collection[int] = ()) -> None:
+        # Rebalancing gathers a small period in one file and splits a large one over many tasks.
+        placed = in_session(self.spark, self._placed(rows, cuts)).hint("rebalance", PERIOD)
         if self.spec.time_column is not None:
-            placed = placed.sortWithinPartitions(PERIOD, self.spec.time_column)
+            placed = placed.sortWithinPartitions(*self._levels, self.spec.time_column)
         placed.write.insertInto(self.name, overwrite)
 
-    def _drop_period(self, period: int) -> None:
+    def _delete_among(self, scan: DataFrame, condition: Column) -> Deletion:
+        goes = F.coalesce(condition, F.lit(False))
+        counts = scan.groupBy(*self._levels).agg(F.count_if(goes), F.count_if(~goes)).collect()
+        tallies = {tuple(row[:-2]): Deletion(*row[-2:]) for row in counts}
+        thinned = {partition[0] for partition, tally in tallies.items() if all(tally)}
+        if thinned:
+            self._write(self._read_periods(thinned).where(~goes), overwrite=True)
+        self._drop([partition for partition, tally in tallies.items() if not tally.kept])
+        return Deletion(sum(row[-2] for row in counts), sum(row[-1] for row in counts))
+
+    def _drop(self, partitions: Collection[Partition]) -> None:
         # A dynamic overwrite passes over a partition that gets no rows; a named one empties it.
         no_rows = f"SELECT {', '.join(['NULL'] * len(self.spec.columns))} LIMIT 0"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {_partition(period)} {no_rows}")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(period)}")
-        self._stored_periods.discard(period)
-
-
-def _partition(period: int) -> str:
-    return f"PARTITION ({PERIOD} = {period})"
+        clauses = list(map(self._clause, partitions))
+        for clause in clauses:
+            with self.lock:
+                self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} {no_rows}")
+        if clauses:
+            with self.lock:
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+                self._partitions -= set(partitions)
+
+    def _clause(self, partition: Partition) -> str:
+        values = (f"{level} = {value}" for level, value in zip(self._levels, partition))
+        return f"PARTITION ({', '.join(values)})"
 
 
 def _is_among(column: str, numbers: Collection[int]) -> Column:

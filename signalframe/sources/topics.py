@@ -62,16 +62,21 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of text files with one message per line. It has no partitions or offsets."""
+    """A folder of text files with one message per line. It has no partitions or offsets.
+
+    ``batch_limit`` bounds the files in one micro-batch.
+    """
 
     path: str
+    batch_limit: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.as_messages(spark.read.text(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         SharedPath(spark, self.path).make_folder()
-        return self.as_messages(spark.readStream.text(self.path))
+        limits = {} if self.batch_limit is None else {"maxFilesPerTrigger": self.batch_limit}
+        return self.as_messages(spark.readStream.options(**limits).text(self.path))
 
     def publish(self, payloads: DataFrame) -> None:
         payloads.select("payload").write.mode("append").text(self.path)
@@ -89,9 +94,9 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def topic_at(address: str) -> Topic:
+def topic_at(address: str, batch_limit: int | None = None) -> Topic:
     """``kafka://host:9092,other:9092/name`` is a Kafka topic; anything else is a folder."""
     if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(address)
+        return FolderTopic(address, batch_limit)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-    return KafkaTopic(servers, name or DEFAULT_TOPIC)
+    return KafkaTopic(servers, name or DEFAULT_TOPIC, batch_limit)

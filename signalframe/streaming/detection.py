@@ -12,17 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.functions.time import instant, utc_now
 from signalframe.jobs.metrics import upsert_metrics
-from signalframe.lineage import checkpoint
 from signalframe.operators.detection import (
     as_anomalies,
     first_findings,
     historical_findings,
     new_findings,
 )
-from signalframe.schemas import WINDOW_KEY
+from signalframe.schemas import ANOMALIES, CORE_TABLES, METRICS, SUMMARIES, WINDOW_KEY
 from signalframe.settings import DEFAULT_RULES, Rules
 from signalframe.side_tables import FIRST_FINDINGS
 from signalframe.sources.store import Store
+from signalframe.sources.tables import Staged
 from signalframe.streaming.running import Clock, start
 
 DETECTION_INTERVAL = timedelta(minutes=1)
@@ -42,13 +42,12 @@ def start_detection(
     Minutes must arrive in time order. A finding counts as detected when its minute ended.
     """
 
-    def judge_minutes(minutes: DataFrame, _: int) -> None:
-        with store.lock:
-            slots = upsert_metrics(store, minutes, clock())
-            history = store.metrics.read_slots(slots, before=rules.baseline_lookback)
-            judged = historical_findings(history, slas, rules)
-            findings = judged.join(minutes, list(WINDOW_KEY), "left_semi")
-            fresh = new_findings(findings, store.anomalies.read_slots(slots))
+    def judge_minutes(batch: DataFrame, _: int) -> None:
+        minutes = upsert_metrics(store, batch, clock())
+        with store.locked(*CORE_TABLES):
+            judged = historical_findings(_history_of(minutes, store, rules), slas, rules)
+            findings = judged.join(minutes.rows, list(WINDOW_KEY), "left_semi")
+            fresh = new_findings(findings, store.anomalies.read_slots(minutes.slots))
             store.anomalies.append(as_anomalies(fresh, F.col("window_end")))
 
     return start(metrics.writeStream.foreachBatch(judge_minutes), checkpoint_folder, every)
@@ -70,13 +69,21 @@ def start_revision_detection(
     log = store.table(FIRST_FINDINGS)
 
     def judge_revisions(batch: DataFrame, _: int) -> None:
-        staged, slots = store.metrics.stage(batch)
-        with store.lock:
-            history = store.metrics.read_slots(slots, before=rules.baseline_lookback)
-            findings = first_findings(staged, history, slas, rules).select(*FIRST_FINDINGS.columns)
-            fresh = checkpoint(new_findings(findings, store.anomalies.read_slots(slots)))
-            # The log goes first: once the anomalies are stored, a replay finds nothing new.
-            log.append_missing(fresh)
-            store.anomalies.append(as_anomalies(fresh, instant(clock())))
+        staged = store.metrics.stage(batch)
+        with store.locked(METRICS):
+            found = first_findings(staged.rows, _history_of(staged, store, rules), slas, rules)
+            findings, slots = log.stage(found.select(*FIRST_FINDINGS.columns))
+        if slots:
+            with store.locked(FIRST_FINDINGS, ANOMALIES, SUMMARIES):
+                fresh = new_findings(findings, store.anomalies.read_slots(slots))
+                # The log goes first: once the anomalies are stored, a replay finds nothing new.
+                log.append_missing(Staged(fresh, slots))
+                store.anomalies.append(as_anomalies(fresh, instant(clock())))
 
     return start(revisions.writeStream.foreachBatch(judge_revisions), checkpoint_folder, every)
+
+
+def _history_of(batch: Staged, store: Store, rules: Rules) -> DataFrame:
+    """The stored minutes of a batch's services, as far back as their baselines reach."""
+    history = store.metrics.read_slots(batch.slots, before=rules.baseline_lookback)
+    return history.join(batch.rows.select("service").distinct(), "service", "left_semi")

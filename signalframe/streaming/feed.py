@@ -1,4 +1,8 @@
-"""The incident feed as a join of two streams."""
+"""The incident feed, kept current from a stream of summaries and a stream of anomalies.
+
+A join of two streams needs a watermark to release its state, and drops whatever arrives behind it.
+Here both sides wait in a table instead, so any order of arrival gives the same feed.
+"""
 
 from datetime import timedelta
 
@@ -6,27 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalframe.functions.time import DAY, EPOCH, HOUR, instant, shift_time
+from signalframe.functions.time import DAY, shift_time
+from signalframe.operators.joins import union_all, without_keys_of
+from signalframe.side_tables import FEED_INPUTS, INCIDENT_FEED
 from signalframe.sources.store import Store
 from signalframe.streaming.running import start
 
 FEED_INTERVAL = timedelta(seconds=30)
-FEED_FOLDER = "incident_feed"
 
 # A summary belongs in the feed if it was written at most this long after the detection.
 MAX_WAIT = DAY
 
-_FEED = {
-    "id": "bigint",
-    "anomaly_id": "bigint",
-    "created_at": "timestamp",
-    "detected_at": "timestamp",
-    "service": "string",
-    "severity": "string",
-    "anomaly_type": "string",
-    "summary": "string",
-}
-
 
 def start_incident_feed(
     summaries: DataFrame,
@@ -34,42 +28,49 @@ def start_incident_feed(
     store: Store,
     checkpoint_folder: str,
     every: timedelta | None = FEED_INTERVAL,
-    lateness: timedelta = HOUR,
 ) -> StreamingQuery:
     """Append each summary with its anomaly to the store's feed, once, whichever arrives first.
 
-    Each stream may be out of time order by ``lateness``, and one may trail the other by any
-    amount: a row is kept in the join's state until both streams have moved past its partners.
+    A batch is joined only with the stored rows within ``MAX_WAIT`` of its own.
     """
-    created, detected = F.col("created_at"), F.col("detected_at")
-    kinds = anomalies.select(F.col("id").alias("found_id"), detected, "severity", "anomaly_type")
-    texts = _join_side(summaries, "id", "anomaly_id", "created_at", lateness)
-    findings = _join_side(kinds, "found_id", "found_id", "detected_at", lateness)
-    is_pair = [
-        F.col("anomaly_id") == F.col("found_id"),
-        created >= detected,
-        created <= shift_time(detected, MAX_WAIT),
-        # Spark learns when to release state only from interval arithmetic. That follows the
-        # session's clock changes, hence the slack here and the exact bound above.
-        created <= detected + F.lit(MAX_WAIT + 2 * HOUR),
-    ]
-    writer = texts.join(findings, is_pair).select(*_FEED).writeStream.format("parquet")
-    return start(writer.option("path", store.path(FEED_FOLDER)), checkpoint_folder, every)
+    inputs, feed = store.table(FEED_INPUTS), store.table(INCIDENT_FEED)
+    texts = summaries.withColumns({"is_summary": F.lit(True), "time": F.col("created_at")})
+    findings = anomalies.withColumns(
+        {"is_summary": F.lit(False), "time": F.col("detected_at"), "anomaly_id": F.col("id")}
+    )
 
+    def pair_up(batch: DataFrame, _: int) -> None:
+        arrived, slots = inputs.stage(batch.dropna(subset="time").distinct())
+        if slots:
+            with store.locked(FEED_INPUTS, INCIDENT_FEED):
+                waiting = inputs.read_slots(slots, before=MAX_WAIT, after=MAX_WAIT)
+                new = without_keys_of(arrived, waiting, FEED_INPUTS.key)
+                # The feed goes first: once the rows are stored, a replay finds nothing new.
+                feed.append_missing(_pairs(new, waiting))
+                inputs.append(new)
 
-def read_incident_feed(store: Store) -> DataFrame:
-    layout = ", ".join(f"{name} {kind}" for name, kind in _FEED.items())
-    return store.spark.read.schema(layout).parquet(store.path(FEED_FOLDER))
+    both = union_all([texts, findings]).select(*FEED_INPUTS.columns)
+    return start(both.writeStream.foreachBatch(pair_up), checkpoint_folder, every)
 
 
-def _join_side(rows: DataFrame, row_id: str, key: str, time: str, lateness: timedelta) -> DataFrame:
-    """The rows that have a key and a time, each once, with a watermark.
+def read_incident_feed(store: Store) -> DataFrame:
+    return store.table(INCIDENT_FEED).read()
 
-    Spark declares these columns non-null in the join's state only if the side has rows in the
-    first batch, and refuses to resume under the other layout. The defaults, never used, pin it.
-    """
-    never_null = {key: F.coalesce(key, F.lit(0)), time: F.coalesce(time, instant(EPOCH))}
-    complete = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumns(never_null)
-    timed = complete.withWatermark(time, f"{lateness.total_seconds()} seconds")
-    # A stream over a stored table repeats the rows of any partition that upkeep has rewritten.
-    return timed.dropDuplicates([row_id, time])
+
+def _pairs(new: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The pairs of which at least one side is new."""
+    rows = union_all([new.withColumn("is_new", F.lit(True)), waiting])
+    texts = rows.where("is_summary").select(
+        "id", "anomaly_id", F.col("time").alias("created_at"), "service", "summary", "is_new"
+    )
+    findings = rows.where(~F.col("is_summary")).select(
+        "anomaly_id",
+        F.col("time").alias("detected_at"),
+        "severity",
+        "anomaly_type",
+        F.col("is_new").alias("is_new_finding"),
+    )
+    detected = F.col("detected_at")
+    is_in_time = F.col("created_at").between(detected, shift_time(detected, MAX_WAIT))
+    pairs = texts.join(findings, "anomaly_id").where("is_new OR is_new_finding").where(is_in_time)
+    return pairs.select(*INCIDENT_FEED.columns)

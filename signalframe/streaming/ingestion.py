@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalframe.functions.time import utc_now
+from signalframe.functions.time import shift_time, utc_now
 from signalframe.jobs.events import publish_events
 from signalframe.jobs.metrics import upsert_metrics
-from signalframe.lineage import checkpoint
-from signalframe.operators.events import rejected_messages, thin_out_copies, valid_events
+from signalframe.operators.events import rejected_messages, valid_events
 from signalframe.operators.metrics import minute_metrics
-from signalframe.schemas import EVENTS, UPDATES
+from signalframe.schemas import EVENTS, PERCENTILES, UPDATES
 from signalframe.settings import ALLOWED_LATENESS
-from signalframe.side_tables import DISTINCT_METRICS
+from signalframe.side_tables import DISTINCT_METRICS, SEEN_REQUESTS
 from signalframe.sources.store import Store
 from signalframe.sources.topics import Topic
 from signalframe.streaming.running import Clock, start
@@ -23,6 +22,10 @@ from signalframe.streaming.running import Clock, start
 INGESTION_INTERVAL = timedelta(seconds=30)
 QUARANTINE = "quarantine"
 
+# A watermark starts at 1970 and would drop all earlier events, so windows are formed on times that
+# are moved ahead by more than 1970 years.
+WATERMARK_HEADROOM = timedelta(days=720_000)
+
 
 def start_publishing(
     events: DataFrame, topic: Topic, checkpoint_folder: str, every: timedelta | None
@@ -37,24 +40,23 @@ def start_window_updates(
     on_update: Callable[[DataFrame, int], None],
     checkpoint_folder: str,
     every: timedelta | None = INGESTION_INTERVAL,
-    lateness: timedelta | None = ALLOWED_LATENESS,
-    drop_repeats: bool = False,
+    lateness: timedelta = ALLOWED_LATENESS,
+    max_lead: timedelta | None = None,
 ) -> StreamingQuery:
     """After each micro-batch, pass the full state of every changed window to ``on_update``.
 
     A window takes late events until the newest event time is ``lateness`` past its end; then its
-    state is released and further events for it are dropped. With ``lateness=None`` nothing is ever
-    dropped or released. ``drop_repeats`` counts events that are equal in all fields once.
+    state is released and further events for it are dropped.
     """
-    events = valid_events(messages).select(*EVENTS.columns)
-    if drop_repeats:
-        events = thin_out_copies(events)
-    if lateness is not None:
-        events = events.withWatermark("event_time", f"{lateness.total_seconds()} seconds")
-    if drop_repeats:
-        events = events.dropDuplicates()
-    writer = minute_metrics(events).writeStream.outputMode("update").foreachBatch(on_update)
-    return start(writer, checkpoint_folder, every)
+    events = (
+        valid_events(messages, max_lead)
+        .withColumn("event_time", shift_time("event_time", WATERMARK_HEADROOM))
+        .select(*EVENTS.columns)
+        .withWatermark("event_time", f"{lateness.total_seconds()} seconds")
+    )
+    bounds = {end: shift_time(end, -WATERMARK_HEADROOM) for end in ("window_start", "window_end")}
+    writer = minute_metrics(events).withColumns(bounds).writeStream.outputMode("update")
+    return start(writer.foreachBatch(on_update), checkpoint_folder, every)
 
 
 def start_quarantine(
@@ -62,9 +64,10 @@ def start_quarantine(
     store: Store,
     checkpoint_folder: str,
     every: timedelta | None = INGESTION_INTERVAL,
+    max_lead: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the messages that cannot enter any window in the store's ``quarantine`` folder."""
-    writer = rejected_messages(messages).writeStream.format("parquet")
+    writer = rejected_messages(messages, max_lead).writeStream.format("parquet")
     return start(writer.option("path", store.path(QUARANTINE)), checkpoint_folder, every)
 
 
@@ -73,30 +76,30 @@ def start_ingestion(
     store: Store,
     checkpoint_folder: str,
     every: timedelta | None = INGESTION_INTERVAL,
-    lateness: timedelta | None = ALLOWED_LATENESS,
+    lateness: timedelta = ALLOWED_LATENESS,
     clock: Clock = utc_now,
     log_revisions: bool = False,
+    max_lead: timedelta | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep the stored metrics current and quarantine bad messages; returns both queries.
 
-    Since an upsert replaces values, a batch that is written twice changes nothing. With
-    ``log_revisions``, each change is also appended to ``metric_updates`` for other streams.
+    A batch that is written twice changes nothing. With ``log_revisions``, each change also goes to
+    ``metric_updates`` for other streams. Give a live topic a ``max_lead``, which quarantines events
+    from a clock that is far ahead; one of them would close every present window.
     """
     revisions = store.table(UPDATES) if log_revisions else None
 
     def store_windows(windows: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(windows)
-        if changed.isEmpty():
-            return
-        with store.lock:
-            upsert_metrics(store, changed, clock())
-            if revisions is not None:
-                revisions.append(changed.withColumn("batch_id", F.lit(batch_id)))
-
-    metrics = start_window_updates(
-        messages, store_windows, f"{checkpoint_folder}/metrics", every, lateness
+        changed = store.metrics.stage(windows.withColumn("batch_id", F.lit(batch_id)))
+        upsert_metrics(store, changed, clock())
+        if revisions is not None:
+            revisions.append_missing(changed)
+
+    folders = f"{checkpoint_folder}/metrics", f"{checkpoint_folder}/quarantine"
+    return (
+        start_window_updates(messages, store_windows, folders[0], every, lateness, max_lead),
+        start_quarantine(messages, store, folders[1], every, max_lead),
     )
-    return metrics, start_quarantine(messages, store, f"{checkpoint_folder}/quarantine", every)
 
 
 def start_distinct_metrics(
@@ -104,17 +107,19 @@ def start_distinct_metrics(
     store: Store,
     checkpoint_folder: str,
     every: timedelta | None = INGESTION_INTERVAL,
-    lateness: timedelta | None = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Keep ``distinct_request_metrics`` current, in which a resent message counts once.
 
-    Requests are remembered for ``lateness``. For ever (``None``) suits a backlog of known size.
+    The stream has no state, and nothing is too late for it. Each batch adds its unknown requests to
+    ``seen_requests``, and the minutes that it touches are counted again from there.
     """
-    table = store.table(DISTINCT_METRICS)
+    seen, metrics = store.table(SEEN_REQUESTS), store.table(DISTINCT_METRICS)
 
-    def store_windows(windows: DataFrame, _: int) -> None:
-        table.upsert(windows)
+    def count_once(events: DataFrame, _: int) -> None:
+        arrived = seen.stage(events.distinct())
+        with store.locked(SEEN_REQUESTS, DISTINCT_METRICS):
+            seen.append_missing(arrived)
+            metrics.upsert(minute_metrics(seen.read_slots(arrived.slots)).drop(*PERCENTILES))
 
-    return start_window_updates(
-        messages, store_windows, checkpoint_folder, every, lateness, drop_repeats=True
-    )
+    requests = valid_events(messages).select(*EVENTS.columns)
+    return start(requests.writeStream.foreachBatch(count_once), checkpoint_folder, every)

@@ -11,13 +11,18 @@ from signalframe.functions.time import utc_now
 from signalframe.jobs.maintenance import maintain
 from signalframe.jobs.reports import monitor_health
 from signalframe.schemas import UPDATES
-from signalframe.settings import DEFAULT_RULES, LIVE_POLICY, NARRATION_LOOKBACK, CallPolicy, Rules
+from signalframe.settings import DEFAULT_RULES, LIVE_POLICY, MAX_CLOCK_LEAD, CallPolicy, Rules
 from signalframe.sources.models import LanguageModel
 from signalframe.sources.store import Store
 from signalframe.streaming.detection import DETECTION_INTERVAL, start_revision_detection
 from signalframe.streaming.feed import start_incident_feed
 from signalframe.streaming.ingestion import INGESTION_INTERVAL, start_ingestion
-from signalframe.streaming.narration import NARRATION_INTERVAL, start_narration
+from signalframe.streaming.narration import (
+    CHECK_INTERVAL,
+    NARRATION_INTERVAL,
+    start_narration,
+    start_timed_narration,
+)
 from signalframe.streaming.notifications import start_notifications
 from signalframe.streaming.running import Clock, start_periodic
 from signalframe.streaming.silence import check_silence, start_silence_alerts
@@ -30,6 +35,7 @@ class Cadence:
     ingestion: timedelta = INGESTION_INTERVAL
     detection: timedelta = DETECTION_INTERVAL
     narration: timedelta = NARRATION_INTERVAL
+    retry: timedelta = CHECK_INTERVAL
     alerting: timedelta = timedelta(seconds=30)
     health: timedelta = timedelta(minutes=5)
     upkeep: timedelta = timedelta(hours=6)
@@ -52,7 +58,8 @@ def start_live_services(
     """Start all three services and return their queries, in the order in which data flows.
 
     Each reads what the one before it stored: the detector follows ``metric_updates`` and the
-    narrator follows ``anomalies``. A slow model therefore delays summaries and nothing else.
+    narrator follows ``anomalies``, so a slow model holds up neither of the others. The last query
+    is the narrator's timer, which repeats failed calls for a day after an anomaly's detection.
     """
     ingestion = start_ingestion(
         messages,
@@ -61,6 +68,7 @@ def start_live_services(
         cadence.ingestion,
         clock=clock,
         log_revisions=True,
+        max_lead=MAX_CLOCK_LEAD,
     )
     detector = start_revision_detection(
         store.table(UPDATES).stream(),
@@ -78,10 +86,12 @@ def start_live_services(
         f"{checkpoint_folder}/narrator",
         cadence.narration,
         policy,
-        NARRATION_LOOKBACK,
-        clock,
+        clock=clock,
     )
-    return [*ingestion, detector, narrator]
+    retries = start_timed_narration(
+        store, model, f"{checkpoint_folder}/retries", cadence.retry, policy, clock=clock
+    )
+    return [*ingestion, detector, narrator, retries]
 
 
 def start_alerting(
@@ -108,14 +118,12 @@ def start_housekeeping(
 ) -> list[StreamingQuery]:
     """Run the health and upkeep jobs next to the live services, starting now.
 
-    Upkeep writes the same tables as the services, so it has to share their ``Store`` and its lock.
+    Upkeep writes the same tables as the services, so it has to share their ``Store``. Neither job
+    holds up ingestion for long, and a run that fails stops nothing.
     """
 
     def start_job(job: Callable[[Store, datetime], DataFrame], every: timedelta) -> StreamingQuery:
-        def run_once() -> None:
-            with store.lock:
-                job(store, clock())
-
-        return start_periodic(store.spark, run_once, f"{checkpoint_folder}/{job.__name__}", every)
+        folder = f"{checkpoint_folder}/{job.__name__}"
+        return start_periodic(store.spark, lambda: job(store, clock()), folder, every)
 
     return [start_job(monitor_health, cadence.health), start_job(maintain, cadence.upkeep)]

@@ -1,23 +1,30 @@
-"""Explaining anomalies as they arrive."""
+"""Explaining anomalies as they arrive, and on a timer.
+
+The ``narrations`` table holds each anomaly's prompt, calls so far and answer. One without an answer
+is asked again by every later batch or check until it leaves the lookback, which must be shorter
+than the summaries' retention. Other jobs can use the store while the model thinks.
+"""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalframe.functions.time import DAY, utc_now
-from signalframe.jobs.narration import prompts_for
-from signalframe.lineage import checkpoint
+from signalframe.functions.time import DAY, instant, is_recent, utc_now
+from signalframe.jobs.narration import among_ids, prompts_for
+from signalframe.lineage import checkpoint, checkpoint_and_measure
 from signalframe.operators.inference import generate_text
-from signalframe.operators.narration import as_summaries, pending_anomalies
+from signalframe.operators.narration import as_summaries, unexplained
+from signalframe.schemas import ANOMALIES, METRICS, SUMMARIES
 from signalframe.settings import LIVE_POLICY, CallPolicy
 from signalframe.side_tables import NARRATIONS
 from signalframe.sources.models import LanguageModel
 from signalframe.sources.store import Store
-from signalframe.streaming.running import Clock, start
+from signalframe.streaming.running import Clock, start, start_periodic
 
 NARRATION_INTERVAL = timedelta(seconds=5)
+CHECK_INTERVAL = timedelta(minutes=1)
 
 
 def start_narration(
@@ -30,37 +37,79 @@ def start_narration(
     lookback: timedelta = DAY,
     clock: Clock = utc_now,
 ) -> StreamingQuery:
-    """Append a summary for every unexplained anomaly of a stream that is within ``lookback``.
-
-    The ``narrations`` table holds each anomaly's prompt, calls so far and answer. Those without
-    an answer are asked again with every later batch until they leave the lookback, which must be
-    shorter than the summaries' retention. Other jobs can use the store while the model thinks.
-    """
-    log = store.table(NARRATIONS)
+    """Append a summary for every unexplained anomaly of a stream that is within ``lookback``."""
 
     def narrate(batch: DataFrame, _: int) -> None:
-        as_of = clock()
-        with store.lock:
-            prompts = checkpoint(_open_prompts(batch, store, as_of, lookback))
-        if not prompts.isEmpty():
-            # No other job writes the log, so the calls are made without the lock.
-            log.upsert(generate_text(prompts, model, policy))
-        with store.lock:
-            # Taken from the log, so that a replay makes up for a stop between the two writes.
-            unsaved = log.read(as_of - lookback).join(store.summaries.read(), "anomaly_id", "anti")
-            store.summaries.append(as_summaries(unsaved, clock()))
+        with store.locked(NARRATIONS):
+            as_of = clock()
+            due = batch.where(is_recent("detected_at", as_of, lookback)).dropDuplicates(["id"])
+            _narrate(store, due, model, policy, as_of, lookback, may_retry=F.lit(True))
 
     return start(anomalies.writeStream.foreachBatch(narrate), checkpoint_folder, every)
 
 
-def _open_prompts(
-    batch: DataFrame, store: Store, as_of: datetime, lookback: timedelta
-) -> DataFrame:
-    """Prompts for the batch's new anomalies, and the logged ones that still lack an answer."""
-    explained = store.summaries.read().select("anomaly_id")
-    logged = store.table(NARRATIONS).read(since=as_of - lookback)
-    known = explained.union(logged.select("anomaly_id"))
-    arrived = pending_anomalies(batch, known, as_of, lookback).dropDuplicates(["id"])
-    new = prompts_for(arrived, store.metrics).withColumn("attempts", F.lit(0))
-    failed = logged.where(F.col("response").isNull()).join(explained, "anomaly_id", "anti")
-    return new.unionByName(failed.select(*new.columns))
+def start_timed_narration(
+    store: Store,
+    model: LanguageModel,
+    checkpoint_folder: str,
+    every: timedelta | None = CHECK_INTERVAL,
+    policy: CallPolicy = LIVE_POLICY,
+    lookback: timedelta = DAY,
+    clock: Clock = utc_now,
+) -> StreamingQuery:
+    """Run ``check_narrations`` at an interval, whether or not an anomaly has arrived."""
+
+    def check() -> None:
+        check_narrations(store, model, clock(), policy, lookback)
+
+    return start_periodic(store.spark, check, checkpoint_folder, every)
+
+
+def check_narrations(
+    store: Store,
+    model: LanguageModel,
+    as_of: datetime,
+    policy: CallPolicy = LIVE_POLICY,
+    lookback: timedelta = DAY,
+) -> None:
+    """Ask about each stored anomaly of the ``lookback`` up to ``as_of`` that has no summary.
+
+    Repeating a check for the same moment, as after a restart, makes no further call.
+    """
+    with store.locked(ANOMALIES):
+        recent = store.anomalies.read(as_of - lookback, by="detected_at")
+        due = checkpoint(recent.where(F.col("detected_at") <= instant(as_of)))
+    with store.locked(NARRATIONS):
+        _narrate(store, due, model, policy, as_of, lookback, F.col("called_at") < instant(as_of))
+
+
+def _narrate(
+    store: Store,
+    due: DataFrame,
+    model: LanguageModel,
+    policy: CallPolicy,
+    as_of: datetime,
+    lookback: timedelta,
+    may_retry: Column,
+) -> None:
+    """Ask about the new ones of the ``due`` anomalies and about earlier failures; store answers."""
+    log, now = store.table(NARRATIONS), instant(as_of)
+    logged = log.read(since=as_of - lookback)
+    known = logged.select("anomaly_id")
+    is_concerned = among_ids(known.union(due.select("id")))
+    is_retried = F.col("response").isNull() & may_retry
+
+    def explained() -> DataFrame:
+        return store.summaries.read().select("anomaly_id").where(is_concerned)
+
+    with store.locked(SUMMARIES, METRICS):
+        new = prompts_for(unexplained(due, explained().union(known)), store.metrics)
+        new = new.withColumns({"attempts": F.lit(0), "first_called_at": now})
+        failed = logged.where(is_retried).join(explained(), "anomaly_id", "anti")
+        prompts, count = checkpoint_and_measure(new.union(failed.select(new.columns)), F.count("*"))
+    if count:
+        log.upsert(generate_text(prompts, model, policy).withColumn("called_at", now))
+    with store.locked(SUMMARIES):
+        # Taken from the log, so that a replay makes up for a stop between the two writes.
+        unsaved = log.read(as_of - lookback).join(explained(), "anomaly_id", "anti")
+        store.summaries.append(as_summaries(unsaved, as_of))

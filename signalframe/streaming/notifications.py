@@ -1,21 +1,25 @@
 """Turning anomalies into notifications without flooding whoever is on call."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalframe.lineage import checkpoint
+from signalframe.lineage import checkpoint_and_measure
 from signalframe.operators.joins import join_on_hot_key, union_all
 from signalframe.operators.throttle import CHANNEL, throttle
-from signalframe.side_tables import LAST_NOTIFICATIONS, OUTBOX
+from signalframe.side_tables import IGNORED_ANOMALIES, LAST_NOTIFICATIONS, OUTBOX
 from signalframe.sources.store import Store
+from signalframe.sources.tables import Staged
 from signalframe.streaming.running import start
 
 NOTIFICATION_INTERVAL = timedelta(seconds=10)
 QUIET_PERIOD = timedelta(minutes=10)
 
+_log = logging.getLogger(__name__)
+
 
 def start_notifications(
     anomalies: DataFrame,
@@ -27,19 +31,23 @@ def start_notifications(
     """Append to the ``outbox`` table at most one anomaly per service and type in ``quiet_period``.
 
     Each notification tells how many anomalies were suppressed since the previous one; those do not
-    extend the wait. Batches must arrive in order of detection time and id. An anomaly that is no
-    newer than the last one seen is ignored, so a replayed batch notifies nobody twice.
+    extend the wait. An anomaly that is no newer than its channel's last one, by detection time and
+    id, is late or repeated and notifies nobody. The older ones are kept in ``ignored_anomalies``.
     """
     outbox, last_notifications = store.table(OUTBOX), store.table(LAST_NOTIFICATIONS)
 
     def notify(batch: DataFrame, _: int) -> None:
-        previous = last_notifications.read()
+        previous, is_behind = last_notifications.read(), F.col("last_seen") < F.col("seen_before")
+        arrived, ignored = checkpoint_and_measure(_placed(batch, previous), F.count_if(is_behind))
+        if ignored:
+            _log.warning("%d anomalies came after newer ones and notify nobody", ignored)
+            store.table(IGNORED_ANOMALIES).append_missing(arrived.where(is_behind).distinct())
+        unseen = arrived.where("seen_before IS NULL OR last_seen > seen_before")
         # A channel's last notification leads its new anomalies, standing for all since it.
-        arrivals = union_all([_unseen(batch, previous), previous])
-        notified = checkpoint(throttle(arrivals, quiet_period))
+        arrivals = union_all([unseen, previous])
+        notified, slots = outbox.stage(throttle(arrivals, quiet_period))
         # The outbox goes first: once the state has moved on, a replay is ignored.
-        with store.lock:
-            outbox.append_missing(notified.join(previous, "anomaly_id", "left_anti"))
+        outbox.append_missing(Staged(notified.join(previous, "anomaly_id", "left_anti"), slots))
         newest = arrivals.groupBy(*CHANNEL).agg(F.max("last_seen").alias("last_seen"))
         last = notified.withColumn("weight", F.col("suppressed_after") + 1).dropna(subset="weight")
         last_notifications.load(last.join(newest, list(CHANNEL)))
@@ -47,18 +55,16 @@ def start_notifications(
     return start(anomalies.writeStream.foreachBatch(notify), checkpoint_folder, every)
 
 
-def _unseen(anomalies: DataFrame, previous: DataFrame) -> DataFrame:
-    place, last_seen = F.struct("detected_at", "id"), F.col("last_seen")
+def _placed(anomalies: DataFrame, previous: DataFrame) -> DataFrame:
+    """Each anomaly's place in its channel's order, beside the last place seen before the batch."""
     dated = anomalies.where(F.col("detected_at").isNotNull())
-    return (
-        join_on_hot_key(dated, previous.select(*CHANNEL, last_seen), CHANNEL, "id", how="left")
-        .where(last_seen.isNull() | (place > last_seen))
-        .select(
-            F.col("id").alias("anomaly_id"),
-            *CHANNEL,
-            "severity",
-            "detected_at",
-            F.lit(1).alias("weight"),
-            place.alias("last_seen"),
-        )
+    seen = previous.select(*CHANNEL, F.col("last_seen").alias("seen_before"))
+    return join_on_hot_key(dated, seen, CHANNEL, "id", how="left").select(
+        F.col("id").alias("anomaly_id"),
+        *CHANNEL,
+        "severity",
+        "detected_at",
+        F.lit(1).alias("weight"),
+        F.struct("detected_at", "id").alias("last_seen"),
+        "seen_before",
     )

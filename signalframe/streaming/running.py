@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ BACKLOG_ONLY = None
 
 _WATCH_SECONDS = 1
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class ManualClock:
@@ -38,11 +41,24 @@ def start(
 
 
 def start_periodic(
-    spark: SparkSession, job: Callable[[], object], checkpoint_folder: str, every: timedelta
+    spark: SparkSession, job: Callable[[], object], checkpoint_folder: str, every: timedelta | None
 ) -> StreamingQuery:
-    """Run a batch job on a streaming trigger, to be watched and stopped like the streams."""
+    """Run a batch job on a streaming trigger, to be watched and stopped like the streams.
+
+    A run that fails is logged, and the next one tries again. With ``BACKLOG_ONLY`` there is one
+    run, whose failure is raised.
+    """
+
+    def run(*_: object) -> None:
+        try:
+            job()
+        except Exception:
+            if every is BACKLOG_ONLY:
+                raise
+            _log.exception("the job of %s failed and runs again in %s", checkpoint_folder, every)
+
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(ticks.writeStream.foreachBatch(lambda *_: job()), checkpoint_folder, every)
+    return start(ticks.writeStream.foreachBatch(run), checkpoint_folder, every)
 
 
 @contextmanager

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.functions.time import instant, seconds_between, utc_now
-from signalframe.lineage import checkpoint
+from signalframe.lineage import checkpoint, checkpoint_and_measure
 from signalframe.operators.joins import union_all
 from signalframe.operators.timeline import with_previous
 from signalframe.schemas import WINDOW_COLUMNS
-from signalframe.side_tables import LAST_REPORTS, SILENCE_ALERTS
+from signalframe.side_tables import IGNORED_REPORTS, LAST_REPORTS, SILENCE_ALERTS
 from signalframe.sources.store import Store
 from signalframe.streaming.running import Clock, start
 
@@ -47,11 +47,14 @@ def check_silence(
 ) -> None:
     """Open an alert for each service silent for too long, and close those that ``minutes`` end.
 
-    Minutes no newer than their service's last report are ignored, so a replay changes nothing.
+    Minutes no newer than their service's last report change no alert, so neither does a replay.
+    The older ones are kept in ``ignored_reports``.
     """
-    with store.lock:
+    with store.locked(IGNORED_REPORTS, LAST_REPORTS, SILENCE_ALERTS):
         last_reports = store.table(LAST_REPORTS)
-        reports = _reports_since(last_reports.read(), minutes)
+        reports = last_reports.read()
+        if minutes is not None:
+            reports = reports.unionByName(_newer_reports(store, minutes, reports))
         silences = checkpoint(_silences(reports, as_of, tolerated))
         is_open = F.col("silent_until").isNull()
         # The alerts go first: once the last reports have moved on, a replay is ignored.
@@ -67,15 +70,16 @@ def silence_alerts(store: Store, as_of: datetime) -> DataFrame:
     return alerts.withColumn("silent_seconds", _silent_seconds(as_of).cast("bigint"))
 
 
-def _reports_since(last_reports: DataFrame, minutes: DataFrame | None) -> DataFrame:
-    """Each service's last known report, followed by its newer minutes."""
-    if minutes is None:
-        return last_reports
-    known = last_reports.select("service", F.col("window_start").alias("known_start"))
-    newer = minutes.join(known, "service", "left").where(
-        F.col("known_start").isNull() | (F.col("window_start") > F.col("known_start"))
-    )
-    return last_reports.union(newer.select(*WINDOW_COLUMNS, F.lit(False)))
+def _newer_reports(store: Store, minutes: DataFrame, last_reports: DataFrame) -> DataFrame:
+    """The minutes after their service's last report. Those before it are set aside."""
+    start, known_start = F.col("window_start"), F.col("known_start")
+    known = last_reports.select("service", start.alias("known_start"))
+    joined = minutes.select(*WINDOW_COLUMNS).join(known, "service", "left")
+    compared, ignored = checkpoint_and_measure(joined, F.count_if(start < known_start))
+    if ignored:
+        store.table(IGNORED_REPORTS).append_missing(compared.where(start < known_start).distinct())
+    newer = compared.where(known_start.isNull() | (start > known_start))
+    return newer.select(*WINDOW_COLUMNS, F.lit(False).alias("is_alerted"))
 
 
 def _silences(reports: DataFrame, as_of: datetime, tolerated: timedelta) -> DataFrame:

@@ -2,9 +2,11 @@ import shlex
 
 import pytest
 
-from signalframe.cli import main
+from signalframe import cli
+from signalframe.functions.time import SECOND
 from signalframe.schemas import LATENCY_SPIKE
 from signalframe.sources.store import Store
+from signalframe.streaming.live import Cadence
 from tests.rows import at, episode, values, write_snapshot
 
 NOW = "--as-of 2025-03-10T01:00"
@@ -13,7 +15,7 @@ NOW = "--as-of 2025-03-10T01:00"
 @pytest.fixture
 def run(spark, capsys):
     def run_command(line):
-        main(shlex.split(line), spark)
+        cli.main(shlex.split(line), spark)
         return capsys.readouterr().out
 
     return run_command
@@ -24,7 +26,7 @@ def test_a_planted_fault_travels_from_the_topic_to_the_dashboard(spark, run, tmp
     store, topic = f"--store {tmp_path}/store", f"--topic {tmp_path}/topic"
     run(f"init {store}")
     run(f"publish {topic} {NOW} --generate 6000 --faults {tmp_path}/fault_episodes.parquet")
-    run(f"ingest {store} {topic} --checkpoint {tmp_path}/checkpoint --once")
+    run(f"ingest {store} {topic} --checkpoint {tmp_path}/checkpoint --once --batch-limit 99")
     assert "Avg latency" in run(f"detect {store} {NOW} --error-multiplier 10")
     assert "A limit was broken" in run(f"narrate {store} {NOW} --template")
     run(f"resolve {store}")
@@ -35,8 +37,21 @@ def test_a_planted_fault_travels_from_the_topic_to_the_dashboard(spark, run, tmp
     anomalies = Store.open(spark, f"{tmp_path}/store").anomalies
     resolutions = values(anomalies.read(), "window_start", "resolved_at")
     assert resolutions == [(at(56), at(59)), (at(57), at(59))]
+    run(f"back-up {store} --backup {tmp_path}/backup")
     run(f"maintain {store} --as-of 2025-03-13 --retention-days 2")
     assert anomalies.read().isEmpty()
+    assert "lost_count" in run(f"compare {store} --backup {tmp_path}/backup")
+    run(f"restore {store} --backup {tmp_path}/backup")
+    assert values(anomalies.read(), "window_start", "resolved_at") == resolutions
+    assert spark.read.parquet(f"{tmp_path}/dashboard/cards").count() == 2
+
+
+def test_cadence_and_batch_limit_are_set_at_launch(run, store, tmp_path, monkeypatch):
+    launches = []
+    monkeypatch.setattr(cli, "start_live_services", lambda *args, **_: launches.append(args) or [])
+    places = f"--store {store.location} --topic {tmp_path}/topic --checkpoint {tmp_path}/checkpoint"
+    run(f"live {places} --template --detection-every 7.5 --retry-every 20 --batch-limit 3")
+    assert launches[0][-1] == Cadence(detection=7.5 * SECOND, retry=20 * SECOND)
 
 
 def test_history_can_be_loaded_repaired_and_explained(spark, run, tmp_path, awkward_dir):

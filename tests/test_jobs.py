@@ -3,7 +3,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from signalframe.jobs.backup import BackupError, back_up, damage_report, restore
 from signalframe.jobs.detection import backfill_anomalies, detect_anomalies, resolve_recovered
 from signalframe.jobs.maintenance import maintain
 from signalframe.jobs.metrics import backfill_metrics, merge_updates
@@ -138,6 +140,50 @@ def test_the_dashboard_delivers_its_panels_newest_first(spark, stocked, tmp_path
         refresh_dashboard(store, at(60), hours=2)
 
 
+def test_the_dashboard_views_follow_the_range_and_keep_their_order(stocked, tmp_path):
+    anomalies = [anomaly(1, -300), anomaly(2, 10), anomaly(3, 30)]
+    store = stocked([metric(-1), metric(30)], anomalies, [summary(1, 1, 10), summary(2, 2, 20)])
+    views = refresh_dashboard(store, at(60), hours=1).deliver_views(str(tmp_path / "now"))
+    assert values(views["series"], "id") == [2] * 4 and values(views["timeline"], "id") == [2, 3]
+    assert [row["id"] for row in dicts(views["listing"])] == [3, 2]
+    assert [row["id"] for row in dicts(views["cards"])] == [2, 1]
+    later = refresh_dashboard(store, at(WEEK)).deliver_views(str(tmp_path / "later"))
+    assert all(view.isEmpty() for view in later.values())
+
+
+def test_a_backup_shows_the_damage_and_undoes_it_once(spark, stocked, tmp_path):
+    metrics = [metric(-WEEK), metric(0, p50_latency_ms=None), metric(1)]
+    store = stocked(metrics, [anomaly(1, 0), anomaly(2, 0, detected_at=None)], [summary(1, 1)])
+    originals = [store.table(spec).read().toArrow() for spec in CORE_TABLES]
+    backup = str(tmp_path / "backup")
+    with pytest.raises(BackupError):
+        restore(store, backup)
+    back_up(store, backup)
+    with pytest.raises(FileExistsError):
+        back_up(store, backup)
+
+    updates = [metric(1, requests=5, batch_id=1), metric(WEEK, batch_id=1)]
+    merge_updates(store, frame(spark, UPDATES, updates), at(9))
+    store.metrics.expire(at(0))
+    store.anomalies.delete(F.col("id") == 2)
+    counts = "intact_count", "altered_count", "lost_count", "extra_count"
+    assert values(damage_report(store, backup), "table_name", *counts) == [
+        ("anomalies", 1, 0, 1, 0),
+        ("incident_summaries", 1, 0, 0, 0),
+        ("service_metrics", 0, 0, 0, 1),
+        ("service_metrics", 0, 0, 1, 0),
+        ("service_metrics", 1, 1, 0, 0),
+    ]
+
+    files = []
+    for _ in range(2):
+        assert values(restore(store, backup), "restored_count") == [1, 1, 2, 2]
+        files.append(set((tmp_path / "stocked").rglob("*.parquet")))
+    assert files[0] == files[1]
+    for spec, rows in zip(CORE_TABLES, originals, strict=True):
+        assert_same_rows(store.table(spec).read(), rows)
+
+
 def test_health_reports_are_filed_even_when_metrics_are_stale(stocked):
     store = stocked([metric(0)])
     for minute in (5, 6, 6):

@@ -1,15 +1,10 @@
 import json
+from datetime import timedelta
 
 import pytest
 
 from signalframe.jobs.events import quarantine_messages
-from signalframe.operators.events import (
-    parse_events,
-    rejected_messages,
-    thin_out_copies,
-    topic_lag,
-    valid_events,
-)
+from signalframe.operators.events import parse_events, rejected_messages, topic_lag, valid_events
 from signalframe.plans.messages import publish_events_job
 from signalframe.schemas import EVENTS, MESSAGES
 from signalframe.sources.snapshot import Snapshot
@@ -37,6 +32,11 @@ CASES = [
     ('{"event_time": 2025, "service": "a"}', (None, "a", None, None, None), "bad_time"),
     (payload(1).replace("03-10", "02-30"), (None, "checkout", "/cart", 100, 200), "bad_time"),
     ("{}", NOTHING, "bad_time"),
+    ('{"event_time": "20250310T000100Z"}', (at(1), *[None] * 4), "no_service"),
+    ('{"event_time": "20250310T0201+0200"}', (at(1), *[None] * 4), "no_service"),
+    ('{"event_time": "2025-03-10T00:01:00,5Z"}', (at(1, 0.5), *[None] * 4), "no_service"),
+    ('{"event_time": "2025-03-10T000100Z"}', NOTHING, "bad_time"),
+    (f'{{{HEAD}, "seal": {{"x": 1}}}}', (at(1), "a", None, None, None), None),
     *[
         (text, NOTHING, "not_json_object")
         for text in [
@@ -49,6 +49,10 @@ CASES = [
             payload(1)[:-1],
             payload(1) + "]",
             payload(1) + " x",
+            payload(1) + ",null]} garbage",
+            payload(1) + ',{"seal":"0"}]} garbage',
+            '],"items":[' + payload(1),
+            'null],"items":[{},' + payload(1),
             f"{payload(1)},{payload(1)}",
             payload(1).replace('"', "'"),
             payload(1).replace("100", "NaN"),
@@ -96,11 +100,12 @@ def test_published_events_survive_the_round_trip(spark, request, snapshot):
         assert sent == f"{row['event_time']:%Y-%m-%dT%H:%M:%S.%f}Z"
 
 
-def test_thinning_removes_most_copies_and_no_distinct_row(spark, awkward_dir):
-    events = Snapshot(spark, awkward_dir).events.union(frame(spark, EVENTS, [event(1)] * 30_000))
-    thinned = thin_out_copies(events)
-    assert_same_rows(thinned.distinct(), events.distinct())
-    assert thinned.count() < events.distinct().count() + 300
+def test_an_event_dated_far_after_its_arrival_is_rejected_on_request(spark):
+    rows = [message(n, payload(minute)) for n, minute in enumerate([2, 2.1, 5_000_000])]
+    messages, lead = frame(spark, MESSAGES, rows), timedelta(minutes=2)
+    assert values(valid_events(messages), "topic_offset") == [0, 1, 2]
+    assert values(valid_events(messages, lead), "topic_offset") == [0]
+    assert values(rejected_messages(messages, lead), "reason") == ["future_time"] * 2
 
 
 def test_lag_counts_messages_past_the_commit_whenever_they_arrived(spark):
@@ -115,6 +120,7 @@ def test_lag_counts_messages_past_the_commit_whenever_they_arrived(spark):
 def test_topic_addresses():
     assert topic_at("kafka://a:9092,b:9092/requests") == KafkaTopic("a:9092,b:9092", "requests")
     assert topic_at("hdfs://cluster/topic") == FolderTopic("hdfs://cluster/topic")
+    assert topic_at("kafka://a:9092", batch_limit=9).read_options["maxOffsetsPerTrigger"] == "9"
     assert topic_at("kafka://a:9092").read_options == {
         "kafka.bootstrap.servers": "a:9092",
         "subscribe": "raw_events",

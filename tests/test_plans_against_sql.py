@@ -63,6 +63,7 @@ STATEMENTS = {
     narration.narration_coverage: narration_sql.NARRATION_COVERAGE,
     narration.model_call_health: narration_sql.MODEL_CALL_HEALTH,
     dashboard.dashboard_refresh_job: dashboard_sql.DASHBOARD_HEADLINE,
+    dashboard.dashboard_views_job: dashboard_sql.DRAWN_ROWS,
     dashboard.overview_by_range: dashboard_sql.OVERVIEW_BY_RANGE,
     dashboard.recent_metrics: dashboard_sql.RECENT_METRICS,
     dashboard.recent_anomalies: dashboard_sql.RECENT_ANOMALIES,
@@ -90,6 +91,7 @@ STATEMENTS = {
     streams.stream_detection: streams_sql.STREAMED_FINDINGS,
     streams.stream_first_findings: streams_sql.FIRST_FINDINGS,
     streams.stream_narration: streams_sql.NARRATION_OUTCOMES,
+    streams.timed_narration_job: streams_sql.TIMED_NARRATIONS,
     streams.stream_silence_alerts: streams_sql.SILENCE_ALERTS,
     streams.stream_incident_feed: streams_sql.PAIRED_INCIDENTS,
     streams.stream_alert_notifications: streams_sql.NOTIFICATIONS,

@@ -4,9 +4,14 @@ import re
 
 import pytest
 
+from signalframe.jobs.narration import narrate_incidents
+from signalframe.jobs.reports import monitor_health, refresh_dashboard
 from signalframe.plans import dashboard, detection, messages, metrics, narration, upkeep
-from signalframe.schemas import METRICS
-from tests.rows import at, frame, metric
+from signalframe.schemas import ANOMALIES, METRICS
+from signalframe.settings import CallPolicy
+from signalframe.sources.models import TemplateModel
+from signalframe.sources.tables import Table
+from tests.rows import anomaly, at, frame, metric, values
 
 
 @pytest.fixture
@@ -65,9 +70,39 @@ def test_the_top_endpoints_are_cut_before_their_shuffle(spark, awkward_dir, expl
 
 
 def test_time_ranges_prune_partitions_and_reach_the_files(spark, store, explain):
-    slots = store.metrics.upsert(frame(spark, METRICS, [metric(0, id=1), metric(120, id=2)]))
+    _, slots = store.metrics.upsert(frame(spark, METRICS, [metric(0, id=1), metric(120, id=2)]))
     assert operators(explain(store.metrics.read_slots([0])), "Scan parquet") == 0
     for rows in (store.metrics.read(since=at(0)), store.metrics.read_slots(slots)):
         physical = explain(rows)
         assert re.search(r"PartitionFilters: \[.*period", physical)
         assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(window_start", physical)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (lambda store: monitor_health(store, at(1)), [METRICS, ANOMALIES]),
+        (lambda store: refresh_dashboard(store, at(1)), [METRICS, ANOMALIES]),
+        (lambda store: narrate_incidents(store, TemplateModel(), at(1), CallPolicy()), [ANOMALIES]),
+    ],
+    ids=["health", "dashboard", "narrator"],
+)
+def test_jobs_read_recent_rows_from_recent_partitions(
+    spark, store, explain, monkeypatch, job, tables
+):
+    store.metrics.load(frame(spark, METRICS, [metric(0, id=1), metric(-9000, id=2)]))
+    old_window = anomaly(2, -9000, detected_at=at(0))
+    store.anomalies.load(frame(spark, ANOMALIES, [anomaly(1, -9000), old_window]))
+    first_reads, read = {}, Table.read
+
+    def recording(table, *args, **options):
+        rows = read(table, *args, **options)
+        first_reads.setdefault(table.spec.name, rows)
+        return rows
+
+    monkeypatch.setattr(Table, "read", recording)
+    job(store)
+    for spec in tables:
+        rows = first_reads[spec.name]
+        assert re.search(r"PartitionFilters: \[.*(period|second_day)\S* >=", explain(rows))
+        assert values(rows, "id") == [1 if spec is METRICS else 2]

@@ -15,6 +15,11 @@ from tests.comparing import assert_same_rows
 from tests.rows import anomaly, at, dicts, frame, metric, numbered, summary, values
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store.create(spark, str(tmp_path / "store"), period=HOUR)
+
+
 def data_files(store):
     folder = Path(store.metrics.location.removeprefix("file:"))
     return {path.relative_to(folder) for path in folder.rglob("*.parquet")}
@@ -23,7 +28,7 @@ def data_files(store):
 def test_setting_up_twice_loads_once_and_tables_answer_by_name(spark, tmp_path):
     location = str(tmp_path / "it's a store")
     rows = frame(spark, METRICS, numbered([metric(0), metric(90, created_at=None)]))
-    Store.create(spark, location, load={METRICS.name: rows})
+    Store.create(spark, location, HOUR, load={METRICS.name: rows})
     other = frame(spark, METRICS, numbered([metric(500)]))
     store = Store.create(spark, location, timedelta(days=1), load={METRICS.name: other})
     assert store.period == HOUR
@@ -84,6 +89,35 @@ def test_an_upsert_rewrites_only_the_periods_that_it_touches(spark, store):
     assert len(before & data_files(store)) == 2
 
 
+def test_full_periods_are_cut_so_that_an_upsert_rewrites_few_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "PERIOD_ROWS", 4)
+    rows = numbered([metric(minute, service) for minute in range(6) for service in "ab"])
+    store.metrics.load(frame(spark, METRICS, rows))
+    before = data_files(store)
+    assert len(before) == 3
+
+    updates = [metric(5, "a", requests=7), metric(6, "a"), metric(7, "a")]
+    for _ in range(2):
+        upsert_metrics(store, frame(spark, METRICS, updates), at(300))
+        assert (len(before & data_files(store)), len(data_files(store))) == (2, 4)
+        assert values(store.metrics.read(), "request_count") == [7, *[100] * 13]
+    assert store.metrics.read(since=at(3)).count() == 8
+    assert store.metrics.expire(at(3)) == (6, 8)
+    upsert_metrics(store, frame(spark, METRICS, [metric(0), metric(2), metric(3, "a")]), at(300))
+    assert store.metrics.read().count() == 10
+
+
+def test_expiring_rewrites_only_the_period_around_the_limit(spark, store):
+    rows = numbered([metric(each) for each in (-600, 0, 60, 70, 120)])
+    store.metrics.load(frame(spark, METRICS, rows))
+    before = data_files(store)
+    assert store.metrics.expire(at(70)) == (3, 2)
+    assert (len(before & data_files(store)), len(data_files(store))) == (1, 2)
+    assert store.metrics.expire(at(70)) == (0, 2)
+    assert store.metrics.expire(at(999)) == (2, 0)
+    assert not data_files(store) and store.metrics.read().isEmpty()
+
+
 def test_new_ids_avoid_stored_ones_and_those_that_summaries_still_name(spark, tmp_path):
     load = {
         ANOMALIES.name: frame(spark, ANOMALIES, [anomaly(7, 0)]),
@@ -103,8 +137,8 @@ def test_reading_by_time(spark, store):
     store.metrics.load(frame(spark, METRICS, rows))
     assert values(store.metrics.read(since=at(210)), "window_start") == [at(210), at(240), at(270)]
     _, slots = store.metrics.stage(frame(spark, METRICS, [metric(5), metric(245)]))
-    near = store.metrics.read_slots(slots, before=timedelta(minutes=1))
-    assert values(near, "window_start") == list(map(at, [-60, -30, 0, 30, 180, 210, 240, 270]))
+    near = store.metrics.read_slots(slots, before=timedelta(minutes=35))
+    assert values(near, "window_start") == list(map(at, [-30, 0, 30, 180, 210, 240]))
     assert store.metrics.read_slots([]).isEmpty()
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs fed by hand, one file per run, with restarts and replayed batches."""
 
+import threading
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -8,19 +9,33 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from signalframe.jobs.end_to_end import events_to_incidents, explained_anomalies
+from signalframe.jobs.maintenance import maintain
 from signalframe.operators.rules import default_slas
 from signalframe.plans import streams, streams_sql
-from signalframe.schemas import ANOMALIES, EVENTS, MESSAGES, METRICS, REPLIES, SUMMARIES, UPDATES
+from signalframe.schemas import (
+    ANOMALIES,
+    CORE_TABLES,
+    EVENTS,
+    MESSAGES,
+    METRICS,
+    REPLIES,
+    SUMMARIES,
+    UPDATES,
+)
 from signalframe.session import ROCKSDB_STATE, session_settings
 from signalframe.settings import CallPolicy
 from signalframe.side_tables import (
     DISTINCT_METRICS,
     FIRST_FINDINGS,
     HEALTH_REPORTS,
+    IGNORED_ANOMALIES,
+    IGNORED_REPORTS,
     NARRATIONS,
     OUTBOX,
+    SILENCE_ALERTS,
 )
-from signalframe.sources.models import RecordedModel, TemplateModel
+from signalframe.sources import tables
+from signalframe.sources.models import FunctionModel, RecordedModel, TemplateModel
 from signalframe.sources.snapshot import Snapshot
 from signalframe.sources.topics import FolderTopic
 from signalframe.streaming.detection import start_detection, start_revision_detection
@@ -37,7 +52,7 @@ from signalframe.streaming.live import (
     start_housekeeping,
     start_live_services,
 )
-from signalframe.streaming.narration import start_narration
+from signalframe.streaming.narration import check_narrations, start_narration
 from signalframe.streaming.notifications import start_notifications
 from signalframe.streaming.running import BACKLOG_ONLY, ManualClock, start, stopping, wait_for
 from signalframe.streaming.silence import check_silence, silence_alerts, start_silence_alerts
@@ -46,6 +61,7 @@ from tests.rows import (
     Inbox,
     anomaly,
     at,
+    dicts,
     event,
     frame,
     message,
@@ -54,10 +70,16 @@ from tests.rows import (
     reply,
     summary,
     values,
+    write_snapshot,
 )
 
 ONE_CALL = CallPolicy(concurrency=1, pause_seconds=0)
 DAY = 24 * 60
+HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    )
+}
 
 
 @pytest.fixture(autouse=True)
@@ -89,7 +111,7 @@ def soon(store, look):
     deadline, found = time.monotonic() + 120, []
     while not found and time.monotonic() < deadline:
         time.sleep(1)
-        with store.lock:
+        with store.locked(*CORE_TABLES, SILENCE_ALERTS):
             found = look()
     return found
 
@@ -98,7 +120,7 @@ def rows_read(query):
     return sum(progress.numInputRows for progress in query.recentProgress)
 
 
-@pytest.mark.parametrize("state", [{}, ROCKSDB_STATE], ids=["heap", "rocksdb"])
+@pytest.mark.parametrize("state", [HEAP_STATE, ROCKSDB_STATE], ids=["heap", "rocksdb"])
 def test_ingestion_revises_open_windows_and_drops_closed_ones(
     spark, store, tmp_path, folder, state
 ):
@@ -142,24 +164,53 @@ def test_a_batch_of_metrics_written_twice_changes_nothing(spark, store, tmp_path
     inbox = Inbox(spark, MESSAGES, tmp_path)
     for minutes in ([0.5, 1], [0.6, 0.7]):
         inbox.deliver(messages_at(*minutes))
-        wait_for(*start_ingestion(inbox.stream(), store, folder, BACKLOG_ONLY))
+        wait_for(*start_ingestion(inbox.stream(), store, folder, BACKLOG_ONLY, log_revisions=True))
     before = store.metrics.read().toArrow()
     forget_last_commit(f"{folder}/metrics")
-    queries = start_ingestion(inbox.stream(), store, folder, BACKLOG_ONLY)
+    queries = start_ingestion(inbox.stream(), store, folder, BACKLOG_ONLY, log_revisions=True)
     wait_for(*queries)
     assert rows_read(queries[0]) == 2
     assert_same_rows(store.metrics.read(), before)
+    assert values(store.table(UPDATES).read(), "request_count") == [1, 1, 3]
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        streams.stream_metrics_job,
+        streams.stream_metrics_restart,
+        streams.stream_late_events,
+        streams.events_to_incidents_job,
+    ],
+)
+def test_events_before_1970_are_not_late(spark, tmp_path, plan):
+    minute = -at(0).timestamp() / 60 - 0.5
+    data_dir = write_snapshot(tmp_path, {MESSAGES.name: messages_at(*[minute] * 10, status=500)})
+    assert values(plan(spark, data_dir), "window_start") == [at(minute - 0.5)]
+
+
+def test_an_event_from_the_far_future_closes_no_live_window(spark, store, tmp_path, folder):
+    inbox, lead = Inbox(spark, MESSAGES, tmp_path), timedelta(minutes=2)
+    for minute in (3650 * DAY, 0.5):
+        inbox.deliver(messages_at(minute))
+        wait_for(*start_ingestion(inbox.stream(), store, folder, BACKLOG_ONLY, max_lead=lead))
+    assert values(store.metrics.read(), "window_start") == [at(0)]
+    assert values(spark.read.parquet(store.path(QUARANTINE)), "reason") == ["future_time"]
 
 
-@pytest.mark.parametrize("lateness", [None, timedelta(minutes=2)])
-def test_a_resent_request_counts_once(spark, store, tmp_path, folder, lateness):
+def test_a_resent_request_counts_once_however_late(spark, store, tmp_path, folder):
     inbox = Inbox(spark, MESSAGES, tmp_path)
     reworded = '{"service": "checkout", "event_time": "2025-03-10T02:00:30+02:00", "more": 1}'
     bare = {"latency": None, "status": None, "endpoint": None}
-    for delivery in (messages_at(0.5, 0.5, **bare), [message(1, reworded), *messages_at(0.5)]):
+    first, second = messages_at(0.5, 0.5, DAY, **bare), [message(1, reworded), *messages_at(0.5)]
+    for delivery in (first, second):
         inbox.deliver(delivery)
-        wait_for(start_distinct_metrics(inbox.stream(), store, folder, BACKLOG_ONLY, lateness))
-    assert values(store.table(DISTINCT_METRICS).read(), "request_count") == [2]
+        wait_for(start_distinct_metrics(inbox.stream(), store, folder, BACKLOG_ONLY))
+    forget_last_commit(folder)
+    replayed = start_distinct_metrics(inbox.stream(), store, folder, BACKLOG_ONLY)
+    wait_for(replayed)
+    assert rows_read(replayed) == 2 and not replayed.lastProgress.stateOperators
+    assert values(store.table(DISTINCT_METRICS).read(), "request_count") == [1, 2]
 
 
 def test_detection_carries_baselines_across_restarts_and_replays(spark, store, tmp_path, folder):
@@ -193,6 +244,33 @@ def test_the_first_revision_to_break_a_rule_stands(spark, store, tmp_path, folde
     detect()
 
 
+def test_upkeep_does_not_make_the_detector_judge_old_windows_again(spark, store, folder):
+    steady = [metric(minute, errors=20, id=minute, batch_id=minute) for minute in range(100)]
+    store.metrics.load(frame(spark, METRICS, steady))
+    store.table(UPDATES).append(frame(spark, UPDATES, steady[30:]))
+
+    def detect_and_notify():
+        revisions, slas = store.table(UPDATES).stream(), default_slas(spark)
+        wait_for(start_revision_detection(revisions, store, slas, f"{folder}/a", BACKLOG_ONLY))
+        wait_for(start_notifications(store.anomalies.stream(), store, f"{folder}/b", BACKLOG_ONLY))
+        assert store.anomalies.read().isEmpty() and store.table(OUTBOX).read().isEmpty()
+
+    detect_and_notify()
+    maintain(store, at(7 * DAY + 80))
+    assert (store.metrics.read().count(), store.table(UPDATES).read().count()) == (20, 40)
+    detect_and_notify()
+
+
+def test_a_check_calls_once_for_each_moment(spark, store):
+    store.anomalies.load(frame(spark, ANOMALIES, [anomaly(1, 0), anomaly(2, 20)]))
+    # The recorded answers are made up for the test.
+    model = RecordedModel(frame(spark, REPLIES, [reply(1, 1, " "), reply(2, 1, "Second try.")]))
+    for minute in (12, 12, 13, 14):
+        check_narrations(store, model, at(minute), ONE_CALL)
+    assert values(store.summaries.read(), "anomaly_id", "created_at") == [(1, at(13))]
+    assert values(store.table(NARRATIONS).read(), "attempts", "first_called_at") == [(2, at(12))]
+
+
 def test_failed_narrations_are_retried_with_later_batches(spark, store, tmp_path, folder):
     inbox, clock = Inbox(spark, ANOMALIES, tmp_path), ManualClock(at(60))
     # The recorded answers are made up for the test.
@@ -231,6 +309,10 @@ def test_a_silence_is_raised_while_it_lasts_and_closed_on_return(spark, store, t
     forget_last_commit(folder)
     assert watch() == [("a", at(5), 240)]
 
+    inbox.deliver([metric(2, "a")])
+    assert watch() == [("a", at(5), 240)]
+    assert values(store.table(IGNORED_REPORTS).read(), "window_start") == [at(2)]
+
     clock.now = at(10)
     check_silence(store, clock.now)
     assert watch() == [("a", None, 240), ("a", at(5), 240), ("b", None, 360)]
@@ -241,9 +323,7 @@ def test_the_feed_pairs_whichever_side_arrives_first(spark, store, tmp_path, fol
 
     def pair():
         sides = summaries.stream(), anomalies.stream()
-        query = start_incident_feed(*sides, store, folder, BACKLOG_ONLY)
-        wait_for(query)
-        return query
+        wait_for(start_incident_feed(*sides, store, folder, BACKLOG_ONLY))
 
     summaries.deliver([summary(1, 1, 0), summary(2, 2, 5 * DAY)])
     pair()
@@ -253,11 +333,29 @@ def test_the_feed_pairs_whichever_side_arrives_first(spark, store, tmp_path, fol
     pair()
     assert values(read_incident_feed(store), "id") == [1, 2, 3]
 
-    # Repeats add nothing, and once both streams move on only the newest pair is left in the join.
-    summaries.deliver([summary(3, 3, 9 * DAY), summary(5, 4, 11 * DAY)])
+    # Repeats and replays add nothing, and a summary that is days behind still finds its anomaly.
+    summaries.deliver([summary(3, 3, 9 * DAY), summary(5, 4, 11 * DAY), summary(6, 1, 30)])
     anomalies.deliver([anomaly(3, 9 * DAY), anomaly(4, 11 * DAY)])
-    assert pair().lastProgress.stateOperators[0].numRowsTotal == 2
-    assert values(read_incident_feed(store), "id") == [1, 2, 3, 5]
+    pair()
+    forget_last_commit(folder)
+    pair()
+    assert values(read_incident_feed(store), "id") == [1, 2, 3, 5, 6]
+
+
+@pytest.mark.parametrize("order", ["even ids first", "newest first"])
+def test_the_feed_is_complete_in_any_order(spark, store, tmp_path, folder, sample_dir, order):
+    def goes_first(row):
+        moment = row.get("created_at") or row.get("detected_at") or at(0)
+        return row["id"] % 2 == 0 if order == "even ids first" else moment > at(-2 * DAY)
+
+    sides = [(spec, Inbox(spark, spec, tmp_path)) for spec in (SUMMARIES, ANOMALIES)]
+    for is_first in (True, False):
+        for spec, inbox in sides:
+            rows = dicts(Snapshot(spark, sample_dir).read(spec))
+            inbox.deliver([row for row in rows if goes_first(row) == is_first])
+        both = [inbox.stream() for _, inbox in sides]
+        wait_for(start_incident_feed(*both, store, folder, BACKLOG_ONLY))
+    assert_same_rows(read_incident_feed(store), run_sql(streams_sql.PAIRED_INCIDENTS, sample_dir))
 
 
 def test_notifications_wait_ten_minutes_across_restarts(spark, store, tmp_path, folder):
@@ -271,8 +369,12 @@ def test_notifications_wait_ten_minutes_across_restarts(spark, store, tmp_path,
     assert notify() == [(1, 0), (4, 0)]
     inbox.deliver([anomaly(7, 20), anomaly(5, 9.99), anomaly(9, 10), anomaly(6, 10)])
     assert notify() == [(1, 0), (4, 0), (6, 4), (7, 1)]
+    assert store.table(IGNORED_ANOMALIES).read().isEmpty()
     forget_last_commit(folder)
     assert notify() == [(1, 0), (4, 0), (6, 4), (7, 1)]
+    inbox.deliver([anomaly(10, -60)])
+    assert notify() == [(1, 0), (4, 0), (6, 4), (7, 1)]
+    assert 10 in values(store.table(IGNORED_ANOMALIES).read(), "anomaly_id")
 
 
 @pytest.mark.parametrize(
@@ -318,6 +420,25 @@ def test_a_second_run_of_the_whole_chain_adds_nothing(spark, store, tmp_path):
     assert_same_rows(run(6), first)
 
 
+def test_a_model_that_always_fails_hides_no_finding(spark, store, tmp_path):
+    inbox, mute = Inbox(spark, MESSAGES, tmp_path), FunctionModel("mute", lambda prompt: None)
+    inbox.deliver(messages_at(*[0.5] * 10, status=500))
+    slas = default_slas(spark)
+    incidents = events_to_incidents(inbox.stream(), store, slas, mute, at(5), policy=ONE_CALL)
+    assert values(incidents, "service", "summary") == [("checkout", None)]
+
+
+def test_the_live_narrator_retries_an_old_anomaly_without_new_ones(spark, store, tmp_path, folder):
+    store.anomalies.load(frame(spark, ANOMALIES, [anomaly(1, 0)]))
+    # The recorded answers are made up for the test.
+    model = RecordedModel(frame(spark, REPLIES, [reply(1, 1, None), reply(2, 1, "Second try.")]))
+    messages, began = Inbox(spark, MESSAGES, tmp_path).stream(), time.monotonic()
+    options = {"policy": ONE_CALL, "clock": lambda: at(12, time.monotonic() - began)}
+    slas, cadence = default_slas(spark), Cadence(retry=timedelta(seconds=3))
+    with stopping(*start_live_services(messages, store, slas, model, folder, cadence, **options)):
+        assert soon(store, lambda: values(store.summaries.read(), "anomaly_id")) == [1]
+
+
 def test_live_services_turn_a_burst_into_an_incident_unattended(spark, store, tmp_path, folder):
     inbox, cadence = Inbox(spark, MESSAGES, tmp_path), Cadence(*[timedelta(seconds=1)] * 3)
     slas, clock = default_slas(spark), ManualClock(at(1))
@@ -326,10 +447,10 @@ def test_live_services_turn_a_burst_into_an_incident_unattended(spark, store, tm
     )
     with stopping(*services):
         inbox.deliver(messages_at(*[0.5] * 10, status=500))
-        incidents = soon(store, lambda: values(explained_anomalies(store), "service", "severity"))
-        for service in services:
+        incidents = soon(store, lambda: dicts(explained_anomalies(store).dropna(subset="summary")))
+        for service in services[:-1]:
             service.processAllAvailable()
-    assert incidents == [("checkout", "critical")]
+    assert [(row["service"], row["severity"]) for row in incidents] == [("checkout", "critical")]
 
 
 def test_alerting_follows_the_stored_tables(spark, store, folder):
@@ -363,6 +484,31 @@ def test_housekeeping_files_a_report_and_expires_tables_and_logs(spark, store, f
     assert values(store.table(UPDATES).read(), "batch_id") == [2]
 
 
+def test_ingestion_goes_on_while_upkeep_hangs_and_after_it_fails(
+    spark, store, tmp_path, folder, monkeypatch, caplog
+):
+    is_scanning, may_fail = threading.Event(), threading.Event()
+
+    def hang_then_fail(*_):
+        is_scanning.set()
+        may_fail.wait(120)
+        raise RuntimeError("broken on purpose")
+
+    monkeypatch.setattr(tables, "run_with_settings", hang_then_fail)
+    inbox = Inbox(spark, MESSAGES, tmp_path)
+    ingestion = start_ingestion(inbox.stream(), store, folder, timedelta(seconds=1))
+    jobs = start_housekeeping(store, folder, clock=ManualClock(at(1)))
+    with stopping(*ingestion, *jobs):
+        assert is_scanning.wait(120)
+        for minute in (0, 1):
+            inbox.deliver(messages_at(minute))
+            ingestion[0].processAllAvailable()
+            assert store.metrics.read().count() == minute + 1
+            may_fail.set()
+        assert soon(store, lambda: "broken on purpose" in caplog.text)
+        assert all(query.isActive for query in (*ingestion, *jobs))
+
+
 def test_a_live_replay_finds_what_the_finished_minutes_show(spark, sample_dir):
     incidents = streams.live_services_run(spark, sample_dir, cuts=[])
     after_snapshot = "anomaly_type = 'latency_spike' AND window_start >= '2025-03-10 01:00:00Z'"
