@@ -6,7 +6,6 @@ share of the bytes, the next pass probes that stretch more finely. Passes read o
 and the rows themselves are exchanged once, when all splitters are known.
 """
 
-import json
 import math
 from bisect import bisect_right
 from collections import Counter
@@ -16,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalframe.functions.search import constant_array, count_at_or_below
 from signalframe.llm.documents import unboxed, whole_text
 from signalframe.llm.shuffles import saved
 from signalframe.session import shuffle_partitions
@@ -79,7 +79,7 @@ def shard_by_bytes(
     return unboxed(
         exchanged,
         shard=F.floor(F.col("range") / ranges_per_shard).cast("int"),
-        slot=F.get(_constant(first_slots, "array<bigint>"), F.col("range")) + place,
+        slot=F.get(constant_array(first_slots, "bigint"), F.col("range")) + place,
     )
 
 
@@ -133,17 +133,4 @@ def _finer_probes(bucket: Bucket, count: int) -> set[Key]:
 
 
 def _probes_passed(probes: list[Key]) -> Column:
-    """How many of the sorted probes are at or below ``key``, by binary search."""
-    table = _constant(probes, "array<array<bigint>>")
-    strides = [2**power for power in reversed(range(len(probes).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.get(table, passed + stride - 1) <= F.col("key")
-        return F.when(is_passed, passed + stride).otherwise(passed)
-
-    return F.aggregate(_constant(strides, "array<int>"), F.lit(0), advance)
-
-
-def _constant(values: list, ddl: str) -> Column:
-    """A long array as a single literal, not as one expression per element."""
-    return F.from_json(F.lit(json.dumps(values)), ddl)
+    return count_at_or_below(probes, F.col("key"), "array<bigint>")
