@@ -49,7 +49,9 @@ PRIOR_RISK = 0.1
 
 DESCENT_STEPS = 400
 LEARNING_RATE = 0.05
-WEIGHT_DECAY = 1e-4
+
+# Divided by the root of the number of positives, so that it fades with the noise of their mean.
+WEIGHT_DECAY = 0.1
 
 
 @dataclass(frozen=True)
@@ -153,7 +155,7 @@ def minimise_risk(
         (on_good, good_slope), (on_all, slope) = map(mean_score, (positives, unlabelled))
         bad_risk, bad_slope = on_all - prior * on_good, slope - prior * good_slope
         gradient = bad_slope - prior * good_slope if bad_risk >= 0 else -bad_slope
-        gradient[:-1] += WEIGHT_DECAY * weights[:-1]
+        gradient[:-1] += WEIGHT_DECAY / math.sqrt(len(positives)) * weights[:-1]
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         weights -= LEARNING_RATE * (1 - step / DESCENT_STEPS) * direction
