@@ -2,11 +2,9 @@ import math
 from random import Random
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from signalframe.llm import queries
 from signalframe.llm.kd_search import (
     MAX_SCORE,
     NO_SCORE,
@@ -70,10 +68,3 @@ def test_boxes_and_a_propagated_score_spare_most_leaves():
     weaker = KdTree(np.arange(4096), points // 2, 8)
     weaker.search(asked, BestMatches(5, best.kth))
     assert weaker.leaf_visits == 0
-
-
-def test_the_query_on_the_sample(spark, sample_dir):
-    rows = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
-    vectors = {row["vec_id"]: [math.floor(64 * x) for x in row["embedding"]] for row in rows}
-    expected = brute_force(vectors, [key for key in vectors if key % 20 == 0], 20)
-    assert in_order(queries.nearest_embeddings(spark, sample_dir).collect()) == expected

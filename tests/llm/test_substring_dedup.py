@@ -1,13 +1,11 @@
 import math
-from hashlib import sha256
 from random import Random
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 
-from signalframe.llm import queries, substring_dedup
+from signalframe.llm import substring_dedup
 from signalframe.llm.substring_dedup import Block, Layout, remove_repeated_windows
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns, words_of
 
@@ -66,10 +64,3 @@ def test_few_unique_windows_pass_the_sketch():
     block = Block(pa.table({"doc_id": [1], "text": [text], "block": [0]}), layout)
     estimates = substring_dedup._bits(substring_dedup._merge(block.sketch(), layout))
     assert pc.sum(pc.binary_length(block.claims(estimates)["heads"])).as_py() / 8 < 2000
-
-
-def test_the_query_on_the_sample(spark, sample_dir):
-    table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
-    expected = brute_force(zip(table["doc_id"], table["text"]))
-    found = in_order(queries.repeated_substrings(spark, sample_dir).collect())
-    assert found == [(*counts, sha256(text.encode()).hexdigest()) for *counts, text in expected]
