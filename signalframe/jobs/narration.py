@@ -17,7 +17,7 @@ from signalframe.settings import (
 )
 from signalframe.sources.models import LanguageModel
 from signalframe.sources.store import Store
-from signalframe.sources.tables import Table
+from signalframe.sources.tables import Staged, Table
 
 
 def narrate_incidents(
@@ -47,7 +47,7 @@ def among_ids(ids: DataFrame) -> Column:
     return F.col("anomaly_id").between(lowest, highest)
 
 
-def prompts_for(anomalies: DataFrame, metrics: Table) -> DataFrame:
+def prompts_for(anomalies: DataFrame | Staged, metrics: Table) -> DataFrame:
     """``build_prompts``, reading only those hours of the metrics that the anomalies fall in."""
     staged, slots = metrics.stage(anomalies)
     return build_prompts(staged, metrics.read_slots(slots))

@@ -6,6 +6,7 @@ than the summaries' retention. Other jobs can use the store while the model thin
 """
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.functions.time import DAY, instant, is_recent, utc_now
 from signalframe.jobs.narration import among_ids, prompts_for
-from signalframe.lineage import checkpoint, checkpoint_and_measure
+from signalframe.lineage import checkpoint_and_measure
 from signalframe.operators.inference import generate_text
+from signalframe.operators.joins import union_all
 from signalframe.operators.narration import as_summaries, unexplained
-from signalframe.schemas import ANOMALIES, METRICS, SUMMARIES
+from signalframe.schemas import CORE_TABLES, METRICS, SUMMARIES
 from signalframe.settings import LIVE_POLICY, CallPolicy
 from signalframe.side_tables import NARRATIONS
 from signalframe.sources.models import LanguageModel
@@ -40,10 +42,12 @@ def start_narration(
     """Append a summary for every unexplained anomaly of a stream that is within ``lookback``."""
 
     def narrate(batch: DataFrame, _: int) -> None:
+        as_of = clock()
+        due = batch.where(is_recent("detected_at", as_of, lookback)).dropDuplicates(["id"])
         with store.locked(NARRATIONS):
-            as_of = clock()
-            due = batch.where(is_recent("detected_at", as_of, lookback)).dropDuplicates(["id"])
-            _narrate(store, due, model, policy, as_of, lookback, may_retry=F.lit(True))
+            with store.locked(METRICS, SUMMARIES):
+                waiting = _waiting(store, due, as_of, lookback, may_retry=F.lit(True))
+            _settle(store, waiting, model, policy, as_of)
 
     return start(anomalies.writeStream.foreachBatch(narrate), checkpoint_folder, every)
 
@@ -76,40 +80,49 @@ def check_narrations(
 
     Repeating a check for the same moment, as after a restart, makes no further call.
     """
-    with store.locked(ANOMALIES):
-        recent = store.anomalies.read(as_of - lookback, by="detected_at")
-        due = checkpoint(recent.where(F.col("detected_at") <= instant(as_of)))
+    now = instant(as_of)
     with store.locked(NARRATIONS):
-        _narrate(store, due, model, policy, as_of, lookback, F.col("called_at") < instant(as_of))
+        with store.locked(*CORE_TABLES):
+            recent = store.anomalies.read(as_of - lookback, by="detected_at")
+            due = recent.where(F.col("detected_at") <= now)
+            waiting = _waiting(store, due, as_of, lookback, may_retry=F.col("called_at") < now)
+        _settle(store, waiting, model, policy, as_of)
 
 
-def _narrate(
-    store: Store,
-    due: DataFrame,
-    model: LanguageModel,
-    policy: CallPolicy,
-    as_of: datetime,
-    lookback: timedelta,
-    may_retry: Column,
-) -> None:
-    """Ask about the new ones of the ``due`` anomalies and about earlier failures; store answers."""
-    log, now = store.table(NARRATIONS), instant(as_of)
-    logged = log.read(since=as_of - lookback)
+class _Waiting(NamedTuple):
+    """Saved log rows of anomalies without a summary, and how many need a call or have an answer."""
+
+    rows: DataFrame
+    to_ask: int
+    answered: int
+
+
+def _waiting(
+    store: Store, due: DataFrame, as_of: datetime, lookback: timedelta, may_retry: Column
+) -> _Waiting:
+    logged = store.table(NARRATIONS).read(since=as_of - lookback)
     known = logged.select("anomaly_id")
     is_concerned = among_ids(known.union(due.select("id")))
-    is_retried = F.col("response").isNull() & may_retry
-
-    def explained() -> DataFrame:
-        return store.summaries.read().select("anomaly_id").where(is_concerned)
-
-    with store.locked(SUMMARIES, METRICS):
-        new = prompts_for(unexplained(due, explained().union(known)), store.metrics)
-        new = new.withColumns({"attempts": F.lit(0), "first_called_at": now})
-        failed = logged.where(is_retried).join(explained(), "anomaly_id", "anti")
-        prompts, count = checkpoint_and_measure(new.union(failed.select(new.columns)), F.count("*"))
-    if count:
-        log.upsert(generate_text(prompts, model, policy).withColumn("called_at", now))
-    with store.locked(SUMMARIES):
-        # Taken from the log, so that a replay makes up for a stop between the two writes.
-        unsaved = log.read(as_of - lookback).join(explained(), "anomaly_id", "anti")
-        store.summaries.append(as_summaries(unsaved, as_of))
+    explained = store.summaries.read().select("anomaly_id").where(is_concerned)
+    rows = logged.join(explained, "anomaly_id", "anti")
+    new = store.metrics.stage(unexplained(due, explained.union(known)))
+    if new.slots:
+        first_call = {"attempts": F.lit(0), "first_called_at": instant(as_of)}
+        rows = union_all([rows, prompts_for(new, store.metrics).withColumns(first_call)])
+    needs_call = F.col("response").isNull() & (F.col("called_at").isNull() | may_retry)
+    counts = F.array(F.count_if("needs_call"), F.count("response"))
+    saved, counted = checkpoint_and_measure(rows.withColumn("needs_call", needs_call), counts)
+    return _Waiting(saved, *counted)
+
+
+def _settle(
+    store: Store, waiting: _Waiting, model: LanguageModel, policy: CallPolicy, as_of: datetime
+) -> None:
+    """Make the calls and store the answers, those too that a stopped run had only logged."""
+    outcomes = [waiting.rows] if waiting.answered else []
+    if waiting.to_ask:
+        calls = generate_text(waiting.rows.where("needs_call"), model, policy)
+        logged = store.table(NARRATIONS).upsert(calls.withColumn("called_at", instant(as_of)))
+        outcomes.append(logged.rows)
+    if outcomes:
+        store.summaries.append(as_summaries(union_all(outcomes), as_of))
