@@ -13,8 +13,8 @@ null ids pass through, as do other columns unless a result replaces them.
 
 import base64
 import math
-from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Sequence
+from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -67,6 +67,7 @@ class PrefixBpe:
         for token, spelling in sorted(spelled.items()):
             if len(spelling) > 1:
                 self._learn_merge(token, spelling, ranks)
+        self._start_caches()
 
     @classmethod
     def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "PrefixBpe":
@@ -78,6 +79,10 @@ class PrefixBpe:
         """Caches stay with the process that filled them."""
         return {name: value for name, value in vars(self).items() if not callable(value)}
 
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        self._start_caches()
+
     def encode(self, texts: Sequence[str]) -> pa.Array:
         """The ids of each text. A piece that was seen before is not worked out again."""
         pieces = pa.array(map(self._pattern.findall, texts), pa.list_(pa.string()))
@@ -161,21 +166,16 @@ class PrefixBpe:
                 return
         raise ValueError(f"token {token} is not a merge of two earlier tokens")
 
-    @cached_property
-    def _cached_stay_apart(self) -> Callable[[int, int], bool]:
-        return lru_cache(CACHED_PAIRS)(self._stay_apart)
-
-    @cached_property
-    def _cached_ids(self) -> WordCache:
-        def encode_pieces(pieces: pa.Array) -> pa.Array:
-            ids, counts = [], []
-            for piece in python_bytes(pieces):
-                ids += (own := self.ids_of(self.extend([], piece)))
-                counts.append(len(own))
-            compact = np.array(ids, np.min_scalar_type(len(self.spellings)))
-            return as_lists(compact, offsets_of(counts))
-
-        return WordCache(encode_pieces)
+    def _start_caches(self) -> None:
+        self._cached_stay_apart = lru_cache(CACHED_PAIRS)(self._stay_apart)
+        self._cached_ids = WordCache(self._encode_pieces)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        ids, counts = [], []
+        for piece in python_bytes(pieces):
+            ids += (own := self.ids_of(self.extend([], piece)))
+            counts.append(len(own))
+        return as_lists(np.array(ids, np.min_scalar_type(len(self.spellings))), offsets_of(counts))
 
 
 def encode_texts(docs: DataFrame, bpe: PrefixBpe) -> DataFrame:

@@ -51,10 +51,10 @@ def test_odd_vectors(spark):
 
 
 def test_only_finite_embeddings_are_quantized(spark):
-    rows = [[-0.01, 0.5], None, [None], [math.nan], [1.0, -math.inf]]
+    rows = [[-0.01, 0.5], None, [None], [math.nan], [1.0, -math.inf], [3e38]]
     embeddings = spark.createDataFrame([(row,) for row in rows], "embedding array<float>")
     found = embeddings.select(quantized(F.col("embedding"), 64)).collect()
-    assert [row[0] for row in found] == [[-1, 32], None, None, None, None]
+    assert [row[0] for row in found] == [[-1, 32], None, None, None, None, [MAX_SCORE]]
 
 
 def test_boxes_and_a_propagated_score_spare_most_leaves():
