@@ -48,6 +48,10 @@ COUNTERS_PER_BYTE = 2 / 3
 # Counters stop at this value, because only "once" and "more than once" have to be told apart.
 REPEATED = 2
 
+# A block looks its counters up in a table of this size. Those that share a place can only raise
+# each other's estimates.
+FOLDED_COUNTERS = 2**25
+
 _SKETCHES = "block int, stripe int, gaps binary, counts binary"
 _CLAIMS = "block int, stripe int, heads binary, tails binary, owners binary"
 _ANSWERS = "block int, stripe int, bits binary, bit_count bigint"
@@ -75,7 +79,8 @@ def remove_repeated_windows(
     A word goes, with the white space after it, if it lies in a window of ``window_words`` words
     that a document with a smaller ``doc_id`` also has. Repeats within a document, or between rows
     of one id, therefore stay. A null id comes after all others and a null text is empty. Other
-    columns are ignored. The three sizes set memory and shuffle volume, never the result.
+    columns are ignored, and an empty table stays empty. The three sizes set memory and shuffle
+    volume, never the result.
     """
     spark = docs.sparkSession
     texts = docs.select(doc_id(), whole_text().alias("text"))
@@ -181,8 +186,11 @@ class Block:
 
     def _suspects(self, is_counted_twice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows estimated repeated, equal ones together, and which is the first of each."""
-        _, counter_numbers = np.unique(self._counters(), return_inverse=True)
-        suspects = np.flatnonzero(is_counted_twice[counter_numbers].all(axis=0))
+        counters = self._counters()
+        raised = np.sort(counters, axis=None)
+        is_high = np.zeros(FOLDED_COUNTERS, bool)
+        is_high[raised[opens_run(raised)][is_counted_twice] % FOLDED_COUNTERS] = True
+        suspects = np.flatnonzero(is_high[counters % FOLDED_COUNTERS].all(axis=0))
         identity = self.tails, self.heads, self.stripes
         suspects = suspects[np.lexsort([part[suspects] for part in (self.owners, *identity)])]
         return suspects, opens_run(*[part[suspects] for part in identity])
