@@ -29,6 +29,10 @@ from signalframe.llm.words import Words, plain_spelling
 from signalframe.operators.joins import union_all
 
 CLOSING_WORDS = 4
+
+# A reworded item takes up at most this many times its own words.
+MAX_SPREAD = 1.3
+
 SIMILARITIES_PER_STEP = 2**19
 CANDIDATES_PER_STEP = 1024
 TERM_SLOTS = 2048
@@ -46,8 +50,10 @@ class LeakRules:
     A candidate has ``min_cosine`` with one of the item's passages in a space of ``rank``
     dimensions, and reaches ``min_reach`` of that passage's length along it, which a passage with a
     single shared word does not. It leaks the item if their longest common subsequence has
-    ``copied`` of the item's words, or only ``reworded`` of them but the answer is there too. Fewer
-    than ``min_words`` common words are chance, so shorter items match nothing.
+    ``copied`` of the item's words, or ``reworded`` of them and at least ``partial_words`` while the
+    answer is there too. So does an excerpt: an unbroken run with ``partial_words`` different words
+    that is a subsequence of the item, such as what line deduplication leaves of one. Fewer than
+    ``min_words`` common words are chance, so shorter items match nothing.
 
     The benchmark is broadcast in batches of about ``batch_chars``, each with a space of its own.
     """
@@ -57,6 +63,7 @@ class LeakRules:
     min_reach: float = 0.3
     copied: float = 0.8
     reworded: float = 0.6
+    partial_words: int = 10
     min_words: int = 8
     batch_chars: int = 500_000
 
@@ -109,7 +116,8 @@ class ItemBatch:
         self._flat, self._offsets = terms[ranges(offsets[usable], lengths)], offsets_of(lengths)
         self.passages = Passages.of(self._flat, self._offsets)
         self.spans = lengths + np.diff(bounds)[usable]
-        self._needed = np.maximum(rules.min_words, rules.reworded * lengths)
+        enough = np.minimum(rules.reworded * lengths, rules.partial_words)
+        self._needed = np.maximum(enough, rules.min_words)
         self._places = [places_of(own) for own in self.terms]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,12 +144,23 @@ class ItemBatch:
 
     def verify(self, item: int, region: list[int], word: int) -> dict | None:
         """The match of an item with the region of a text around ``word``, if it is a leak."""
-        length, answer = len(self.terms[item]), self.answers[item]
-        common = common_subsequence(self._places[item], length, region)
+        rules, length = self.rules, len(self.terms[item])
+        answer, places = self.answers[item], self._places[item]
+        common = common_subsequence(places, length, region)
+        if self._needed[item] <= common < length:
+            # Frequent words match by chance all over a region, so only a compact match counts.
+            width, step = round(MAX_SPREAD * length), length // 8 + 1
+            windows = (region[at : at + width] for at in range(0, len(region), step))
+            common = max(common_subsequence(places, length, window) for window in windows)
         if common < self._needed[item]:
             return None
         has_answer = any(region[at : at + len(answer)] == answer for at in range(len(region)))
-        if common < self.rules.copied * length and not has_answer:
+        is_leak = (
+            common >= rules.copied * length
+            or (has_answer and common >= max(rules.reworded * length, rules.partial_words))
+            or excerpt_size(places, region) >= rules.partial_words
+        )
+        if not is_leak:
             return None
         return dict(zip(_MATCH.names, (self.ids[item], common / length, has_answer, max(word, 0))))
 
@@ -203,6 +222,18 @@ def common_subsequence(places: dict[int, int], length: int, other: Iterable[int]
     return length - unmatched.bit_count()
 
 
+def excerpt_size(places: dict[int, int], other: Sequence[int]) -> int:
+    """The most different terms in an unbroken run of ``other`` that follows ``places`` in order."""
+    largest = 0
+    for start in (at for at, term in enumerate(other) if term in places):
+        end, allowed = start, -1
+        while end < len(other) and (ahead := places.get(other[end], 0) & allowed):
+            end, allowed = end + 1, -2 * (ahead & -ahead)
+        if end - start > largest:
+            largest = max(largest, len(set(other[start:end])))
+    return largest
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = docs.select(*key_columns(), doc_id(), "text")
     none = texts.limit(0).withColumn("matches", F.lit(None).cast(_MATCHES))

@@ -12,6 +12,7 @@ from signalframe.llm.decontamination import (
     LeakRules,
     common_subsequence,
     drop_contaminated,
+    excerpt_size,
     find_leaks,
     places_of,
 )
@@ -49,6 +50,17 @@ def test_the_subsequence_length_equals_the_plain_table(left, right):
     assert common_subsequence(places_of(left), len(left), right) == row[-1]
 
 
+@settings(deadline=None, database=None)
+@given(SEQUENCES, SEQUENCES)
+def test_the_excerpt_size_equals_trying_every_run(item, text):
+    def is_excerpt(run):
+        ahead = iter(item)
+        return all(term in ahead for term in run)
+
+    runs = [text[start:end] for end in range(len(text) + 1) for start in range(end + 1)]
+    assert excerpt_size(places_of(item), text) == max(map(len, map(set, filter(is_excerpt, runs))))
+
+
 def test_sparse_products_equal_dense_ones():
     random = np.random.default_rng(15)
     passages = passages_of([random.zipf(1.5, size) % 50 for size in (0, 1, 16, 33, 900, 0)])
@@ -80,6 +92,7 @@ def test_copies_and_paraphrases_are_found_and_fragments_are_not(spark, rules):
     forms = {
         "copy": lambda words: [f"{word.title()}," for word in words],
         "paraphrase": lambda words: [*reworded(words), "so", *words[-4:]],
+        "excerpt": lambda words: [*words[:12], *words[14:22]],
         "without the answer": reworded,
         "fragment": lambda words: words[-6:],
         "shuffled": lambda words: random.sample(words, len(words)),
@@ -95,7 +108,8 @@ def test_copies_and_paraphrases_are_found_and_fragments_are_not(spark, rules):
     found = [planted[leak.doc_id][1] for leak in leaks]
     assert found.count("copy") == len(items)
     assert found.count("paraphrase") >= 0.95 * len(items)
-    assert set(found) == {"copy", "paraphrase"}
+    assert found.count("excerpt") >= 0.95 * len(items)
+    assert set(found) == {"copy", "paraphrase", "excerpt"}
 
 
 def test_odd_rows_and_a_given_answer(spark):
