@@ -8,18 +8,21 @@ Occurrences span at most ``MAX_SPAN`` characters, which keeps the work linear in
 The kernel is normalised and then squared, so that unrelated words come out near zero.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 
-from signalframe.llm.arrays import ranges
+from signalframe.llm.arrays import opens_run, ranges
 
 MAX_SPAN = 6
 DECAY = 0.75
-WORDS_PER_STEP = 2048
 
-_CHARACTER_BITS = 21
+# Few enough for an occurrence to fit 63 bits, even if a step has every letter of Unicode.
+WORDS_PER_STEP = 384
+
+_WEIGHTS = DECAY ** np.arange(MAX_SPAN - 2)
 
 
 class LandmarkKernel:
@@ -64,17 +67,22 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, ...]:
     codes: the subsequence's number, the word's number and the value.
     """
     framed = "".join(f" {word} " for word in words)
-    characters = np.frombuffer(framed.encode("utf-32-le"), "<u4").astype(np.int64)
+    points = np.frombuffer(framed.encode("utf-32-le"), "<u4")
+    alphabet, letters = np.unique(points.astype(np.int64), return_inverse=True)
     owners = np.arange(len(words)).repeat(np.array([len(word) + 2 for word in words], np.int64))
+    # An occurrence is a single integer, which sorts ten times faster than rows of them do.
+    triple, word_count = [max(len(alphabet), 1)] * 3, max(len(words), 1)
     occurrences = []
     for second, third in combinations(range(1, MAX_SPAN), 2):
-        at = np.flatnonzero(owners[:-third] == owners[third:])
-        pair = characters[at] << _CHARACTER_BITS | characters[at + second]
-        code = pair << _CHARACTER_BITS | characters[at + third]
-        occurrences.append((code, owners[at], np.full(len(at), DECAY ** (third - 2))))
-    codes, owners, weights = map(np.concatenate, zip(*occurrences))
-    seen, kinds = np.unique(codes, return_inverse=True)
-    entries, entry_numbers = np.unique(kinds * len(words) + owners, return_inverse=True)
-    kinds, owners = np.divmod(entries, max(len(words), 1))
-    values = np.bincount(entry_numbers, weights)
-    return seen, kinds, owners, values / np.sqrt(np.bincount(owners, values**2))[owners]
+        fields = letters[:-third], letters[second : second - third], letters[third:], owners[third:]
+        packed = np.ravel_multi_index((*fields, third - 2), (*triple, word_count, len(_WEIGHTS)))
+        occurrences.append(packed[owners[:-third] == owners[third:]])
+    entries, skipped = np.divmod(np.sort(np.concatenate(occurrences)), len(_WEIGHTS))
+    firsts = np.flatnonzero(opens_run(entries))
+    values = np.add.reduceat(_WEIGHTS[skipped], firsts)
+    triples, owners = np.divmod(entries[firsts], word_count)
+    is_new = opens_run(triples)
+    spelled = alphabet[np.array(np.unravel_index(triples[is_new], triple))]
+    seen = np.ravel_multi_index(spelled, [sys.maxunicode + 1] * 3)
+    lengths = np.sqrt(np.bincount(owners, values**2))
+    return seen, is_new.cumsum() - 1, owners, values / lengths[owners]
