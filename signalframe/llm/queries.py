@@ -26,6 +26,7 @@ from signalframe.llm.substring_dedup import remove_repeated_windows
 from signalframe.llm.tasks import with_computed
 from signalframe.llm.token_store import TokenStore, write_token_store
 from signalframe.llm.tokenizing import DocumentTokenizer, vocabulary_path
+from signalframe.llm.toxicity_training import train_toxicity
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -99,7 +100,7 @@ def bpe_round_trip(
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """A model fitted on the labels of four fifths of the documents."""
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
-    return toxicity.train_toxicity(docs, labels)
+    return train_toxicity(docs, labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,55 +1,28 @@
 """Toxicity by a string-kernel support vector machine over sentences, with Nyström landmarks.
 
 The kernel between two sentences is the sum of the subsequence kernel over their distinct words, so
-an insult counts wherever it stands and however it is misspelt. The landmarks are single words. The
+an insult counts wherever it stands, even if it is misspelt. The landmarks are single words. The
 machine's decision then splits into one term per word, and scoring evaluates the kernel once per
 distinct word. A document's score follows its worst sentence, adjusted for how many others are bad
 and how many there are, as far as the labels show that this matters.
-
-Where only documents are labelled, sentences get their labels as in multiple-instance learning
-(Andrews et al., 2002): each sentence of a clean document is clean, and the worst sentence of a
-toxic one is toxic. Finding the worst sentences and fitting the machine take turns.
 """
 
-import random
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import pairwise
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.lineage import write_and_measure
-from signalframe.llm.arrays import as_lists, lengths_of, offsets_of, opens_run, owners_of, ranges
-from signalframe.llm.documents import doc_id, valid_text
-from signalframe.llm.logistic import fit_logistic, sigmoid
-from signalframe.llm.samples import first_by_hash, labelled_ids
-from signalframe.llm.shuffles import saved
+from signalframe.llm.arrays import as_lists, opens_run
+from signalframe.llm.documents import valid_text
+from signalframe.llm.logistic import sigmoid
+from signalframe.llm.sentences import Sentences, distinct_words
 from signalframe.llm.string_kernel import LandmarkKernel
 from signalframe.llm.tasks import per_worker, with_computed
-from signalframe.llm.words import WordCache, Words, plain_spelling
-from signalframe.session import shuffle_partitions
+from signalframe.llm.words import WordCache
 
 THRESHOLD = 0.5
-SENTENCE_WORDS = 32
-SPELLED_OUT_LETTERS = 3
-
-LANDMARK_CHARS = 40
-EXAMPLE_CHARS = 2000
-STEM_CHARS = 5
-SHINGLE_WORDS = 5
-MINING_STEPS = 2
-ORDINARY_TEXTS = 200
-SENTENCES_PER_STEP = 500
-NEWTON_STEPS = 50
-ERROR_COST = 3.0
-
-# The log-likelihood ratio from which a stem is telling; about one in 100,000 reaches it by chance.
-MIN_EVIDENCE = 10.0
 
 # A sentence on the machine's margin scores about 0.95 or 0.05.
 SCORE_SLOPE = 3.0
@@ -70,36 +43,6 @@ class ToxicityModel:
     pooling: tuple[float, ...] = WORST_SENTENCE_DECIDES
 
 
-@dataclass(frozen=True)
-class Sentences:
-    """The sentences of some texts: their ``words`` in plain spelling, and which text each is in."""
-
-    words: Words
-    text_numbers: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
-        """Cut at line breaks and words that end in ``.!?``, and every ``SENTENCE_WORDS`` words."""
-        raw = Words.of(pc.replace_substring(texts, "\n", ". "))
-        plain = plain_spelling(raw.spellings).dictionary_encode()
-        is_last = np.asarray(pc.not_equal(pc.ascii_rtrim(raw.spellings, ".!?"), raw.spellings))
-        text_numbers = owners_of(raw.offsets)
-        stops_before = offsets_of(is_last[raw.codes])[:-1]
-        codes = plain.indices.to_numpy()[raw.codes]
-        spellings, is_kept = _join_spelled_out(plain.dictionary, codes, text_numbers)
-
-        text_numbers, codes = text_numbers[is_kept], codes[is_kept]
-        opens = opens_run(text_numbers, stops_before[is_kept])
-        place = np.arange(len(opens)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
-        starts = np.flatnonzero(place % SENTENCE_WORDS == 0)
-        return cls(Words(spellings, codes, np.append(starts, len(codes))), text_numbers[starts])
-
-    def spelled(self, numbers: pa.Array) -> pa.Array:
-        chosen = as_lists(self.words.codes, self.words.offsets).take(numbers)
-        words = self.words.spellings.take(chosen.flatten())
-        return pc.binary_join(as_lists(words, offsets_of(lengths_of(chosen))), " ")
-
-
 class Scorer:
     """Applies a model to batches of texts, remembering what each word adds to a margin."""
 
@@ -110,7 +53,7 @@ class Scorer:
     def __call__(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
         """Each text's score, worst sentence and evidence."""
         sentences = Sentences.of(texts)
-        numbers, codes = _distinct_words(sentences.words)
+        numbers, codes = distinct_words(sentences.words)
         weights = self._word_weights(sentences.words.spellings).to_numpy()
         margins = np.round(self._model.bias + np.bincount(numbers, weights[codes]), 9)
         owners = sentences.text_numbers
@@ -148,214 +91,3 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     """The rows that score below ``threshold``, with their own columns unchanged."""
     scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
     return scored.where(F.col("toxicity") < threshold).select("row.*")
-
-
-def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 8000,
-    max_sentences: int = 1500,
-    landmark_count: int = 512,
-) -> ToxicityModel:
-    """Fit a model on the documents for whose ``doc_id`` the ``labels`` give ``toxic`` as 0 or 1.
-
-    Up to ``max_documents`` of each label, near copies counting once, are searched whole and in
-    Spark for their worst sentences. Each search brings up to ``max_sentences`` of each label to the
-    fit, the clean ones being those that look most toxic, beside as many ordinary clean ones. Where
-    the labels are too few to tell any word from chance, the model calls everything clean.
-    """
-    spark = docs.sparkSession
-    toxic_ids, clean_ids = (labelled_ids(labels, "toxic", mark, max_documents) for mark in (1, 0))
-    sample = saved(
-        docs.select(doc_id(), valid_text().alias("text"))
-        .join(F.broadcast(toxic_ids.union(clean_ids)), "doc_id")
-        .select("label", "text", _lowest_shingle_hash(F.split("text", r"\s+")).alias("family"))
-        .groupBy("label", "family")
-        .agg(F.min("text").alias("text"))
-        .repartition(shuffle_partitions(spark), "family")
-        .drop("family")
-    )
-    suspects = _telling_words(sample, landmark_count)
-    if not suspects:
-        return ToxicityModel([], [], -1.0)
-
-    def usable(rows: DataFrame) -> DataFrame:
-        return rows.where(F.length("sentence").between(1, EXAMPLE_CHARS)).distinct()
-
-    pieces = F.explode(F.split("text", r"[.!?]\s|\n")).alias("sentence")
-    clean_texts = first_by_hash(sample.where("label = 0"), "text", ORDINARY_TEXTS)
-    ordinary = first_by_hash(usable(clean_texts.select(pieces)), "sentence", max_sentences)
-    examples = {row.sentence: 0 for row in ordinary.collect()}
-    # The first guess weighs a family of similar words as much as a word that stands alone.
-    family_sizes = LandmarkKernel(suspects).matrix(suspects).sum(axis=0)
-    model = ToxicityModel(suspects, (1 / family_sizes).tolist(), 0.0)
-    for _ in range(MINING_STEPS):
-        scored = score_toxicity(sample, model).withColumnRenamed("worst_sentence", "sentence")
-        worst = saved(usable(scored.drop("text")))
-        toxic = first_by_hash(worst.where("label = 1"), "sentence", max_sentences)
-        clean = worst.where("label = 0").orderBy(F.desc("toxicity"), "sentence")
-        for row in toxic.union(clean.limit(max_sentences)).collect():
-            examples[row.sentence] = min(row.label, examples.get(row.sentence, 1))
-        model = fit_sentences(sorted(examples.items()), landmark_count, suspects)
-
-    judged = score_toxicity(sample, model).select("label", "evidence")
-    table = first_by_hash(judged, "evidence", 2 * max_documents).toArrow()
-    evidence, marks = np.stack(table["evidence"].to_numpy()), table["label"].to_numpy()
-    pooling = fit_logistic(evidence, marks, np.ones(len(marks)), np.array(model.pooling))
-    return replace(model, pooling=tuple(pooling.tolist()))
-
-
-def fit_sentences(
-    examples: Sequence[tuple[str, int]], landmark_count: int = 512, suspects: Sequence[str] = ()
-) -> ToxicityModel:
-    """Fit the machine on sentences labelled 0 or 1, and on misspelt copies of the toxic ones.
-
-    The landmarks are the ``suspects``, or else the words most typical of the toxic sentences, and
-    for one half the words of clean sentences that look most like those.
-    """
-    found = Sentences.of(pa.array([sentence for sentence, _ in examples], pa.string()))
-    parts = found.spelled(pa.array(range(len(found.text_numbers)), pa.int64())).to_pylist()
-    bounds = np.searchsorted(found.text_numbers, np.arange(len(examples) + 1))
-    spelled = [" ".join(parts[start:end]) for start, end in pairwise(bounds)]
-    toxic, clean = (
-        [sentence for sentence, (_, label) in zip(spelled, examples) if sentence and label == mark]
-        for mark in (1, 0)
-    )
-    if not toxic or not clean:
-        return ToxicityModel([], [], -1.0)
-
-    kernel = LandmarkKernel(_landmarks(toxic, clean, suspects, landmark_count))
-    to_features = kernel.nystrom_map()
-    sentences = [*clean, *toxic, *map(_misspelt, toxic)]
-    features = np.ones((len(sentences), to_features.shape[1] + 1))
-    for start in range(0, len(sentences), SENTENCES_PER_STEP):
-        words = Words.of(pa.array(sentences[start : start + SENTENCES_PER_STEP]))
-        numbers, codes = _distinct_words(words)
-        rows = kernel.matrix(words.spellings.to_pylist())
-        own_codes = np.split(codes, np.flatnonzero(opens_run(numbers))[1:])
-        sums = np.array([rows[own].sum(axis=0) for own in own_codes])
-        features[start : start + len(sums), :-1] = sums @ to_features
-    solution = _solve_svm(features, np.where(np.arange(len(sentences)) < len(clean), -1.0, 1.0))
-    weights = to_features @ solution[:-1]
-    return ToxicityModel(kernel.landmarks, weights.tolist(), float(solution[-1]))
-
-
-def _solve_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Minimise the squared hinge loss in the primal by Newton steps (Keerthi and DeCoste, 2005)."""
-
-    def objective(weights: np.ndarray) -> float:
-        slack = np.maximum(1 - signs * (features @ weights), 0)
-        return weights @ weights / 2 + ERROR_COST * slack @ slack
-
-    weights = np.zeros(features.shape[1])
-    ridge = np.eye(len(weights)) / (2 * ERROR_COST)
-    for _ in range(NEWTON_STEPS):
-        is_support = signs * (features @ weights) < 1
-        support = features[is_support]
-        step = np.linalg.solve(support.T @ support + ridge, support.T @ signs[is_support]) - weights
-        while np.abs(step).max() > 1e-9 and objective(weights + step) >= objective(weights):
-            step /= 2
-        if np.abs(step).max() <= 1e-9:
-            break
-        weights += step
-    return weights
-
-
-def _lowest_shingle_hash(words: Column) -> Column:
-    """A MinHash, which near copies mostly share. Many copies would make all their words suspect."""
-
-    def lowest(own: Column) -> Column:
-        shingles = F.transform(own, lambda _, at: F.xxhash64(F.slice(own, at + 1, SHINGLE_WORDS)))
-        return F.array_min(shingles)
-
-    return F.transform(F.array(words), lowest)[0]
-
-
-def _telling_words(sample: DataFrame, count: int) -> list[str]:
-    """Words with a stem that is mostly found in toxic documents, too often to be chance.
-
-    A stem is any ``STEM_CHARS`` characters of a word. Counting stems pools the forms of an insult,
-    each of which may be too rare to stand out.
-    """
-
-    def vocabularies(texts: pa.Array) -> list[pa.Array]:
-        found = Sentences.of(texts)
-        firsts = np.searchsorted(found.text_numbers, np.arange(len(texts) + 1))
-        numbers, codes = _distinct_words(replace(found.words, offsets=found.words.offsets[firsts]))
-        bounds = np.searchsorted(numbers, np.arange(len(firsts)))
-        return [as_lists(found.words.spellings.take(codes), bounds)]
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    words, usual_share = write_and_measure(
-        with_computed(sample, [F.col("text")], vocabularies, "words array<string>", drop=["text"])
-        .select("label", F.explode("words").alias("word"))
-        .where(F.length("word") <= LANDMARK_CHARS)
-        .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")),
-        (F.zeroifnull(F.sum(toxic)) + 1) / (F.zeroifnull(F.sum(toxic + clean)) + 2),
-    )
-
-    def surprise(found: Column, share: float) -> Column:
-        return F.zeroifnull(found * F.log(found / (toxic + clean) / share))
-
-    framed = F.concat(F.lit(" "), "word", F.lit(" "))
-    places = F.sequence(F.lit(1), F.greatest(F.length(framed) - STEM_CHARS + 1, F.lit(1)))
-    stem = F.substring(framed, F.col("place"), STEM_CHARS)
-    stems = words.withColumn("place", F.explode(places)).withColumn("stem", stem)
-    telling = (
-        stems.groupBy("stem")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic > clean)
-        .where(surprise(toxic, usual_share) + surprise(clean, 1 - usual_share) >= MIN_EVIDENCE)
-    )
-    chosen = stems.where(toxic > clean).join(telling, "stem", "left_semi")
-    best = chosen.select("word", toxic).distinct().orderBy(toxic.desc(), "word").limit(count)
-    return [row.word for row in best.collect()]
-
-
-def _landmarks(
-    toxic: list[str], clean: list[str], suspects: Sequence[str], count: int
-) -> list[str]:
-    in_toxic, in_clean = (
-        Counter(word for text in texts for word in set(text.split()) if len(word) <= LANDMARK_CHARS)
-        for texts in (toxic, clean)
-    )
-    typical = sorted(in_toxic, key=lambda word: (-in_toxic[word] / (in_clean[word] + 1), word))
-    offensive = list(suspects or typical)[: count - count // 2]
-    harmless = sorted(in_clean.keys() - set(offensive))
-    likeness = [rows.max(axis=1, initial=0) for rows in LandmarkKernel(offensive).blocks(harmless)]
-    closest = np.argsort(-np.concatenate(likeness), kind="stable")[: count // 2]
-    return [*offensive, *(harmless[at] for at in closest)]
-
-
-def _misspelt(sentence: str) -> str:
-    """The sentence with one of its own letters inserted into each word."""
-    draw, letters = random.Random(sentence), sentence.replace(" ", "")
-    cuts = [(word, draw.randint(1, len(word))) for word in sentence.split()]
-    return " ".join(word[:cut] + draw.choice(letters) + word[cut:] for word, cut in cuts)
-
-
-def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each list's words once, as the list's number and the word's code."""
-    pairs = np.sort(owners_of(words.offsets) << 32 | words.codes)
-    return np.divmod(pairs[opens_run(pairs)], 2**32)
-
-
-def _join_spelled_out(
-    spellings: pa.Array, codes: np.ndarray, text_numbers: np.ndarray
-) -> tuple[pa.Array, np.ndarray]:
-    """Read "w o r d" as one word, whose code replaces that of its first letter in ``codes``.
-
-    Returns the spellings with the new words added, and which codes still stand for a word.
-    """
-    lengths = pc.utf8_length(spellings).to_numpy()[codes]
-    letters = np.flatnonzero(lengths == 1)
-    firsts = np.flatnonzero(opens_run(letters - np.arange(len(letters)), text_numbers[letters]))
-    counts = np.diff(firsts, append=len(letters))
-    is_word = counts >= SPELLED_OUT_LETTERS
-    starts, counts = letters[firsts[is_word]], counts[is_word]
-    used = ranges(starts, counts)
-    joined = pc.binary_join(as_lists(spellings.take(codes[used]), offsets_of(counts)), "")
-    lengths[used], lengths[starts] = 0, counts
-    codes[starts] = len(spellings) + np.arange(len(starts))
-    return pa.concat_arrays([spellings, joined]), lengths > 0

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from signalframe.llm import queries
 from signalframe.llm.string_kernel import DECAY, MAX_SPAN, LandmarkKernel
-from signalframe.llm.toxicity import drop_toxic, fit_sentences, score_toxicity, train_toxicity
+from signalframe.llm.toxicity import drop_toxic, score_toxicity
+from signalframe.llm.toxicity_training import fit_sentences, train_toxicity
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
