@@ -12,6 +12,7 @@ from signalframe.llm.documents import KEY, boxed, key_columns, unboxed, whole_te
 from signalframe.llm.shuffles import saved, with_running_total
 from signalframe.llm.suffix_array import CHUNKS_PER_PARTITION, SUFFIX, suffix_array
 from signalframe.llm.words import WHITE_SPACE
+from signalframe.operators.joins import union_all
 from signalframe.session import shuffle_partitions
 
 MIN_RUN_LINES = 2
@@ -36,17 +37,16 @@ def remove_repeated_lines(
     stays null and has no lines. Rows equal in id and text are one document and get the same result;
     different texts of one id are ordered by their hash.
     """
-    lines = saved(_lines(docs))
-    suffixes = saved(suffix_array(lines).join(lines.select(*SUFFIX, "chars"), SUFFIX))
-    copies = _later_copies(suffixes, min_run_lines, long_line_chars)
-    covered = F.sequence("place", F.col("place") + F.col("depth") - 1)
+    lines = saved(_lines(docs, long_line_chars))
+    suffixes = saved(suffix_array(lines))
+    covered = F.sequence("place", F.col("place") + F.col("depth") - 1).alias("covered")
+    copies = _later_copies(suffixes, min_run_lines).select(*KEY, covered)
+    line_counts = lines.groupBy(*KEY).agg((F.max("place") - F.min("place") + 1).alias("count"))
     decisions = (
-        lines.select(*KEY, F.lit(1).alias("line"))
-        .unionByName(copies.select(*KEY, covered.alias("covered")), allowMissingColumns=True)
-        .unionByName(_repeat_lengths(suffixes), allowMissingColumns=True)
+        union_all([line_counts, copies, _repeat_lengths(suffixes)])
         .groupBy(*KEY)
         .agg(
-            F.count("line").alias("n_lines"),
+            F.max("count").cast("bigint").alias("n_lines"),
             F.array_distinct(F.flatten(F.collect_list("covered"))).alias("removed"),
             F.max("repeat").alias("longest_repeat"),
         )
@@ -68,24 +68,24 @@ def _split(text: Column) -> Column:
     return F.split(text, LINE_BREAK)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(docs: DataFrame, long_line_chars: int) -> DataFrame:
     """One row per line, which a 128-bit hash stands for from here on."""
     content = F.col("content")
     digest = F.struct(F.xxhash64(content).alias("high"), F.xxhash64(F.lit(1), content).alias("low"))
+    is_long = F.length(F.left(content, F.lit(long_line_chars))) >= long_line_chars
     return (
         docs.select(*key_columns(), _split(whole_text()).alias("lines"))
         .select(*KEY, F.posexplode_outer("lines").alias("place", "line"))
         .withColumn("content", F.btrim("line", F.lit(WHITE_SPACE.decode())))
-        .where(F.col("line").rlike(r"\S"))
-        .select(*SUFFIX, digest.alias("symbol"), F.length(content).alias("chars"))
-        .distinct()
+        .where(content != "")
+        .select(*SUFFIX, digest.alias("symbol"), is_long.alias("is_long"))
     )
 
 
-def _later_copies(suffixes: DataFrame, min_run_lines: int, long_line_chars: int) -> DataFrame:
+def _later_copies(suffixes: DataFrame, min_run_lines: int) -> DataFrame:
     """The suffixes whose first ``depth`` lines also start at an earlier place."""
     chunks = CHUNKS_PER_PARTITION * shuffle_partitions(suffixes.sparkSession)
-    depths = F.when(F.col("chars") >= long_line_chars, F.lit(sorted({1, min_run_lines})))
+    depths = F.when(F.col("is_long"), F.lit(sorted({1, min_run_lines})))
     members = (
         suffixes.withColumn("depth", F.explode(depths.otherwise(F.lit([min_run_lines]))))
         .withColumn("opens", (F.col("lcp") < F.col("depth")).cast("int"))
@@ -101,7 +101,7 @@ def _later_copies(suffixes: DataFrame, min_run_lines: int, long_line_chars: int)
 
 
 def _repeat_lengths(suffixes: DataFrame) -> DataFrame:
-    """The longest repeat that starts at each suffix is shared with one of its two neighbours."""
+    """Each document's longest repeat. A suffix shares its longest with one of its neighbours."""
     successors = suffixes.select(F.col("position") - 1, "lcp").toDF("position", "next_lcp")
     both = suffixes.join(successors, "position", "left")
-    return both.select(*KEY, F.greatest("lcp", "next_lcp").alias("repeat"))
+    return both.groupBy(*KEY).agg(F.max(F.greatest("lcp", "next_lcp")).alias("repeat"))

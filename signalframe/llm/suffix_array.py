@@ -32,18 +32,20 @@ _PART = ["rank", "next", "salt"]
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
-    """Sort the suffixes of the sequences given as distinct ``SUFFIX`` rows with a ``symbol``.
+    """Sort the suffixes of the sequences given as ``SUFFIX`` rows with a ``symbol``.
 
-    A symbol that occurs once cannot be part of a repeat. It is left out, and like a gap between
-    places it ends the suffixes before it. For each other row the result has:
+    A repeated row counts once. A symbol that occurs once cannot be part of a repeat; it is left
+    out, and like a gap between places it ends the suffixes before it. Each other row keeps its
+    further columns and gets:
 
     - ``symbol_id``: an integer for its symbol, whose order is the order of the alphabet;
     - ``position``: its place in the suffix array from 1, equal suffixes ordered by ``SUFFIX``;
     - ``lcp``: how many symbols it shares with the suffix one position earlier.
     """
-    ranked = _ranked(symbols)
+    further = symbols.drop(*SUFFIX, "symbol").columns
+    ranked = _ranked(symbols).select(*SUFFIX, *further, "length", "rank", "history", "before")
     placed = saved(with_position(ranked, [F.col(name) for name in ("rank", *SUFFIX)], "position"))
-    return _with_lcp(placed).select(*SUFFIX, "symbol_id", "position", "lcp")
+    return _with_lcp(placed).select(*SUFFIX, *further, "symbol_id", "position", "lcp")
 
 
 def along_sequence() -> WindowSpec:
@@ -58,15 +60,16 @@ def _ranked(symbols: DataFrame) -> DataFrame:
         state, (open_count, top_rank) = write_and_measure(_looking_ahead(state, span), counts)
         finished.append(state.where(~F.col("is_needed")))
         if not open_count:
-            return union_all(finished).select(*SUFFIX, "length", "rank", "history", "before")
+            return union_all(finished)
         state, span = _doubled(state.where("is_needed"), math.isqrt(top_rank) + 1), 2 * span
 
 
 def _by_first_symbol(symbols: DataFrame) -> DataFrame:
     """Rank the suffixes by one symbol, noting the symbol ``before`` each and its ``whole`` hash."""
     spark, along, place = symbols.sparkSession, along_sequence(), F.col("place")
+    kept = symbols.drop("symbol").columns
     unsorted = symbols.select(
-        *SUFFIX,
+        *kept,
         salt(spark, *SUFFIX).alias("salt"),
         F.lit(0).cast("bigint").alias("rank"),
         F.col("symbol").alias("next"),
@@ -74,13 +77,15 @@ def _by_first_symbol(symbols: DataFrame) -> DataFrame:
     )
     # While every row has a hash of its own, the open parts are the symbols that occur twice.
     chunk = F.pmod(F.xxhash64("next"), F.lit(CHUNKS_PER_PARTITION * shuffle_partitions(spark)))
-    repeated = _new_ranks(_bucket_parts(unsorted, chunk).where("is_open"))
+    repeated = _new_ranks(saved(_bucket_parts(unsorted, chunk).where("is_open")))
     backwards = Window.partitionBy(*KEY, "stretch").orderBy(place.desc())
     follows = F.lag(place).over(along) == place - 1
     return (
         unsorted.join(repeated, _PART)
+        .withColumn("is_repeat", F.lag(place).over(along).eqNullSafe(place))
+        .where(~F.col("is_repeat"))
         .select(
-            *SUFFIX,
+            *kept,
             "salt",
             "is_open",
             F.col("new_rank").alias("rank"),
@@ -126,6 +131,7 @@ def _bucket_parts(suffixes: DataFrame, chunk: Column) -> DataFrame:
         .withColumn("chunk", chunk)
         .repartition("rank", "chunk")
         .withColumns({"size": F.sum("members").over(part), "is_open": is_open})
+        .drop("low", "high")
     )
 
 
@@ -142,7 +148,8 @@ def _with_lcp(placed: DataFrame) -> DataFrame:
     the suffix one place earlier does. The other prefixes add up to O(n log n) symbols.
     """
     placed = placed.withColumn("symbol_id", F.col("history")[0])
-    predecessors = placed.select(F.col("position") + 1, F.struct("*")).toDF("position", "other")
+    other = F.struct(*SUFFIX, "length", "rank", "history", "before")
+    predecessors = placed.select(F.col("position") + 1, other).toDF("position", "other")
     is_reducible = F.coalesce(F.col("before") == F.col("other.before"), F.lit(False))
     pairs = placed.join(predecessors, "position", "left").where(~is_reducible)
 
