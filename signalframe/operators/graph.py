@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.lineage import checkpoint, write_and_measure
+from signalframe.lineage import checkpoint, checkpoint_and_measure, write_and_measure
 from signalframe.operators.joins import broadcast_if_small, union_all
 from signalframe.operators.numbering import with_position
 
@@ -40,7 +40,7 @@ def reachability(nodes: DataFrame, links: DataFrame, scope: Sequence[str] = ())
     own_bit = {"seen": F.col("bit"), "latest": F.col("bit"), "hops": F.lit(0)}
     state = members.withColumns(own_bit).drop("bit")
     for hop in count(1):
-        state, longest = write_and_measure(_advance(state, moves, scope, hop), F.max("hops"))
+        state, longest = checkpoint_and_measure(_advance(state, moves, scope, hop), F.max("hops"))
         if longest != hop:
             return _describe_reach(state, members, scope)
 

@@ -55,6 +55,7 @@ from signalframe.streaming.running import BACKLOG_ONLY, ManualClock, stopping, w
 from signalframe.streaming.silence import silence_alerts, start_silence_alerts
 
 DELIVERIES = 3
+TOPIC_LANES = 4
 
 # A replay has nothing to wait for, so all three services look for work several times a second.
 REPLAY_CADENCE = Cadence(*[timedelta(milliseconds=200)] * 3)
@@ -87,7 +88,7 @@ def stream_metrics_restart(
     """The metrics of an ingestion job that was stopped once and resumed from its checkpoint."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store()
-    replay = Replay(snapshot.messages, "received_at", [stopped_at])
+    replay = Replay(snapshot.messages, "received_at", [stopped_at], TOPIC_LANES)
     folder = store.path("checkpoint")
     with stream_settings(spark):
         for _ in replay:
@@ -106,7 +107,7 @@ def stream_late_events(
     def log_changes(delivery: int, windows: DataFrame, _: int) -> None:
         revisions.append_missing(windows.withColumn("batch_id", F.lit(delivery)))
 
-    replay = Replay(snapshot.messages, "received_at", cuts)
+    replay = Replay(snapshot.messages, "received_at", cuts, TOPIC_LANES)
     with stream_settings(spark):
         for delivery in replay:
             log = partial(log_changes, delivery.number)
@@ -123,7 +124,7 @@ def stream_dedup_metrics(
     """Minute metrics in which a request counts once, in whichever delivery it is sent again."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store()
-    replay = Replay(snapshot.messages, "received_at", cuts)
+    replay = Replay(snapshot.messages, "received_at", cuts, TOPIC_LANES)
     folder = store.path("checkpoint")
     with stream_settings(spark):
         for _ in replay:
@@ -289,7 +290,7 @@ def live_services_run(
     store = snapshot.working_store(copy=CORE_TABLES)
     is_new = F.col("id") > store.anomalies.last_id()
     model, policy = configured_model(spark)
-    replay = Replay(snapshot.messages, "received_at", cuts)
+    replay = Replay(snapshot.messages, "received_at", cuts, TOPIC_LANES)
     folder, clock = store.path("checkpoint"), ManualClock(min(cuts, default=until))
     messages, slas = replay.stream(), snapshot.slas
     with stream_settings(spark):

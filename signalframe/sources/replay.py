@@ -30,9 +30,10 @@ class Replay:
 
     A row on a cut goes to the later delivery and a null to the first. All deliveries are written
     to the shared folder in one pass; iterating then moves each in turn to where ``stream`` reads.
+    Each task deals its rows to ``lanes`` files, which spreads costly reading without a shuffle.
     """
 
-    def __init__(self, rows: DataFrame, column: str, cuts: Sequence[Cut]) -> None:
+    def __init__(self, rows: DataFrame, column: str, cuts: Sequence[Cut], lanes: int = 1) -> None:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._cuts = list(cuts)
@@ -40,8 +41,9 @@ class Replay:
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         self._inbox.make_folder()
         numbered = rows.withColumn("delivery", _delivery_number(F.col(column), self._cuts))
-        writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.partitionBy("delivery").parquet(str(self._waiting))
+        dealt = numbered.withColumn("lane", F.monotonically_increasing_id() % lanes)
+        writer = dealt.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery", "lane").parquet(str(self._waiting))
 
     @classmethod
     def in_order(cls, rows: DataFrame, column: str, deliveries: int) -> "Replay":
