@@ -13,8 +13,7 @@ null ids pass through, as do other columns unless a result replaces them.
 
 import base64
 import math
-from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 from pathlib import Path
 
@@ -40,8 +39,9 @@ from signalframe.llm.words import WordCache
 # Cuts a text into the pieces within which bytes merge, as the GPT-2 family of vocabularies does.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PAIRS = 2**17
-SLICE_LENGTH = 2 * 1024**2
+# Just below the size at which a dictionary would double its table again.
+CACHED_PAIRS = 170_000
+SLICE_LENGTH = 1024**2
 
 
 class PrefixBpe:
@@ -77,7 +77,7 @@ class PrefixBpe:
 
     def __getstate__(self) -> dict:
         """Caches stay with the process that filled them."""
-        return {name: value for name, value in vars(self).items() if not callable(value)}
+        return {name: value for name, value in vars(self).items() if not name.startswith("_cached")}
 
     def __setstate__(self, state: dict) -> None:
         vars(self).update(state)
@@ -122,12 +122,12 @@ class PrefixBpe:
     def extend(self, table: list[int], piece: bytes) -> list[int]:
         """Complete, in place, the table of a prefix of ``piece`` to that of the whole piece."""
         longest_ending, next_shorter = self._longest_ending.get, self._next_shorter
-        lengths, stay_apart = self._lengths, self._cached_stay_apart
+        lengths, stay_apart, size = self._lengths, self._cached_stay_apart, len(self.spellings)
         start = max(len(table) - self._max_length, 0)
         for end in range(len(table) + 1, len(piece) + 1):
             while (token := longest_ending(piece[start:end])) is None:
                 start += 1
-            while (before := end - lengths[token]) and not stay_apart(table[before - 1], token):
+            while (cut := end - lengths[token]) and not stay_apart[table[cut - 1] * size + token]:
                 token = next_shorter[token]
             table.append(token)
         return table
@@ -167,7 +167,7 @@ class PrefixBpe:
         raise ValueError(f"token {token} is not a merge of two earlier tokens")
 
     def _start_caches(self) -> None:
-        self._cached_stay_apart = lru_cache(CACHED_PAIRS)(self._stay_apart)
+        self._cached_stay_apart = _PairCache(self._stay_apart, len(self.spellings))
         self._cached_ids = WordCache(self._encode_pieces)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
@@ -178,6 +178,22 @@ class PrefixBpe:
         return as_lists(np.array(ids, np.min_scalar_type(len(self.spellings))), offsets_of(counts))
 
 
+class _PairCache(dict):
+    """A test of two tokens, looked up as ``left * size + right``; it starts anew when full.
+
+    An entry with one integer as its key takes a third of the memory of one in ``lru_cache``.
+    """
+
+    def __init__(self, test: Callable[[int, int], bool], size: int):
+        self._test, self._size = test, size
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= CACHED_PAIRS:
+            self.clear()
+        self[pair] = answer = self._test(*divmod(pair, self._size))
+        return answer
+
+
 def encode_texts(docs: DataFrame, bpe: PrefixBpe) -> DataFrame:
     """Replace ``text`` by its token ``ids``. A null or empty text has none."""
     own = per_worker(docs.sparkSession, lambda: bpe)

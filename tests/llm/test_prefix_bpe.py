@@ -1,4 +1,5 @@
 import unicodedata
+from copy import copy
 from hashlib import sha256
 from random import Random
 
@@ -8,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from signalframe.llm import queries
+from signalframe.llm import prefix_bpe, queries, words
 from signalframe.llm.prefix_bpe import (
     SPLIT_PATTERN,
     PrefixBpe,
@@ -74,6 +75,15 @@ def test_an_edit_works_out_only_the_bytes_near_it(bpe, monkeypatch):
     assert sum(worked) < 30
 
 
+def test_caches_that_overflow_change_no_id(bpe, library, monkeypatch):
+    monkeypatch.setattr(prefix_bpe, "CACHED_PAIRS", 7)
+    monkeypatch.setattr(words, "CACHE_BYTES", 500)
+    monkeypatch.setattr(words, "CACHE_SLOTS", 13)
+    cramped = copy(bpe)
+    for text in (prose(Random(seed), 40) for seed in range(30)):
+        assert cramped.encode([text]).to_pylist() == [library(text)]
+
+
 def test_a_vocabulary_that_merges_cannot_build_is_refused():
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     with pytest.raises(ValueError, match="256"):
