@@ -110,8 +110,8 @@ def stream_late_events(
     replay = Replay(snapshot.messages, "received_at", cuts, TOPIC_LANES)
     with stream_settings(spark):
         for delivery in replay:
-            log = partial(log_changes, delivery.number)
-            wait_for(start_window_updates(replay.stream(), log, folder, BACKLOG_ONLY))
+            messages, log = replay.stream(), partial(log_changes, delivery.number)
+            wait_for(start_window_updates(messages, log, folder, BACKLOG_ONLY, percentiles=False))
     delivery_number = F.col("batch_id").cast("int").alias("delivery")
     return revisions.read().select(
         delivery_number, *WINDOW_KEY, "request_count", "error_count", "avg_latency_ms"

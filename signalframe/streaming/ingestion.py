@@ -42,11 +42,13 @@ def start_window_updates(
     every: timedelta | None = INGESTION_INTERVAL,
     lateness: timedelta = ALLOWED_LATENESS,
     max_lead: timedelta | None = None,
+    percentiles: bool = True,
 ) -> StreamingQuery:
     """After each micro-batch, pass the full state of every changed window to ``on_update``.
 
     A window takes late events until the newest event time is ``lateness`` past its end; then its
-    state is released and further events for it are dropped.
+    state is released and further events for it are dropped. Without ``percentiles`` those columns
+    are null, and a window's state is a few sums with no sketch.
     """
     events = (
         valid_events(messages, max_lead)
@@ -55,7 +57,8 @@ def start_window_updates(
         .withWatermark("event_time", f"{lateness.total_seconds()} seconds")
     )
     bounds = {end: shift_time(end, -WATERMARK_HEADROOM) for end in ("window_start", "window_end")}
-    writer = minute_metrics(events).withColumns(bounds).writeStream.outputMode("update")
+    blanks = {} if percentiles else dict.fromkeys(PERCENTILES, F.lit(None).cast("double"))
+    writer = minute_metrics(events).withColumns(bounds | blanks).writeStream.outputMode("update")
     return start(writer.foreachBatch(on_update), checkpoint_folder, every)
 
 

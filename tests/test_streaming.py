@@ -45,6 +45,7 @@ from signalframe.streaming.ingestion import (
     start_distinct_metrics,
     start_ingestion,
     start_publishing,
+    start_window_updates,
 )
 from signalframe.streaming.live import (
     Cadence,
@@ -151,6 +152,20 @@ def test_ingestion_revises_open_windows_and_drops_closed_ones(
     assert values(spark.read.parquet(store.path(QUARANTINE)), "reason") == ["bad_time"]
 
 
+@pytest.mark.parametrize("percentiles", [True, False])
+def test_windows_keep_a_sketch_only_for_percentiles(spark, awkward_dir, folder, percentiles):
+    medians = []
+
+    def note(windows, _):
+        medians.extend(row.p50_latency_ms for row in windows.collect())
+
+    messages = Snapshot(spark, awkward_dir).stream(MESSAGES)
+    wait_for(start_window_updates(messages, note, folder, BACKLOG_ONLY, percentiles=percentiles))
+    state = spark.read.format("statestore").load(folder).select("value.*")
+    assert medians and any(medians) == percentiles
+    assert ("binary" in dict(state.dtypes).values()) == percentiles
+
+
 def test_a_published_stream_can_be_ingested(spark, store, tmp_path, folder):
     inbox, topic = Inbox(spark, EVENTS, tmp_path), FolderTopic(str(tmp_path / "topic"))
     for status in (200, 500):
