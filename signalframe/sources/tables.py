@@ -12,7 +12,7 @@ rows around its own minutes, however much the table holds.
 
 import threading
 from bisect import bisect_right
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence, Set
 from datetime import datetime, timedelta
 from functools import wraps
 from typing import NamedTuple
@@ -114,6 +114,10 @@ class Table:
     def refresh(self) -> None:
         """Take note of changes made elsewhere."""
 
+    def read_added(self, known_files: Set[str]) -> tuple[DataFrame, Set[str]]:
+        """At least the rows outside the ``known_files``, and the files known after that."""
+        return self.read(), known_files
+
     def _scan(self) -> DataFrame:
         """Every row, with any partition columns."""
         raise NotImplementedError
@@ -167,7 +171,8 @@ class StoredTable(Table):
         self._ddl = ", ".join([spec.ddl, *(f"{level} bigint" for level in self._levels)])
         self._partitions: set[Partition] = set()
         self._periods: list[int] = []
-        self._id_columns: list[tuple[Table, str]] = [(self, "id")]
+        # The columns that hold this table's ids, each with the files that ``_last_id`` covers.
+        self._id_files: dict[tuple[Table, str], Set[str]] = {(self, "id"): set()}
         self._last_id = 0
         folder.make_folder()
         self.spark.sql(
@@ -178,7 +183,7 @@ class StoredTable(Table):
 
     def reserve_ids_in(self, other: Table, column: str) -> None:
         """Count the ids that another table refers to as used, even where their row is gone."""
-        self._id_columns.append((other, column))
+        self._id_files[other, column] = set()
 
     def stream(self) -> DataFrame:
         """The rows as they are written. Those of a rewritten partition come once more."""
@@ -188,17 +193,29 @@ class StoredTable(Table):
     def read_unlocked(self) -> DataFrame:
         return self._unlocked_scan().select(*self.spec.columns)
 
+    def read_added(self, known_files: Set[str]) -> tuple[DataFrame, Set[str]]:
+        rows = self._scan()
+        files = {path.rpartition("/")[2] for path in rows.inputFiles()}
+        if not files.isdisjoint(known_files):
+            added = ", ".join(map(sql_text, files - known_files)) or "NULL"
+            rows = rows.where(f"_metadata.file_name IN ({added})")
+        return rows.select(*self.spec.columns), files
+
     @_locking
     def last_id(self) -> int:
         """The highest id in use, or 0.
 
-        Another application may have written since the last call. Asking only for higher ids lets
-        Parquet's statistics rule out all older row groups.
+        Another application may have written since the last call. A file never changes and each
+        write names its files anew, so only those added since are opened.
         """
-        used = union_all([table.read().select(name).toDF("id") for table, name in self._id_columns])
-        highest = used.where(F.col("id") > self._last_id).orderBy(F.desc("id")).first()
+        used, files = [], {}
+        for (table, column), known in self._id_files.items():
+            rows, files[table, column] = table.read_added(known)
+            used.append(rows.select(column).toDF("id"))
+        highest = union_all(used).where(F.col("id") > self._last_id).orderBy(F.desc("id")).first()
         if highest is not None:
             self._last_id = highest.id
+        self._id_files = files
         return self._last_id
 
     @_locking

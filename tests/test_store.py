@@ -57,6 +57,17 @@ def test_a_long_lived_writer_respects_what_another_application_wrote_meanwhile(s
     assert [start for _, start in by_id] == [at(0), at(60), at(61)]
 
 
+def test_finding_the_last_id_opens_only_new_files(spark, store):
+    store.metrics.append(frame(spark, METRICS, [metric(0, id=5)]))
+    assert store.metrics.last_id() == 5
+    # The file is damaged for the test, so that opening it would fail.
+    (known,) = data_files(store)
+    Path(store.metrics.location.removeprefix("file:"), known).write_bytes(b"not Parquet")
+    assert store.metrics.last_id() == 5
+    store.metrics.append(frame(spark, METRICS, [metric(1, id=9), metric(60, id=8)]))
+    assert store.metrics.last_id() == 9
+
+
 def test_a_missing_store_is_an_error_and_a_foreign_folder_is_left_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a table")
     with pytest.raises(StoreMissingError):
