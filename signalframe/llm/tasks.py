@@ -1,5 +1,6 @@
 """Running Arrow functions inside Spark tasks with bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
@@ -10,19 +11,38 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from signalframe.llm.arrays import lengths_of
+from signalframe.llm.arrays import lengths_of, offsets_of
 
 SLICE_LENGTH = 4 * 1024**2
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Made = TypeVar("Made")
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` in batches of about ``SLICE_LENGTH`` bytes, unless the session names a size.
+
+    Spark would gather up to 64 MB of texts, which executor and worker each hold several times over.
+    It reads the size only when a job runs, so the setting stays in the session.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, str(SLICE_LENGTH))
+    return rows.mapInArrow(function, schema)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str | int, length: int = SLICE_LENGTH
 ) -> Iterator[pa.RecordBatch]:
-    """Recut batches to about ``length`` bytes or elements of a column. Values stay whole."""
+    """Cut batches evenly to about ``length`` bytes or elements of a column. Values stay whole."""
     for batch in batches:
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths_of(batch[column])) // length)) + 1
+        offsets = offsets_of(lengths_of(batch[column]))
+        count = max(round(offsets[-1] / length), 1)
+        cuts = np.flatnonzero(np.diff(offsets[1:] * count // (offsets[-1] + 1))) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             if end > start:
                 yield batch.slice(start, end - start)
@@ -55,7 +75,8 @@ def with_computed(
             results = compute(*batch.columns[len(kept) :])
             yield pa.record_batch([*batch.columns[: len(kept)], *results], names=schema.names)
 
-    return fed.mapInArrow(run, schema).toDF(*[rows.columns[index] for index in kept], *added.names)
+    names = [rows.columns[index] for index in kept]
+    return map_batches(fed, run, schema).toDF(*names, *added.names)
 
 
 def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
@@ -68,6 +89,9 @@ def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Ma
     def get() -> Made:
         own = shipped.value
         if "made" not in own:
+            # An earlier job's model and its caches refer to each other, and array code allocates
+            # too few objects to ever set off the collector that frees them.
+            gc.collect()
             own["made"] = cloudpickle.loads(own["recipe"])()
         return own["made"]
 

@@ -32,7 +32,7 @@ from signalframe.llm.arrays import as_lists, mix, offsets_of, opens_run, ranges
 from signalframe.llm.documents import doc_id, valid_text
 from signalframe.llm.perfect_hash import PerfectHash
 from signalframe.llm.shuffles import dealt, group_count, saved
-from signalframe.llm.tasks import per_worker, slices
+from signalframe.llm.tasks import map_batches, per_worker, slices
 from signalframe.llm.tokenizing import DocumentTokenizer, Encoder
 from signalframe.session import shuffle_partitions
 from signalframe.sources.folders import SharedPath
@@ -160,13 +160,14 @@ def write_token_store(docs: DataFrame, tokenizer: DocumentTokenizer, folder: str
     place.make_folder()
     folder, encoder = str(place), per_worker(spark, tokenizer.start)
 
-    places = saved(
+    ordered = (
         docs.select(doc_id(), valid_text().alias("text"))
         .where(F.col("doc_id").isNotNull())
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(lambda rows: _write_shard(rows, encoder, folder), f"{_PLACES}, name string")
     )
+    ddl = f"{_PLACES}, name string"
+    places = saved(map_batches(ordered, lambda rows: _write_shard(rows, encoder, folder), ddl))
     totals = places.groupBy("shard", "name").agg(F.sum("length"), F.count("*")).collect()
     shards, start = {}, 0
     for number, name, id_count, _ in sorted(totals):
