@@ -1,8 +1,10 @@
 """Finding benchmark items, verbatim or reworded, in documents by latent semantic retrieval.
 
 Every passage of the corpus is compared with the benchmark's passages in a latent space, where word
-order and single substitutions matter little. Around each similar passage the document is then
-checked exactly: how many of the item's words it has in order, and whether it gives the answer.
+order and single substitutions matter little. A short copy is diluted there by the words around it,
+so every run of words is also looked up in an index of the items' runs. Around each similar passage
+and each shared run the document is then checked exactly: how many of the item's words it has in
+order, and whether it gives the answer.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -25,6 +27,7 @@ from signalframe.llm.latent_space import (
 )
 from signalframe.llm.shuffles import saved
 from signalframe.llm.tasks import per_worker, with_computed
+from signalframe.llm.word_runs import RunIndex
 from signalframe.llm.words import Words, plain_spelling
 from signalframe.operators.joins import union_all
 
@@ -49,7 +52,8 @@ class LeakRules:
 
     A candidate has ``min_cosine`` with one of the item's passages in a space of ``rank``
     dimensions, and reaches ``min_reach`` of that passage's length along it, which a passage with a
-    single shared word does not. It leaks the item if their longest common subsequence has
+    single shared word does not. Any place with ``min_words`` consecutive words of the item is a
+    candidate too, whatever its cosine. It leaks the item if their longest common subsequence has
     ``copied`` of the item's words, or ``reworded`` of them and at least ``partial_words`` while the
     answer is there too. So does an excerpt: an unbroken run with ``partial_words`` different words
     that is a subsequence of the item, such as what line deduplication leaves of one. Fewer than
@@ -128,6 +132,11 @@ class ItemBatch:
         is_word = (lengths_of(plain) > 0)[words.codes]
         return numbers[words.codes[is_word]], offsets_of(is_word)[words.offsets]
 
+    def run_index(self) -> RunIndex:
+        """The items' runs of words, of which every verbatim leak has at least one."""
+        size = max(min(self.rules.min_words, self.rules.partial_words), 1)
+        return RunIndex(self._flat, self._offsets, np.arange(len(self.ids)), size)
+
     def may_match(
         self, items: np.ndarray, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
@@ -166,21 +175,19 @@ class ItemBatch:
 
 
 class LeakSearch:
-    """Searches texts for a batch of items in the space that ``term_vectors`` spans."""
+    """Searches texts for a batch of items, by shared runs and in the space of ``term_vectors``."""
 
     def __init__(self, items: ItemBatch, term_vectors: np.ndarray):
         self.items, self.term_vectors = items, term_vectors
+        self._runs = items.run_index()
         wanted = items.passages.times(term_vectors)
         self._lengths = np.linalg.norm(wanted, axis=1).clip(1e-12)
         self._directions = np.ascontiguousarray((wanted / self._lengths[:, None]).T)
 
     def matches(self, terms: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
         """For each text, its best match with each item that it leaks."""
-        passages, wanted = Passages.of(terms, offsets), self.items.passages
         best: list[dict[int, dict]] = [{} for _ in offsets[1:]]
-        for mine, theirs in self._candidates(passages.times(self.term_vectors)):
-            words = passages.word_offsets[mine] - wanted.word_offsets[theirs]
-            texts, items = passages.text_numbers[mine], wanted.text_numbers[theirs]
+        for texts, items, words in self._candidates(terms, offsets):
             around = [words - 2 * STRETCH, words + self.items.spans[items] + 2 * STRETCH]
             bounds = (offsets[texts] + around).clip(offsets[texts], offsets[texts + 1])
             found = np.column_stack([texts, items, words, *bounds])
@@ -193,7 +200,15 @@ class LeakSearch:
                         best[text][item] = match
         return [list(by_item.values()) for by_item in best]
 
-    def _candidates(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[Sequence[np.ndarray]]:
+        """Texts, items and about the word at which the item would begin."""
+        yield from self._runs.hits(terms, offsets, CANDIDATES_PER_STEP)
+        passages, wanted = Passages.of(terms, offsets), self.items.passages
+        for mine, theirs in self._similar(passages.times(self.term_vectors)):
+            words = passages.word_offsets[mine] - wanted.word_offsets[theirs]
+            yield passages.text_numbers[mine], wanted.text_numbers[theirs], words
+
+    def _similar(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rules, step = self.items.rules, SIMILARITIES_PER_STEP // len(self._lengths) + 1
         least = rules.min_cosine * np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         for start in range(0, len(vectors), step):

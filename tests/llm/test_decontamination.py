@@ -112,6 +112,28 @@ def test_copies_and_paraphrases_are_found_and_fragments_are_not(spark, rules):
     assert set(found) == {"copy", "paraphrase", "excerpt"}
 
 
+def test_every_short_copy_and_excerpt_inside_a_text_is_found_in_a_full_batch(spark):
+    random = Random(26)
+    items, chars = [], 0
+    while chars < LeakRules().batch_chars:
+        length = random.randint(30, 90) if len(items) % 2 else random.randint(8, 15)
+        items.append(prose(random, length, 10_000))
+        chars += len(items[-1])
+
+    texts = {}
+    for key, words in enumerate(map(str.split, items[:600])):
+        if key % 2:
+            start = random.randrange(len(words) - 12)
+            words = words[start : start + random.randint(10, 13)]
+        if key % 2 == 0 or len(set(words)) >= LeakRules().partial_words:
+            before, after = (prose(random, random.randrange(60), 10_000) for _ in range(2))
+            texts[key] = " ".join([before, *words, after])
+    benchmark = spark.createDataFrame([(key, text, None) for key, text in enumerate(items)], ITEMS)
+    leaks = find_leaks(documents(spark, list(texts.items())), benchmark).collect()
+    found, planted = sum(leak.doc_id == leak.item_id for leak in leaks), len(texts)
+    assert found == planted
+
+
 def test_odd_rows_and_a_given_answer(spark):
     question = "which river runs through the old town of vellin and ends in lake orm"
     reworded = "which stream runs across the old city of vellin and stops in lake orm"
