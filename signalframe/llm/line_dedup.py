@@ -18,16 +18,23 @@ from signalframe.session import shuffle_partitions
 MIN_RUN_LINES = 2
 LONG_LINE_CHARS = 50
 
+# A short line may occur this often by chance; one that occurs more often is boilerplate.
+CHANCE_OCCURRENCES = 5
+
 # A line break before a line that is not blank; blank lines stay with the line above them.
 LINE_BREAK = r"\n(?=[\t\x0B\f\r ]*+\S)"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_run_lines: int = MIN_RUN_LINES, long_line_chars: int = LONG_LINE_CHARS
+    docs: DataFrame,
+    min_run_lines: int = MIN_RUN_LINES,
+    long_line_chars: int = LONG_LINE_CHARS,
+    chance_occurrences: int = CHANCE_OCCURRENCES,
 ) -> DataFrame:
     """Delete from ``text`` every run of ``min_run_lines`` or more lines that also starts earlier.
 
-    A line of ``long_line_chars`` or more characters counts as a run by itself. Earlier means in a
+    A line counts as a run by itself if it has ``long_line_chars`` or more characters, or if it
+    occurs more than ``chance_occurrences`` times in all documents together. Earlier means in a
     document with a smaller ``doc_id``, null last, or further up in the same one, so each line's
     first occurrence stays. Lines are compared without the white space around them. Blank lines
     neither count nor break a run, and go with the line above them.
@@ -40,7 +47,7 @@ def remove_repeated_lines(
     lines = saved(_lines(docs, long_line_chars))
     suffixes = saved(suffix_array(lines))
     covered = F.sequence("place", F.col("place") + F.col("depth") - 1).alias("covered")
-    copies = _later_copies(suffixes, min_run_lines).select(*KEY, covered)
+    copies = _later_copies(suffixes, min_run_lines, chance_occurrences).select(*KEY, covered)
     line_counts = lines.groupBy(*KEY).agg((F.max("place") - F.min("place") + 1).alias("count"))
     decisions = (
         union_all([line_counts, copies, _repeat_lengths(suffixes)])
@@ -82,22 +89,33 @@ def _lines(docs: DataFrame, long_line_chars: int) -> DataFrame:
     )
 
 
-def _later_copies(suffixes: DataFrame, min_run_lines: int) -> DataFrame:
-    """The suffixes whose first ``depth`` lines also start at an earlier place."""
+def _later_copies(suffixes: DataFrame, min_run_lines: int, chance_occurrences: int) -> DataFrame:
+    """The suffixes whose first ``depth`` lines also start at an earlier place, and not by chance.
+
+    Each interval names the few positions that stay, so no join has a frequent line as its key.
+    """
     chunks = CHUNKS_PER_PARTITION * shuffle_partitions(suffixes.sparkSession)
-    depths = F.when(F.col("is_long"), F.lit(sorted({1, min_run_lines})))
-    members = (
-        suffixes.withColumn("depth", F.explode(depths.otherwise(F.lit([min_run_lines]))))
+    earliest = F.min_by("position", F.struct(*SUFFIX))
+    runs = (
+        suffixes.withColumn("depth", F.lit(min_run_lines))
         .withColumn("opens", (F.col("lcp") < F.col("depth")).cast("int"))
         .withColumn("chunk", F.floor(F.col("position") / (suffixes.count() // chunks + 1)))
     )
-    originals = (
-        with_running_total(members, "opens", "depth", "position", "interval")
+    spared = (
+        with_running_total(runs, "opens", "depth", "position", "interval")
         .groupBy("depth", "interval")
-        .agg(F.min(F.struct(*SUFFIX)).alias("earliest"))
-        .select("earliest.*", "depth")
+        .agg(earliest.alias("position"))
+        .select("position", "depth")
     )
-    return members.join(originals, [*SUFFIX, "depth"], "left_anti")
+    if min_run_lines > 1:
+        # An interval of depth 1 is all the suffixes that begin with one symbol.
+        is_chance = ~F.bool_or("is_long") & (F.count("*") <= chance_occurrences)
+        interval = F.sequence(F.min("position"), F.max("position"))
+        staying = F.when(is_chance, interval).otherwise(F.array(earliest))
+        by_line = suffixes.groupBy("symbol_id").agg(staying.alias("staying"))
+        spared = spared.union(by_line.select(F.explode("staying"), F.lit(1)))
+    members = suffixes.withColumn("depth", F.explode(F.lit(sorted({1, min_run_lines}))))
+    return members.join(spared, ["position", "depth"], "left_anti")
 
 
 def _repeat_lengths(suffixes: DataFrame) -> DataFrame:

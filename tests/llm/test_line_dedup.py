@@ -4,6 +4,7 @@ from os.path import commonprefix
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 from signalframe.llm import queries
 from signalframe.llm.line_dedup import remove_repeated_lines
@@ -16,14 +17,15 @@ from tests.llm.corpus import (
 )
 
 
-def brute_force(rows, run=2, long_line=50):
+def brute_force(rows, run=2, long_line=50, chance=5):
     """For texts without blank lines."""
-    seen, results = set(), []
-    for key, text in sorted(rows):
+    rows, seen, results = sorted(rows), set(), []
+    counts = Counter(line.strip() for _, text in rows for line in text.split("\n"))
+    for key, text in rows:
         lines, removed = text.split("\n"), set()
         plain = [line.strip() for line in lines]
         for at, line in enumerate(plain):
-            for length in {run, 1} if len(line) >= long_line else {run}:
+            for length in {run, 1} if len(line) >= long_line or counts[line] > chance else {run}:
                 window = tuple(plain[at : at + length])
                 if len(window) == length and window in seen:
                     removed.update(range(at, at + length))
@@ -55,12 +57,23 @@ def test_the_suffix_array_and_its_prefixes_equal_plain_sorting(spark):
     assert [row.lcp for row in found] == [0, *shared]
 
 
-def test_longer_runs_equal_brute_force(spark):
+@pytest.mark.parametrize("chance", [10_000, 150], ids=["no frequent line", "one frequent line"])
+def test_longer_runs_equal_brute_force(spark, chance):
     random = Random(14)
     lines = [*"aaaabcd", "a long line"]
     rows = [(n, "\n".join(random.choices(lines, k=random.randint(1, 7)))) for n in range(200)]
-    found = remove_repeated_lines(documents(spark, rows), min_run_lines=3, long_line_chars=11)
-    assert in_order(found.drop("longest_repeat").collect()) == brute_force(rows, 3, 11)
+    found = remove_repeated_lines(
+        documents(spark, rows), min_run_lines=3, long_line_chars=11, chance_occurrences=chance
+    )
+    assert in_order(found.drop("longest_repeat").collect()) == brute_force(rows, 3, 11, chance)
+
+
+def test_a_frequent_short_line_between_unique_ones_goes_and_a_rare_one_stays(spark):
+    middles = ["Share this page."] * 6 + ["Yes."] * 5
+    rows = [(n, f"above {n}\n{line}\nbelow {n}") for n, line in enumerate(middles)]
+    found = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect()
+    cleaned = [(n, f"above {n}\nbelow {n}") for n in range(1, 6)]
+    assert in_order(found) == [rows[0], *cleaned, *rows[6:]]
 
 
 def test_odd_rows_and_columns(spark):
