@@ -7,6 +7,7 @@ and each shared run the document is then checked exactly: how many of the item's
 order, and whether it gives the answer.
 """
 
+import warnings
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,9 @@ CLOSING_WORDS = 4
 # A reworded item takes up at most this many times its own words.
 MAX_SPREAD = 1.3
 
+# Words such as "Answer:" or a list of choices may stand between a short item and its answer.
+ANSWER_GAP = 2 * STRETCH
+
 SIMILARITIES_PER_STEP = 2**19
 CANDIDATES_PER_STEP = 1024
 TERM_SLOTS = 2048
@@ -57,7 +61,8 @@ class LeakRules:
     ``copied`` of the item's words, or ``reworded`` of them and at least ``partial_words`` while the
     answer is there too. So does an excerpt: an unbroken run with ``partial_words`` different words
     that is a subsequence of the item, such as what line deduplication leaves of one. Fewer than
-    ``min_words`` common words are chance, so shorter items match nothing.
+    ``min_words`` scattered words are chance, so a shorter item must stand whole and unbroken, and
+    its answer, if one is given, must follow within ``ANSWER_GAP`` words.
 
     The benchmark is broadcast in batches of about ``batch_chars``, each with a space of its own.
     """
@@ -81,7 +86,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     Words are compared without case and punctuation. Null texts match nothing, null ids are carried
     along, a repeated item counts once, and other columns are ignored. If either table is empty, so
-    is the result.
+    is the result. An item without words, or a lone word without an answer, has no word sequence to
+    look for; a warning counts those.
     """
     return _leaks(docs, benchmark, rules).drop(*KEY)
 
@@ -109,7 +115,10 @@ class ItemBatch:
 
         terms, offsets = self.encode(texts)
         given, bounds = self.encode(answers)
-        usable = np.flatnonzero(np.diff(offsets) >= max(rules.min_words, 1))
+        spans = np.diff(offsets) + np.diff(bounds)
+        usable = np.flatnonzero((np.diff(offsets) > 0) & (spans > 1))
+        if skipped := len(items) - len(usable):
+            warnings.warn(f"Skipped {skipped} benchmark items: no words, or one and no answer")
         self.ids = [items[at][0] for at in usable]
         self.terms = [terms[offsets[at] : offsets[at + 1]].tolist() for at in usable]
         self.answers = [
@@ -119,9 +128,9 @@ class ItemBatch:
         lengths = np.diff(offsets)[usable]
         self._flat, self._offsets = terms[ranges(offsets[usable], lengths)], offsets_of(lengths)
         self.passages = Passages.of(self._flat, self._offsets)
-        self.spans = lengths + np.diff(bounds)[usable]
+        self.spans = spans[usable]
         enough = np.minimum(rules.reworded * lengths, rules.partial_words)
-        self._needed = np.maximum(enough, rules.min_words)
+        self._needed = np.minimum(np.maximum(enough, rules.min_words), lengths)
         self._places = [places_of(own) for own in self.terms]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,10 +141,14 @@ class ItemBatch:
         is_word = (lengths_of(plain) > 0)[words.codes]
         return numbers[words.codes[is_word]], offsets_of(is_word)[words.offsets]
 
-    def run_index(self) -> RunIndex:
+    def run_indexes(self) -> list[RunIndex]:
         """The items' runs of words, of which every verbatim leak has at least one."""
-        size = max(min(self.rules.min_words, self.rules.partial_words), 1)
-        return RunIndex(self._flat, self._offsets, np.arange(len(self.ids)), size)
+        longest = max(min(self.rules.min_words, self.rules.partial_words), 1)
+        sizes = np.minimum(np.diff(self._offsets), longest)
+        return [
+            RunIndex(self._flat, self._offsets, np.flatnonzero(sizes == size), size)
+            for size in np.unique(sizes).tolist()
+        ]
 
     def may_match(
         self, items: np.ndarray, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray
@@ -154,6 +167,8 @@ class ItemBatch:
     def verify(self, item: int, region: list[int], word: int) -> dict | None:
         """The match of an item with the region of a text around ``word``, if it is a leak."""
         rules, length = self.rules, len(self.terms[item])
+        if length < rules.min_words:
+            return self._match(item, 1.0, True, word) if self._stands_whole(item, region) else None
         answer, places = self.answers[item], self._places[item]
         common = common_subsequence(places, length, region)
         if self._needed[item] <= common < length:
@@ -163,15 +178,24 @@ class ItemBatch:
             common = max(common_subsequence(places, length, window) for window in windows)
         if common < self._needed[item]:
             return None
-        has_answer = any(region[at : at + len(answer)] == answer for at in range(len(region)))
+        has_answer = bool(_starts_of(answer, region))
         is_leak = (
             common >= rules.copied * length
             or (has_answer and common >= max(rules.reworded * length, rules.partial_words))
             or excerpt_size(places, region) >= rules.partial_words
         )
-        if not is_leak:
-            return None
-        return dict(zip(_MATCH.names, (self.ids[item], common / length, has_answer, max(word, 0))))
+        return self._match(item, common / length, has_answer, word) if is_leak else None
+
+    def _stands_whole(self, item: int, region: list[int]) -> bool:
+        own = self.terms[item]
+        ends = [start + len(own) for start in _starts_of(own, region)]
+        if self.spans[item] == len(own):
+            return bool(ends)
+        answers = _starts_of(self.answers[item], region)
+        return any(0 <= start - end <= ANSWER_GAP for end in ends for start in answers)
+
+    def _match(self, item: int, overlap: float, has_answer: bool, word: int) -> dict:
+        return dict(zip(_MATCH.names, (self.ids[item], overlap, has_answer, max(word, 0))))
 
 
 class LeakSearch:
@@ -179,7 +203,7 @@ class LeakSearch:
 
     def __init__(self, items: ItemBatch, term_vectors: np.ndarray):
         self.items, self.term_vectors = items, term_vectors
-        self._runs = items.run_index()
+        self._runs = items.run_indexes()
         wanted = items.passages.times(term_vectors)
         self._lengths = np.linalg.norm(wanted, axis=1).clip(1e-12)
         self._directions = np.ascontiguousarray((wanted / self._lengths[:, None]).T)
@@ -202,7 +226,8 @@ class LeakSearch:
 
     def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[Sequence[np.ndarray]]:
         """Texts, items and about the word at which the item would begin."""
-        yield from self._runs.hits(terms, offsets, CANDIDATES_PER_STEP)
+        for runs in self._runs:
+            yield from runs.hits(terms, offsets, CANDIDATES_PER_STEP)
         passages, wanted = Passages.of(terms, offsets), self.items.passages
         for mine, theirs in self._similar(passages.times(self.term_vectors)):
             words = passages.word_offsets[mine] - wanted.word_offsets[theirs]
@@ -249,6 +274,10 @@ def excerpt_size(places: dict[int, int], other: Sequence[int]) -> int:
     return largest
 
 
+def _starts_of(run: list[int], region: list[int]) -> list[int]:
+    return [at for at in range(len(region)) if region[at : at + len(run)] == run]
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = docs.select(*key_columns(), doc_id(), "text")
     none = texts.limit(0).withColumn("matches", F.lit(None).cast(_MATCHES))

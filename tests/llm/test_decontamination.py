@@ -134,6 +134,28 @@ def test_every_short_copy_and_excerpt_inside_a_text_is_found_in_a_full_batch(spa
     assert found == planted
 
 
+def test_short_items_match_only_whole_and_with_their_answer(spark):
+    # The questions and answers are made up for the test.
+    items = [(1, "Who founded Vellin?", "Ada Orm"), (2, "the saa ends in lake orm", None)]
+    items += [(3, "Vellinite?", "a mineral"), (4, "quiz", None)]
+    cases = [
+        ("A quiz: who founded Vellin? Ada Orm, of course.", 1),
+        ("WHO FOUNDED VELLIN\nAnswer: Ada Orm", 1),
+        ("They say that the Saa ends in Lake Orm.", 2),
+        ("Vellinite: a mineral", 3),
+        ("Who founded Vellin? Nobody knows.", None),
+        ("Who really founded Vellin? Ada Orm", None),
+        (f"Who founded Vellin? {prose(Random(27), 99)} Ada Orm", None),
+        ("The Saa ends in", None),
+        ("Lake Orm is deep.", None),
+    ]
+    docs = documents(spark, [(key, text) for key, (text, _) in enumerate(cases)], partitions=1)
+    with pytest.warns(UserWarning, match="Skipped 1 benchmark items"):
+        leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS)).select("doc_id", "item_id")
+        expected = [(key, item) for key, (_, item) in enumerate(cases) if item]
+        assert in_order(leaks.collect()) == expected
+
+
 def test_odd_rows_and_a_given_answer(spark):
     question = "which river runs through the old town of vellin and ends in lake orm"
     reworded = "which stream runs across the old city of vellin and stops in lake orm"
