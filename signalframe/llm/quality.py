@@ -11,7 +11,9 @@ the prior (Garg et al., 2021). The features describe a text's form and suit any
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.arrays import flat_bytes, list_sums, opens_run, owners_of
 from signalframe.llm.documents import doc_id, valid_text
-from signalframe.llm.logistic import fit_logistic, sigmoid
+from signalframe.llm.logistic import MAX_MARGIN_CHANGE, NEWTON_STEPS, fit_logistic, sigmoid
 from signalframe.llm.samples import first_by_hash
 from signalframe.llm.shuffles import saved
 from signalframe.llm.tasks import with_computed
@@ -49,10 +51,15 @@ PRIOR_RISK = 0.1
 
 DESCENT_STEPS = 400
 LEARNING_RATE = 0.05
+REFINING_PASSES = 6
+SETTLED_MARGIN_CHANGE = 1e-3
 
 # Divided by the root of the number of positives, so that it fades with the noise of their mean.
 WEIGHT_DECAY = 0.1
 
+# From weights to the mean score of some rows and its gradient.
+MeanScore = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -82,8 +89,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def train_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 50_000) -> QualityModel:
     """Fit a model with the documents whose ``doc_id`` is in ``trusted`` as the positives.
 
-    All documents with words are the unlabelled text; they set the feature scales and the prior.
-    The weights are fitted on at most ``max_examples`` feature rows of each kind. Null and repeated
+    All documents with words are the unlabelled text; they set the feature scales, the prior and
+    the unlabelled term of the risk. At most ``max_examples`` rows of each kind are collected
+    for a first fit, which Spark aggregates over all unlabelled rows then refine. Null and repeated
     ids in ``trusted`` add nothing, and without any trusted document the prior is 0.
     """
 
@@ -97,7 +105,8 @@ def train_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 50_00
     described = with_computed(texts, [valid_text()], describe, ddl, drop=["text"])
     rows = saved(described.where("has_words").join(marks, "doc_id", "left"))
 
-    trusted_count, means, spreads = rows.agg(
+    row_count, trusted_count, means, spreads = rows.agg(
+        F.count("*"),
         F.count("is_trusted"),
         F.array(*map(F.avg, FEATURES)),
         F.array(*[F.greatest(F.stddev_pop(name), F.lit(1e-3)) for name in FEATURES]),
@@ -116,10 +125,16 @@ def train_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 50_00
     # Each half is scored by the classifier of the other, since overfitting would lower the prior.
     positives, unlabelled = examples(rows.where("is_trusted")), examples(rows)
     rankings = list(map(_tell_apart, positives, unlabelled))
-    first, second = (_score_column(means, spreads, ranking) for ranking in rankings)
+    if row_count > max_examples:
+        rankings = _told_apart_from_all(positives, rows, means, spreads, rankings)
+    features = list(map(_scaled_column, FEATURES, means, spreads))
+    first, second = (_score_column(features, ranking) for ranking in rankings)
     crossed = F.when(F.col("half") == 1, first).otherwise(second)
     prior = estimate_prior(rows.withColumn("score", crossed))
-    weights = minimise_risk(np.vstack(positives), np.vstack(unlabelled), prior, sum(rankings) / 2)
+    good, sample = np.vstack(positives), np.vstack(unlabelled)
+    weights = minimise_risk(good, sample, prior, sum(rankings) / 2)
+    if row_count > max_examples:
+        weights = _refined(good, sample, _corpus_score(rows, means, spreads), prior, weights)
     return QualityModel(means, spreads, weights.tolist(), prior)
 
 
@@ -145,23 +160,73 @@ def minimise_risk(
 
     An estimated risk below zero on the bad documents is overfitting, and such a step undoes it.
     """
+    return _descend(positives, partial(_mean_score, unlabelled), prior, start, LEARNING_RATE)
 
-    def mean_score(rows: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
 
+def _descend(
+    positives: np.ndarray, unlabelled: MeanScore, prior: float, start: np.ndarray, rate: float
+) -> np.ndarray:
     weights, momentum, energy = start.copy(), 0.0, 0.0
     for step in range(1, DESCENT_STEPS + 1):
-        (on_good, good_slope), (on_all, slope) = map(mean_score, (positives, unlabelled))
+        on_good, good_slope = _mean_score(positives, weights)
+        on_all, slope = unlabelled(weights)
         bad_risk, bad_slope = on_all - prior * on_good, slope - prior * good_slope
         gradient = bad_slope - prior * good_slope if bad_risk >= 0 else -bad_slope
         gradient[:-1] += WEIGHT_DECAY / math.sqrt(len(positives)) * weights[:-1]
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-        weights -= LEARNING_RATE * (1 - step / DESCENT_STEPS) * direction
+        weights -= rate * (1 - step / DESCENT_STEPS) * direction
+    return weights
+
+
+def _refined(
+    positives: np.ndarray, sample: np.ndarray, corpus: MeanScore, prior: float, start: np.ndarray
+) -> np.ndarray:
+    """Lower the risk over the whole ``corpus``, with one pass over it for each descent.
+
+    A descent follows the ``sample``, corrected by how it differs from the corpus at the start
+    (Johnson and Zhang, 2013). If the risk over the corpus does not fall, a shorter one is tried.
+    """
+
+    def risk(own: np.ndarray, on_all: float) -> float:
+        on_good = _mean_score(positives, own)[0]
+        decay = WEIGHT_DECAY / math.sqrt(len(positives)) * (own[:-1] @ own[:-1]) / 2
+        return prior * (1 - on_good) + abs(on_all - prior * on_good) + decay
+
+    def corrected(own: np.ndarray) -> tuple[float, np.ndarray]:
+        score, slope = _mean_score(sample, own)
+        return score + score_gap + slope_gap @ (own - weights), slope + slope_gap
+
+    weights, exact, rate = start, corpus(start), LEARNING_RATE
+    for _ in range(REFINING_PASSES):
+        score_gap, slope_gap = map(np.subtract, exact, _mean_score(sample, weights))
+        trial = _descend(positives, corrected, prior, weights, rate)
+        measured = corpus(trial)
+        if risk(trial, measured[0]) < risk(weights, exact[0]):
+            weights, exact = trial, measured
+        else:
+            rate = min(rate, np.abs(trial - weights).max() / DESCENT_STEPS) / 2
     return weights
 
 
+def _mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    scores = sigmoid(rows @ weights)
+    return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
+
+
+def _corpus_score(rows: DataFrame, means: list[float], spreads: list[float]) -> MeanScore:
+    scaled = rows.select(*map(_scaled_column, FEATURES, means, spreads)).toDF(*FEATURES)
+    slope = F.col("score") * (1 - F.col("score"))
+    averages = [F.avg("score"), *(F.avg(slope * F.col(name)) for name in FEATURES), F.avg(slope)]
+
+    def mean_score(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scored = scaled.withColumn("score", _score_column(list(map(F.col, FEATURES)), weights))
+        score, *gradient = scored.agg(*averages).first()
+        return score, np.array(gradient)
+
+    return mean_score
+
+
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of ``FEATURES`` for each text, and whether the text has any words."""
     data, bounds = flat_bytes(texts)
@@ -199,14 +264,50 @@ def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     return fit_logistic(rows, labels, row_weights, np.zeros(rows.shape[1]))
 
 
+def _told_apart_from_all(
+    positives: list[np.ndarray],
+    rows: DataFrame,
+    means: list[float],
+    spreads: list[float],
+    starts: list[np.ndarray],
+) -> list[np.ndarray]:
+    """Each half's ``_tell_apart`` against all of its rows, by Newton steps on Spark aggregates."""
+    scaled = rows.withColumns(dict(zip(FEATURES, map(_scaled_column, FEATURES, means, spreads))))
+    terms, rankings = [*FEATURES, "1"], list(starts)
+    upper = np.triu_indices(len(terms))
+    products = [f"score * {term}" for term in terms]
+    products += [f"score * (1 - score) * {terms[one]} * {terms[two]}" for one, two in zip(*upper)]
+    averages = [F.expr(f"avg({product})") for product in products]
+    for _ in range(NEWTON_STEPS):
+        first, second = (_score_column(list(map(F.col, FEATURES)), own) for own in rankings)
+        scored = scaled.withColumn("score", F.when(F.col("half") == 0, first).otherwise(second))
+        changes = []
+        for half, *moments in scored.groupBy("half").agg(*averages).collect():
+            good, curvature = positives[half], np.empty((len(terms), len(terms)))
+            curvature[upper] = curvature.T[upper] = moments[len(terms) :]
+            scores, root = sigmoid(good @ rankings[half]), math.sqrt(len(good))
+            gradient = root * np.array(moments[: len(terms)]) + (scores - 1) @ good / max(root, 1)
+            curvature = root * curvature + (good.T * (scores * (1 - scores))) @ good / max(root, 1)
+            step = np.linalg.solve(curvature + np.eye(len(terms)), gradient + rankings[half])
+            changes.append(FEATURE_RANGE * np.linalg.norm(step))
+            rankings[half] = rankings[half] - step / max(changes[-1] / MAX_MARGIN_CHANGE, 1)
+        if max(changes) < SETTLED_MARGIN_CHANGE:
+            break
+    return rankings
+
+
 def _standardised(features: np.ndarray, means: list[float], spreads: list[float]) -> np.ndarray:
     scaled = ((features - means) / spreads).clip(-FEATURE_RANGE, FEATURE_RANGE)
     return np.column_stack([scaled, np.ones(len(scaled))])
 
 
-def _score_column(means: list[float], spreads: list[float], weights: np.ndarray) -> Column:
+def _scaled_column(name: str, mean: float, spread: float) -> Column:
+    scaled = (F.col(name) - mean) / spread
+    return F.least(F.greatest(scaled, F.lit(-FEATURE_RANGE)), F.lit(FEATURE_RANGE))
+
+
+def _score_column(features: list[Column], weights: np.ndarray) -> Column:
     margin = F.lit(float(weights[-1]))
-    for name, mean, spread, weight in zip(FEATURES, means, spreads, weights.tolist()):
-        scaled = (F.col(name) - mean) / spread
-        margin += F.least(F.greatest(scaled, F.lit(-FEATURE_RANGE)), F.lit(FEATURE_RANGE)) * weight
+    for feature, weight in zip(features, weights.tolist()):
+        margin += feature * weight
     return (1 + F.tanh(margin / 2)) / 2

@@ -2,6 +2,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from signalframe.llm import queries
 from signalframe.llm.logistic import sigmoid
@@ -39,6 +40,20 @@ def test_the_prior_and_the_junk_are_found_without_a_bad_example(spark, good_coun
     assert np.mean([(score >= 0.7) == (key < good_count) for key, score in scores[600:]]) >= 0.97
 
 
+def test_junk_that_the_collected_rows_lack_is_learned_from_the_whole_corpus(spark):
+    random = Random(29)
+    texts = [prose(random, random.randint(30, 200)) for _ in range(1500)]
+    texts[900:] = [SPOILERS[key % 2 * 2](text) for key, text in enumerate(texts[900:])]
+    drawn = documents(spark, list(enumerate(texts))).withColumn("draw", F.xxhash64("*"))
+    is_echo = (F.col("doc_id") >= 900) & (F.col("doc_id") % 2 == 1)
+    # The rows that hash lowest are collected, and none of those is of the second kind of junk.
+    docs = drawn.where(~is_echo | (F.xxhash64("draw") > 0))
+    model = train_quality(docs, ids(spark, range(300)), max_examples=300)
+    accepted = score_quality(docs, model).where("quality >= 0.7")
+    assert accepted.where(is_echo).count() == 0
+    assert accepted.where("doc_id < 900").count() >= 0.97 * 900
+
+
 def test_the_risk_on_bad_documents_does_not_sink_below_zero():
     random = np.random.default_rng(23)
     positives, unlabelled = random.normal(size=(20, 200)), random.normal(size=(40, 200))
