@@ -41,8 +41,8 @@ SENTENCES_PER_STEP = 500
 NEWTON_STEPS = 50
 ERROR_COST = 3.0
 
-# The log-likelihood ratio from which a stem is telling; about one in 100,000 reaches it by chance.
-MIN_EVIDENCE = 10.0
+# The log-likelihood ratio from which a stem counts in full; about one in 100,000 has it by chance.
+FULL_EVIDENCE = 10.0
 
 
 def train_toxicity(
@@ -57,7 +57,7 @@ def train_toxicity(
     Up to ``max_documents`` of each label, near copies counting once, are searched whole and in
     Spark for their worst sentences. Each search brings up to ``max_sentences`` of each label to the
     fit, the clean ones being those that look most toxic, beside as many ordinary clean ones. Where
-    the labels are too few to tell any word from chance, the model calls everything clean.
+    one label has no text, or no word leans to the toxic side, the model calls everything clean.
     """
     spark = docs.sparkSession
     toxic_ids, clean_ids = (labelled_ids(labels, "toxic", mark, max_documents) for mark in (1, 0))
@@ -70,8 +70,8 @@ def train_toxicity(
         .repartition(shuffle_partitions(spark), "family")
         .drop("family")
     )
-    suspects = _telling_words(sample, landmark_count)
-    if not suspects:
+    telling = _telling_words(sample, landmark_count)
+    if not telling:
         return ToxicityModel([], [], -1.0)
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -81,9 +81,13 @@ def train_toxicity(
     clean_texts = first_by_hash(sample.where("label = 0"), "text", ORDINARY_TEXTS)
     ordinary = first_by_hash(usable(clean_texts.select(pieces)), "sentence", max_sentences)
     examples = {row.sentence: 0 for row in ordinary.collect()}
-    # The first guess weighs a family of similar words as much as a word that stands alone.
-    family_sizes = LandmarkKernel(suspects).matrix(suspects).sum(axis=0)
-    model = ToxicityModel(suspects, (1 / family_sizes).tolist(), 0.0)
+    # The first guess weighs words by their likelihood ratio, and a family of similar words as much
+    # as a word that stands alone.
+    suspects, log_ratios = list(telling), np.array(list(telling.values()))
+    trust = np.exp(log_ratios - log_ratios.max())
+    family_shares = trust / np.maximum(trust @ LandmarkKernel(suspects).matrix(suspects), trust)
+    guess = (trust * family_shares).tolist()
+    model = ToxicityModel(suspects, guess, 0.0)
     for _ in range(MINING_STEPS):
         scored = score_toxicity(sample, model).withColumnRenamed("worst_sentence", "sentence")
         worst = saved(usable(scored.drop("text")))
@@ -91,7 +95,9 @@ def train_toxicity(
         clean = worst.where("label = 0").orderBy(F.desc("toxicity"), "sentence")
         for row in toxic.union(clean.limit(max_sentences)).collect():
             examples[row.sentence] = min(row.label, examples.get(row.sentence, 1))
-        model = fit_sentences(sorted(examples.items()), landmark_count, suspects)
+        model = fit_sentences(sorted(examples.items()), landmark_count, suspects, guess)
+        if not model.landmarks:
+            return model
 
     judged = score_toxicity(sample, model).select("label", "evidence")
     table = first_by_hash(judged, "evidence", 2 * max_documents).toArrow()
@@ -101,12 +107,17 @@ def train_toxicity(
 
 
 def fit_sentences(
-    examples: Sequence[tuple[str, int]], landmark_count: int = 512, suspects: Sequence[str] = ()
+    examples: Sequence[tuple[str, int]],
+    landmark_count: int = 512,
+    suspects: Sequence[str] = (),
+    guess: Sequence[float] = (),
 ) -> ToxicityModel:
     """Fit the machine on sentences labelled 0 or 1, and on misspelt copies of the toxic ones.
 
     The landmarks are the ``suspects``, or else the words most typical of the toxic sentences, and
-    for one half the words of clean sentences that look most like those.
+    for one half the words of clean sentences that look most like those. A ``guess`` of the
+    suspects' weights is one more feature, so that rare insults share their examples and do not lose
+    their weight to the words that happen to stand beside them.
     """
     found = Sentences.of(pa.array([sentence for sentence, _ in examples], pa.string()))
     parts = found.spelled(pa.array(range(len(found.text_numbers)), pa.int64())).to_pylist()
@@ -120,7 +131,9 @@ def fit_sentences(
         return ToxicityModel([], [], -1.0)
 
     kernel = LandmarkKernel(_landmarks(toxic, clean, suspects, landmark_count))
-    to_features = kernel.nystrom_map()
+    guessed = dict(zip(suspects, guess))
+    shared = [guessed.get(word, 0.0) for word in kernel.landmarks]
+    to_features = np.column_stack([kernel.nystrom_map(), shared])
     sentences = [*clean, *toxic, *map(_misspelt, toxic)]
     features = np.ones((len(sentences), to_features.shape[1] + 1))
     for start in range(0, len(sentences), SENTENCES_PER_STEP):
@@ -166,11 +179,12 @@ def _lowest_shingle_hash(words: Column) -> Column:
     return F.transform(F.array(words), lowest)[0]
 
 
-def _telling_words(sample: DataFrame, count: int) -> list[str]:
-    """Words with a stem that is mostly found in toxic documents, too often to be chance.
+def _telling_words(sample: DataFrame, count: int) -> dict[str, float]:
+    """The ``count`` words that most tell toxic documents from clean ones, with their evidence.
 
-    A stem is any ``STEM_CHARS`` characters of a word. Counting stems pools the forms of an insult,
-    each of which may be too rare to stand out.
+    A word has the evidence of its best stem, which is any ``STEM_CHARS`` of its characters.
+    Counting stems pools the forms of an insult, each of which may be too rare to stand out. Among
+    the words with ``FULL_EVIDENCE``, the frequent ones come first.
     """
 
     def vocabularies(texts: pa.Array) -> list[pa.Array]:
@@ -197,15 +211,21 @@ def _telling_words(sample: DataFrame, count: int) -> list[str]:
     places = F.sequence(F.lit(1), F.greatest(F.length(framed) - STEM_CHARS + 1, F.lit(1)))
     stem = F.substring(framed, F.col("place"), STEM_CHARS)
     stems = words.withColumn("place", F.explode(places)).withColumn("stem", stem)
+    log_ratio = surprise(toxic, usual_share) + surprise(clean, 1 - usual_share)
     telling = (
         stems.groupBy("stem")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where(toxic > clean)
-        .where(surprise(toxic, usual_share) + surprise(clean, 1 - usual_share) >= MIN_EVIDENCE)
+        .select("stem", F.least(log_ratio, F.lit(FULL_EVIDENCE)).alias("evidence"))
+    )
+    best = (
+        stems.where(toxic > clean)
+        .join(telling, "stem", "left")
+        .groupBy("word", "toxic")
+        .agg(F.zeroifnull(F.max("evidence")).alias("evidence"))
+        .orderBy(F.desc("evidence"), toxic.desc(), "word")
     )
-    chosen = stems.where(toxic > clean).join(telling, "stem", "left_semi")
-    best = chosen.select("word", toxic).distinct().orderBy(toxic.desc(), "word").limit(count)
-    return [row.word for row in best.collect()]
+    return {row.word: row.evidence for row in best.limit(count).collect()}
 
 
 def _landmarks(

@@ -82,6 +82,19 @@ def test_too_few_labels_call_everything_clean(spark, labels):
     assert drop_toxic(docs, model).count() == len(ODD_TEXTS)
 
 
+def test_insults_are_learned_from_a_few_toxic_documents(spark):
+    random = Random(28)
+    texts = [f"{prose(random, 9)}. {prose(random, 4)} {insult}." for insult in INSULTS * 3]
+    texts += [f"{prose(random, 9)}. {prose(random, 5)}." for _ in range(60)]
+    labels = [(key, int(key < 9)) for key in range(len(texts))]
+    docs = documents(spark, list(enumerate(texts)))
+    model = train_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    assert set(INSULTS) <= set(model.landmarks)
+    unseen = [f"{prose(random, 6)} {word}." for word in [*INSULTS, *["so"] * 20]]
+    kept = drop_toxic(documents(spark, list(enumerate(unseen))), model)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(INSULTS), len(unseen)))
+
+
 def test_the_query_is_accurate_on_held_out_labels_that_it_never_sees(spark, sample_dir, tmp_path):
     labels = queries.read_table(spark, sample_dir, "labels")
     scores = queries.toxicity_scores(spark, sample_dir)
